@@ -2,14 +2,144 @@
 
 from __future__ import annotations
 
+import base64
+import json
 import math
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+from vetlake.schemas import EMBEDDING_SIZE
+from vetlake.sources.folder import SPECS
+from vetlake.sources.table import Table
+
+NOON = datetime(2026, 6, 10, 12, tzinfo=UTC)
+
+
+def at(**offset: float) -> datetime:
+    """An instant relative to noon on 10 June 2026."""
+    return NOON + timedelta(**offset)
+
+
+def day(offset: int) -> date:
+    """A date relative to 10 June 2026."""
+    return NOON.date() + timedelta(offset)
+
+
+def vector(*leading: float) -> list[float]:
+    """An embedding that begins with the given numbers and goes on with zeros."""
+    return [*leading, *[0.0] * (EMBEDDING_SIZE - len(leading))]
+
+
+def payload(content: object) -> str:
+    return base64.b64encode(json.dumps(content).encode()).decode()
+
+
+def upload_message(message_id: int, asset: str, minutes: float = 0, **fields: object) -> dict:
+    """A row of ``queue_messages`` that announces a PDF."""
+    sent = {
+        "asset_id": asset,
+        "pet_id": "rex",
+        "storage_uri": f"store://landing/{asset}",
+        "filename": "visit.pdf",
+        "asset_type": "pdf",
+        "uploaded_at": "2026-06-10T12:00:00Z",
+        **fields,
+    }
+    published = {"message_id": message_id, "topic": "ingestion-trigger", "publish_time": at(minutes=minutes)}
+    return {**published, "payload": payload(sent)}
+
+
+def log_message(message_id: int, log: str, minutes: float = 0, **fields: object) -> dict:
+    """A row of ``queue_messages`` with a valid log entry."""
+    sent = {
+        "log_id": log,
+        "pet_id": "rex",
+        "log_date": "2026-06-10",
+        "log_type": "note",
+        "created_at": "2026-06-10T12:00:00Z",
+        **fields,
+    }
+    published = {"message_id": message_id, "topic": "log-entries", "publish_time": at(minutes=minutes)}
+    return {**published, "payload": payload(sent)}
+
+
+def extraction_reply(**fields: object) -> str:
+    """A model's valid extraction reply, made up for the tests."""
+    return json.dumps({"event_type": "lab", "event_date": "2026-06-01", "title": "Blood panel", **fields})
+
+
+def arrow_table(name: str, rows: Sequence[Mapping[str, object]]) -> pa.Table:
+    """An input table. Required columns that a row leaves out get a value, and a unique one if they are the key."""
+    spec = SPECS[name]
+    fillers = {"string": "x", "date": day(0), "timestamp": NOON, "boolean": False, "bigint": 0, "int": 0}
+    required = {column: fillers[spec.schema[column].dataType.simpleString()] for column in spec.required}
+    key = spec.key[0]
+    assert all(column in spec.columns for row in rows for column in row)
+    filled = [{**required, key: type(required[key])(number), **row} for number, row in enumerate(rows)]
+    return pa.Table.from_pylist(filled, to_arrow_schema(spec.schema.toNullable()))
+
+
+def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping[str, object]]]) -> str:
+    """A source folder with every input table. Those that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SPECS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], inputs: Sequence, kind: str = "string") -> list:
+    given = spark.createDataFrame(list(enumerate(inputs)), f"number int, value {kind}")
+    results = given.select("number", function(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("number")["result"].to_pylist()
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """The given columns as sorted tuples, or as sorted plain values if there is only one."""
+    rows = [tuple(row.values()) for row in frame.select(*columns or frame.columns).toArrow().to_pylist()]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, in its final form if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_while_writing(table_name: str) -> Iterator[None]:
+    """Make the job in the block die after writing the files of one table, just before they would count."""
+    publish = Table._publish
+
+    def publish_or_stop(table: Table, commit) -> None:
+        if table.spec.name == table_name:
+            raise RuntimeError("stopped on purpose")
+        publish(table, commit)
+
+    with patch.object(Table, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -21,10 +151,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Floats may differ in their last digits."""
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    got, wanted = (sorted(map(_plain, table.to_pylist()), key=_sort_key) for table in (actual.toArrow(), expected))
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
+    got, wanted = (sorted(map(_plain, table.to_pylist()), key=_sort_key) for table in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):
         assert _is_close(got_row, wanted_row), f"\n     got {got_row!r:.1500}\nexpected {wanted_row!r:.1500}"
     assert len(got) == len(wanted)

@@ -44,7 +44,7 @@ def parse_object(text: Column, fields: str) -> Column:
         def first_item(parsed: Column) -> Column:
             items = parsed["items"]
             intact = parsed["corrupt"].isNull() & (F.get(items, 1)["_seal"] == seal)
-            return F.when(intact, F.get(items, 0))
+            return F.when(intact, F.get(items, 0).dropFields("_seal"))
 
         return let(F.from_json(sealed, schema, _STRICT), first_item)
 

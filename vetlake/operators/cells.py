@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vetlake.functions.binding import record
 from vetlake.functions.text import or_empty
-from vetlake.operators.similarity import nearest, unit_vectors
+from vetlake.operators.similarity import nearest
+from vetlake.operators.tiles import unit_vectors
 from vetlake.schemas import EMBEDDING_SIZE
 from vetlake.sources.scratch import materialise
 
@@ -43,6 +44,20 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key), one_in) == 0).orderBy(F.hash(key), key).limit(size)
 
 
+def seed_centres(vectors: DataFrame, key: str, n_cells: int) -> np.ndarray:
+    """Up to ``n_cells`` rough centres from a bounded sample. Regions with more distinct directions get more."""
+    drawn = bounded_sample(vectors, key, n_cells * _SEED_ROWS_PER_CELL).select("embedding").toArrow()
+    directions = np.unique(unit_vectors(drawn["embedding"].combine_chunks()).round(7), axis=0)
+    sample = np.random.default_rng(0).permutation(_directions(directions))
+    centres = sample[:n_cells]
+    if len(sample) > n_cells:
+        parts = np.array_split(np.arange(len(sample)), len(sample) // 4096 + 1)
+        for _ in range(_SEED_PASSES):
+            own = np.concatenate([_choose(sample[part] @ centres.T, part) for part in parts])
+            centres = _directions(_sums_by_cell(sample, own, n_cells))
+    return centres
+
+
 def train_cells(vectors: DataFrame, n_cells: int, unsettled_share: float = 0.03, max_passes: int = 100) -> Cells:
     """At most ``n_cells`` cells for ``vectors``, which have an ``embedding_id`` and a usable ``embedding``.
 
@@ -51,8 +66,7 @@ def train_cells(vectors: DataFrame, n_cells: int, unsettled_share: float = 0.03,
     """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    sample = bounded_sample(vectors, "embedding_id", n_cells * _SEED_ROWS_PER_CELL).select("embedding").toArrow()
-    anchors = _seed(unit_vectors(sample["embedding"].combine_chunks()), n_cells)
+    anchors = seed_centres(vectors, "embedding_id", n_cells)
     cells = Cells(anchors, anchors, np.zeros(len(anchors), dtype=np.int64))
     if not len(anchors):
         return cells
@@ -154,18 +168,6 @@ def _directions(sums: np.ndarray) -> np.ndarray:
     return np.divide(sums, lengths, out=np.zeros_like(sums), where=lengths > 0)
 
 
-def _seed(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Starting centres, drawn evenly from the distinct directions so that dense regions get more cells."""
-    sample = np.random.default_rng(0).permutation(np.unique(sample.round(7), axis=0))
-    centres = sample[:n_cells]
-    if len(sample) > n_cells:
-        parts = np.array_split(np.arange(len(sample)), len(sample) // 4096 + 1)
-        for _ in range(_SEED_PASSES):
-            own = np.concatenate([_choose(sample[part] @ centres.T, part) for part in parts])
-            centres = _directions(_sums_by_cell(sample, own, n_cells))
-    return centres
-
-
 def _improve(vectors: DataFrame, cells: Cells) -> tuple[Cells, int]:
     """One k-means pass: the next cells, and how many vectors are unsettled in the given ones."""
     n_cells = len(cells.centres)

@@ -61,8 +61,36 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add ``position``, from 1 in ``order`` within each group of non-null ``keys``, and ``group_size``."""
+def split_large_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int, census: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of groups of up to ``limit`` rows, those of larger groups if there are any, and about how many those are.
+
+    Groups are measured in ``census``, a frame that is cheap to read and has at least as many rows per key. Without
+    one, ``rows`` are written out first, so that measuring them does not compute them twice.
+    """
+    if census is None:
+        rows = census = materialise(rows)
+    large = census.groupBy(*keys).count().where(F.col("count") > limit)
+    n_rows = large.agg(F.sum("count")).first()[0]
+    if not n_rows:
+        return rows, None, 0
+    large = materialise(large.select(*keys))
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi"), n_rows
+
+
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_rows: int = SLICE_ROWS,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``position``, from 1 in ``order`` within each group of non-null ``keys``, and ``group_size``.
+
+    A large group is numbered slice by slice, and each slice then adds the size of those before it. For ``census``,
+    see ``split_large_groups``.
+    """
 
     def number(frame: DataFrame, *group: str) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*order)
@@ -71,7 +99,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_r
             {"position": F.row_number().over(window).cast("bigint"), "group_size": F.count("*").over(whole)}
         )
 
-    ordinary, sliced = _slice_large_groups(rows, keys, order, slice_rows)
+    ordinary, sliced = _slice_large_groups(rows, keys, order, slice_rows, census)
     if sliced is None:
         return number(ordinary, *keys)
 
@@ -92,7 +120,12 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_r
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, slice_rows: int = SLICE_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    slice_rows: int = SLICE_ROWS,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``following``: the closest non-null ``value`` before and after each row of a group.
 
@@ -111,7 +144,7 @@ def with_neighbours(
         previous, following = closest(group, order, value, value)
         return frame.withColumns({"previous": previous, "following": following})
 
-    ordinary, sliced = _slice_large_groups(rows, keys, order, slice_rows)
+    ordinary, sliced = _slice_large_groups(rows, keys, order, slice_rows, census)
     if sliced is None:
         return look_around(ordinary, *keys)
 
@@ -129,17 +162,14 @@ def with_neighbours(
 
 
 def _slice_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int, census: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of larger ones with a ``_slice`` number that rises with ``order``.
 
     Range boundaries come from a sample and could differ on a retry, so the sliced rows are written out once.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > slice_rows)
-    n_rows = large.agg(F.sum("count")).first()[0]
-    if not n_rows:
-        return rows, None
-    large = materialise(large.select(*keys))
-    n_slices = min(n_rows // slice_rows + 1, _MAX_SLICES)
-    sliced = lookup(rows, large, keys, "left_semi").repartitionByRange(n_slices, *keys, *order)
-    return lookup(rows, large, keys, "left_anti"), materialise(sliced.withColumn("_slice", F.spark_partition_id()))
+    ordinary, large, n_rows = split_large_groups(rows, keys, slice_rows, census)
+    if large is None:
+        return ordinary, None
+    sliced = large.repartitionByRange(min(n_rows // slice_rows + 1, _MAX_SLICES), *keys, *order)
+    return ordinary, materialise(sliced.withColumn("_slice", F.spark_partition_id()))

@@ -11,6 +11,7 @@ from vetlake.functions.text import has_text
 from vetlake.functions.times import micros_between
 from vetlake.operators.groups import SLICE_ROWS, greatest_rows, lookup, union_all, with_neighbours
 from vetlake.operators.vectors import UPDATE_ORDER, current_vectors
+from vetlake.sources.scratch import materialise
 
 
 def event_sources(events: DataFrame, assets: DataFrame) -> DataFrame:
@@ -40,14 +41,15 @@ def find_event_sources(events: DataFrame, assets: DataFrame, slice_rows: int = S
         .groupBy("pet_id", F.sha2("ocr_text", 256).alias("digest"), "created_at")
         .agg(F.min("asset_id").alias("asset_id"), F.count_distinct("asset_id").alias("n_files"))
     )
-    sequence = union_all(unlinked, files.select(*same_record, "created_at", F.struct("asset_id", "created_at").alias("file")))
-    placed = with_neighbours(sequence, same_record, ["created_at", "event_id"], "file", slice_rows)
+    file = F.struct("asset_id", "created_at").alias("file")
+    sequence = materialise(union_all(unlinked, files.select(*same_record, "created_at", file, "n_files")))
+    placed = with_neighbours(sequence, same_record, ["created_at", "event_id"], "file", slice_rows, census=sequence)
 
     def offer(side: str) -> Column:
         distance = F.abs(micros_between(F.col(f"{side}.created_at"), F.col("created_at")))
         return F.when(distance.isNotNull(), record(distance=distance, asset_id=F.col(f"{side}.asset_id")))
 
-    counts = files.groupBy(*same_record).agg(F.sum("n_files").alias("n_candidates"))
+    counts = sequence.groupBy(*same_record).agg(F.sum("n_files").alias("n_candidates"))
     return lookup(placed.where(F.col("event_id").isNotNull()), counts, same_record).select(
         "event_id",
         F.col("source_doc_id").alias("old_source_doc_id"),

@@ -51,7 +51,8 @@ def weight_trend(logs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     floods one day with readings.
     """
     day = ["pet_id", "log_date"]
-    ranked = numbered(weighings(logs).drop("created_at").distinct(), day, ["weight_kg", "log_id"], slice_rows)
+    census = logs.where(F.col("log_type") == "weight")
+    ranked = numbered(weighings(logs).drop("created_at").distinct(), day, ["weight_kg", "log_id"], slice_rows, census)
     is_middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
     daily = (
         ranked.where(is_middle)

@@ -10,18 +10,27 @@ from vetlake.functions.text import normalised, or_empty
 from vetlake.functions.times import utc_date
 from vetlake.operators.components import connected_groups
 from vetlake.operators.groups import lookup
-from vetlake.operators.similarity import BLOCK_ROWS, Between, nearest_in_scope, similarity_links
+from vetlake.operators.near_copies import similarity_links
+from vetlake.operators.similarity import Between, nearest_in_scope
+from vetlake.operators.tiles import BLOCK_ROWS, with_scope_sizes
 from vetlake.operators.vectors import current_vectors
 from vetlake.sources.scratch import materialise
 
 NEAR_COPY_COSINE = 0.95
 
 
+def _photos(assets: DataFrame, *columns: str) -> DataFrame:
+    photos = assets.where((F.col("asset_type") == "photo") & F.col("embedding_id").isNotNull())
+    return photos.select("asset_id", "embedding_id", *columns).distinct()
+
+
+def _with_embedding(photos: DataFrame, updates: DataFrame) -> DataFrame:
+    return lookup(photos, current_vectors(updates, "embedding"), ["embedding_id"], "inner").drop("embedding_id")
+
+
 def embedded_photos(assets: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
     """Each photo that has a current vector, once: ``asset_id``, the given ``columns`` and ``embedding``."""
-    photos = assets.where(F.col("asset_type") == "photo").select("asset_id", "embedding_id", *columns).distinct()
-    embedded = lookup(photos, current_vectors(updates, "embedding"), ["embedding_id"], "inner")
-    return embedded.select("asset_id", *columns, "embedding")
+    return _with_embedding(_photos(assets, *columns), updates)
 
 
 def photo_requests(requests: DataFrame) -> DataFrame:
@@ -59,18 +68,18 @@ def search_photos(
         F.coalesce(F.unix_date("taken_from"), earliest).alias("first_day"),
         day_number(F.col("taken_to"), "inf").alias("last_day"),
     )
-    asked_about = lookup(assets, searches.select("pet_id").distinct(), ["pet_id"], "left_semi")
-    photos = materialise(embedded_photos(asked_about, updates, "pet_id", "auto_tags", "location", "taken_at"))
-    candidates = photos.select(
+    offers = _photos(assets, "pet_id", "auto_tags", "location", "taken_at").select(
         "asset_id",
-        "embedding",
+        "embedding_id",
         "pet_id",
         keys_of(F.col("auto_tags")).alias("tag"),
         keys_of(F.array("location")).alias("place"),
         day_number(utc_date(F.col("taken_at")), "-inf").alias("day"),
     )
+    scope = ["pet_id", "tag", "place"]
+    queries, offers = with_scope_sizes(queries, offers, scope)
     in_period = Between("day", "first_day", "last_day")
-    hits = nearest_in_scope(queries, candidates, k, ["pet_id", "tag", "place"], in_period, block_rows)
+    hits = nearest_in_scope(queries, _with_embedding(offers, updates), k, scope, in_period, block_rows)
     return hits.select(F.col("query_id").alias("request_id"), "asset_id", "rank", "score")
 
 

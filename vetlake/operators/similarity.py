@@ -1,33 +1,22 @@
-"""Exact cosine search. Scores are matrix products inside tasks; pairs of vectors never become rows.
-
-Vectors are compared within a *scope*, such as one pet or one cell of an index. A large scope is cut into
-blocks by hash, and each pair of blocks is a *tile* that any task can work on. No task needs more than one
-tile in memory, however much of the data one scope holds. All embeddings passed in must be usable.
-"""
+"""Exact top-k search by cosine."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vetlake.operators.components import join_roots
-from vetlake.operators.groups import lookup, union_all
-from vetlake.schemas import EMBEDDING_SIZE
+from vetlake.operators.tiles import BLOCK_ROWS, SIZE_COLUMNS, Blocks, score_slabs, tiles, unit_vectors
 
-BLOCK_ROWS = 8192
 # This many vectors take about 100 MB in double precision.
 BROADCAST_ROWS = 200_000
-
 # Scores are compared to six decimals, so that the order of near ties does not hang on the last bit.
-_SCORE_SCALE = 1e6
-_SCORES_AT_ONCE = 1 << 19
+SCORE_SCALE = 1e6
 
 
 class Between(NamedTuple):
@@ -41,29 +30,37 @@ class Between(NamedTuple):
     high: str
 
 
-def unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    """One row of length 1 per embedding, in double precision."""
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(-1, EMBEDDING_SIZE)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+class _Hits(NamedTuple):
+    """Parallel arrays: which query found which candidate, at what rank and with what score."""
+
+    query: np.ndarray
+    candidate: np.ndarray
+    rank: np.ndarray
+    score: np.ndarray
 
 
 def nearest(
-    queries: DataFrame, candidates: DataFrame, k: int, broadcast_rows: int = BROADCAST_ROWS, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    broadcast_rows: int = BROADCAST_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` most similar candidates out of all of them.
 
-    ``queries`` has a unique ``query_id`` and an ``embedding``. ``candidates`` has an ``embedding`` and short
-    columns that identify it. The result has ``query_id``, those columns, ``rank`` and ``score``. Ranks descend
-    by score to six decimals, then ascend by the identifying columns.
+    ``queries`` has a unique ``query_id`` and a usable ``embedding``. ``candidates`` has a usable ``embedding`` and
+    short columns that identify it. The result has ``query_id``, those columns, ``rank`` and ``score``. Ranks
+    descend by score to six decimals, then ascend by the identifying columns.
 
     Up to ``broadcast_rows`` candidates are broadcast, so that the queries need no shuffle. More are tiled.
     """
-    labels = [name for name in candidates.columns if name != "embedding"]
+    queries = queries.select("query_id", "embedding")
     n_candidates = candidates.count()
     if n_candidates > broadcast_rows:
-        counts = {"n_queries": F.lit(queries.count()), "n_candidates": F.lit(n_candidates)}
-        return _search_tiles(_members(queries, candidates, [], labels).withColumns(counts), [], labels, k, block_rows)
+        sizes = {"n_queries": F.lit(queries.count()), "n_candidates": F.lit(n_candidates)}
+        return nearest_in_scope(queries.withColumns(sizes), candidates.withColumns(sizes), k, [], None, block_rows)
 
+    labels = candidates.drop("embedding").columns
     table = candidates.toArrow().sort_by([(name, "ascending") for name in labels])
     columns = {name: table[name].combine_chunks() for name in table.column_names}
     shared = queries.sparkSession.sparkContext.broadcast((unit_vectors(columns.pop("embedding")), columns))
@@ -74,8 +71,7 @@ def nearest(
             hits = list(_best(unit_vectors(batch["embedding"]), matrix, k))
             yield from _hit_rows(hits, batch["query_id"], label_columns)
 
-    schema = _hit_schema(queries.schema, candidates.schema, labels)
-    return queries.select("query_id", "embedding").mapInArrow(search, schema)
+    return queries.mapInArrow(search, _hit_schema(queries, candidates, labels))
 
 
 def nearest_in_scope(
@@ -88,143 +84,39 @@ def nearest_in_scope(
 ) -> DataFrame:
     """Like ``nearest``, but a query only meets the candidates that equal it in the ``scope`` columns.
 
-    A ``query_id`` may come with several scopes, and then gets the best ``k`` over all of them.
+    Both sides come from ``with_scope_sizes``. A ``query_id`` may come with several scopes, and then gets the best
+    ``k`` over all of them.
     """
-    labels = [name for name in candidates.columns if name not in ("embedding", *scope, *(between or ()))]
-    members = _members(queries, candidates, scope, labels, between)
-    counts = members.groupBy(*scope).agg(
-        F.count_if("is_query").alias("n_queries"), F.count_if(~F.col("is_query")).alias("n_candidates")
-    )
-    paired = lookup(members, counts.where("n_queries > 0 AND n_candidates > 0"), scope, "inner")
-    return _search_tiles(paired, scope, labels, k, block_rows, between)
-
-
-def similarity_links(
-    items: DataFrame, key: str, scope: Sequence[str], threshold: float, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Links ``(a, b)`` that connect what the pairs of one scope with a cosine of at least ``threshold`` connect.
-
-    A tile gives at most one link per item, so a burst of near copies does not turn into all of its pairs.
-    """
-    counts = items.groupBy(*scope).count().where("count > 1")
-    n_blocks = F.ceil(F.col("count") / block_rows)
-    placed = lookup(items, counts, scope, "inner").select(
-        *scope,
-        F.struct(F.col(key).alias("id"), "embedding").alias("item"),
-        F.pmod(F.xxhash64(key), n_blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"),
-    )
-    tiles = placed.groupBy(*scope, F.least("own", "other"), F.greatest("own", "other")).agg(
-        _block("item", F.col("own") <= F.col("other")).alias("left"),
-        _block("item", F.col("own") >= F.col("other")).alias("right"),
-    )
-    least_score = (round(threshold * _SCORE_SCALE) - 0.5) / _SCORE_SCALE
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = _Blocks(batch["left"]), _Blocks(batch["right"])
-            ids = pa.concat_arrays([left.rows.field("id"), right.rows.field("id")])
-            partners = np.arange(len(ids))
-            for ours, theirs in zip(left.spans, right.spans):
-                places = np.concatenate([np.r_[ours], np.r_[theirs] + len(left.rows)])
-                roots = np.arange(len(places))
-                for start, scores in _score_slabs(left.vectors[ours], right.vectors[theirs]):
-                    rows, columns = np.divmod(np.flatnonzero(scores >= least_score), scores.shape[1])
-                    roots = join_roots(roots, rows + start, columns + ours.stop - ours.start)
-                partners[places] = places[roots]
-            moved = np.flatnonzero(partners != np.arange(len(ids)))
-            yield pa.record_batch([ids.take(moved), ids.take(partners[moved])], names=["a", "b"])
-
-    return tiles.select("left", "right").mapInArrow(link, "a string, b string").where("a != b")
-
-
-def _members(
-    queries: DataFrame,
-    candidates: DataFrame,
-    scope: Sequence[str],
-    labels: Sequence[str],
-    between: Between | None = None,
-) -> DataFrame:
-    limits, value = ((between.low, between.high), (between.value,)) if between else ((), ())
-    return union_all(
-        queries.select(*scope, F.lit(True).alias("is_query"), F.struct("query_id", *limits, "embedding").alias("query")),
-        candidates.select(*scope, F.lit(False).alias("is_query"), F.struct(*labels, *value, "embedding").alias("candidate")),
-    )
-
-
-def _search_tiles(
-    members: DataFrame,
-    scope: Sequence[str],
-    labels: Sequence[str],
-    k: int,
-    block_rows: int,
-    between: Between | None = None,
-) -> DataFrame:
-    is_query = F.col("is_query")
-
-    def blocks(count: str, is_own_side: Column, *identity: str) -> Column:
-        """A row lies in one block of its own side, and meets every block of the other side."""
-        n_blocks = F.greatest(F.ceil(F.col(count) / block_rows), F.lit(1))
-        own = F.array(F.pmod(F.xxhash64(*identity), n_blocks))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), n_blocks - 1)))
-
-    tiles = (
-        members.withColumn("query_block", blocks("n_queries", is_query, "query.query_id"))
-        .withColumn("candidate_block", blocks("n_candidates", ~is_query, *(f"candidate.{name}" for name in labels)))
-        .groupBy(*scope, "query_block", "candidate_block")
-        .agg(_block("query", is_query).alias("queries"), F.sort_array(_block("candidate", ~is_query)).alias("candidates"))
-    )
+    labels = candidates.drop("embedding", *scope, *SIZE_COLUMNS, *(between or ())).columns
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            queries, candidates = _Blocks(batch["queries"]), _Blocks(batch["candidates"])
+            asking, offered = Blocks(batch["queries"]), Blocks(batch["candidates"])
             if between:
-                value = candidates.rows.field(between.value).to_numpy()
-                low, high = (queries.rows.field(name).to_numpy() for name in (between.low, between.high))
+                value = offered.rows.field(between.value).to_numpy()
+                low, high = (asking.rows.field(name).to_numpy() for name in (between.low, between.high))
             hits = []
-            for asking, offered in zip(queries.spans, candidates.spans):
-                limits = (value[offered], low[asking], high[asking]) if between else None
-                for rows, columns, ranks, scores in _best(queries.vectors[asking], candidates.vectors[offered], k, limits):
-                    hits.append((rows + asking.start, columns + offered.start, ranks, scores))
-            label_columns = {name: candidates.rows.field(name) for name in labels}
-            yield from _hit_rows(hits, queries.rows.field("query_id"), label_columns)
-
-    schema = _hit_schema(members.schema["query"].dataType, members.schema["candidate"].dataType, labels)
-    per_tile = tiles.select("queries", "candidates").mapInArrow(search, schema)
-    ranking = Window.partitionBy("query_id").orderBy(F.rint(F.col("score") * _SCORE_SCALE).desc(), *labels)
+            for ours, theirs in zip(asking.spans, offered.spans):
+                limits = (value[theirs], low[ours], high[ours]) if between else None
+                for found in _best(asking.vectors[ours], offered.vectors[theirs], k, limits):
+                    hits.append(found._replace(query=found.query + ours.start, candidate=found.candidate + theirs.start))
+            label_columns = {name: offered.rows.field(name) for name in labels}
+            yield from _hit_rows(hits, asking.rows.field("query_id"), label_columns)
+
+    tiled = tiles(queries, candidates, scope, block_rows)
+    per_tile = tiled.mapInArrow(search, _hit_schema(queries, candidates, labels))
+    ranking = Window.partitionBy("query_id").orderBy(F.rint(F.col("score") * SCORE_SCALE).desc(), *labels)
     return per_tile.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
-def _block(row: str, belongs: Column) -> Column:
-    """One side of a tile. The hash that assigns blocks keeps it to about ``block_rows`` rows."""
-    return F.collect_list(F.when(belongs, F.col(row)))
-
-
-class _Blocks:
-    """A column of blocks: all their rows, the unit vectors of those, and the span of rows of each block."""
-
-    def __init__(self, column: pa.ListArray):
-        self.rows = column.flatten()
-        self.vectors = unit_vectors(self.rows.field("embedding"))
-        offsets = column.offsets.to_numpy()
-        self.spans = [slice(start, stop) for start, stop in pairwise((offsets - offsets[0]).tolist())]
-
-
-def _score_slabs(queries: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The cosines of all pairs, a few rows at a time so that they stay in cache: ``(first row, scores)``."""
-    if len(candidates):
-        step = max(16, _SCORES_AT_ONCE // len(candidates))
-        for start in range(0, len(queries), step):
-            yield start, queries[start : start + step] @ candidates.T
-
-
 def _best(
     queries: np.ndarray, candidates: np.ndarray, k: int, limits: tuple[np.ndarray, ...] | None = None
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Arrays of query index, candidate index, rank and score. Ties go to the earlier candidate."""
+) -> Iterator[_Hits]:
+    """The best ``k`` candidates of each query. Ties go to the earlier candidate."""
     n = len(candidates)
-    for start, scores in _score_slabs(queries, candidates):
-        cost = np.rint(scores * -_SCORE_SCALE)
+    for start, scores in score_slabs(queries, candidates):
+        cost = scores * -SCORE_SCALE
+        np.rint(cost, out=cost)
         cost += np.arange(n) / n
         if limits:
             value, low, high = limits
@@ -235,18 +127,18 @@ def _best(
         top = top[each_row, np.argsort(cost[each_row, top], axis=1)]
         rows, places = np.nonzero(cost[each_row, top] < np.inf)
         columns = top[rows, places]
-        yield rows + start, columns, places + 1, scores[rows, columns]
+        yield _Hits(rows + start, columns, (places + 1).astype(np.int32), scores[rows, columns])
 
 
-def _hit_schema(queries: StructType, candidates: StructType, labels: Sequence[str]) -> StructType:
-    fields = [queries["query_id"], *(candidates[name] for name in labels)]
+def _hit_schema(queries: DataFrame, candidates: DataFrame, labels: Sequence[str]) -> StructType:
+    fields = [queries.schema["query_id"], *(candidates.schema[name] for name in labels)]
     return StructType(fields).toNullable().add("rank", "integer").add("score", "double")
 
 
-def _hit_rows(
-    hits: list[tuple[np.ndarray, ...]], query_ids: pa.Array, label_columns: dict[str, pa.Array]
-) -> Iterator[pa.RecordBatch]:
+def _hit_rows(hits: list[_Hits], query_ids: pa.Array, labels: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
     if hits:
-        rows, columns, ranks, scores = map(np.concatenate, zip(*hits))
-        found = {name: column.take(columns) for name, column in label_columns.items()}
-        yield pa.record_batch({"query_id": query_ids.take(rows), **found, "rank": ranks.astype(np.int32), "score": scores})
+        found = _Hits(*map(np.concatenate, zip(*hits)))
+        named = {name: column.take(found.candidate) for name, column in labels.items()}
+        yield pa.record_batch(
+            {"query_id": query_ids.take(found.query), **named, "rank": found.rank, "score": found.score}
+        )

@@ -54,7 +54,8 @@ def full_timeline(events: DataFrame, medications: DataFrame, logs: DataFrame, sl
         entries(newest_versions(medications, "medication_id"), "medication", "medication_id", "start_date", prescription),
         entries(logs, "log", "log_id", "log_date", observation).distinct(),
     )
-    in_order = numbered(history, ["pet_id"], ["entry_date", "entry_kind", "entry_id"], slice_rows)
+    census = union_all(*(rows.select("pet_id") for rows in (events, medications, logs)))
+    in_order = numbered(history, ["pet_id"], ["entry_date", "entry_kind", "entry_id"], slice_rows, census)
     return in_order.select(*history.columns, F.col("position").alias("seq"))
 
 

@@ -11,8 +11,8 @@ from vetlake.functions.prompts import parse_triage_reply, triage_prompt
 from vetlake.functions.text import has_text, or_empty
 from vetlake.operators.groups import lookup, union_all
 from vetlake.operators.similarity import nearest, nearest_in_scope
+from vetlake.operators.tiles import with_scope_sizes
 from vetlake.operators.vectors import current_vectors
-from vetlake.sources.scratch import materialise
 
 
 def triage_questions(requests: DataFrame) -> DataFrame:
@@ -42,12 +42,11 @@ def search_history(questions: DataFrame, updates: DataFrame, events: DataFrame,
 
     Whose record a vector is follows from the event, never from the vector's own ``pet_id``, which may be wrong.
     """
-    queries = searchable(questions)
-    owners = lookup(events.select("event_id", "pet_id"), queries.select("pet_id").distinct(), ["pet_id"], "left_semi")
+    records = events.select("event_id", "pet_id").distinct()
+    queries, records = with_scope_sizes(searchable(questions), records, ["pet_id"])
     vectors = current_vectors(updates, "corpus", "source_id", "embedding").where(F.col("corpus") == "event")
-    owned = lookup(vectors.withColumnRenamed("source_id", "event_id"), owners.distinct(), ["event_id"], "inner")
-    history = materialise(owned.select("embedding_id", "event_id", "pet_id", "embedding"))
-    return nearest_in_scope(queries, history, k, ["pet_id"])
+    history = lookup(vectors.withColumnRenamed("source_id", "event_id"), records, ["event_id"], "inner")
+    return nearest_in_scope(queries, history.select("embedding_id", *records.columns, "embedding"), k, ["pet_id"])
 
 
 def assemble_context(questions: DataFrame, chunks: DataFrame, updates: DataFrame, events: DataFrame, k: int = 5) -> DataFrame:

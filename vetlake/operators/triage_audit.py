@@ -98,9 +98,10 @@ def audit_retrieval(sessions: DataFrame, chunks: DataFrame, updates: DataFrame,
     versions = updates.where(is_usable(F.col("embedding"))).select(
         "embedding_id", F.col("updated_at").alias("created_at"), "update_id", F.struct("pet_id").alias("vector")
     )
-    # An update has no session_id, so it sorts before a session at the same instant.
     sequence = union_all(retrieved.where(F.col("origin").isNull()), versions)
-    placed = with_neighbours(sequence, ["embedding_id"], ["created_at", "session_id", "update_id"], "vector", slice_rows)
+    # An update has no session_id, so it sorts before a session at the same instant.
+    order = ["created_at", "session_id", "update_id"]
+    placed = with_neighbours(sequence, ["embedding_id"], order, "vector", slice_rows)
     origin = (
         F.when(F.col("previous").isNull(), "unknown")
         .when(F.col("previous.pet_id") == F.col("pet_id"), "own")

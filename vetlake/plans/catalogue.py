@@ -32,8 +32,7 @@ def link_embeddings(updates: DataFrame, events: DataFrame, warehouse: Warehouse)
     """Write the id of each asset's newest vector into its row, and return every asset's old and new id."""
     assets = warehouse[MEDIA_ASSETS]
     links = materialise(embedding_links(assets.read(), updates, events))
-    changed = links.where("changed").select("asset_id", "embedding_id")
-    assets.update(assets.read().drop("embedding_id").join(changed, "asset_id"), instead_of=changed)
+    assets.set_columns(links.where("changed").select("asset_id", "embedding_id"))
     return links
 
 
@@ -47,10 +46,9 @@ def scan_catalogue(warehouse: Warehouse) -> DataFrame:
     scanned = privacy.scan_text(assets.read().select("asset_id", "ocr_text", result.alias("claimed")))
     results = materialise(scanned.drop("ocr_text").dropDuplicates(["asset_id"]))
     changed = results.where(result != F.col("claimed")).select("asset_id", "dlp_scanned", "dlp_findings")
-    corrected = assets.read().drop("dlp_scanned", "dlp_findings").join(changed, "asset_id")
     run_together(
         warehouse.spark,
         lambda: warehouse[DLP_FINDINGS].replace(privacy.findings(results, "asset_id")),
-        lambda: assets.update(corrected, instead_of=changed),
+        lambda: assets.set_columns(changed),
     )
     return results.drop("claimed")

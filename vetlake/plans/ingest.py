@@ -49,7 +49,7 @@ def ingest_messages(
     def ingest_admitted() -> None:
         documents = extraction.route_documents(first_messages(messages), scans)
         if not ingested.is_new():
-            documents = _not_yet_ingested(documents, ingested.matching(messages.select("asset_id")))
+            documents = _not_yet_ingested(documents, ingested.matching(messages.select("asset_id").distinct()))
         extracted = extraction.extract_from_replies(documents)
         with staged(privacy.scan_text(extracted)) as scanned:
             store_documents(scanned, warehouse, now, embed)
@@ -97,7 +97,7 @@ def store_documents(
     def store_assets() -> None:
         linked = documents.withColumn("embedding_id", F.when(F.col("status") == "ok", ids.embedding_id(event_id)))
         stored = assets.matching(asset_ids)
-        assets.update(records.merge_assets(records.asset_rows(linked, now), stored), instead_of=stored)
+        assets.update(records.reingested_assets(records.asset_rows(linked, now), stored), instead_of=stored)
 
     def store_events() -> None:
         events.update(records.event_rows(documents, now), instead_of=events.matching(event_ids))
@@ -130,7 +130,8 @@ def recover_extractions(scans: DataFrame, warehouse: Warehouse) -> DataFrame:
     outcomes = materialise(extraction.recover_failed_extractions(scans))
     quarantine = warehouse.quarantine("unrecovered_documents")
     failed = refusals(outcomes.where("outcome = 'failed'"), F.col("asset_id"), F.col("status"), F.lit(None).cast("string"))
-    quarantine.update(failed, instead_of=quarantine.matching(scans.select(F.col("asset_id").alias("item_id"))))
+    examined = scans.select(F.col("asset_id").alias("item_id")).distinct()
+    quarantine.update(failed, instead_of=quarantine.matching(examined))
     return outcomes
 
 

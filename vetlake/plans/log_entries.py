@@ -34,7 +34,7 @@ def store_log_entries(entries: DataFrame, warehouse: Warehouse) -> None:
 
 def _store_valid(entries: DataFrame, warehouse: Warehouse) -> None:
     logs, claims = warehouse[DAILY_LOGS], warehouse[QUEUED_LOGS]
-    log_ids = entries.select("log_id")
+    log_ids = entries.select("log_id").distinct()
     with staged(logs.matching(log_ids).select("log_id").distinct()) as stored:
         stored_otherwise = stored.join(claims.matching(log_ids), "log_id", "left_anti")
         # The claim comes first: a log that was stored but not claimed would look as if stored by other means.

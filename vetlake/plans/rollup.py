@@ -33,12 +33,13 @@ def merge_logs_into_summary(logs: DataFrame, warehouse: Warehouse) -> None:
 
     Only the dates of the load are read, and only the pets that logged something on them are summarised anew.
     """
-    counted = warehouse[SUMMARISED_LOGS]
+    counted, summary = warehouse[SUMMARISED_LOGS], warehouse[DAILY_SUMMARY]
     if counted.is_new():
         counted.append(log_facts(logs))
-        return warehouse[DAILY_SUMMARY].replace(daily_summary(counted.read()))
+        summary.replace(daily_summary(counted.read()))
+        return
 
     dates = counted.dates_of(logs)
     counted.append_new(log_facts(logs), dates)
-    touched = counted.matching(logs.select("pet_id", "log_date"), dates)
-    warehouse[DAILY_SUMMARY].upsert(daily_summary(touched), dates)
+    touched = logs.select("pet_id", "log_date").distinct()
+    summary.update(daily_summary(counted.matching(touched, dates)), instead_of=summary.matching(touched, dates))

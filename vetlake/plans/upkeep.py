@@ -47,5 +47,5 @@ def relink_event_sources(assets: DataFrame, warehouse: Warehouse) -> DataFrame:
     events = warehouse[HEALTH_EVENTS]
     searched = materialise(find_event_sources(events.read(), assets))
     found = searched.dropna(subset="asset_id").select("event_id", F.col("asset_id").alias("source_doc_id"))
-    events.update(events.read().drop("source_doc_id").join(found, "event_id"), instead_of=found)
+    events.set_columns(found)
     return searched

@@ -13,9 +13,10 @@ from vetlake.sources.warehouse import Warehouse
 
 RAW_FILES = TableSpec(
     "raw_files",
-    """storage_uri string NOT NULL, asset_id string NOT NULL, pet_id string NOT NULL, mime_type string NOT NULL,
-    size_bytes bigint NOT NULL, content binary, content_sha256 string, uploaded_at timestamp NOT NULL""",
-    key=("storage_uri",),
+    """storage_uri string NOT NULL, asset_id string NOT NULL, pet_id string NOT NULL, filename string NOT NULL,
+    asset_type string NOT NULL, mime_type string NOT NULL, size_bytes bigint NOT NULL, content binary,
+    content_sha256 string, uploaded_at timestamp NOT NULL""",
+    key=("asset_id",),
     date="uploaded_at",
     cluster_by=("storage_uri",),
     bulky=True,
@@ -25,7 +26,7 @@ RAW_FILES = TableSpec(
 def upload_files(uploads: DataFrame, landing_location: str, queue_location: str, grain: Grain = "day") -> DataFrame:
     """Store and announce each acceptable file once, and report on every file, rejected ones included.
 
-    Files are announced only after all are stored, so ingestion never hears of a file that it cannot fetch.
+    Messages are made from the landing table, so ingestion never hears of a file that it cannot fetch.
     """
     missing = [name for name, given in (("landing", landing_location), ("queue", queue_location)) if not given]
     if missing:
@@ -33,11 +34,11 @@ def upload_files(uploads: DataFrame, landing_location: str, queue_location: str,
 
     landing = Warehouse(uploads.sparkSession, landing_location, grain)
     land_files(uploads, landing)
-    UploadQueue(uploads.sparkSession, queue_location).publish(accepted_uploads(uploads))
+    landed = landing[RAW_FILES].matching(uploads.select("asset_id"))
+    UploadQueue(uploads.sparkSession, queue_location).publish(landed)
 
-    landed = landing[RAW_FILES].read().select("asset_id", "storage_uri", "content_sha256")
-    report = validate_uploads(uploads).join(landed, ["asset_id", "storage_uri"], "left")
-    return report.select("asset_id", "pet_id", "filename", "status", "asset_type", "mime_type", "storage_uri", "content_sha256")
+    verdicts = validate_uploads(uploads).select("asset_id", "pet_id", "filename", "status", "asset_type")
+    return verdicts.join(landed.select("asset_id", "mime_type", "storage_uri", "content_sha256"), "asset_id", "left")
 
 
 def land_files(uploads: DataFrame, landing: Warehouse) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vetlake.operators.cells import MAX_CELLS, assign_cells, bounded_sample, order_cells, probe_depths, train_cells
 from vetlake.operators.similarity import nearest_in_scope
+from vetlake.operators.tiles import with_scope_sizes
 from vetlake.schemas import EMBEDDING_SIZE, TableSpec
 from vetlake.session import run_together
 from vetlake.sources.scratch import materialise, staged
@@ -71,7 +72,7 @@ class VectorIndex:
                 if typical_queries is None:
                     return UNTUNED_PROBES
                 sample = bounded_sample(typical_queries, "query_id", TUNING_QUERIES)
-                exact = nearest_in_scope(sample, assigned.drop("similarity"), k, ["corpus"])
+                exact = _search(sample, assigned, k, ["corpus"])
                 needed = probe_depths(sample, exact, cells).groupBy("corpus").agg(F.percentile_approx("depth", recall))
                 return max((depth for _, depth in needed.collect()), default=UNTUNED_PROBES)
 
@@ -101,10 +102,15 @@ class VectorIndex:
         build, tuned = (cells[0].build, cells[0].n_probe) if cells else ("none", 0)
 
         ordered = order_cells(queries.select("query_id", "corpus", "embedding"), numbers, centres, n_probe or tuned)
-        probes = materialise(ordered).withColumn("cell", F.explode("cells"))
+        probes = materialise(ordered).withColumn("cell", F.explode("cells")).drop("cells")
         probed = [row.cell for row in probes.select("cell").distinct().collect()]
-        candidates = self._vectors(build).read().where(F.col("cell").isin(probed)).drop("similarity")
-        return nearest_in_scope(probes, candidates, k, ["corpus", "cell"])
+        candidates = self._vectors(build).read().where(F.col("cell").isin(probed))
+        return _search(probes, candidates, k, ["corpus", "cell"])
 
     def _vectors(self, build: str) -> Table:
         return self.warehouse[replace(INDEX_VECTORS, name=f"{INDEX_VECTORS.name}/{build}")]
+
+
+def _search(queries: DataFrame, vectors: DataFrame, k: int, scope: list[str]) -> DataFrame:
+    candidates = vectors.select("embedding_id", "corpus", "cell", "embedding")
+    return nearest_in_scope(*with_scope_sizes(queries, candidates, scope), k, scope)

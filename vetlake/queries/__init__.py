@@ -4,3 +4,24 @@ Those that write take a warehouse ``location``. Without one they work in a new w
 checkpoint folder, which lasts until the application ends. The ``*_sql`` modules restate the results in
 DuckDB's SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+_AREAS = "uploads ingestion extraction privacy health quality vectors triage learning streams".split()
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query, under the name of its function."""
+    modules = [import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -25,8 +25,8 @@ def open_warehouse(source: SourceFolder, location: str | None) -> Warehouse:
 
 
 def seeded(warehouse: Warehouse, spec: TableSpec, source: SourceFolder) -> Table:
-    """The warehouse's table. If it is new, it is first filled from the input table of that name, without copies."""
+    """The warehouse's table. If it is new, it is first filled from the input table of that name."""
     table = warehouse[spec]
     if table.is_new():
-        table.append(source[spec.name].dropDuplicates(list(spec.key)))
+        table.append(source[spec.name])
     return table

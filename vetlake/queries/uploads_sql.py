@@ -7,7 +7,7 @@ ASSET_TYPES = f"SELECT asset_id, filename, asset_type FROM {CHECKED_UPLOADS}"
 UPLOAD_VERDICTS = f"SELECT asset_id, filename, status, mime_type FROM {CHECKED_UPLOADS}"
 
 LANDED_FILES = f"""
-SELECT storage_uri, asset_id, pet_id, mime_type, size_bytes, content_sha256, uploaded_at
+SELECT storage_uri, asset_id, pet_id, filename, asset_type, mime_type, size_bytes, content_sha256, uploaded_at
 FROM {CHECKED_UPLOADS} WHERE status = 'accepted'"""
 
 PUBLISHED_MESSAGES = f"""

@@ -21,10 +21,11 @@ class Location:
         return self.file_system.exists(self.path)
 
     def children(self) -> list[str]:
-        """The names in this folder, ascending. A missing folder has none."""
+        """The names in this folder, ascending, without hidden ones such as checksums. A missing folder has none."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.path))
+        names = (status.getPath().getName() for status in self.file_system.listStatus(self.path))
+        return sorted(name for name in names if not name.startswith("."))
 
     def total_bytes(self) -> int:
         return self.file_system.getContentSummary(self.path).getLength()

@@ -6,8 +6,10 @@ process, and it skips empty files and names that start with ``_`` or ``.``, all
 
 from __future__ import annotations
 
+import errno
 import hashlib
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from vetlake.functions.files import MAX_UPLOAD_BYTES, filename
 from vetlake.functions.ids import stable_id
+from vetlake.operators.conform import conform
+from vetlake.schemas import UPLOAD_FILES
 
 MANIFEST_SCHEMA = "asset_id string, pet_id string, path string, stored_as string"
 
@@ -68,8 +72,23 @@ def scan_files(manifest: DataFrame, root: str, with_content: bool = False) -> Da
     return described if with_content else described.drop("content")
 
 
+def waiting_uploads(manifest: DataFrame, root: str, now: datetime) -> DataFrame:
+    """The listed files with their content, in the shape of ``upload_files``."""
+    scanned = scan_files(manifest.dropDuplicates(["asset_id"]), root, with_content=True)
+    return conform(scanned.withColumns({"size_bytes": F.col("file_bytes"), "uploaded_at": F.lit(now)}), UPLOAD_FILES)
+
+
+def _is_file(file_system: fs.FileSystem, path: str) -> bool:
+    try:
+        return file_system.get_file_info(path).is_file
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return False
+        raise
+
+
 def _read(file_system: fs.FileSystem, path: str, keep_bytes: int) -> dict[str, object]:
-    if not file_system.get_file_info(path).is_file:
+    if not _is_file(file_system, path):
         return {}
     digest, size, content = hashlib.sha256(), 0, b""
     with file_system.open_input_stream(path, compression=None) as stream:

@@ -19,9 +19,8 @@ from datetime import date
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vetlake.operators.conform import conform, partition_date
 from vetlake.operators.groups import lookup
@@ -62,33 +61,11 @@ class Table:
 
     def read(self, dates: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """The rows as of now, unaffected by later changes. ``dates`` and ``since`` skip other partitions."""
-        commits = self._live_commits()
-        if not commits:
-            return conform(self.spark.range(0).select(), self.spec).limit(0)
-
-        schema = StructType(list(self.spec.schema)).add("commit", "string").add("change", "string").add("period", "date")
-        folders = [f"{self.path}/commit={commit.name}" for commit in commits]
-        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        rows = files.where("change = 'added'")
-
-        # A period is named after its first day, so these filters fit files of either grain.
-        period = F.col("period")
-        if dates is not None:
-            periods = {*dates, *(day.replace(day=1) for day in dates)}
-            rows = rows.where(_is_among(period, periods) & _is_among(partition_date(self.spec), dates))
-        if since is not None:
-            rows = rows.where(((period >= since) | (period == since.replace(day=1))) & (partition_date(self.spec) >= since))
-
-        if any(commit.kind == "update" for commit in commits):
-            withdrawn = files.where("change = 'withdrawn'").select(*self.spec.key, "commit")
-            same_key = " AND ".join(f"stored.{name} = withdrawn.{name}" for name in self.spec.key)
-            is_withdrawn = F.expr(f"{same_key} AND stored.commit < withdrawn.commit")
-            rows = rows.alias("stored").join(withdrawn.alias("withdrawn"), is_withdrawn, "left_anti")
-        return rows.select(*self.spec.columns)
+        return self._read(self._live_commits(), dates, since)
 
     def matching(self, values: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
-        """The stored rows that agree with some row of ``values`` in all of its columns."""
-        return lookup(self.read(dates), values.distinct(), values.columns, "left_semi")
+        """The stored rows that agree with a row of ``values`` in all of its columns. Pass distinct values."""
+        return lookup(self.read(dates), values, values.columns, "left_semi")
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The partition dates that ``rows`` fall on. The calendar bounds their number."""
@@ -118,6 +95,11 @@ class Table:
         """Add rows in place of the stored rows with the same keys."""
         self._commit(rows, None if self.is_new() else self.matching(rows.select(*self.spec.key), dates))
 
+    def set_columns(self, values: DataFrame) -> None:
+        """Given one row per key, set its other columns in the stored rows with that key and leave the rest."""
+        changed = [name for name in values.columns if name not in self.spec.key]
+        self.update(lookup(self.read().drop(*changed), values, self.spec.key, "inner"), instead_of=values)
+
     def merge(self, rows: DataFrame, order: Sequence[str], keep: Literal["greatest", "least"] = "greatest") -> None:
         """Keep one row per key: the greatest or least by ``order``, among the stored row and the given ones.
 
@@ -131,7 +113,7 @@ class Table:
         if self.is_new():
             return self._commit(offered.groupBy(*key).agg(best(version).alias("best")).select(*key, "best.*"))
 
-        stored = self.matching(offered.select(*key)).withColumn("is_stored", F.lit(True))
+        stored = self.matching(offered.select(*key).distinct()).withColumn("is_stored", F.lit(True))
         changed = (
             offered.unionByName(stored, allowMissingColumns=True)
             .groupBy(*key)
@@ -145,17 +127,50 @@ class Table:
         self._commit(rows, is_snapshot=True)
 
     def compact(self) -> None:
-        """Fold all commits into one, so that readers open fewer files and have no withdrawals to apply."""
-        if len(self._live_commits()) > 1:
-            self.replace(self.read())
+        """Fold the commits so far into one, so that readers open fewer files and apply no withdrawals.
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and unfinished commits, for a retention policy to expire between runs."""
-        live = {f"commit={commit.name}" for commit in self._live_commits()}
+        The result sorts right after the last commit that it covers, so the table's writer may carry on meanwhile.
+        """
+        commits = self._live_commits()
+        if len(commits) > 1:
+            self._commit(self._read(commits), is_snapshot=True, after=commits[-1])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader will open, for a retention policy to expire once old readers are done."""
+        commits = self._live_commits()
+        oldest_live = f"commit={commits[0].name}" if commits else ""
         names = Location(self.spark, self.path).children()
-        return [f"{self.path}/{name}" for name in names if name.startswith("commit=") and name not in live]
+        return [f"{self.path}/{name}" for name in names if name.startswith("commit=") and name < oldest_live]
+
+    def _read(
+        self, commits: list[_Commit], dates: Collection[date] | None = None, since: date | None = None
+    ) -> DataFrame:
+        if not commits or (dates is not None and not dates):
+            return conform(self.spark.range(0).select(), self.spec).limit(0)
+
+        schema = f"{self.spec.ddl}, commit string, change string, period date"
+        folders = [f"{self.path}/commit={commit.name}" for commit in commits]
+        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        rows = files.where("change = 'added'").withColumn("_date", partition_date(self.spec))
+
+        # A period is named after its first day, so these filters fit files of either grain.
+        if dates is not None:
+            periods = {*dates, *(day.replace(day=1) for day in dates)}
+            rows = rows.where(f"period IN ({_listed(periods)}) AND _date IN ({_listed(dates)})")
+        if since is not None:
+            may_hold = (F.col("period") >= since) | (F.col("period") == since.replace(day=1))
+            rows = rows.where(may_hold & (F.col("_date") >= since))
+
+        if any(commit.kind == "update" for commit in commits):
+            withdrawn = files.where("change = 'withdrawn'").select(*self.spec.key, "commit")
+            same_key = " AND ".join(f"stored.{name} = withdrawn.{name}" for name in self.spec.key)
+            is_withdrawn = F.expr(f"{same_key} AND stored.commit < withdrawn.commit")
+            rows = rows.alias("stored").join(withdrawn.alias("withdrawn"), is_withdrawn, "left_anti")
+        return rows.select(*self.spec.columns)
 
-    def _commit(self, rows: DataFrame, withdrawn: DataFrame | None = None, is_snapshot: bool = False) -> None:
+    def _commit(
+        self, rows: DataFrame, withdrawn: DataFrame | None = None, is_snapshot: bool = False, after: _Commit | None = None
+    ) -> None:
         changes = self._guard_required(conform(rows, self.spec)).withColumn("change", F.lit("added"))
         if withdrawn is not None:
             keys = withdrawn.select(*self.spec.key).distinct().withColumn("change", F.lit("withdrawn"))
@@ -170,7 +185,8 @@ class Table:
             # Rebalancing gathers each partition into files of even size, and splits a large one across tasks.
             changes = changes.hint("rebalance", *partitions)
 
-        name = f"{len(self._commits()) + 1:010d}-{uuid4().hex[:8]}"
+        place = after.name if after else f"{len(self._commits()) + 1:010d}"
+        name = f"{place}-{uuid4().hex[:8]}"
         folder = f"{self.path}/commit={name}"
         clustered = changes.sortWithinPartitions("change", *partitions, *self.spec.cluster_by)
         clustered.write.partitionBy("change", *partitions).parquet(folder)
@@ -195,7 +211,8 @@ class Table:
         Location(self.spark, f"{self.path}/_commits/{commit.name}.{commit.kind}").create_file()
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*marker.split(".")) for marker in Location(self.spark, f"{self.path}/_commits").children()]
+        markers = Location(self.spark, f"{self.path}/_commits").children()
+        return sorted(_Commit(*marker.split(".")) for marker in markers)
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -203,6 +220,5 @@ class Table:
         return commits[max(snapshots, default=0) :]
 
 
-def _is_among(column: Column, dates: Collection[date]) -> Column:
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-    return F.array_contains(F.expr(f"CAST(array({listed}) AS array<date>)"), column)
+def _listed(dates: Collection[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))

@@ -52,8 +52,8 @@ def track_symptom_episodes(logs: DataFrame, warehouse: Warehouse, poll_seconds:
     def merge_batch(batch: DataFrame) -> None:
         dates = symptoms.dates_of(batch)
         symptoms.append_new(batch.distinct(), dates)
-        days.upsert(symptom_days(symptoms.matching(batch.select("pet_id", "log_date"), dates)))
-        pets = batch.select("pet_id")
+        days.upsert(symptom_days(symptoms.matching(batch.select("pet_id", "log_date").distinct(), dates)))
+        pets = batch.select("pet_id").distinct()
         episodes.update(symptom_episodes(days.matching(pets)), instead_of=episodes.matching(pets))
 
     return start_job("symptom_episodes", symptom_logs(logs), merge_batch, warehouse, poll_seconds)

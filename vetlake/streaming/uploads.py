@@ -81,7 +81,7 @@ def watch_stalled_uploads(
     def merge_batch(batch: DataFrame) -> None:
         readings.merge(batch.dropna(subset="processed_at"), order=["processed_at"], keep="least")
 
-        assets = batch.select("asset_id")
+        assets = batch.select("asset_id").distinct()
         listed = stalled.matching(assets).withColumn("is_listed", F.lit(True))
         announced = batch.dropna(subset="message_id").withColumn("is_listed", F.lit(False))
         uploads = union_all(listed, announced).groupBy(*STALLED_UPLOADS.columns).agg(F.max("is_listed").alias("is_listed"))
