@@ -20,7 +20,7 @@ EVENTS = [f"e{number}" for number in range(70)]
 EMBEDDING_IDS = ["", *(f"v{number}" for number in range(60))]
 CHUNKS = [f"k{number}" for number in range(25)]
 
-DATES = [day(offset) for offset in (-346, -345, -31, -30, -10, -9, -4, -3, -1, 0, 1, 4, 7, 8, 20, 21)] + [date(1969, 12, 31)]
+DATES = [date(1969, 12, 31), *map(day, (-346, -345, -31, -30, -10, -9, -4, -3, -1, 0, 1, 4, 7, 8, 20, 21))]
 TIMES = [
     at(),
     at(microseconds=1),
@@ -50,9 +50,12 @@ EMBEDDINGS = [
 ]
 TEXTS = [
     "Patient: Bo (cat). Visit date: 2026-06-01. Diagnosis: Flu. Treatment: Zolax 0.5mg PO BID x 10 days.",
-    "Patient: Mia\r\nVisit: 2026-02-30\r\nVisit: 2026-03-01\r\nDiagnosis: Itch\rDiagnosis: \nVaccine: Flu .\tProcedure: X.Y",
-    "Visit: 2026-06-02. Diagnosis: Ödem left. Diagnosis: . Medication: Amox 5ml SID x 12345 days. Medication: B 1mcg TOP",
-    "Owner: Émile. owner: 4. dob: 1980-02-03. MRN: ab-1 a@b.example+c@d.example (555) 010-0000 é555-010-0001 1555-010-0002",
+    "Patient: Mia\r\nVisit: 2026-02-30\r\nVisit: 2026-03-01\r\n"
+    "Diagnosis: Itch\rDiagnosis: \nVaccine: Flu .\tProcedure: X.Y",
+    "Visit: 2026-06-02. Diagnosis: Ödem\u2028left. Diagnosis: . "
+    "Medication: Amox 5ml SID x 12345 days. Medication: B 1mcg TOP",
+    "Owner: Émile. owner: 4. dob: 1980-02-03. MRN: ab-1 a@b.example+c@d.example "
+    "(555) 010-0000 é555-010-0001 1555-010-0002",
     "PATIENT: BO. Visit: 2026-06-03.",
     "😺 naïve ½ ٣ " * 190 + "Diagnosis: Flu",
     "!?",
@@ -243,7 +246,9 @@ def _message(draw, number):
             "value_text": draw.one(" calm ", 12, None),
             "device": {"kind": [1]},
         }
-        message = log_message(number, f"l{draw.randrange(580, 640)}", minutes, pet_id=pet_id, created_at=instant, **fields)
+        message = log_message(
+            number, f"l{draw.randrange(580, 640)}", minutes, pet_id=pet_id, created_at=instant, **fields
+        )
     return {**message, "payload": draw.mostly(message["payload"], *BROKEN_PAYLOADS)}
 
 

@@ -168,7 +168,9 @@ def _plain(value):
 
 def _sort_key(row: tuple) -> tuple[str, str]:
     def without_floats(value):
-        return [without_floats(item) for item in value if not isinstance(item, float)] if isinstance(value, tuple) else value
+        if isinstance(value, tuple):
+            return list(map(without_floats, value))
+        return None if isinstance(value, float) else value
 
     return repr(without_floats(row)), repr(row)
 

@@ -37,8 +37,8 @@ def test_each_latency_percentile_holds_about_its_rank(spark, data_dir):
         assert (n, greatest) == (len(latencies), latencies[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
             slack = 0.005 * n + 1
-            assert estimate in latencies
-            assert bisect_left(latencies, estimate) + 1 - slack <= share * n <= bisect_right(latencies, estimate) + slack
+            first, last = bisect_left(latencies, estimate) + 1, bisect_right(latencies, estimate)
+            assert estimate in latencies and first - slack <= share * n <= last + slack
     assert not exact
 
 
@@ -69,7 +69,8 @@ def test_only_early_labelled_rows_teach_and_the_model_can_be_loaded_again(spark,
     assert values(predicted.where("split = 'unlabelled'"), "label", "confidence") == [(None, 0.5)]
 
     new_questions = spark.createDataFrame([("sneezed twice",)], "text string")
-    assert classify_texts(new_questions, load_text_classifier(warehouse, "triage_urgency")).first().predicted == "routine"
+    model = load_text_classifier(warehouse, "triage_urgency")
+    assert values(classify_texts(new_questions, model), "predicted") == ["routine"]
 
 
 def test_without_training_rows_every_row_stays_without_a_prediction(spark, tmp_path):

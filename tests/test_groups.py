@@ -79,7 +79,8 @@ def test_spark_splits_the_hot_key_of_a_lookup_into_an_aggregate(spark):
 def test_ties_between_versions_go_to_the_greatest_row_with_null_lowest(table):
     lists = [None, [], [None], ["a"], ["a", None]]
     versions = [{"pet_id": f"p{n}", "allergies": allergies} for n in range(4) for allergies in lists[n : n + 2]]
-    assert [row[1] for row in values(newest_versions(table("pets", *versions), "pet_id"), "pet_id", "allergies")] == lists[1:]
+    newest = values(newest_versions(table("pets", *versions), "pet_id"), "pet_id", "allergies")
+    assert [allergies for _, allergies in newest] == lists[1:]
 
 
 @pytest.mark.parametrize(
@@ -103,7 +104,8 @@ def test_operators_give_the_same_rows_when_their_groups_are_sliced(spark, odd_di
 def test_chains_stars_and_loops_become_groups(spark, finishing_links):
     chain = [f"c{number:03}" for number in range(120)]
     star = [f"s{number:03}" for number in range(60)]
-    links = [*zip(chain[1:], chain), *((leaf, star[-1]) for leaf in star), ("x", "é"), ("é", "Z"), ("Z", "x"), ("x", "é")]
+    loop = [("x", "é"), ("é", "Z"), ("Z", "x"), ("x", "é")]
+    links = [*zip(chain[1:], chain), *((leaf, star[-1]) for leaf in star), *loop]
     groups = [chain, star, ["x", "é", "Z"], ["alone"]]
     items = spark.createDataFrame([(node,) for group in groups for node in group], "id string")
     found = connected_groups(items, "id", spark.createDataFrame(links, "a string, b string"), finishing_links)
@@ -122,4 +124,10 @@ def test_identities_chain_through_chips_and_profiles_of_any_version(table):
         {"pet_id": "y", "name": "rex", "microchip_id": "0" * 15, **profile},
         {"pet_id": "z", "name": "rex", "microchip_id": "0" * 15, **profile},
     )
-    assert values(resolve_pet_identities(pets)) == [("b", "b", 3), ("c", "b", 3), ("d", "b", 3), ("y", "y", 1), ("z", "z", 1)]
+    assert values(resolve_pet_identities(pets)) == [
+        ("b", "b", 3),
+        ("c", "b", 3),
+        ("d", "b", 3),
+        ("y", "y", 1),
+        ("z", "z", 1),
+    ]

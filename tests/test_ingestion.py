@@ -43,7 +43,9 @@ def queue(table):
 @pytest.fixture
 def scans(table):
     replies = {"good": REPLY, "garbled": REPLY[:-1], "photo": REPLY}
-    return table("document_texts", *({"asset_id": a, "ocr_text": TEXT, "model_response": r} for a, r in replies.items()))
+    return table(
+        "document_texts", *({"asset_id": a, "ocr_text": TEXT, "model_response": r} for a, r in replies.items())
+    )
 
 
 @pytest.mark.parametrize("stopped_at", ["health_events", "ingested"])
@@ -54,14 +56,17 @@ def test_a_run_after_a_stop_leaves_every_row_once_and_linked(queue, scans, wareh
 
     [event] = warehouse[HEALTH_EVENTS].read().collect()
     [stored_vector] = warehouse[VECTORS].read().collect()
-    assert (event.pet_id, event.source_doc_id, event.description, event.extraction_confidence) == ("rex", "good", TEXT, 0.95)
+    assert (event.pet_id, event.source_doc_id) == ("rex", "good")
+    assert (event.description, event.extraction_confidence) == (TEXT, 0.95)
     assert stored_vector.source_id == event.event_id
     assert values(warehouse[MEDIA_ASSETS].read(), "asset_id", "ocr_text", "dlp_scanned", "embedding_id") == [
         ("garbled", TEXT, True, None),
         ("good", TEXT, True, stored_vector.embedding_id),
         ("photo", "", False, None),
     ]
-    assert values(warehouse[MEDICATIONS].read(), "name", "end_date", "is_active") == [("Zolax", date(2026, 6, 10), True)]
+    assert values(warehouse[MEDICATIONS].read(), "name", "end_date", "is_active") == [
+        ("Zolax", date(2026, 6, 10), True)
+    ]
     assert values(warehouse[DLP_FINDINGS].read(), "asset_id") == ["garbled", "good"]
     assert values(warehouse.quarantine("documents").read()) == [("garbled", "malformed", REPLY[:-1])]
     assert values(warehouse.quarantine("upload_messages").read(), "item_id", "reason") == [("5", "bad_type")]
@@ -99,7 +104,9 @@ def test_ingestion_keeps_what_the_catalogue_knows_from_elsewhere(table, queue, s
 
 def test_text_records_are_ingested_once_by_their_labels(table, warehouse):
     texts = {"good": TEXT.encode(), "undated": b"Diagnosis: Flu", "binary": b"\xff"}
-    uploads = table("upload_files", *({"asset_id": a, "path": "a.TXT", "size_bytes": 9, "content": c} for a, c in texts.items()))
+    uploads = table(
+        "upload_files", *({"asset_id": a, "path": "a.TXT", "size_bytes": 9, "content": c} for a, c in texts.items())
+    )
     for _ in range(2):
         ingest.ingest_text_records(uploads, warehouse, NOON)
     assert row_counts(warehouse) == (3, 1, 1, 1, 1, 2, 0)
@@ -139,7 +146,9 @@ def test_documents_stay_in_quarantine_until_they_are_recovered(table, warehouse)
 
 def test_absurd_durations_and_wordless_records_still_give_rows(table):
     durations = [{"name": "a", "duration_days": days} for days in (2**31 - 1, -(2**31), 0)]
-    scans = table("document_texts", {"ocr_text": "?!", "model_response": extraction_reply(title="", medications=durations)})
+    scans = table(
+        "document_texts", {"ocr_text": "?!", "model_response": extraction_reply(title="", medications=durations)}
+    )
     extracted = extract_from_replies(scans.withColumn("pet_id", scans.asset_id))
     assert values(medication_rows(extracted, NOON.date(), NOON), "end_date") == [date.min, date(2026, 5, 31), date.max]
     assert max(vector_rows(extracted, NOON).first().embedding) == 1

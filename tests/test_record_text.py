@@ -42,7 +42,7 @@ def _random_texts(pieces, length):
 
 def test_entities_are_those_of_a_search_line_by_line(evaluate):
     patterns = {"patient_name": r"Patient: ([^(]+?)(?: \(|\.\s|\.?$)", "diagnosis": r"Diagnosis: (.+?)(?:\.\s|\.?$)"}
-    texts = _random_texts(["Patient: ", "Diagnosis: ", *"ab.. (\r\n\t\v\x85  "], 10)
+    texts = _random_texts(["Patient: ", "Diagnosis: ", *"ab.. (\r\n\t\v\x85\u2028\u00a0"], 10)
 
     def line_by_line(text):
         lines = re.split("[\r\n]", text)
@@ -71,8 +71,16 @@ def test_personal_data_needs_a_label_or_a_telling_shape(evaluate):
 @pytest.mark.parametrize(
     ("info_type", "plain_pattern", "pieces"),
     [
-        ("EMAIL_ADDRESS", r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}", ["ab", "C", "@", "@x", ".de", ".", "+", "1", " ", "é"]),
-        ("PHONE_NUMBER", r"(\(\d{3}\) |\b\d{3}-)\d{3}-\d{4}\b", ["(555) ", "555-", "010-0000", "1", "-", " ", "_", "é"]),
+        (
+            "EMAIL_ADDRESS",
+            r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}",
+            ["ab", "C", "@", "@x", ".de", ".", "+", "1", " ", "é"],
+        ),
+        (
+            "PHONE_NUMBER",
+            r"(\(\d{3}\) |\b\d{3}-)\d{3}-\d{4}\b",
+            ["(555) ", "555-", "010-0000", "1", "-", " ", "_", "é"],
+        ),
     ],
 )
 def test_the_fast_patterns_count_like_the_plain_ones(evaluate, info_type, plain_pattern, pieces):

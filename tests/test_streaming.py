@@ -68,7 +68,9 @@ def test_streamed_ingestion_survives_a_replayed_batch_and_a_late_first_message(t
     reply = extraction_reply(medications=[{"name": "Zolax"}])
     scans = table("document_texts", *({"asset_id": a, "ocr_text": "Flu", "model_response": reply} for a in "ab"))
     job = partial(uploads.ingest_continuously, read_scans=lambda: scans)
-    deliver(job, stop_at="ingested", queue_messages=[upload_message(1, "a"), upload_message(3, "b", asset_type="photo")])
+    deliver(
+        job, stop_at="ingested", queue_messages=[upload_message(1, "a"), upload_message(3, "b", asset_type="photo")]
+    )
     deliver(job, queue_messages=[upload_message(1, "a"), upload_message(2, "b", pet_id="mia")])
     assert values(ingestion_report(warehouse), "asset_id", "pet_id", "status", "n_medications", "has_vector") == [
         ("a", "rex", "event", 1, True),
@@ -98,7 +100,10 @@ def test_the_first_published_entry_wins_and_stored_logs_are_left_alone(table, de
     invalid = log_message(1, "bad", log_date="soon", value_numeric="7")
     batch = [log_message(2, "old"), log_message(4, "new", value_text="resent"), invalid]
     deliver(logs.consume_log_entries, stop_at=stop_at, queue_messages=batch)
-    deliver(logs.consume_log_entries, queue_messages=[*batch, log_message(3, "new", value_text="first", log_date="2026-01-01")])
+    deliver(
+        logs.consume_log_entries,
+        queue_messages=[*batch, log_message(3, "new", value_text="first", log_date="2026-01-01")],
+    )
     assert values(warehouse[DAILY_LOGS].read(), "log_id", "value_text") == [("new", "first"), ("old", "stored")]
     assert values(warehouse.quarantine("log_entries").read()) == [("1", "log_date,value_numeric", invalid["payload"])]
 
@@ -128,7 +133,9 @@ def test_an_old_vector_update_never_overwrites_a_newer_one(deliver, warehouse):
 
 def test_a_late_failure_raises_the_alert_in_its_four_windows_only(deliver, warehouse):
     fine = {"session_id": "fine", "urgency_level": "routine", "latency_ms": 10, "created_at": at(hours=-12.1)}
-    deliver(triage.monitor_triage, triage_sessions=[fine, {**fine, "session_id": "much later", "created_at": at(days=90)}])
+    deliver(
+        triage.monitor_triage, triage_sessions=[fine, {**fine, "session_id": "much later", "created_at": at(days=90)}]
+    )
     deliver(triage.monitor_triage, stop_at="triage_windows", triage_sessions=[{"created_at": at(hours=-6)}])
     deliver(triage.monitor_triage, triage_sessions=[fine])
     windows = values(warehouse[triage.TRIAGE_WINDOWS].read(), "window_start", "n_sessions", "alert")

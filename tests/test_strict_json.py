@@ -32,7 +32,7 @@ def test_anything_but_exactly_one_object_is_refused(evaluate):
         '{"b": 01}',
         '{"b": "\t"}',
         '{"b": 1} // note',
-        '﻿{"a": 1}',
+        '\ufeff{"a": 1}',
     ]
     assert evaluate(lambda text: parse_object(text, "a: string"), refused) == [None] * len(refused)
 
@@ -58,7 +58,9 @@ def _is_one_object(text):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.integers(0, 45), st.integers(0, 2), st.text('{}[]",:\\ 01e.-n', max_size=2)), min_size=150))
+@given(
+    st.lists(st.tuples(st.integers(0, 45), st.integers(0, 2), st.text('{}[]",:\\ 01e.-n', max_size=2)), min_size=150)
+)
 def test_damaged_objects_are_judged_like_the_standard_library_does(evaluate, edits):
     intact = '{"a": "x\\"y", "b": [10, -2.5e1, {"c": null}]}'
     texts = [intact[:place] + inserted + intact[place + removed :] for place, removed, inserted in edits]
@@ -104,7 +106,16 @@ def test_payloads_survive_a_round_trip(evaluate):
 
 
 def test_dates_must_be_real_and_fully_written(evaluate):
-    refused = ["2025-02-29", "2025", "2025-1-01", " 2025-01-01", "2025-01-01\n", "2025-01-01T", "0000-01-01", "٢٠٢٥-01-01"]
+    refused = [
+        "2025-02-29",
+        "2025",
+        "2025-1-01",
+        " 2025-01-01",
+        "2025-01-01\n",
+        "2025-01-01T",
+        "0000-01-01",
+        "٢٠٢٥-01-01",
+    ]
     assert evaluate(parse_date, ["2024-02-29", *refused]) == [date(2024, 2, 29), *[None] * len(refused)]
 
 

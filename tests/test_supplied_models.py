@@ -30,20 +30,32 @@ def test_inputs_are_batched_and_a_passing_failure_is_retried(spark):
 
     model = Model("test", load, batch_size=3, retries=2, retry_seconds=0)
     answered = apply_model(spark.range(5, numPartitions=1), model, F.col("id"), "int", keep=["id"])
-    assert values(answered, "id", "answer", "error") == [(0, 3, None), (1, 3, None), (2, 3, None), (3, 2, None), (4, 2, None)]
+    assert values(answered, "id", "answer", "error") == [
+        (0, 3, None),
+        (1, 3, None),
+        (2, 3, None),
+        (3, 2, None),
+        (4, 2, None),
+    ]
 
 
 def test_one_bad_input_or_answer_does_not_cost_its_batch(spark):
     model = model_of(lambda number: "not a number" if number == 3 else 6 // number)
     answered = apply_model(spark.range(4, numPartitions=1), model, F.col("id"), "int", keep=["id"])
-    outcomes = [(answer, error and error.split(":")[0]) for _, answer, error in values(answered, "id", "answer", "error")]
+    outcomes = [
+        (answer, error and error.split(":")[0]) for _, answer, error in values(answered, "id", "answer", "error")
+    ]
     assert outcomes == [(None, "ZeroDivisionError"), (6, None), (3, None), (None, "ArrowInvalid")]
 
 
 def test_pdfs_are_read_extracted_and_ingested_and_only_failures_are_sent_again(table, warehouse, tmp_path):
-    uploads = table("upload_files", *({"asset_id": a, "path": "r.pdf", "size_bytes": 1, "content": a.encode()} for a in "ab"))
+    uploads = table(
+        "upload_files", *({"asset_id": a, "path": "r.pdf", "size_bytes": 1, "content": a.encode()} for a in "ab")
+    )
     fields = [{"type": "diagnosis", "value": "Flu", "confidence": 0.5}]
-    enrichment.read_pdfs(uploads, model_of({b"a": {"ocr_text": "first try", "fields": fields}}.__getitem__), warehouse, NOON)
+    enrichment.read_pdfs(
+        uploads, model_of({b"a": {"ocr_text": "first try", "fields": fields}}.__getitem__), warehouse, NOON
+    )
     assert values(warehouse.quarantine("unread_pdfs").read(), "item_id", "reason") == [("b", "model_error")]
 
     enrichment.read_pdfs(uploads, model_of(lambda content: {"ocr_text": "second try"}), warehouse, NOON)
@@ -54,7 +66,9 @@ def test_pdfs_are_read_extracted_and_ingested_and_only_failures_are_sent_again(t
     reply = extraction_reply()
     enrichment.extract_records(readings, model_of(lambda prompt: reply if "first try" in prompt else "?"), warehouse)
     enrichment.extract_records(readings, model_of(lambda prompt: reply), warehouse)
-    ingest.upload_and_ingest(uploads, enrichment.answered_scans(warehouse, "test"), warehouse, str(tmp_path / "queue"), NOON)
+    ingest.upload_and_ingest(
+        uploads, enrichment.answered_scans(warehouse, "test"), warehouse, str(tmp_path / "queue"), NOON
+    )
     assert values(warehouse[HEALTH_EVENTS].read(), "source_doc_id", "description") == [("a", "first try")]
 
 
@@ -95,13 +109,18 @@ def test_triage_logs_the_models_answers_and_also_its_failures(table, warehouse):
     def advise(prompt):
         if "Unanswerable" in prompt:
             raise TimeoutError
-        return json.dumps({"urgency_level": "monitor", "recommended_action": "Rest." if "Rest helps" in prompt else None})
+        return json.dumps(
+            {"urgency_level": "monitor", "recommended_action": "Rest." if "Rest helps" in prompt else None}
+        )
 
-    questions = ({"kind": "triage", "query_text": text, "embedding": vector(1)} for text in ("Limping?", "Unanswerable"))
+    questions = (
+        {"kind": "triage", "query_text": text, "embedding": vector(1)} for text in ("Limping?", "Unanswerable")
+    )
     chunks = table("kb_chunks", {"chunk_text": "Rest helps", "embedding": vector(1)})
     history = table("vector_updates"), table("health_events")
     run_triage(table("search_requests", *questions), chunks, *history, warehouse, model=model_of(advise))
-    assert values(warehouse[TRIAGE_SESSIONS].read(), "user_query", "urgency_level", "recommended_action", "model_version") == [
+    logged = warehouse[TRIAGE_SESSIONS].read()
+    assert values(logged, "user_query", "urgency_level", "recommended_action", "model_version") == [
         ("Limping?", "monitor", "Rest.", "test"),
         ("Unanswerable", None, None, "test"),
     ]

@@ -85,7 +85,24 @@ def test_compaction_keeps_what_a_writer_commits_meanwhile(table, warehouse, monk
 
     writer.compact()
     assert "Join" not in plan_of(writer.read())
-    assert not any(f"{folder}/" in path for folder in writer.superseded_folders() for path in writer.read().inputFiles())
+    assert not any(
+        f"{folder}/" in path for folder in writer.superseded_folders() for path in writer.read().inputFiles()
+    )
+
+
+def test_commits_are_found_across_folders_of_markers(table, warehouse, monkeypatch):
+    monkeypatch.setattr("vetlake.sources.table._MARKERS_PER_FOLDER", 2)
+    pets = warehouse[PETS]
+    for write, pet_id in zip([pets.append, pets.append, pets.replace, pets.append, pets.upsert, pets.append], "abcdce"):
+        write(table("pets", {"pet_id": pet_id}))
+    assert values(pets.read(), "pet_id") == ["c", "d", "e"]
+
+
+def test_an_existing_table_is_not_created_again_with_other_columns(spark, tmp_path):
+    for _ in range(2):
+        Table(spark, str(tmp_path), PETS).create()
+    with pytest.raises(ValueError, match="another schema"):
+        Table(spark, str(tmp_path), DAILY_LOGS).create()
 
 
 def test_files_are_partitioned_by_utc_date_and_clustered(table, warehouse):
@@ -115,7 +132,9 @@ def test_a_null_in_a_required_column_fails_the_write(table, warehouse):
 
 def test_rows_are_converted_defaulted_or_rejected(table):
     given = table("media_assets", {"caption": "12"}, {"caption": "many", "filename": None})
-    valid, rejected = split_valid(given.withColumn("file_size_bytes", F.col("caption")).drop("dlp_scanned"), MEDIA_ASSETS)
+    valid, rejected = split_valid(
+        given.withColumn("file_size_bytes", F.col("caption")).drop("dlp_scanned"), MEDIA_ASSETS
+    )
     assert valid.columns == MEDIA_ASSETS.columns
     assert values(valid, "file_size_bytes", "dlp_scanned") == [(12, False)]
     assert values(rejected, "errors") == [["filename", "file_size_bytes"]]
@@ -133,7 +152,9 @@ def test_a_load_that_is_run_again_after_a_stop_holds_every_row_and_copy_once(spa
     with stopped_while_writing("daily_logs"):
         load_warehouse(source, warehouse, day(0))
     load_warehouse(source, warehouse, day(0))
-    assert [warehouse[spec].read().count() for spec in CORE_TABLES] == [source[spec.name].count() for spec in CORE_TABLES]
+    assert [warehouse[spec].read().count() for spec in CORE_TABLES] == [
+        source[spec.name].count() for spec in CORE_TABLES
+    ]
 
 
 def test_the_views_follow_the_flag_and_the_calendar(spark, table, warehouse):

@@ -1,9 +1,11 @@
 """What the maintenance jobs leave in the warehouse, and that running them again changes nothing."""
 
+from itertools import combinations
+
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import NOON, at, day, stopped_while_writing, values, vector
+from vetlake.operators.lineage import trace_asset_lineage
 from vetlake.plans import catalogue, rollup, upkeep, vector_store
 from vetlake.plans.triage import log_sessions, run_triage
 from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, PETS, TRIAGE_SESSIONS, VECTORS
@@ -37,7 +39,9 @@ def test_retries_and_copies_are_removed_but_null_differs_from_empty(table, wareh
 def test_found_links_are_written_and_the_rest_stays(table, warehouse):
     events = table("health_events", *({"description": text, "source_doc_id": "gone"} for text in ("found", "lost")))
     files = {"early": -1, "also near": 1, "a late one": 2}
-    assets = table("media_assets", *({"asset_id": a, "ocr_text": "found", "created_at": at(hours=h)} for a, h in files.items()))
+    assets = table(
+        "media_assets", *({"asset_id": a, "ocr_text": "found", "created_at": at(hours=h)} for a, h in files.items())
+    )
     warehouse[HEALTH_EVENTS].append(events)
     upkeep.relink_event_sources(assets, warehouse)
     written = warehouse[HEALTH_EVENTS].read()
@@ -46,20 +50,41 @@ def test_found_links_are_written_and_the_rest_stays(table, warehouse):
 
 
 def test_embedding_ids_are_written_back_once(table, warehouse):
-    warehouse[MEDIA_ASSETS].append(table("media_assets", {"asset_id": "a", "caption": "kept"}, {"embedding_id": "unknown"}))
-    updates = table("vector_updates", {"embedding_id": "v", "corpus": "photo", "source_id": "a", "embedding": vector(1)})
+    warehouse[MEDIA_ASSETS].append(
+        table("media_assets", {"asset_id": "a", "caption": "kept"}, {"embedding_id": "unknown"})
+    )
+    updates = table(
+        "vector_updates", {"embedding_id": "v", "corpus": "photo", "source_id": "a", "embedding": vector(1)}
+    )
     for n_changed in (1, 0):
-        assert catalogue.link_embeddings(updates, table("health_events"), warehouse).where("changed").count() == n_changed
+        links = catalogue.link_embeddings(updates, table("health_events"), warehouse)
+        assert links.where("changed").count() == n_changed
     assert values(warehouse[MEDIA_ASSETS].read(), "embedding_id", "caption") == [("unknown", None), ("v", "kept")]
 
 
+def test_sessions_count_once_per_asset_even_where_vector_ids_were_reused(table):
+    owners = {"reused": "abc", "also reused": "ab", "a's": "a", "a's other": "a", "d's": "d"}
+    sent = ({"embedding_id": key, "corpus": "photo", "source_id": asset} for key in owners for asset in owners[key])
+    retrieved = [list(ids) for size in range(4) for ids in combinations(owners, size)]
+    sessions = table("triage_sessions", *({"retrieved_doc_ids": ids} for ids in retrieved))
+    assets = table("media_assets", *({"asset_id": asset} for asset in "abcde"))
+    traced = trace_asset_lineage(assets, table("health_events"), table("vector_updates", *sent), sessions)
+    expected = [(asset, sum(any(asset in owners[key] for key in ids) for ids in retrieved)) for asset in "abcde"]
+    assert values(traced, "asset_id", "n_sessions") == expected
+
+
 def test_a_scan_saves_each_finding_once_and_redacts_nothing(table, warehouse):
     # The addresses are made up for the test.
     text = "a@b.example and a@b.example"
-    warehouse[MEDIA_ASSETS].append(table("media_assets", {"ocr_text": text}, {"dlp_scanned": True, "dlp_findings": "{}"}))
+    warehouse[MEDIA_ASSETS].append(
+        table("media_assets", {"ocr_text": text}, {"dlp_scanned": True, "dlp_findings": "{}"})
+    )
     for _ in range(2):
         catalogue.scan_catalogue(warehouse)
-    assert values(warehouse[DLP_FINDINGS].read(), "info_type", "match_no") == [("EMAIL_ADDRESS", 1), ("EMAIL_ADDRESS", 2)]
+    assert values(warehouse[DLP_FINDINGS].read(), "info_type", "match_no") == [
+        ("EMAIL_ADDRESS", 1),
+        ("EMAIL_ADDRESS", 2),
+    ]
     assert values(warehouse[MEDIA_ASSETS].read(), "dlp_scanned", "dlp_findings", "ocr_text") == [
         (False, None, None),
         (True, '{"EMAIL_ADDRESS":2}', text),
@@ -75,7 +100,10 @@ def test_the_daily_summary_takes_late_and_repeated_logs_after_a_stop(table, ware
         rollup.merge_logs_into_summary(second_load, warehouse)
     for _ in range(2):
         rollup.merge_logs_into_summary(second_load, warehouse)
-    assert values(warehouse[rollup.DAILY_SUMMARY].read()) == [("x", day(0), 2, 2, 0, 100.0, 1), ("y", day(0), 1, 0, 0, None, 0)]
+    assert values(warehouse[rollup.DAILY_SUMMARY].read()) == [
+        ("x", day(0), 2, 2, 0, 100.0, 1),
+        ("y", day(0), 1, 0, 0, None, 0),
+    ]
 
 
 def test_refused_vectors_replace_nothing_and_are_quarantined_once(table, warehouse):
@@ -104,7 +132,13 @@ def test_the_knowledge_base_follows_edits_and_ignores_reruns(table, warehouse):
 def requests(table):
     # The question and the model's reply are made up for the test.
     reply = '{"urgency_level": "urgent"}'
-    question = {"request_id": "q", "kind": "triage", "query_text": "Why?", "embedding": vector(1), "model_response": reply}
+    question = {
+        "request_id": "q",
+        "kind": "triage",
+        "query_text": "Why?",
+        "embedding": vector(1),
+        "model_response": reply,
+    }
     return table("search_requests", question, question, {"request_id": "unanswered", "kind": "triage"})
 
 
@@ -119,9 +153,9 @@ def test_triage_logs_each_session_once_with_only_its_own_pets_records(table, req
     for _ in range(2):
         run_triage(requests, chunks, updates, events, warehouse, k=1)
     answered, unanswered = warehouse[TRIAGE_SESSIONS].read().orderBy("session_id").collect()
-    assert (answered.retrieved_doc_ids, answered.retrieval_score_avg, answered.urgency_level) == (["1", "own"], 0.5, "urgent")
+    assert (answered.retrieved_doc_ids, answered.retrieval_score_avg) == (["1", "own"], 0.5)
     assert "[1] Fact 0\n\n[2] Own record\n\nQuestion: Why?" in answered.augmented_prompt
-    assert "urgent" in answered.model_response
+    assert answered.urgency_level == "urgent" and "urgent" in answered.model_response
     assert (unanswered.retrieved_doc_ids, unanswered.urgency_level) == ([], None)
 
 

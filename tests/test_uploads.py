@@ -29,7 +29,9 @@ def test_the_upload_check_the_classifier_and_the_ingestion_gate_each_have_their_
         "a.": (None, "other", False),
         "a.png ": (None, "other", False),
     }
-    judged = evaluate(lambda name: F.struct(files.mime_type(name), files.asset_type(name), files.may_be_ingested(name)), list(cases))
+    judged = evaluate(
+        lambda name: F.struct(files.mime_type(name), files.asset_type(name), files.may_be_ingested(name)), list(cases)
+    )
     assert [tuple(verdicts.values()) for verdicts in judged] == list(cases.values())
 
 
@@ -67,14 +69,23 @@ def test_files_are_stored_before_they_are_announced_and_only_once(spark, uploads
         report = upload_files(uploads, warehouse.location, queue.location)
     uri = 'store://landing/uploads/x/2026/06/11/a/é "q"\\\n%20.pdf'
     assert values(report, "status", "storage_uri") == [("accepted", uri), ("bad_type", None)]
-    assert values(warehouse[RAW_FILES].read(), "storage_uri", "mime_type", "content") == [(uri, "application/pdf", b"pdf")]
+    landed = warehouse[RAW_FILES].read()
+    assert values(landed, "storage_uri", "mime_type", "content") == [(uri, "application/pdf", b"pdf")]
     received = decode_upload_messages(queue.deliveries())
-    assert values(received, "status", "storage_uri", "uploaded_at") == [("admitted", uri, at(hours=12, microseconds=10))]
+    assert values(received, "status", "storage_uri", "uploaded_at") == [
+        ("admitted", uri, at(hours=12, microseconds=10))
+    ]
 
 
 def test_a_tree_is_scanned_by_its_manifest(spark, tmp_path):
-    contents = {"a/_hidden.txt": b"1", "a/b/.dot": b"22", "empty.pdf": b"", "é %20#:*.png": b"3", "z.gz": gzip.compress(b"4")}
-    root = tmp_path / "tree"
+    contents = {
+        "a/_hidden.txt": b"1",
+        "a/b/.dot": b"22",
+        "empty.pdf": b"",
+        "é %20#:*.png": b"3",
+        "z.gz": gzip.compress(b"4"),
+    }
+    root = tmp_path / "tree #1, 100%"
     for path, content in contents.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content)

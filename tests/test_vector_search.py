@@ -69,9 +69,8 @@ def test_search_stays_within_its_scope_and_no_tile_holds_a_hot_scope(spark):
     queries, candidates = clustered(1, 90), clustered(2, 400)
     asking = [["hot", "hot", f"pet{number}"][number % 3] for number in range(90)]
     owning = [["hot", f"pet{number % 50}"][number % 2] for number in range(400)]
-    sides = with_scope_sizes(
-        as_frame(spark, "query_id", queries, pet=asking), as_frame(spark, "embedding_id", candidates, pet=owning), ["pet"]
-    )
+    frames = as_frame(spark, "query_id", queries, pet=asking), as_frame(spark, "embedding_id", candidates, pet=owning)
+    sides = with_scope_sizes(*frames, ["pet"])
     expected = brute_force(queries, candidates, lambda query, candidate: asking[query] == owning[candidate])
     assert hits(nearest_in_scope(*sides, 5, ["pet"], block_rows=20)) == list(expected)
 
@@ -92,7 +91,8 @@ def test_near_copies_form_the_same_groups_as_all_their_pairs(spark, block_rows):
     walk = [unit(random.normal(size=(1, 64)))]
     for _ in range(900):
         walk.append(unit(walk[-1] + random.normal(size=(1, 64)) * 0.038))
-    heap = clustered(4, 1) + random.normal(size=(450, 64)) * random.uniform(0, 0.3, size=(450, 1)) * clustered(4, 1).std()
+    original = clustered(4, 1)
+    heap = original + random.normal(size=(450, 64)) * random.uniform(0, 0.3, size=(450, 1)) * original.std()
     matrix = np.vstack([*walk, heap]).astype(np.float32)
     pets = np.array(["other" if number % 97 == 0 else "hot" for number in range(len(matrix))])
 
@@ -140,7 +140,9 @@ def test_tuning_keeps_recall_up_for_new_queries_on_vectors_without_structure(spa
     index = VectorIndex(warehouse)
     tuning = as_frame(spark, "query_id", typical, corpus=["event"] * 200)
     index.build(as_frame(spark, "embedding_id", matrix, corpus=["event"] * 2000), typical_queries=tuning)
-    found = values(index.search(as_frame(spark, "query_id", queries, corpus=["event"] * 100)), "query_id", "embedding_id")
+    found = values(
+        index.search(as_frame(spark, "query_id", queries, corpus=["event"] * 100)), "query_id", "embedding_id"
+    )
     exact = {(query, other) for query, _, other, _ in brute_force(queries, matrix)}
     assert len(exact.intersection(found)) >= 0.9 * len(exact)
 
@@ -181,7 +183,9 @@ def test_a_phrase_finds_the_scene_at_the_place_in_the_period(table):
         photo("stranger's swim", ["swimming"], pet_id="mia"),
     )
     directions = {"nap": vector(0, 1), "untagged swim": vector(1, 0.2)}
-    embedded = ({"embedding_id": key, "embedding": directions.get(key, vector(1))} for key in values(assets, "asset_id"))
+    embedded = (
+        {"embedding_id": key, "embedding": directions.get(key, vector(1))} for key in values(assets, "asset_id")
+    )
     requests = table(
         "search_requests",
         {"kind": "photo", "pet_id": "rex", "query_text": "Rex swimming at Mill Pond, last summer", "tag": "ignored"},

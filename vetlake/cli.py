@@ -105,7 +105,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job, tables = STREAMS[options.job]
     given = {"queue_messages": UploadQueue(spark, options.queue).deliveries(streaming=True)} if options.queue else {}
     streams = [given[name] if name in given else source.stream(name) for name in tables]
-    settings = {"warehouse": _warehouse(spark, options), "poll_seconds": None if options.drain else options.poll_seconds}
+    poll_seconds = None if options.drain else options.poll_seconds
+    settings = {"warehouse": _warehouse(spark, options), "poll_seconds": poll_seconds}
     if job is uploads.ingest_continuously:
         settings["read_scans"] = lambda: source["document_texts"]
     job(*streams, **settings).awaitTermination()
@@ -139,6 +140,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
+    today = datetime.now(UTC).date()
     parser = ArgumentParser(prog="vetlake")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -147,9 +149,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         for option in required:
             subparser.add_argument(f"--{option}", required=True, metavar="LOCATION")
-        subparser.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+        subparser.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
         subparser.add_argument("--grain", choices=["day", "month"], default="day", help="the span of a date partition")
-        subparser.add_argument("--output", metavar="LOCATION", help="write the result to this new folder, not the screen")
+        subparser.add_argument("--output", metavar="LOCATION", help="write the result to this new folder")
         return subparser
 
     queue_help = "take upload messages from this queue folder instead of the source folder"

@@ -26,6 +26,9 @@ def named_period(phrase: Column, today: Column) -> Column:
     def found(pattern: str) -> Column:
         return F.get(F.regexp_extract_all(phrase, F.lit(rf"\b{pattern}\b"), 1), 0)
 
+    def back(unit: str) -> Column:
+        return translate(found(f"(this|last) {unit}"), {"this": 0, "last": 1})
+
     def span(start: Column, end: Column) -> Column:
         return F.when(start.isNotNull(), record(taken_from=start, taken_to=end))
 
@@ -40,17 +43,16 @@ def named_period(phrase: Column, today: Column) -> Column:
         return months(F.when(start <= begun_by, start).otherwise(F.add_months(start, -12)), length(name))
 
     day = F.date_sub(today, translate(found("(today|yesterday)"), {"today": 0, "yesterday": 1}))
-    weeks, months_back, years = (translate(found(f"(this|last) {unit}"), {"this": 0, "last": 1}) for unit in ("week", "month", "year"))
-    monday = F.date_sub(F.trunc(today, "week"), 7 * weeks)
+    monday = F.date_sub(F.trunc(today, "week"), 7 * back("week"))
     dated, year = found(rf"({names}) [12]\d{{3}}"), found(rf"(?:{names}) ([12]\d{{3}})").cast("int")
     over = found(f"last ({names})")
     return F.coalesce(
         span(day, day),
         span(monday, F.date_add(monday, 6)),
-        months(F.add_months(F.trunc(today, "month"), -months_back), 1),
+        months(F.add_months(F.trunc(today, "month"), -back("month")), 1),
         months(F.make_date(year, translate(dated, first_months), F.lit(1)), length(dated)),
         latest(over, F.add_months(today, -length(over))),
         latest(found(f"(?:in|in the|this) ({names})"), today),
-        months(F.add_months(F.trunc(today, "year"), -12 * years), 12),
+        months(F.add_months(F.trunc(today, "year"), -12 * back("year")), 12),
         months(F.make_date(found(r"in ([12]\d{3})").cast("int"), F.lit(1), F.lit(1)), 12),
     )

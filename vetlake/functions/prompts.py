@@ -46,7 +46,8 @@ def extraction_prompt(text: Column) -> Column:
 def triage_prompt(question: Column, sources: Column) -> Column:
     """The request to answer a symptom question from a list of retrieved texts, kept whole and in order."""
     numbered = F.transform(sources, lambda text, index: F.format_string("[%d] %s", index + 1, text))
-    return F.concat_ws("\n\n", F.lit(TRIAGE_HEAD), numbered, F.concat(F.lit("Question: "), question), F.lit(TRIAGE_TAIL))
+    asked = F.concat(F.lit("Question: "), question)
+    return F.concat_ws("\n\n", F.lit(TRIAGE_HEAD), numbered, asked, F.lit(TRIAGE_TAIL))
 
 
 def unwrap(reply: Column) -> Column:

@@ -49,6 +49,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def word_pairs(tokens: Column) -> Column:
+    """Each word joined with the next one. The last word stands alone."""
+    return F.transform(tokens, lambda word, index: F.concat_ws(" ", word, F.get(tokens, index + 1)))
+
+
 def chunks(text: Column, size: int, overlap: int) -> Column:
     """``text`` in pieces of ``size`` code points, each repeating the last ``overlap`` of the one before.
 

@@ -93,7 +93,8 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
             assigned = batch.select(columns).append_column("cell", pa.array(own, pa.int32()))
             yield assigned.append_column("similarity", pa.array(similarity))
 
-    return _salted(vectors).mapInArrow(assign, vectors.schema.toNullable().add("cell", "integer").add("similarity", "double"))
+    schema = vectors.schema.toNullable().add("cell", "integer").add("similarity", "double")
+    return _salted(vectors).mapInArrow(assign, schema)
 
 
 def order_cells(queries: DataFrame, numbers: np.ndarray, centres: np.ndarray, n_probe: int) -> DataFrame:
@@ -139,8 +140,8 @@ def recall_curve(queries: DataFrame, vectors: DataFrame, n_cells: int, probes: S
         )
 
     ordered = _order_used_cells(queries, cells).join(true_cells, "query_id", "left")
-    curve = ordered.withColumn("true_cells", or_empty(F.col("true_cells"))).agg(F.array(*map(point, probes)).alias("points"))
-    return curve.select(F.inline("points"))
+    complete = ordered.withColumn("true_cells", or_empty(F.col("true_cells")))
+    return complete.agg(F.array(*map(point, probes)).alias("points")).select(F.inline("points"))
 
 
 def _order_used_cells(queries: DataFrame, cells: Cells) -> DataFrame:
@@ -183,7 +184,8 @@ def _improve(vectors: DataFrame, cells: Cells) -> tuple[Cells, int]:
             totals += _sums_by_cell(counted, _choose(cosines, salts), n_cells)
         yield pa.record_batch({"cell": np.arange(n_cells), "totals": list(totals)})
 
-    partials = _salted(vectors).select("embedding", "_salt").mapInArrow(partial_sums, "cell bigint, totals array<double>")
+    salted = _salted(vectors).select("embedding", "_salt")
+    partials = salted.mapInArrow(partial_sums, "cell bigint, totals array<double>")
     summed = partials.select("cell", F.posexplode("totals")).groupBy("cell", "pos").agg(F.sum("col")).toArrow()
     cell, position, total = (column.to_numpy() for column in summed.columns)
     totals = np.zeros((n_cells, EMBEDDING_SIZE + 2))

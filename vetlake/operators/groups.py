@@ -64,7 +64,7 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "l
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], limit: int, census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None, int]:
-    """The rows of groups of up to ``limit`` rows, those of larger groups if there are any, and about how many those are.
+    """The rows of groups of up to ``limit`` rows, those of larger groups if any, and about how many the latter are.
 
     Groups are measured in ``census``, a frame that is cheap to read and has at least as many rows per key. Without
     one, ``rows`` are written out first, so that measuring them does not compute them twice.

@@ -23,7 +23,8 @@ def flatten_lab_results(events: DataFrame) -> DataFrame:
     Of a test that a panel repeats, the first result counts.
     """
     firsts = least_rows(_panel_entries(events), ["event_id", "test"], ["place"])
-    return firsts.select("event_id", "pet_id", "test", "value_text", plain_number(F.col("value_text")).alias("value_num"))
+    number = plain_number(F.col("value_text"))
+    return firsts.select("event_id", "pet_id", "test", "value_text", number.alias("value_num"))
 
 
 def lab_trends(events: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -39,8 +40,8 @@ def lab_trends(events: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
         .agg(F.max("value").alias("value"))
         .withColumn("result", F.struct("value", "event_date"))
     )
-    in_order = with_neighbours(results, ["pet_id", "test"], ["event_date", "created_at", "event_id"], "result", slice_rows)
-    return in_order.select(
+    order = ["event_date", "created_at", "event_id"]
+    return with_neighbours(results, ["pet_id", "test"], order, "result", slice_rows).select(
         "event_id",
         "test",
         "pet_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vetlake.functions.binding import let
 from vetlake.functions.embeddings import is_usable
-from vetlake.functions.text import words
+from vetlake.functions.text import word_pairs, words
 from vetlake.operators.similarity import nearest
 from vetlake.schemas import EMBEDDING_SIZE
 
@@ -23,11 +23,7 @@ N_FEATURES = 1 << 15
 
 def _terms(text: Column) -> Column:
     """Words and pairs of neighbouring words, which keep "no appetite" apart from "appetite"."""
-
-    def with_pairs(tokens: Column) -> Column:
-        return F.concat(tokens, F.transform(tokens, lambda word, index: F.concat_ws(" ", word, F.get(tokens, index + 1))))
-
-    return let(words(text), with_pairs)
+    return let(words(text), lambda tokens: F.concat(tokens, word_pairs(tokens)))
 
 
 def train_text_classifier(examples: DataFrame, smoothing: float = 0.1) -> PipelineModel:
@@ -67,4 +63,4 @@ def train_photo_tagger(photos: DataFrame) -> DataFrame:
 def suggest_tags(photos: DataFrame, tagger: DataFrame) -> DataFrame:
     """Add ``predicted_tag``, the tag whose direction is closest to the photo's. Null if no tag was learned."""
     best = nearest(photos.select(F.col("asset_id").alias("query_id"), "embedding"), tagger, k=1)
-    return photos.join(best.select(F.col("query_id").alias("asset_id"), F.col("tag").alias("predicted_tag")), "asset_id", "left")
+    return photos.join(best.selectExpr("query_id AS asset_id", "tag AS predicted_tag"), "asset_id", "left")

@@ -18,7 +18,8 @@ def event_sources(events: DataFrame, assets: DataFrame) -> DataFrame:
     """Each event with its source file. ``link_status`` is ``linked``, ``broken``, or ``none`` if it names none."""
     names_source = has_text(F.col("source_doc_id"))
     files = assets.select(F.col("asset_id").alias("source_doc_id"), "asset_id", "filename", "storage_uri")
-    linked = lookup(events.select("event_id", "source_doc_id").distinct(), files.where(names_source).distinct(), ["source_doc_id"])
+    links = events.select("event_id", "source_doc_id").distinct()
+    linked = lookup(links, files.where(names_source).distinct(), ["source_doc_id"])
     status = F.when(~names_source, "none").when(F.col("asset_id").isNotNull(), "linked").otherwise("broken")
     return linked.select("event_id", "asset_id", "filename", "storage_uri", status.alias("link_status"))
 
@@ -88,10 +89,11 @@ def reconcile_vector_index(updates: DataFrame, events: DataFrame, assets: DataFr
     """
     source = ["corpus", "source_id"]
     vectors = current_vectors(updates, *source, "pet_id").withColumnRenamed("pet_id", "vector_pet_id")
-    is_photo = F.col("asset_type") == "photo"
     sources = union_all(
-        events.select(F.lit("event").alias("corpus"), F.col("event_id").alias("source_id"), "pet_id", F.lit(True).alias("due")),
-        assets.select(F.lit("photo").alias("corpus"), F.col("asset_id").alias("source_id"), "pet_id", is_photo.alias("due")),
+        events.selectExpr("'event' AS corpus", "event_id AS source_id", "pet_id", "true AS needs_vector"),
+        assets.selectExpr(
+            "'photo' AS corpus", "asset_id AS source_id", "pet_id", "asset_type = 'photo' AS needs_vector"
+        ),
     ).distinct()
 
     def report(rows: DataFrame, problem: Column, item: str) -> DataFrame:
@@ -100,7 +102,7 @@ def reconcile_vector_index(updates: DataFrame, events: DataFrame, assets: DataFr
     fault = F.when(F.col("pet_id").isNull(), "orphan_vector").when(
         ~F.col("pet_id").eqNullSafe(F.col("vector_pet_id")), "wrong_pet"
     )
-    without_vector = sources.where("due").join(vectors.select(*source).distinct(), source, "left_anti")
+    without_vector = sources.where("needs_vector").join(vectors.select(*source).distinct(), source, "left_anti")
     links = assets.select("asset_id", "pet_id", "embedding_id").dropna(subset="embedding_id").distinct()
     existing = updates.where(is_usable(F.col("embedding"))).select("embedding_id").distinct()
     return union_all(
@@ -119,16 +121,44 @@ def retrievals(sessions: DataFrame, *columns: str) -> DataFrame:
 
 def trace_asset_lineage(assets: DataFrame, events: DataFrame, updates: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per file: the events and vectors ever made from it, the sessions that retrieved those, and the last one."""
-    made_events = events.groupBy(F.col("source_doc_id").alias("asset_id")).agg(F.count_distinct("event_id").alias("n_events"))
     ever_sent = updates.select("embedding_id", "corpus", "source_id").distinct()
-    vectors = _with_source_asset(ever_sent, events).select("asset_id", "embedding_id").distinct()
-    made_vectors = vectors.groupBy("asset_id").agg(F.count("*").alias("n_vectors"))
-    uses = (
-        lookup(retrievals(sessions, "created_at"), vectors, ["embedding_id"], "inner")
-        .groupBy("asset_id")
-        .agg(F.count_distinct("session_id").alias("n_sessions"), F.max("created_at").alias("last_used_at"))
+    vectors = materialise(_with_source_asset(ever_sent, events).select("asset_id", "embedding_id").distinct())
+    made_events = events.select(F.col("source_doc_id").alias("asset_id"), "event_id").distinct()
+    parts = (
+        made_events.groupBy("asset_id").agg(F.count("*").alias("n_events")),
+        vectors.groupBy("asset_id").agg(F.count("*").alias("n_vectors")),
+        _sessions_per_asset(vectors, sessions),
     )
     traced = assets.select("asset_id").distinct()
-    for part in (made_events, made_vectors, uses):
+    for part in parts:
         traced = traced.join(part, "asset_id", "left")
     return traced.fillna(0)
+
+
+def _sessions_per_asset(vectors: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The number of distinct sessions that retrieved any vector of each asset, and the time of the last.
+
+    A vector id that was reused for many assets must not pair each of them with each of its sessions. So sessions
+    are classed by the set of reused ids that they retrieved. An asset that has one of those ids counts the whole
+    class at once, and any other asset counts those of the class that retrieved an id of its own.
+    """
+    owners = vectors.groupBy("embedding_id").agg(F.when(F.count("*") == 1, F.min("asset_id")).alias("sole_owner"))
+    is_reused = F.col("sole_owner").isNull()
+    classed = materialise(
+        lookup(retrievals(sessions, "created_at"), owners, ["embedding_id"], "inner")
+        .groupBy("session_id", "created_at")
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_reused, F.col("embedding_id")))).alias("reused_ids"),
+            F.collect_set("sole_owner").alias("sole_owners"),
+        )
+    )
+    tally = F.count("*").alias("n"), F.max("created_at").alias("last")
+    by_own_id = classed.withColumn("asset_id", F.explode("sole_owners")).groupBy("asset_id", "reused_ids").agg(*tally)
+    classes = classed.groupBy("reused_ids").agg(*tally).withColumn("embedding_id", F.explode("reused_ids"))
+    return (
+        union_all(by_own_id, lookup(vectors, classes, ["embedding_id"], "inner"))
+        .groupBy("asset_id", "reused_ids")
+        .agg(F.max("n").alias("n"), F.max("last").alias("last"))
+        .groupBy("asset_id")
+        .agg(F.sum("n").alias("n_sessions"), F.max("last").alias("last_used_at"))
+    )

@@ -22,7 +22,16 @@ LOG_CUES = {
     "feeding": r"ate\b|fed\b|eat|meal|food",
     "behaviour": "play|slept|sleep|bark|hid|calm|restless|noisy",
 }
-SPOKEN_UNITS = {"kilogram": "kg", "kilo": "kg", "kg": "kg", "gram": "g", "g": "g", "pound": "lb", "lb": "lb", "cup": "cups"}
+SPOKEN_UNITS = {
+    "kilogram": "kg",
+    "kilo": "kg",
+    "kg": "kg",
+    "gram": "g",
+    "g": "g",
+    "pound": "lb",
+    "lb": "lb",
+    "cup": "cups",
+}
 
 
 def weighings(logs: DataFrame) -> DataFrame:
@@ -68,7 +77,8 @@ def log_facts(logs: DataFrame) -> DataFrame:
     """Each log once, reduced to what the daily summary counts."""
     grams = F.when(F.col("log_type") == "feeding", food_grams(F.col("value_numeric"), F.col("unit")))
     is_late = utc_date(F.col("created_at")) > F.col("log_date")
-    return logs.select("log_id", "pet_id", "log_date", "log_type", grams.alias("food_grams"), is_late.alias("is_late")).distinct()
+    facts = logs.withColumns({"food_grams": grams, "is_late": is_late})
+    return facts.select("log_id", "pet_id", "log_date", "log_type", "food_grams", "is_late").distinct()
 
 
 def daily_summary(facts: DataFrame) -> DataFrame:

@@ -24,11 +24,8 @@ def is_active_on(day: date) -> Column:
 def active_medications(medications: DataFrame, pets: DataFrame) -> DataFrame:
     """Every row flagged as active, beside each registry row of its pet. Only the flag decides, not the dates."""
     named = pets.select("pet_id", F.col("name").alias("pet_name"), "species")
-    return (
-        medications.where("is_active")
-        .join(named, "pet_id")
-        .select("pet_name", "species", F.col("name").alias("medication"), "dosage", "frequency", "start_date", "indication")
-    )
+    active = medications.where("is_active").withColumnRenamed("name", "medication").join(named, "pet_id")
+    return active.select("pet_name", "species", "medication", "dosage", "frequency", "start_date", "indication")
 
 
 def refresh_flags(medications: DataFrame, as_of: date, now: datetime) -> DataFrame:

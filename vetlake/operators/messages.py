@@ -43,7 +43,8 @@ def upload_fields(message: Column) -> Column:
 def decode_upload_messages(queue: DataFrame) -> DataFrame:
     """Each delivery on the upload topic with its ``status`` and its eight fields.
 
-    The status is ``admitted``, or the first of ``undecodable``, ``incomplete`` and ``bad_type`` that applies.
+    The status is ``admitted``, or the first of ``undecodable``, ``incomplete`` and ``bad_type`` that applies. Only a
+    refused message keeps its ``payload``, which outweighs everything decoded from it.
     """
 
     def judge(sent: Column, uploaded_at: Column) -> Column:
@@ -62,7 +63,14 @@ def decode_upload_messages(queue: DataFrame) -> DataFrame:
         upload_fields(decode_payload(F.col("payload"))),
         lambda sent: let(parse_time(sent["uploaded_at"]), lambda uploaded_at: judge(sent, uploaded_at)),
     )
-    return on_topic(queue, UPLOAD_TOPIC).select(*PUBLISH_ORDER, "payload", unpack(decoded))
+    messages = on_topic(queue, UPLOAD_TOPIC).select(*PUBLISH_ORDER, "payload", unpack(decoded))
+    return messages.withColumn("payload", F.when(F.col("status") != "admitted", F.col("payload")))
+
+
+def inbox_rows(queue: DataFrame) -> DataFrame:
+    """Each delivery on the upload topic as it came, with the ``asset_id`` that it names if it can be decoded."""
+    asset_id = parse_object(decode_payload(F.col("payload")), "asset_id: string")["asset_id"]
+    return on_topic(queue, UPLOAD_TOPIC).select("message_id", "publish_time", "payload", asset_id.alias("asset_id"))
 
 
 def first_messages(decoded: DataFrame) -> DataFrame:
@@ -75,13 +83,15 @@ def decode_log_entries(queue: DataFrame) -> DataFrame:
     """Each delivery on the log topic as a typed row of ``daily_logs``, with ``errors`` and ``is_valid``.
 
     ``errors`` names the columns that are mistyped, or required and null. It is ``['payload']`` if the payload
-    is not base64 of one JSON object.
+    is not base64 of one JSON object. Only an invalid entry keeps its ``payload``.
     """
     converters = {"log_date": parse_date, "value_numeric": as_number, "created_at": parse_time}
     wire_types = {**dict.fromkeys(DAILY_LOGS.columns, "string"), "value_numeric": "variant"}
 
     def convert(sent: Column) -> Column:
-        return record(**{name: converters[name](sent[name]) if name in converters else sent[name] for name in wire_types})
+        fields = {name: sent[name] for name in wire_types}
+        fields.update({name: converter(sent[name]) for name, converter in converters.items()})
+        return record(**fields)
 
     def judge(sent: Column, entry: Column) -> Column:
         faults = {name: entry[name].isNull() for name in DAILY_LOGS.required}
@@ -96,4 +106,5 @@ def decode_log_entries(queue: DataFrame) -> DataFrame:
         lambda sent: let(convert(sent), lambda entry: judge(sent, entry)),
     )
     entries = on_topic(queue, LOG_TOPIC).select(*PUBLISH_ORDER, "payload", unpack(decoded))
-    return entries.withColumn("is_valid", F.size("errors") == 0)
+    is_valid = F.size("errors") == 0
+    return entries.withColumns({"is_valid": is_valid, "payload": F.when(~is_valid, F.col("payload"))})

@@ -14,7 +14,7 @@ from vetlake.operators.cells import seed_centres
 from vetlake.operators.components import join_roots
 from vetlake.operators.groups import lookup, split_large_groups, union_all
 from vetlake.operators.similarity import SCORE_SCALE
-from vetlake.operators.tiles import BLOCK_ROWS, Blocks, score_slabs, tiles, unit_vectors, with_scope_sizes
+from vetlake.operators.tiles import BLOCK_ROWS, Blocks, block_of, score_slabs, tiles, unit_vectors, with_scope_sizes
 from vetlake.sources.scratch import materialise
 
 _N_PIVOTS = 64
@@ -32,7 +32,7 @@ def similarity_links(
     least_score = (round(threshold * SCORE_SCALE) - 0.5) / SCORE_SCALE
     items = items.select(*scope, F.col(key).alias("id"), "embedding")
     ordinary, crowded, _ = split_large_groups(items, scope, block_rows, census=items)
-    blocks = ordinary.groupBy(*scope).agg(F.collect_list(F.struct("id", "embedding")).alias("queries"))
+    blocks = ordinary.groupBy(*scope).agg(block_of(F.struct("id", "embedding")).alias("queries"))
     whole_scopes = blocks.where(F.size("queries") > 1).select("queries", F.col("queries").alias("candidates"))
     links = _link_tiles(whole_scopes, least_score)
     return links if crowded is None else union_all(links, _link_crowded(crowded, scope, least_score, block_rows))

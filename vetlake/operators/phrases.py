@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vetlake.functions.embeddings import is_usable
 from vetlake.functions.periods import named_period
-from vetlake.functions.text import label_set, normalised, or_empty, words
+from vetlake.functions.text import label_set, normalised, or_empty, word_pairs, words
 from vetlake.functions.times import utc_date
 from vetlake.operators.groups import lookup, union_all
 from vetlake.operators.learning import mean_directions, train_photo_tagger
@@ -36,10 +36,10 @@ def interpret_phrases(requests: DataFrame, assets: DataFrame, updates: DataFrame
         F.sort_array(F.collect_set("tag")).alias("scene"),
         F.max(F.struct(F.length("place"), "place"))["place"].alias("place"),
     )
-    directions = mean_directions(mentions.dropna(subset="tag"), "request_id").withColumnRenamed("embedding", "direction")
+    directions = mean_directions(mentions.dropna(subset="tag"), "request_id")
     return (
         phrases.join(meanings, "request_id", "left")
-        .join(directions, "request_id", "left")
+        .join(directions.withColumnRenamed("embedding", "direction"), "request_id", "left")
         .withColumn("period", named_period(F.col("phrase"), utc_date(F.col("created_at"))))
         .select(
             "request_id",
@@ -56,7 +56,7 @@ def _mentions(phrases: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The tags and places that occur in each phrase as whole words. They are joined on their first two words."""
     spelled = vocabulary.withColumn("term", words(F.coalesce("tag", "place")))
     terms = spelled.withColumn("opening", F.array_join(F.slice("term", 1, 2), " "))
-    pairs = F.transform("words", lambda word, index: F.concat_ws(" ", word, F.get("words", index + 1)))
+    pairs = word_pairs(F.col("words"))
     openings = phrases.select("request_id", "phrase", F.explode(F.array_union("words", pairs)).alias("opening"))
     occurs = F.format_string(" %s ", "phrase").contains(F.format_string(" %s ", F.array_join("term", " ")))
     return lookup(openings, terms, ["opening"], "inner").where(occurs).select("request_id", "tag", "place", "embedding")

@@ -42,7 +42,8 @@ def scan_text(rows: DataFrame, text: str = "ocr_text") -> DataFrame:
 def findings(scanned: DataFrame, *keys: str) -> DataFrame:
     """One row per match in the output of ``scan_text``: ``keys``, ``info_type``, ``match_no``, ``likelihood``."""
     kinds = scanned.select(*keys, F.inline("pii_counts"))
-    return kinds.select(*keys, "info_type", F.explode(F.sequence(F.lit(1), "n_matches")).alias("match_no"), "likelihood")
+    match_no = F.explode(F.sequence(F.lit(1), "n_matches"))
+    return kinds.select(*keys, "info_type", match_no.alias("match_no"), "likelihood")
 
 
 def tag_pii_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,7 +77,9 @@ def tag_pii_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = F.array(*(record(table_name=F.lit(table), column_name=F.lit(column)) for table, column in scanned_columns))
     placeholders = texts.sparkSession.range(1, numPartitions=1).select(F.inline(names))
     tags = [
-        record(info_type=F.lit(name), n_values=F.sum("n_values"), n_flagged=F.sum(name), n_pets=F.count_if(F.col(name) > 0))
+        record(
+            info_type=F.lit(name), n_values=F.sum("n_values"), n_flagged=F.sum(name), n_pets=F.count_if(F.col(name) > 0)
+        )
         for name in info_types
     ]
     per_column = union_all(per_pet, placeholders).fillna(0).groupBy("table_name", "column_name")

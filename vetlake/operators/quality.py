@@ -72,7 +72,8 @@ def retried_events(events: DataFrame) -> DataFrame:
     content = F.struct(*(name for name in HEALTH_EVENTS.columns if name not in ("event_id", "created_at")))
     # Adding zero turns -0.0 into 0.0, which is the same number but would be spelled differently.
     levelled = events.withColumn("extraction_confidence", F.col("extraction_confidence") + 0.0)
-    writes = levelled.select("event_id", "pet_id", "created_at", F.sha2(F.to_json(content), 256).alias("digest")).distinct()
+    digest = F.sha2(F.to_json(content), 256)
+    writes = levelled.select("event_id", "pet_id", "created_at", digest.alias("digest")).distinct()
     repeated = (
         writes.groupBy("digest")
         .agg(F.min(F.struct("created_at", "event_id")).alias("kept"), F.count("*").alias("n_writes"))

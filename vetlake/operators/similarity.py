@@ -98,8 +98,8 @@ def nearest_in_scope(
             hits = []
             for ours, theirs in zip(asking.spans, offered.spans):
                 limits = (value[theirs], low[ours], high[ours]) if between else None
-                for found in _best(asking.vectors[ours], offered.vectors[theirs], k, limits):
-                    hits.append(found._replace(query=found.query + ours.start, candidate=found.candidate + theirs.start))
+                for query, candidate, rank, score in _best(asking.vectors[ours], offered.vectors[theirs], k, limits):
+                    hits.append(_Hits(query + ours.start, candidate + theirs.start, rank, score))
             label_columns = {name: offered.rows.field(name) for name in labels}
             yield from _hit_rows(hits, asking.rows.field("query_id"), label_columns)
 

@@ -38,7 +38,7 @@ def with_scope_sizes(queries: DataFrame, candidates: DataFrame, scope: Sequence[
 
 
 def tiles(queries: DataFrame, candidates: DataFrame, scope: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """One row per tile, with a block of ``queries`` and a sorted block of ``candidates``.
+    """One row per tile, with a block of ``queries`` and a block of ``candidates``.
 
     Both sides come from ``with_scope_sizes``. A block holds their other columns, with ``embedding`` last, for
     about ``block_rows`` rows at most. Each query meets each candidate of its scope in exactly one tile.
@@ -63,11 +63,16 @@ def tiles(queries: DataFrame, candidates: DataFrame, scope: Sequence[str], block
     members = union_all(placed(queries, "query", "n_queries"), placed(candidates, "candidate", "n_candidates"))
     return (
         members.groupBy(*scope, "query_block", "candidate_block")
-        .agg(F.collect_list("query").alias("queries"), F.sort_array(F.collect_list("candidate")).alias("candidates"))
+        .agg(block_of(F.col("query")).alias("queries"), block_of(F.col("candidate")).alias("candidates"))
         .select("queries", "candidates")
     )
 
 
+def block_of(row: Column) -> Column:
+    """The rows of a group of bounded size. They are sorted, so that a task that is run again gives the same output."""
+    return F.sort_array(F.collect_list(row))
+
+
 class Blocks:
     """A column of blocks inside a task: all their rows, the unit vectors of those, and each block's span of rows."""
 

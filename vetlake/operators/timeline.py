@@ -22,8 +22,8 @@ def twelve_months_before(day: date) -> date:
     return date(day.year - 1, day.month, min(day.day, monthrange(day.year - 1, day.month)[1]))
 
 
-def health_timeline(events: DataFrame, pets: DataFrame, as_of: date) -> DataFrame:
-    """The events since twelve months before ``as_of``, booked ones included, newest first.
+def recent_events(events: DataFrame, pets: DataFrame, as_of: date) -> DataFrame:
+    """The events since twelve months before ``as_of``, booked ones included, with the name of their pet.
 
     Each appears once per registry row of its pet, so not at all for an unregistered pet.
     """
@@ -31,11 +31,17 @@ def health_timeline(events: DataFrame, pets: DataFrame, as_of: date) -> DataFram
         events.where(F.col("event_date") >= twelve_months_before(as_of))
         .join(pets.select("pet_id", F.col("name").alias("pet_name")), "pet_id")
         .select("pet_name", "event_date", "event_type", "title", "provider_name", "diagnoses", "procedures")
-        .orderBy(F.desc("event_date"))
     )
 
 
-def full_timeline(events: DataFrame, medications: DataFrame, logs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def health_timeline(events: DataFrame, pets: DataFrame, as_of: date) -> DataFrame:
+    """All ``recent_events``, newest first. Rows of one date are told apart by task, so a hot date can be split."""
+    return recent_events(events, pets, as_of).orderBy(F.desc("event_date"), F.spark_partition_id())
+
+
+def full_timeline(
+    events: DataFrame, medications: DataFrame, logs: DataFrame, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Every event, prescription and log once, numbered per pet by date, kind and id as ``seq``."""
 
     def entries(rows: DataFrame, kind: str, key: str, day: str, summary: Column) -> DataFrame:
@@ -51,7 +57,7 @@ def full_timeline(events: DataFrame, medications: DataFrame, logs: DataFrame, sl
     observation = join_present(F.col("log_type"), F.col("value_numeric").cast("string"), F.col("unit"))
     history = union_all(
         entries(events, "event", "event_id", "event_date", F.col("title")).distinct(),
-        entries(newest_versions(medications, "medication_id"), "medication", "medication_id", "start_date", prescription),
+        entries(current_medications(medications), "medication", "medication_id", "start_date", prescription),
         entries(logs, "log", "log_id", "log_date", observation).distinct(),
     )
     census = union_all(*(rows.select("pet_id") for rows in (events, medications, logs)))

@@ -49,7 +49,9 @@ def search_history(questions: DataFrame, updates: DataFrame, events: DataFrame,
     return nearest_in_scope(queries, history.select("embedding_id", *records.columns, "embedding"), k, ["pet_id"])
 
 
-def assemble_context(questions: DataFrame, chunks: DataFrame, updates: DataFrame, events: DataFrame, k: int = 5) -> DataFrame:
+def assemble_context(
+    questions: DataFrame, chunks: DataFrame, updates: DataFrame, events: DataFrame, k: int = 5
+) -> DataFrame:
     """Add what each question retrieves, ``k`` knowledge chunks and then ``k`` of the pet's records, and its prompt.
 
     The new columns are ``retrieved_doc_ids``, ``context_texts``, ``retrieval_score_avg`` and ``augmented_prompt``.
@@ -58,10 +60,9 @@ def assemble_context(questions: DataFrame, chunks: DataFrame, updates: DataFrame
     chunk_texts = chunks.select("embedding_id", F.col("chunk_text").alias("text"))
     record_text = F.concat_ws(" ", "title", F.when(has_text(F.col("description")), F.col("description")))
     record_texts = events.select("event_id", record_text.alias("text")).dropDuplicates(["event_id"])
-    hits = union_all(
-        lookup(search_knowledge(questions, chunks, k), chunk_texts, ["embedding_id"]).withColumn("section", F.lit(1)),
-        lookup(search_history(questions, updates, events, k), record_texts, ["event_id"]).withColumn("section", F.lit(2)),
-    )
+    knowledge = lookup(search_knowledge(questions, chunks, k), chunk_texts, ["embedding_id"])
+    history = lookup(search_history(questions, updates, events, k), record_texts, ["event_id"])
+    hits = union_all(knowledge.withColumn("section", F.lit(1)), history.withColumn("section", F.lit(2)))
     retrieved = hits.groupBy(F.col("query_id").alias("session_id")).agg(
         F.sort_array(F.collect_list(F.struct("section", "rank", "embedding_id", "text"))).alias("hits"),
         F.avg("score").alias("retrieval_score_avg"),

@@ -26,7 +26,9 @@ def audit_stats(sessions: DataFrame) -> DataFrame:
     day = utc_date(F.col("created_at")).alias("day")
     once = _each_session(sessions, day, "model_version", "urgency_level", "latency_ms", "retrieval_score_avg")
     return once.groupBy("day", "model_version", "urgency_level").agg(
-        F.count("*").alias("n"), F.avg("latency_ms").alias("avg_latency_ms"), F.avg("retrieval_score_avg").alias("avg_score")
+        F.count("*").alias("n"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        F.avg("retrieval_score_avg").alias("avg_score"),
     )
 
 
@@ -74,11 +76,12 @@ def follow_up(sessions: DataFrame, events: DataFrame, days: int = FOLLOW_UP_DAYS
     )
     waits = F.transform("dates", lambda event_date: F.datediff(event_date, "day"))
     wait = F.array_min(F.filter(waits, lambda n_days: n_days.between(0, days)))
+    confirms = F.col("wait").isNotNull() & (F.col("diagnosis") != "")
     outcomes = (
         lookup(asked, event_dates, key)
         .withColumn("wait", wait)
         .groupBy("session_id", "model_version", "urgency_level")
-        .agg(F.min("wait").alias("wait"), F.max(F.col("wait").isNotNull() & (F.col("diagnosis") != "")).alias("confirmed"))
+        .agg(F.min("wait").alias("wait"), F.max(confirms).alias("confirmed"))
     )
     return outcomes.groupBy("model_version", "urgency_level").agg(
         F.count("*").alias("n_sessions"),
@@ -88,7 +91,9 @@ def follow_up(sessions: DataFrame, events: DataFrame, days: int = FOLLOW_UP_DAYS
     )
 
 
-def audit_retrieval(sessions: DataFrame, chunks: DataFrame, updates: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def audit_retrieval(
+    sessions: DataFrame, chunks: DataFrame, updates: DataFrame, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Per session: how many retrieved ids were knowledge, the pet's own or unknown, and which were another pet's.
 
     An id is judged by the vector store as it stood when the session took place.
@@ -114,7 +119,9 @@ def audit_retrieval(sessions: DataFrame, chunks: DataFrame, updates: DataFrame,
     )
     foreign_ids = F.collect_list(F.when(F.col("origin") == "foreign", F.col("embedding_id")))
     return judged.groupBy("session_id", "pet_id").agg(
-        *(F.count_if(F.col("origin") == name).cast("int").alias(f"n_{name}") for name in ("knowledge", "own", "unknown")),
+        F.count_if(F.col("origin") == "knowledge").cast("int").alias("n_knowledge"),
+        F.count_if(F.col("origin") == "own").cast("int").alias("n_own"),
+        F.count_if(F.col("origin") == "unknown").cast("int").alias("n_unknown"),
         or_empty(F.sort_array(foreign_ids)).alias("foreign_ids"),
     )
 

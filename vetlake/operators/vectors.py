@@ -41,7 +41,9 @@ def embed_events(events: DataFrame) -> DataFrame:
     return embedded.dropDuplicates(["event_id"])
 
 
-def chunk_texts(rows: DataFrame, key: str, text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
+def chunk_texts(
+    rows: DataFrame, key: str, text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP
+) -> DataFrame:
     """One row per chunk of each text: ``key``, ``chunk_no`` and ``start_offset`` from 0, and ``chunk_text``."""
     cut = rows.select(key, F.posexplode(chunks(F.col(text), size, overlap)).alias("chunk_no", "chunk_text"))
     return cut.select(key, "chunk_no", (F.col("chunk_no") * (size - overlap)).alias("start_offset"), "chunk_text")

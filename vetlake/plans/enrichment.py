@@ -25,6 +25,7 @@ from vetlake.operators.vectors import compose_embedding_text
 from vetlake.plans.vector_store import upsert_vectors
 from vetlake.schemas import DAILY_LOGS, MEDIA_ASSETS, VECTORS, TableSpec
 from vetlake.sources.scratch import staged
+from vetlake.sources.table import Table
 from vetlake.sources.warehouse import Warehouse, refusals
 
 _READING = "ocr_text: string, fields: array<struct<type: string, value: string, confidence: double>>"
@@ -56,7 +57,7 @@ def read_pdfs(uploads: DataFrame, recogniser: Model, warehouse: Warehouse, now:
     """
     readings = warehouse[PDF_READINGS]
     pdfs = accepted_uploads(uploads).where("asset_type = 'pdf' AND content IS NOT NULL")
-    unread = readings.unstored(pdfs.withColumn("model_version", F.lit(recogniser.version))).select("asset_id", "content")
+    unread = _not_yet_answered(pdfs, recogniser, readings).select("asset_id", "content")
     with _answers(unread, recogniser, "content", f"struct<{_READING}>", warehouse, "unread_pdfs") as read:
         scan_id = F.xxhash64("asset_id", "model_version").alias("scan_id")
         readings.append(read.select("asset_id", "model_version", scan_id, F.lit(now).alias("processed_at"), "answer.*"))
@@ -65,8 +66,8 @@ def read_pdfs(uploads: DataFrame, recogniser: Model, warehouse: Warehouse, now:
 def extract_records(scans: DataFrame, language_model: Model, warehouse: Warehouse) -> None:
     """Store the model's raw reply to the prompt for each asset's last scan, unless it has given one before."""
     replies = warehouse[MODEL_REPLIES]
-    prompts = extraction_prompts(scans).where("text_chars > 0").withColumn("model_version", F.lit(language_model.version))
-    unanswered = replies.unstored(prompts).select("asset_id", "scan_id", "prompt")
+    prompts = extraction_prompts(scans).where("text_chars > 0")
+    unanswered = _not_yet_answered(prompts, language_model, replies).select("asset_id", "scan_id", "prompt")
     with _answers(unanswered, language_model, "prompt", "string", warehouse, "unanswered_records") as answered:
         replies.append(answered.withColumnRenamed("answer", "model_response"))
 
@@ -82,7 +83,8 @@ def embed_records(events: DataFrame, chunks: DataFrame, embedder: Model, warehou
 
     An event keeps the vector ids that it has in the store, so that links to them stay good.
     """
-    known = warehouse[VECTORS].read().where("corpus = 'event'").select("source_id", "corpus", F.col("embedding_id").alias("known_id"))
+    stored = warehouse[VECTORS].read().where("corpus = 'event'")
+    known = stored.select("source_id", "corpus", F.col("embedding_id").alias("known_id"))
     texts = union_all(
         compose_embedding_text(events).select(
             ids.embedding_id(F.col("event_id")).alias("embedding_id"),
@@ -99,8 +101,8 @@ def embed_records(events: DataFrame, chunks: DataFrame, embedder: Model, warehou
         ),
     )
     with _answers(texts, embedder, "text", "array<float>", warehouse, "unembedded_texts") as embedded:
-        named = embedded.join(known, ["source_id", "corpus"], "left")
-        vectors = named.withColumns({"embedding_id": F.coalesce("known_id", "embedding_id"), "embedding": F.col("answer")})
+        named = embedded.withColumnRenamed("answer", "embedding").join(known, ["source_id", "corpus"], "left")
+        vectors = named.withColumn("embedding_id", F.coalesce("known_id", "embedding_id"))
         upsert_vectors(_as_updates(vectors, now), warehouse)
 
 
@@ -136,6 +138,10 @@ def transcribe_voice_memos(uploads: DataFrame, speech_model: Model, warehouse: W
         transcripts.append(spoken)
 
 
+def _not_yet_answered(rows: DataFrame, model: Model, answers: Table) -> DataFrame:
+    return answers.unstored(rows.withColumn("model_version", F.lit(model.version)))
+
+
 def _as_updates(vectors: DataFrame, now: datetime) -> DataFrame:
     stamped = vectors.withColumns({"update_id": F.xxhash64("embedding_id", F.lit(now)), "updated_at": F.lit(now)})
     return stamped.select(*VECTORS.columns)
@@ -149,6 +155,6 @@ def _answers(
     item_id = F.col(rows.columns[0])
     quarantine = warehouse.quarantine(subject)
     with staged(apply_model(rows, model, F.col(given), answer_type, keep=rows.drop(given).columns)) as outcomes:
-        failed = refusals(outcomes.dropna(subset="error"), item_id, F.lit("model_error"), F.col("error"))
+        failed = refusals(outcomes.dropna(subset="error"), item_id, F.lit("model_error"), "error")
         quarantine.update(failed, instead_of=quarantine.matching(outcomes.select(item_id.alias("item_id"))))
         yield outcomes.where(F.col("error").isNull())

@@ -37,7 +37,11 @@ def ingest_documents(
 
 
 def ingest_messages(
-    messages: DataFrame, scans: DataFrame, warehouse: Warehouse, now: datetime, embed: records.Embedder = word_count_vector
+    messages: DataFrame,
+    scans: DataFrame,
+    warehouse: Warehouse,
+    now: datetime,
+    embed: records.Embedder = word_count_vector,
 ) -> None:
     """Ingest one batch of decoded messages. Batches may repeat and may come in any order.
 
@@ -55,7 +59,7 @@ def ingest_messages(
             store_documents(scanned, warehouse, now, embed)
             ingested.upsert(scanned)
 
-    refused = refusals(messages.where("status != 'admitted'"), F.col("message_id"), F.col("status"), F.col("payload"))
+    refused = refusals(messages.where("status != 'admitted'"), "message_id", "status", "payload")
     run_together(warehouse.spark, ingest_admitted, lambda: warehouse.quarantine("upload_messages").append_new(refused))
 
 
@@ -75,7 +79,9 @@ def ingest_text_records(uploads: DataFrame, warehouse: Warehouse, now: datetime)
         store_documents(scanned, warehouse, now)
 
 
-def upload_and_ingest(uploads: DataFrame, scans: DataFrame, warehouse: Warehouse, queue_location: str, now: datetime) -> None:
+def upload_and_ingest(
+    uploads: DataFrame, scans: DataFrame, warehouse: Warehouse, queue_location: str, now: datetime
+) -> None:
     """Upload waiting files into the warehouse's landing table, then ingest them from the published messages."""
     upload_files(uploads, warehouse.location, queue_location, warehouse.grain)
     ingest_documents(UploadQueue(warehouse.spark, queue_location).deliveries(), scans, warehouse, now)
@@ -115,11 +121,13 @@ def store_documents(
         findings.update(privacy.findings(documents, "asset_id"), instead_of=findings.matching(asset_ids))
 
     def store_failures() -> None:
-        evidence = F.col("model_response" if "model_response" in documents.columns else "ocr_text")
-        failed = refusals(documents.where("status NOT IN ('ok', 'no_text')"), F.col("asset_id"), F.col("status"), evidence)
+        evidence = "model_response" if "model_response" in documents.columns else "ocr_text"
+        failed = refusals(documents.where("status NOT IN ('ok', 'no_text')"), "asset_id", "status", evidence)
         quarantine.update(failed, instead_of=quarantine.matching(asset_ids.toDF("item_id")))
 
-    run_together(warehouse.spark, store_assets, store_events, store_medications, store_vectors, store_findings, store_failures)
+    run_together(
+        warehouse.spark, store_assets, store_events, store_medications, store_vectors, store_findings, store_failures
+    )
 
 
 def recover_extractions(scans: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -129,7 +137,7 @@ def recover_extractions(scans: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     outcomes = materialise(extraction.recover_failed_extractions(scans))
     quarantine = warehouse.quarantine("unrecovered_documents")
-    failed = refusals(outcomes.where("outcome = 'failed'"), F.col("asset_id"), F.col("status"), F.lit(None).cast("string"))
+    failed = refusals(outcomes.where("outcome = 'failed'"), "asset_id", "status", F.lit(None).cast("string"))
     examined = scans.select(F.col("asset_id").alias("item_id")).distinct()
     quarantine.update(failed, instead_of=quarantine.matching(examined))
     return outcomes
@@ -138,12 +146,15 @@ def recover_extractions(scans: DataFrame, warehouse: Warehouse) -> DataFrame:
 def ingestion_report(warehouse: Warehouse) -> DataFrame:
     """What the tables hold for each asset. Its ``status`` is ``event``, ``no_text`` or ``bad_reply``."""
     events = warehouse[HEALTH_EVENTS].read().select("event_id", "source_doc_id", "event_date", "event_type", "title")
-    prescribed = warehouse[MEDICATIONS].read().groupBy(ids.prescribing_event_id(F.col("medication_id")).alias("event_id"))
-    described = events.join(prescribed.count(), "event_id", "left").withColumnRenamed("source_doc_id", "asset_id")
+    event_id = ids.prescribing_event_id(F.col("medication_id")).alias("event_id")
+    prescribed = warehouse[MEDICATIONS].read().groupBy(event_id).count()
+    described = events.join(prescribed, "event_id", "left").withColumnRenamed("source_doc_id", "asset_id")
     vectors = warehouse[VECTORS].read().select("embedding_id", F.lit(True).alias("has_vector"))
-    assets = lookup(warehouse[MEDIA_ASSETS].read().withColumn("text_chars", F.length("ocr_text")), vectors, ["embedding_id"])
-    status = F.when(F.col("event_id").isNotNull(), "event").when(F.col("text_chars") > 0, "bad_reply").otherwise("no_text")
-    return assets.join(described, "asset_id", "left").select(
+    assets = warehouse[MEDIA_ASSETS].read().withColumn("text_chars", F.length("ocr_text"))
+
+    without_event = F.when(F.col("text_chars") > 0, "bad_reply").otherwise("no_text")
+    status = F.when(F.col("event_id").isNotNull(), "event").otherwise(without_event)
+    return lookup(assets.join(described, "asset_id", "left"), vectors, ["embedding_id"]).select(
         "asset_id",
         "pet_id",
         "asset_type",

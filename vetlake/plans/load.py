@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from vetlake.operators.conform import split_valid
 from vetlake.operators.medications import active_medications
-from vetlake.operators.timeline import health_timeline, twelve_months_before
+from vetlake.operators.timeline import recent_events, twelve_months_before
 from vetlake.schemas import CORE_TABLES, HEALTH_EVENTS, MEDICATIONS, PETS, TableSpec
 from vetlake.session import run_together
 from vetlake.sources.warehouse import Warehouse, refusals
 
-ACTIVE_MEDICATIONS_VIEW = "v_active_medications"
-HEALTH_TIMELINE_VIEW = "v_health_timeline"
-
 
 def load_warehouse(tables: Mapping[str, DataFrame], warehouse: Warehouse, as_of: date) -> None:
     """Create the core tables where they are absent, load ``tables`` into them and define the views."""
@@ -51,6 +48,15 @@ def core_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 def define_views(warehouse: Warehouse, as_of: date) -> None:
     """Offer the two views to the session's SQL. They show the tables as of this call."""
     pets = warehouse[PETS].read()
-    events = warehouse[HEALTH_EVENTS].read(since=twelve_months_before(as_of))
-    active_medications(warehouse[MEDICATIONS].read(), pets).createOrReplaceTempView(ACTIVE_MEDICATIONS_VIEW)
-    health_timeline(events, pets, as_of).createOrReplaceTempView(HEALTH_TIMELINE_VIEW)
+    define_medications_view(warehouse[MEDICATIONS].read(), pets)
+    define_timeline_view(warehouse[HEALTH_EVENTS].read(since=twelve_months_before(as_of)), pets, as_of)
+
+
+def define_medications_view(medications: DataFrame, pets: DataFrame) -> None:
+    """Define ``v_active_medications``."""
+    active_medications(medications, pets).createOrReplaceTempView("v_active_medications")
+
+
+def define_timeline_view(events: DataFrame, pets: DataFrame, as_of: date) -> None:
+    """Define ``v_health_timeline``. It sorts by date alone, which lets a statement's filters reach the files."""
+    recent_events(events, pets, as_of).orderBy(F.desc("event_date")).createOrReplaceTempView("v_health_timeline")

@@ -14,7 +14,9 @@ from vetlake.sources.warehouse import Warehouse, refusals
 
 # The logs that came from the queue, each with the earliest message seen for it.
 QUEUED_LOGS = TableSpec(
-    "queued_logs", "log_id string NOT NULL, publish_time timestamp NOT NULL, message_id bigint NOT NULL", key=("log_id",)
+    "queued_logs",
+    "log_id string NOT NULL, publish_time timestamp NOT NULL, message_id bigint NOT NULL",
+    key=("log_id",),
 )
 
 
@@ -24,7 +26,7 @@ def store_log_entries(entries: DataFrame, warehouse: Warehouse) -> None:
     A log that was stored by other means is never touched. Among the entries for any other, the one published
     first wins, even if it comes in a later batch.
     """
-    rejected = refusals(entries.where("NOT is_valid"), F.col("message_id"), F.array_join("errors", ","), F.col("payload"))
+    rejected = refusals(entries.where("NOT is_valid"), "message_id", F.array_join("errors", ","), "payload")
     run_together(
         warehouse.spark,
         lambda: _store_valid(entries.where("is_valid"), warehouse),
@@ -40,5 +42,6 @@ def _store_valid(entries: DataFrame, warehouse: Warehouse) -> None:
         # The claim comes first: a log that was stored but not claimed would look as if stored by other means.
         claims.merge(lookup(entries, stored_otherwise, ["log_id"], "left_anti"), PUBLISH_ORDER, keep="least")
 
-        winners = entries.dropDuplicates(["message_id"]).join(claims.matching(log_ids), QUEUED_LOGS.columns, "left_semi")
+        claimed = claims.matching(log_ids)
+        winners = entries.dropDuplicates(["message_id"]).join(claimed, claimed.columns, "left_semi")
         logs.update(winners, instead_of=stored.join(winners, "log_id", "left_semi"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vetlake.operators.learning import classify_texts, suggest_tags, train_photo_tagger, train_text_classifier
 from vetlake.schemas import TableSpec
 from vetlake.sources.filesystem import Location
+from vetlake.sources.scratch import materialise
 from vetlake.sources.warehouse import Warehouse
 
 PHOTO_TAGGER = TableSpec("models/photo_tags", "tag string NOT NULL, embedding array<float> NOT NULL", key=("tag",))
@@ -19,6 +20,7 @@ PHOTO_TAGGER = TableSpec("models/photo_tags", "tag string NOT NULL, embedding ar
 
 def learn_text_labels(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Learn ``label`` from ``text``, save the model under ``name``, and add its predictions to every row."""
+    rows = materialise(rows)
     examples = rows.where(F.col("split") == "train")
     if examples.isEmpty():
         return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
@@ -44,6 +46,6 @@ def load_text_classifier(warehouse: Warehouse, name: str) -> PipelineModel:
 
 def learn_photo_tags(photos: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn ``tags`` from ``embedding``, save the model, and add its ``predicted_tag`` to every photo."""
-    tagger = warehouse[PHOTO_TAGGER]
+    photos, tagger = materialise(photos), warehouse[PHOTO_TAGGER]
     tagger.replace(train_photo_tagger(photos.where(F.col("split") == "train")))
     return suggest_tags(photos, tagger.read())

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetlake.operators.cells import MAX_CELLS, assign_cells, bounded_sample, order_cells, probe_depths, train_cells
+from vetlake.operators.cells import MAX_CELLS, Cells, assign_cells, order_cells, probe_depths, train_cells
+from vetlake.operators.groups import lookup
 from vetlake.operators.similarity import nearest_in_scope
 from vetlake.operators.tiles import with_scope_sizes
 from vetlake.schemas import EMBEDDING_SIZE, TableSpec
@@ -28,14 +29,15 @@ INDEX_CENTRES = TableSpec(
 )
 INDEX_VECTORS = TableSpec(
     "index_vectors",
-    "embedding_id string NOT NULL, corpus string, embedding array<float> NOT NULL, similarity double, cell int NOT NULL",
+    """embedding_id string NOT NULL, corpus string, embedding array<float> NOT NULL, similarity double,
+    cell int NOT NULL""",
     key=("embedding_id",),
     partition_by=("cell",),
     cluster_by=("corpus",),
 )
 
 UNTUNED_PROBES = 8
-TUNING_QUERIES = 1000
+TUNING_QUERIES_PER_CORPUS = 500
 
 
 class VectorIndex:
@@ -67,16 +69,11 @@ class VectorIndex:
         with staged(vectors.select("embedding_id", "corpus", "embedding")) as vectors:
             cells = train_cells(vectors, n_cells or min(isqrt(vectors.count()) // 2 + 1, MAX_CELLS))
             assigned = assign_cells(vectors, cells)
-
-            def tune() -> int:
-                if typical_queries is None:
-                    return UNTUNED_PROBES
-                sample = bounded_sample(typical_queries, "query_id", TUNING_QUERIES)
-                exact = _search(sample, assigned, k, ["corpus"])
-                needed = probe_depths(sample, exact, cells).groupBy("corpus").agg(F.percentile_approx("depth", recall))
-                return max((depth for _, depth in needed.collect()), default=UNTUNED_PROBES)
-
-            _, n_probe = run_together(self.warehouse.spark, lambda: self._vectors(build).append(assigned), tune)
+            _, n_probe = run_together(
+                self.warehouse.spark,
+                lambda: self._vectors(build).append(assigned),
+                lambda: _probes_needed(typical_queries, assigned, cells, k, recall),
+            )
 
         described = {
             "cell": np.arange(len(cells.centres)),
@@ -111,6 +108,18 @@ class VectorIndex:
         return self.warehouse[replace(INDEX_VECTORS, name=f"{INDEX_VECTORS.name}/{build}")]
 
 
+def _probes_needed(queries: DataFrame | None, assigned: DataFrame, cells: Cells, k: int, recall: float) -> int:
+    """How many cells a sample of ``queries`` must examine to reach ``recall``, in the corpus that needs most."""
+    if queries is None:
+        return UNTUNED_PROBES
+    rates = queries.groupBy("corpus").agg(F.ceil(F.count("*") / TUNING_QUERIES_PER_CORPUS).alias("one_in"))
+    drawn = lookup(queries, rates, ["corpus"], "inner").where(F.pmod(F.xxhash64("query_id"), F.col("one_in")) == 0)
+    with staged(drawn.select("query_id", "corpus", "embedding")) as sample:
+        depths = probe_depths(sample, _search(sample, assigned, k, ["corpus"]), cells)
+        per_corpus = depths.groupBy("corpus").agg(F.percentile_approx("depth", recall).alias("depth"))
+        return per_corpus.agg(F.max("depth")).first()[0] or UNTUNED_PROBES
+
+
 def _search(queries: DataFrame, vectors: DataFrame, k: int, scope: list[str]) -> DataFrame:
     candidates = vectors.select("embedding_id", "corpus", "cell", "embedding")
     return nearest_in_scope(*with_scope_sizes(queries, candidates, scope), k, scope)

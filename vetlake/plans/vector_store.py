@@ -27,7 +27,7 @@ def upsert_vectors(updates: DataFrame, warehouse: Warehouse) -> None:
     """
     embedding = F.col("embedding")
     unusable = updates.where(~is_usable(embedding))
-    refused = refusals(unusable, F.col("update_id"), refusal_reason(embedding), F.to_json(F.struct("*")))
+    refused = refusals(unusable, "update_id", refusal_reason(embedding), F.to_json(F.struct("*")))
     run_together(
         warehouse.spark,
         lambda: warehouse[VECTORS].merge(updates.where(is_usable(embedding)), UPDATE_ORDER),
@@ -55,6 +55,7 @@ def build_knowledge_base(
 
     same_chunk = ["embedding_id", "digest"]
     digest = F.sha2("chunk_text", 256)
-    given, stored = chunks.withColumn("digest", digest), store.matching(articles.select("doc_id")).withColumn("digest", digest)
+    given = chunks.withColumn("digest", digest)
+    stored = store.matching(articles.select("doc_id")).withColumn("digest", digest)
     changed = given.join(stored, same_chunk, "left_anti")
     store.update(changed.withColumn("embedding", embedding), instead_of=stored.join(given, same_chunk, "left_anti"))

@@ -1,7 +1,14 @@
 """The results of ``extraction``, restated for DuckDB."""
 
 from vetlake.functions.prompts import EXTRACTION_HEAD, EXTRACTION_TAIL
-from vetlake.queries.terms_sql import NEWEST_SCANS, PARSED_SCANS, VISIT_DATE_PATTERN, captures, phrase_pattern, real_date
+from vetlake.queries.terms_sql import (
+    NEWEST_SCANS,
+    PARSED_SCANS,
+    VISIT_DATE_PATTERN,
+    captures,
+    phrase_pattern,
+    real_date,
+)
 
 _DRUG = r"(?:Treatment|Medication): ([A-Za-z]+) (\d+(?:\.\d+)?(?:mg|mcg|ml))"
 _PRESCRIPTION = _DRUG + r"( PO| SC| TOP)?( SID| BID| TID| PRN)?(?: x (\d{1,4}) day)?"
@@ -47,7 +54,8 @@ SELECT scan_id, model_version, len(claims)::INT AS n_values,
     list_sort([c FOR c IN claims IF NOT contains(lower(coalesce(ocr_text, '')), c)]) AS unsupported,
     1 - len(unsupported) / n_values AS confidence
 FROM (SELECT *, list_distinct([lower(trim(c, ' '))
-        FOR c IN [event_date::VARCHAR, provider_name] || diagnoses || procedures || vaccines || [d.name FOR d IN medications]
+        FOR c IN [event_date::VARCHAR, provider_name] || diagnoses || procedures || vaccines
+            || [d.name FOR d IN medications]
         IF trim(c, ' ') <> '']) AS claims
       FROM {PARSED_SCANS} WHERE status = 'ok')"""
 
@@ -60,7 +68,8 @@ WITH attempts AS (
         last(ocr_text ORDER BY processed_at, scan_id) FILTER (ocr_text <> '') AS body
     FROM {PARSED_SCANS} GROUP BY asset_id),
 labelled AS (
-    SELECT *, {captures("body", VISIT_DATE_PATTERN)}[1] AS visit, {captures("body", phrase_pattern("Diagnosis"))}[1] AS diagnosis
+    SELECT *, {captures("body", VISIT_DATE_PATTERN)}[1] AS visit,
+        {captures("body", phrase_pattern("Diagnosis"))}[1] AS diagnosis
     FROM attempts WHERE NOT succeeded),
 recovered AS (
     SELECT *, CASE WHEN reply IS NOT NULL THEN reply WHEN {real_date("visit")} IS NOT NULL AND diagnosis IS NOT NULL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetlake.operators import labs, logs, medications, timeline
-from vetlake.plans.load import ACTIVE_MEDICATIONS_VIEW, HEALTH_TIMELINE_VIEW
+from vetlake.plans.load import define_medications_view, define_timeline_view
 from vetlake.plans.rollup import DAILY_SUMMARY, merge_logs_into_summary
 from vetlake.plans.upkeep import update_weights
 from vetlake.queries.defaults import AS_OF, open_warehouse
@@ -20,17 +20,15 @@ LATE_LOAD_FROM = datetime(2026, 6, 1, tzinfo=UTC)
 def active_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prescription flagged as active, with its pet. Also offered as the view ``v_active_medications``."""
     source = SourceFolder(spark, data_dir)
-    active = medications.active_medications(source["medications"], source["pets"])
-    active.createOrReplaceTempView(ACTIVE_MEDICATIONS_VIEW)
-    return active
+    define_medications_view(source["medications"], source["pets"])
+    return medications.active_medications(source["medications"], source["pets"])
 
 
 def health_timeline(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The events of the last twelve months, newest first. Also offered as the view ``v_health_timeline``."""
     source = SourceFolder(spark, data_dir)
-    recent = timeline.health_timeline(source["health_events"], source["pets"], as_of)
-    recent.createOrReplaceTempView(HEALTH_TIMELINE_VIEW)
-    return recent
+    define_timeline_view(source["health_events"], source["pets"], as_of)
+    return timeline.health_timeline(source["health_events"], source["pets"], as_of)
 
 
 def full_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

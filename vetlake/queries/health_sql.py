@@ -1,6 +1,15 @@
 """The results of ``health``, restated for DuckDB."""
 
-from vetlake.queries.terms_sql import AS_OF, EVENTS, LOGS, NEWEST_MEDICATIONS, NEWEST_PETS, WEIGHINGS, json_object, utc_date
+from vetlake.queries.terms_sql import (
+    AS_OF,
+    EVENTS,
+    LOGS,
+    NEWEST_MEDICATIONS,
+    NEWEST_PETS,
+    WEIGHINGS,
+    json_object,
+    utc_date,
+)
 
 FLAGGED_PRESCRIPTIONS = """
 SELECT pets.name AS pet_name, species, medications.name AS medication, dosage, frequency, start_date, indication
@@ -13,19 +22,22 @@ ORDER BY event_date DESC"""
 
 NUMBERED_HISTORY = f"""
 SELECT *, row_number() OVER (PARTITION BY pet_id ORDER BY entry_date, entry_kind, entry_id) AS seq
-FROM (SELECT pet_id, event_date AS entry_date, 'event' AS entry_kind, event_id AS entry_id, title AS summary FROM {EVENTS}
+FROM (SELECT pet_id, event_date AS entry_date, 'event' AS entry_kind, event_id AS entry_id, title AS summary
+FROM {EVENTS}
     UNION ALL
     SELECT pet_id, start_date, 'medication', medication_id,
         concat_ws(' ', nullif(name, ''), nullif(dosage, ''), nullif(frequency, ''))
     FROM {NEWEST_MEDICATIONS}
     UNION ALL
-    SELECT pet_id, log_date, 'log', log_id, concat_ws(' ', nullif(log_type, ''), value_numeric, nullif(unit, '')) FROM {LOGS})"""
+    SELECT pet_id, log_date, 'log', log_id, concat_ws(' ', nullif(log_type, ''), value_numeric, nullif(unit, ''))
+    FROM {LOGS})"""
 
 EVENT_CIRCUMSTANCES = f"""
 WITH prescriptions AS {NEWEST_MEDICATIONS}
 SELECT event_id, e.pet_id, event_date,
     coalesce((SELECT list_sort(list(DISTINCT lower(trim(name, ' ')))) FROM prescriptions m
-              WHERE m.pet_id = e.pet_id AND start_date <= event_date AND coalesce(end_date >= event_date, true)), []) AS drugs,
+              WHERE m.pet_id = e.pet_id AND start_date <= event_date AND coalesce(end_date >= event_date, true)),
+                  []) AS drugs,
     kg AS weight_kg, log_date AS weighed_on
 FROM {EVENTS} e LEFT JOIN {WEIGHINGS} w ON w.pet_id = e.pet_id AND log_date <= event_date
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY log_date DESC, w.created_at DESC, log_id DESC) = 1"""
@@ -43,11 +55,13 @@ WITH prescriptions AS {NEWEST_MEDICATIONS}
 SELECT pet_id, name, species,
     (SELECT count(DISTINCT event_id) FROM health_events e
      WHERE e.pet_id = p.pet_id AND event_date BETWEEN {AS_OF} - INTERVAL 12 MONTH AND {AS_OF}) AS n_events_12m,
-    (SELECT max(event_date) FROM health_events e WHERE e.pet_id = p.pet_id AND event_date <= {AS_OF}) AS last_event_date,
+    (SELECT max(event_date) FROM health_events e
+    WHERE e.pet_id = p.pet_id AND event_date <= {AS_OF}) AS last_event_date,
     coalesce((SELECT list_sort(list(DISTINCT lower(trim(m.name, ' ')))) FROM prescriptions m
               WHERE m.pet_id = p.pet_id AND is_active), []) AS active_drugs,
     (SELECT count(DISTINCT log_id) FROM daily_logs l
-     WHERE l.pet_id = p.pet_id AND log_type = 'symptom' AND log_date BETWEEN {AS_OF} - 29 AND {AS_OF}) AS n_symptoms_30d,
+     WHERE l.pet_id = p.pet_id AND log_type = 'symptom' AND log_date BETWEEN {AS_OF} - 29
+         AND {AS_OF}) AS n_symptoms_30d,
     (SELECT last(urgency_level ORDER BY s.created_at, session_id) FROM triage_sessions s
      WHERE s.pet_id = p.pet_id AND urgency_level IS NOT NULL) AS last_urgency
 FROM {NEWEST_PETS} p"""
@@ -89,7 +103,8 @@ SELECT pet_id, log_date, count(*) AS n_logs, count(*) FILTER (log_type = 'feedin
 FROM {LOGS} GROUP BY ALL"""
 
 _PANEL_ENTRIES = rf"""(
-    SELECT *, CASE WHEN regexp_full_match(value_text, '-?\d+(\.\d+)?([eE][+-]?\d+)?') THEN value_text::DOUBLE END AS value_num
+    SELECT *, CASE
+        WHEN regexp_full_match(value_text, '-?\d+(\.\d+)?([eE][+-]?\d+)?') THEN value_text::DOUBLE END AS value_num
     FROM (SELECT event_id, pet_id, event_date, created_at, unnest(json_keys(panel)) AS test,
             unnest(json_extract_string(panel, '$.*')) AS value_text, generate_subscripts(json_keys(panel), 1) AS place
           FROM (SELECT *, {json_object("lab_results")} AS panel FROM {EVENTS})))"""

@@ -20,7 +20,8 @@ _DOCUMENTS = f"""(
     SELECT m.*, {utc_date("uploaded_at")} AS upload_date, coalesce(s.ocr_text, '') AS ocr_text,
         s.* EXCLUDE (asset_id, ocr_text), coalesce(s.ocr_text <> '' AND s.status = 'ok', false) AS has_event,
         'evt-' || sha256(m.asset_id)[:32] AS event_id
-    FROM {FIRST_MESSAGES} m LEFT JOIN {NEWEST_SCANS} s ON s.asset_id = CASE WHEN m.asset_type = 'pdf' THEN m.asset_id END)"""
+    FROM {FIRST_MESSAGES} m LEFT JOIN {NEWEST_SCANS} s
+        ON s.asset_id = CASE WHEN m.asset_type = 'pdf' THEN m.asset_id END)"""
 
 PARTITION_REPORT = f"""
 SELECT table_name, partition_date, count(*) AS n_rows, count(DISTINCT id) AS n_ids, count(DISTINCT pet_id) AS n_pets,
@@ -48,16 +49,19 @@ FROM {_DOCUMENTS}"""
 
 TEXT_RECORD_EVENTS = f"""
 WITH texts AS (
-    SELECT asset_id, pet_id, try(decode(content)) AS body FROM {CHECKED_UPLOADS} WHERE status = 'accepted' AND suffix = 'txt'),
+    SELECT asset_id, pet_id, try(decode(content)) AS body FROM {CHECKED_UPLOADS}
+    WHERE status = 'accepted' AND suffix = 'txt'),
 labelled AS (
-    SELECT *, {captures("body", VISIT_DATE_PATTERN)}[1] AS visit, {captures("body", phrase_pattern("Diagnosis"))} AS found
+    SELECT *, {captures("body", VISIT_DATE_PATTERN)}[1] AS visit,
+        {captures("body", phrase_pattern("Diagnosis"))} AS found
     FROM texts),
 judged AS (
     SELECT *, CASE WHEN body IS NULL THEN 'unreadable' WHEN {real_date("visit")} IS NULL THEN 'no_date'
         WHEN len(found) = 0 THEN 'no_title' ELSE 'event' END AS status
     FROM labelled)
 SELECT asset_id, pet_id, status, CASE WHEN status = 'event' THEN visit::DATE END AS event_date,
-    CASE WHEN status = 'event' THEN 'vet_visit' END AS event_type, CASE WHEN status = 'event' THEN found[1] END AS title,
+    CASE WHEN status = 'event' THEN 'vet_visit' END AS event_type,
+        CASE WHEN status = 'event' THEN found[1] END AS title,
     CASE WHEN status = 'event' THEN found END AS diagnoses
 FROM judged"""
 
@@ -91,10 +95,12 @@ FROM {_DOCUMENTS}"""
 
 EXTRACTED_MEDICATIONS = f"""
 SELECT event_id || '-rx' || place AS medication_id, asset_id AS source_doc_id, place::INT AS position, pet_id,
-    drug.name AS name, drug.dosage AS dosage, drug.frequency AS frequency, drug.route AS route, event_date AS start_date,
+    drug.name AS name, drug.dosage AS dosage, drug.frequency AS frequency, drug.route AS route,
+        event_date AS start_date,
     event_date + drug.duration_days - 1 AS end_date, provider_name AS prescribing_vet,
     start_date <= {AS_OF} AND coalesce(end_date >= {AS_OF}, true) AS is_active
-FROM (SELECT *, unnest(medications) AS drug, generate_subscripts(medications, 1) AS place FROM {_DOCUMENTS} WHERE has_event)
+FROM (SELECT *, unnest(medications) AS drug, generate_subscripts(medications, 1) AS place FROM {_DOCUMENTS}
+WHERE has_event)
 WHERE drug.name IS NOT NULL"""
 
 MERGED_CATALOGUE = f"""

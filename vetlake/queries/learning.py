@@ -15,7 +15,6 @@ from vetlake.plans import training
 from vetlake.queries.defaults import open_warehouse
 from vetlake.schemas import EVENT_TYPES, URGENCY_LEVELS
 from vetlake.sources.folder import SourceFolder
-from vetlake.sources.scratch import materialise
 
 TEST_FROM = date(2026, 4, 1)
 
@@ -28,8 +27,8 @@ def _examples(rows: DataFrame, key: str, text: str, label: str, labels: tuple[st
     """Each row once with its ``split``, ``label`` and ``text``. An undocumented label counts as none."""
     is_labelled = F.col(label).isin(*labels)
     split = F.when(is_labelled, _split(utc_date(F.col("created_at")), test_from)).otherwise("unlabelled")
-    shaped = rows.select(key, split.alias("split"), F.when(is_labelled, F.col(label)).alias("label"), F.col(text).alias("text"))
-    return shaped.distinct()
+    known_label = F.when(is_labelled, F.col(label))
+    return rows.select(key, split.alias("split"), known_label.alias("label"), F.col(text).alias("text")).distinct()
 
 
 def learn_triage_urgency(
@@ -37,28 +36,32 @@ def learn_triage_urgency(
 ) -> DataFrame:
     """Learn urgency from the wording of past questions, and predict it for every session."""
     source = SourceFolder(spark, data_dir)
-    sessions = _examples(source["triage_sessions"], "session_id", "user_query", "urgency_level", URGENCY_LEVELS, test_from)
+    sessions = _examples(
+        source["triage_sessions"], "session_id", "user_query", "urgency_level", URGENCY_LEVELS, test_from
+    )
     return training.learn_text_labels(sessions, open_warehouse(source, location), "triage_urgency").drop("text")
 
 
-def learn_event_type(spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = TEST_FROM) -> DataFrame:
+def learn_event_type(
+    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = TEST_FROM
+) -> DataFrame:
     """Learn an event's type from its record text, and predict it for every stored event and every scan."""
     source = SourceFolder(spark, data_dir)
     described = source["health_events"].where(has_text(F.col("description"))).withColumnRenamed("event_id", "item_id")
     events = _examples(described, "item_id", "description", "event_type", EVENT_TYPES, test_from)
-    scans = (
-        source["document_texts"]
-        .where(has_text(F.col("ocr_text")))
-        .select(F.col("scan_id").cast("string").alias("item_id"), F.lit("scan").alias("split"), F.col("ocr_text").alias("text"))
-    )
+    read = source["document_texts"].where(has_text(F.col("ocr_text")))
+    scans = read.selectExpr("string(scan_id) AS item_id", "'scan' AS split", "ocr_text AS text")
     predicted = training.learn_text_labels(union_all(events, scans), open_warehouse(source, location), "event_type")
     return predicted.select("split", "item_id", "label", "predicted")
 
 
-def learn_photo_tags(spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = TEST_FROM) -> DataFrame:
+def learn_photo_tags(
+    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = TEST_FROM
+) -> DataFrame:
     """Learn tags from the vectors of tagged photos, and suggest one for every photo."""
     source = SourceFolder(spark, data_dir)
     photos = embedded_photos(source["media_assets"], source["vector_updates"], "auto_tags", "upload_date")
     split = F.when(F.size("tags") > 0, _split(F.col("upload_date"), test_from)).otherwise("untagged")
-    tagged = photos.withColumn("tags", label_set(F.col("auto_tags"))).select("asset_id", split.alias("split"), "tags", "embedding")
-    return training.learn_photo_tags(materialise(tagged), open_warehouse(source, location)).drop("embedding")
+    tagged = photos.withColumn("tags", label_set(F.col("auto_tags"))).withColumn("split", split)
+    predicted = training.learn_photo_tags(tagged, open_warehouse(source, location))
+    return predicted.select("asset_id", "split", "tags", "predicted_tag")

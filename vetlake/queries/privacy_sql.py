@@ -14,7 +14,8 @@ _PATTERNS = {
 def _counted(table: str, text: str) -> str:
     """Each row once per info type, with its number of matches as ``n``."""
     per_type = (
-        f"SELECT *, '{info_type}' AS info_type, coalesce(len(regexp_extract_all({text}, '(?i){pattern}')), 0) AS n FROM {table}"
+        f"SELECT *, '{info_type}' AS info_type, "
+        f"coalesce(len(regexp_extract_all({text}, '(?i){pattern}')), 0) AS n FROM {table}"
         for info_type, pattern in _PATTERNS.items()
     )
     return f"({' UNION ALL '.join(per_type)})"
@@ -40,6 +41,7 @@ WITH texts AS (
     UNION ALL SELECT 'daily_logs', 'value_text', pet_id, value_text FROM {LOGS}
     UNION ALL SELECT 'triage_sessions', 'user_query', pet_id, user_query FROM {SESSIONS}
     UNION ALL SELECT 'triage_sessions', 'augmented_prompt', pet_id, augmented_prompt FROM {SESSIONS})
-SELECT table_name, column_name, info_type, count(*) FILTER (body <> '') AS n_values, count(*) FILTER (n > 0) AS n_flagged,
+SELECT table_name, column_name, info_type, count(*) FILTER (body <> '') AS n_values,
+    count(*) FILTER (n > 0) AS n_flagged,
     count(DISTINCT pet_id) FILTER (n > 0) AS n_pets
 FROM {_counted("texts", "body")} GROUP BY ALL"""

@@ -35,7 +35,8 @@ _DOCUMENTED = [
 
 
 def _rule(table: str, rule: str, n_failed: str, checked: str = "*") -> str:
-    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, count({checked}) AS n_checked, {n_failed} AS n_failed FROM {table}"
+    counts = f"count({checked}) AS n_checked, {n_failed} AS n_failed"
+    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, {counts} FROM {table}"
 
 
 def _rows_where(*conditions: str) -> str:
@@ -48,15 +49,24 @@ RULE_VIOLATIONS = " UNION ALL ".join(
             _rule(table, "required", _rows_where(*(f"coalesce({name}::VARCHAR, '') = ''" for name in columns)))
             for table, columns in _REQUIRED.items()
         ),
-        *(_rule(table, "duplicate_key", f"count(*) - count(DISTINCT {columns[0]})") for table, columns in _REQUIRED.items()),
-        *(_rule(table, "orphan_pet", _rows_where("pet_id NOT IN (SELECT pet_id FROM pets)")) for table in list(_REQUIRED)[1:]),
+        *(
+            _rule(table, "duplicate_key", f"count(*) - count(DISTINCT {columns[0]})")
+            for table, columns in _REQUIRED.items()
+        ),
+        *(
+            _rule(table, "orphan_pet", _rows_where("pet_id NOT IN (SELECT pet_id FROM pets)"))
+            for table in list(_REQUIRED)[1:]
+        ),
         _rule(
             "health_events",
             "orphan_source",
             _rows_where("source_doc_id IS NOT NULL AND source_doc_id NOT IN (SELECT asset_id FROM media_assets)"),
             "source_doc_id",
         ),
-        *(_rule(table, f"enum_{name}", _rows_where(f"{name} NOT IN {values}"), name) for table, name, values in _DOCUMENTED),
+        *(
+            _rule(table, f"enum_{name}", _rows_where(f"{name} NOT IN {values}"), name)
+            for table, name, values in _DOCUMENTED
+        ),
     ]
 )
 
@@ -90,7 +100,8 @@ QUALIFY event_id <> kept_event_id"""
 
 EVENT_SOURCES = f"""
 SELECT event_id, asset_id, filename, storage_uri,
-    CASE WHEN coalesce(source_doc_id, '') = '' THEN 'none' WHEN asset_id IS NULL THEN 'broken' ELSE 'linked' END AS link_status
+    CASE WHEN coalesce(source_doc_id, '') = '' THEN 'none'
+        WHEN asset_id IS NULL THEN 'broken' ELSE 'linked' END AS link_status
 FROM {EVENTS} LEFT JOIN {ASSETS} ON asset_id = nullif(source_doc_id, '')"""
 
 FOUND_SOURCES = f"""
@@ -118,7 +129,8 @@ FROM {ASSETS} ANTI JOIN vectors USING (embedding_id) WHERE embedding_id IS NOT N
 ASSET_LINEAGE = f"""
 WITH vectors AS (
     SELECT source_id AS asset_id, embedding_id FROM vector_updates WHERE corpus = 'photo'
-    UNION SELECT source_doc_id, embedding_id FROM vector_updates JOIN health_events ON event_id = source_id WHERE corpus = 'event'),
+    UNION SELECT source_doc_id, embedding_id FROM vector_updates JOIN health_events ON event_id = source_id
+    WHERE corpus = 'event'),
 uses AS (SELECT session_id, created_at, unnest(retrieved_doc_ids) AS embedding_id FROM triage_sessions)
 SELECT a.asset_id, count(DISTINCT event_id) AS n_events, count(DISTINCT v.embedding_id) AS n_vectors,
     count(DISTINCT session_id) AS n_sessions, max(u.created_at) AS last_used_at

@@ -8,7 +8,8 @@ STALLED_UPLOADS = f"""
 SELECT message_id, asset_id, pet_id, publish_time FROM {UPLOAD_MESSAGES} m
 WHERE status = 'admitted' AND asset_type = 'pdf' AND NOT EXISTS (
     SELECT 1 FROM document_texts s
-    WHERE s.asset_id = m.asset_id AND ocr_text <> '' AND epoch_us(processed_at) - epoch_us(publish_time) <= 1800 * 1000000)"""
+    WHERE s.asset_id = m.asset_id AND ocr_text <> ''
+        AND epoch_us(processed_at) - epoch_us(publish_time) <= 1800 * 1000000)"""
 
 ADDED_LOGS = f"""
 SELECT * EXCLUDE (message_id, publish_time, errors) FROM {LOG_ENTRIES}
@@ -24,7 +25,8 @@ SELECT s.pet_id, start_date, max(log_date) AS end_date, count(*) AS n_logs,
     max(value_numeric) FILTER (isfinite(value_numeric)) AS max_severity
 FROM symptoms s ASOF JOIN starts e ON s.pet_id = e.pet_id AND log_date >= start_date GROUP BY ALL"""
 
-STORED_VECTORS = f"SELECT embedding_id, update_id, corpus, source_id, pet_id, embedding, updated_at FROM {CURRENT_VECTORS}"
+STORED_VECTORS = f"""
+SELECT embedding_id, update_id, corpus, source_id, pet_id, embedding, updated_at FROM {CURRENT_VECTORS}"""
 
 TRIAGE_WINDOWS = f"""
 SELECT to_timestamp((floor(epoch_us(created_at) / 21600e6) - back) * 21600) AS window_start, count(*) AS n_sessions,

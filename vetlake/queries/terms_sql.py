@@ -17,7 +17,8 @@ def phrase_pattern(label: str) -> str:
 
 def captures(text: str, pattern: str, group: int = 1) -> str:
     """All captures of ``pattern``, searched line by line."""
-    return rf"flatten([regexp_extract_all(line, '{pattern}', {group}) FOR line IN regexp_split_to_array({text}, '[\r\n]')])"
+    lines = rf"regexp_split_to_array({text}, '[\r\n]')"
+    return f"flatten([regexp_extract_all(line, '{pattern}', {group}) FOR line IN {lines}])"
 
 
 def utc_date(instant: str) -> str:
@@ -59,7 +60,8 @@ REQUESTS = "(SELECT DISTINCT * FROM search_requests)"
 CURRENT_VECTORS = f"""(SELECT * FROM vector_updates WHERE {USABLE}
     QUALIFY row_number() OVER (PARTITION BY embedding_id ORDER BY updated_at DESC, update_id DESC) = 1)"""
 
-WEIGHINGS = f"""(SELECT *, value_numeric * CASE lower(trim(unit, ' ')) WHEN 'kg' THEN 1 WHEN 'g' THEN 0.001 ELSE 0.45359237 END AS kg
+WEIGHINGS = f"""(SELECT *,
+    value_numeric * CASE lower(trim(unit, ' ')) WHEN 'kg' THEN 1 WHEN 'g' THEN 0.001 ELSE 0.45359237 END AS kg
     FROM {LOGS}
     WHERE log_type = 'weight' AND isfinite(value_numeric) AND value_numeric > 0
       AND lower(trim(unit, ' ')) IN ('kg', 'g', 'lb'))"""
@@ -88,8 +90,10 @@ PAYLOADS = f"""(SELECT *, {json_object("body")} AS j
 UPLOAD_MESSAGES = f"""(
     SELECT *, CASE
         WHEN j IS NULL THEN 'undecodable'
-        WHEN asset_id || pet_id || storage_uri || filename || asset_type IS NULL OR uploaded_at IS NULL THEN 'incomplete'
-        WHEN lower(string_split(filename, '.')[-1]) NOT IN ('pdf', 'jpg', 'jpeg', 'png', 'mp4', 'm4a', 'txt') THEN 'bad_type'
+        WHEN asset_id || pet_id || storage_uri || filename || asset_type IS NULL
+            OR uploaded_at IS NULL THEN 'incomplete'
+        WHEN lower(string_split(filename, '.')[-1]) NOT IN ('pdf', 'jpg', 'jpeg', 'png', 'mp4', 'm4a', 'txt')
+            THEN 'bad_type'
         ELSE 'admitted' END AS status
     FROM (SELECT message_id, publish_time, payload, j, j->>'asset_id' AS asset_id, j->>'pet_id' AS pet_id,
             coalesce(j->>'storage_uri', j->>'gcs_uri') AS storage_uri, j->>'filename' AS filename,
@@ -140,7 +144,8 @@ PARSED_SCANS = f"""(
             WHEN coalesce(j->>'event_type', '') NOT IN {EVENT_TYPES} THEN 'bad_type'
             WHEN {real_date("(j->>'event_date')")} IS NULL THEN 'bad_date'
             WHEN (j->>'title') IS NULL THEN 'no_title'
-            WHEN len([d FOR d IN drugs IF (d->>'route') NOT IN ('oral', 'topical', 'injection', 'other')]) > 0 THEN 'bad_route'
+            WHEN len([d FOR d IN drugs IF (d->>'route') NOT IN ('oral', 'topical', 'injection', 'other')]) > 0
+                THEN 'bad_route'
             ELSE 'ok' END AS status
         FROM {replies("document_texts")})
     SELECT scan_id, asset_id, processed_at, ocr_text, model_version, status,

@@ -17,7 +17,9 @@ def assemble_triage_context(spark: SparkSession, data_dir: str, k: int = 5) -> D
     """Each question's prompt, built from the closest knowledge chunks and the pet's own closest records."""
     source = SourceFolder(spark, data_dir)
     questions = triage.triage_questions(source["search_requests"])
-    assembled = triage.assemble_context(questions, source["kb_chunks"], source["vector_updates"], source["health_events"], k)
+    assembled = triage.assemble_context(
+        questions, source["kb_chunks"], source["vector_updates"], source["health_events"], k
+    )
     return assembled.select("session_id", "retrieved_doc_ids", "context_texts", "augmented_prompt")
 
 
@@ -28,7 +30,8 @@ def run_triage(spark: SparkSession, data_dir: str, location: str | None = None,
     triage_jobs.run_triage(
         source["search_requests"], source["kb_chunks"], source["vector_updates"], source["health_events"], warehouse, k
     )
-    return warehouse[TRIAGE_SESSIONS].read().select("session_id", "pet_id", "retrieved_doc_ids", "retrieval_score_avg", *_ADVICE)
+    logged = warehouse[TRIAGE_SESSIONS].read()
+    return logged.select("session_id", "pet_id", "retrieved_doc_ids", "retrieval_score_avg", *_ADVICE)
 
 
 def build_triage_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -37,7 +40,9 @@ def build_triage_sessions(spark: SparkSession, data_dir: str, location: str | No
     warehouse = open_warehouse(source, location)
     seeded(warehouse, TRIAGE_SESSIONS, source)
     added = triage_jobs.log_sessions(source["search_requests"], warehouse)
-    return added.select("session_id", "pet_id", "created_at", "user_query", "status", *_ADVICE, "model_version", "latency_ms")
+    return added.select(
+        "session_id", "pet_id", "created_at", "user_query", "status", *_ADVICE, "model_version", "latency_ms"
+    )
 
 
 def triage_audit_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ FROM {CHECKED_UPLOADS} WHERE status = 'accepted'"""
 PUBLISHED_MESSAGES = f"""
 SELECT *, to_json(sent)::VARCHAR AS message
 FROM (SELECT asset_id, pet_id, storage_uri, filename, asset_type, mime_type,
-        replace(strftime(make_timestamp(epoch_us(uploaded_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS uploaded_at,
+        replace(strftime(make_timestamp(epoch_us(uploaded_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000',
+            '') AS uploaded_at,
         'cli_upload' AS source
       FROM {CHECKED_UPLOADS} WHERE status = 'accepted') sent"""
 

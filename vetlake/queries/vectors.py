@@ -59,7 +59,8 @@ def upsert_vectors(
     for in_load in (is_first, ~is_first):
         vector_store.upsert_vectors(updates.where(in_load), warehouse)
 
-    in_first = updates.where(is_first & is_usable(F.col("embedding"))).select("embedding_id", F.lit(True).alias("in_first"))
+    accepted_first = updates.where(is_first & is_usable(F.col("embedding")))
+    in_first = accepted_first.select("embedding_id", F.lit(True).alias("in_first"))
     action = F.when(is_first, "kept").when(F.col("in_first"), "replaced").otherwise("inserted")
     stored = warehouse[VECTORS].read().join(in_first.distinct(), "embedding_id", "left")
     return stored.select(*VECTORS.columns, action.alias("action"))

@@ -16,7 +16,8 @@ def _embedded(table: str, key: str, text: str) -> str:
     WITH texts AS MATERIALIZED (SELECT * FROM {table}),
     buckets AS (
         SELECT {key}, ('0x' || md5(word)[:8])::BIGINT % 64 AS bucket, count(*) AS n
-        FROM (SELECT {key}, unnest(regexp_extract_all(lower({text}), '[\p{{L}}\p{{Nd}}]+')) AS word FROM texts) GROUP BY ALL),
+        FROM (SELECT {key}, unnest(regexp_extract_all(lower({text}), '[\p{{L}}\p{{Nd}}]+')) AS word
+        FROM texts) GROUP BY ALL),
     counted AS (SELECT {key}, map(list(bucket), list(n)) AS counts, sqrt(sum(n * n)) AS norm FROM buckets GROUP BY ALL)
     SELECT texts.*, CASE WHEN norm > 0 THEN [(coalesce(counts[b], 0) / norm)::FLOAT FOR b IN range(64)] END AS embedding
     FROM texts LEFT JOIN counted USING ({key}))"""
@@ -41,7 +42,8 @@ FROM {_embedded(_chunks("documents", "doc_id", "text"), "doc_id, chunk_no", "chu
 UPSERTED_VECTORS = f"""
 SELECT embedding_id, update_id, corpus, source_id, pet_id, embedding, updated_at, action
 FROM {CURRENT_VECTORS} JOIN (
-    SELECT embedding_id, CASE WHEN bool_and(early) THEN 'kept' WHEN bool_or(early) THEN 'replaced' ELSE 'inserted' END AS action
+    SELECT embedding_id,
+        CASE WHEN bool_and(early) THEN 'kept' WHEN bool_or(early) THEN 'replaced' ELSE 'inserted' END AS action
     FROM (SELECT *, updated_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' AS early FROM vector_updates WHERE {USABLE})
     GROUP BY embedding_id) USING (embedding_id)"""
 
@@ -61,7 +63,8 @@ FROM (SELECT request_id, embedding_id, {cosine("q.embedding", "c.embedding")} AS
       FROM (SELECT * FROM {REQUESTS} WHERE kind = 'triage' AND {USABLE}) q, (SELECT * FROM kb_chunks WHERE {USABLE}) c)
 QUALIFY rank <= 5"""
 
-_PHOTOS = f"(SELECT a.*, embedding FROM {ASSETS} a JOIN {CURRENT_VECTORS} USING (embedding_id) WHERE asset_type = 'photo')"
+_PHOTOS = f"""(
+    SELECT a.*, embedding FROM {ASSETS} a JOIN {CURRENT_VECTORS} USING (embedding_id) WHERE asset_type = 'photo')"""
 
 MATCHING_PHOTOS = f"""
 SELECT request_id, asset_id,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,12 @@ class Location:
         """The location with its scheme, so that it means the same on every machine."""
         return self.file_system.makeQualified(self.path).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The same in the spelling of PyArrow's file systems, for tasks that open files themselves."""
+        escaped = self.file_system.makeQualified(self.path).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", escaped)
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
@@ -30,6 +38,14 @@ class Location:
     def total_bytes(self) -> int:
         return self.file_system.getContentSummary(self.path).getLength()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self.file_system.open(self.path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 

@@ -22,6 +22,7 @@ from vetlake.functions.files import MAX_UPLOAD_BYTES, filename
 from vetlake.functions.ids import stable_id
 from vetlake.operators.conform import conform
 from vetlake.schemas import UPLOAD_FILES
+from vetlake.sources.filesystem import Location
 
 MANIFEST_SCHEMA = "asset_id string, pet_id string, path string, stored_as string"
 
@@ -38,7 +39,8 @@ def read_manifest(spark: SparkSession, location: str) -> DataFrame:
     """
     entries = spark.read.schema(MANIFEST_SCHEMA).option("mode", "FAILFAST").json(location)
     placed = entries.withColumn("stored_as", F.coalesce("stored_as", "path"))
-    return placed.withColumn("asset_id", F.coalesce("asset_id", stable_id("ast", F.to_json(F.array("pet_id", "stored_as")))))
+    derived_id = stable_id("ast", F.to_json(F.array("pet_id", "stored_as")))
+    return placed.withColumn("asset_id", F.coalesce("asset_id", derived_id))
 
 
 def scan_files(manifest: DataFrame, root: str, with_content: bool = False) -> DataFrame:
@@ -49,10 +51,12 @@ def scan_files(manifest: DataFrame, root: str, with_content: bool = False) -> Da
     """
     facts = StructType.fromDDL("file_bytes bigint, content_sha256 string, content binary")
     facts_schema = to_arrow_schema(facts)
+    schema = StructType([*manifest.schema, *facts]).toNullable()
+    root_uri = Location(manifest.sparkSession, root).arrow_uri
     keep_bytes = MAX_UPLOAD_BYTES if with_content else -1
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(root)
+        file_system, base = fs.FileSystem.from_uri(root_uri)
         for batch in batches:
             pending, pending_bytes = [], 0
             for done, place in enumerate(batch["stored_as"].to_pylist(), 1):
@@ -62,12 +66,12 @@ def scan_files(manifest: DataFrame, root: str, with_content: bool = False) -> Da
                 if pending_bytes >= _BATCH_BYTES or done == len(batch):
                     read = pa.RecordBatch.from_pylist(pending, facts_schema)
                     entries = batch.slice(done - len(pending), len(pending))
-                    yield pa.record_batch(entries.columns + read.columns, names=entries.schema.names + read.schema.names)
+                    yield pa.record_batch(entries.columns + read.columns, names=schema.names)
                     pending, pending_bytes = [], 0
 
     # A short manifest can stand for a great many bytes, so it is spread by its number of files.
     n_tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, manifest.count() // _FILES_PER_TASK)
-    scanned = manifest.repartition(n_tasks).mapInArrow(read_files, StructType([*manifest.schema, *facts]).toNullable())
+    scanned = manifest.repartition(n_tasks).mapInArrow(read_files, schema)
     described = scanned.withColumns({"filename": filename(F.col("path")), "found": F.col("file_bytes").isNotNull()})
     return described if with_content else described.drop("content")
 

@@ -5,11 +5,10 @@ is an ordinary Spark write into a new folder, which readers take up once an empt
 
     health_events/commit=0000000002-5e1f/change=added/period=2026-06-01/part-....parquet
     health_events/commit=0000000002-5e1f/change=withdrawn/...
-    health_events/_commits/0000000002-5e1f.update
+    health_events/_commits/00000000/0000000002-5e1f.update
 
 A commit holds added rows, and the keys of earlier rows that it withdraws. It therefore costs as much as the
-change, not as much as the table. Nothing is ever overwritten or deleted. Appends may run side by side;
-other changes assume one writer per table.
+change, not as much as the table. Nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -29,11 +28,17 @@ from vetlake.sources.filesystem import Location
 
 Grain = Literal["day", "month"]
 
+_MARKERS_PER_FOLDER = 100
+
 
 class _Commit(NamedTuple):
     name: str
     kind: Literal["append", "update", "snapshot"]
 
+    @property
+    def number(self) -> int:
+        return int(self.name.partition("-")[0])
+
 
 class Table:
     """One table at ``path``. ``grain`` says whether a date partition of new files spans a day or a month.
@@ -50,14 +55,16 @@ class Table:
         self.grain = grain
 
     def create(self) -> None:
-        """Make the table's folder and record its schema there, unless that has been done before."""
+        """Make the table's folder and record its schema there. A table that exists must have that schema."""
         schema_file = Location(self.spark, f"{self.path}/_schema.json")
         if not schema_file.exists():
             schema_file.create_file(self.spec.schema.json())
+        elif schema_file.read_text() not in ("", self.spec.schema.json()):
+            raise ValueError(f"The table at {self.path} was created with another schema.")
 
     def is_new(self) -> bool:
         """Whether nothing has been written to the table yet."""
-        return not self._commits()
+        return not self._live_commits()
 
     def read(self, dates: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """The rows as of now, unaffected by later changes. ``dates`` and ``since`` skip other partitions."""
@@ -169,7 +176,11 @@ class Table:
         return rows.select(*self.spec.columns)
 
     def _commit(
-        self, rows: DataFrame, withdrawn: DataFrame | None = None, is_snapshot: bool = False, after: _Commit | None = None
+        self,
+        rows: DataFrame,
+        withdrawn: DataFrame | None = None,
+        is_snapshot: bool = False,
+        after: _Commit | None = None,
     ) -> None:
         changes = self._guard_required(conform(rows, self.spec)).withColumn("change", F.lit("added"))
         if withdrawn is not None:
@@ -185,8 +196,7 @@ class Table:
             # Rebalancing gathers each partition into files of even size, and splits a large one across tasks.
             changes = changes.hint("rebalance", *partitions)
 
-        place = after.name if after else f"{len(self._commits()) + 1:010d}"
-        name = f"{place}-{uuid4().hex[:8]}"
+        name = f"{after.name if after else self._next_number()}-{uuid4().hex[:8]}"
         folder = f"{self.path}/commit={name}"
         clustered = changes.sortWithinPartitions("change", *partitions, *self.spec.cluster_by)
         clustered.write.partitionBy("change", *partitions).parquet(folder)
@@ -207,17 +217,22 @@ class Table:
 
         return rows.selectExpr(*(guarded(name) if name in self.spec.required else name for name in self.spec.columns))
 
-    def _publish(self, commit: _Commit) -> None:
-        Location(self.spark, f"{self.path}/_commits/{commit.name}.{commit.kind}").create_file()
+    def _next_number(self) -> str:
+        return f"{max((commit.number for commit in self._live_commits()), default=0) + 1:010d}"
 
-    def _commits(self) -> list[_Commit]:
-        markers = Location(self.spark, f"{self.path}/_commits").children()
-        return sorted(_Commit(*marker.split(".")) for marker in markers)
+    def _publish(self, commit: _Commit) -> None:
+        page = commit.number // _MARKERS_PER_FOLDER
+        Location(self.spark, f"{self.path}/_commits/{page:08d}/{commit.name}.{commit.kind}").create_file()
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+        """The last snapshot and the commits after it. Older folders of markers are never listed."""
+        commits = []
+        for page in reversed(Location(self.spark, f"{self.path}/_commits").children()):
+            markers = Location(self.spark, f"{self.path}/_commits/{page}").children()
+            commits = sorted(_Commit(*marker.split(".")) for marker in markers) + commits
+            if snapshots := [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]:
+                return commits[snapshots[-1] :]
+        return commits
 
 
 def _listed(dates: Collection[date]) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetlake.operators.groups import least_rows
 from vetlake.schemas import TableSpec
 from vetlake.sources.table import Grain, Table
 
@@ -32,7 +33,7 @@ class Warehouse:
         return self[TableSpec(f"quarantine/{subject}", ddl, key=("item_id",))]
 
 
-def refusals(rows: DataFrame, item_id: Column, reason: Column, payload: Column) -> DataFrame:
+def refusals(rows: DataFrame, item_id: Column | str, reason: Column | str, payload: Column | str) -> DataFrame:
     """``rows`` in the shape of a quarantine table, one per item."""
-    shaped = rows.select(item_id.cast("string").alias("item_id"), reason.alias("reason"), payload.alias("payload"))
-    return shaped.groupBy("item_id").agg(F.min(F.struct("reason", "payload")).alias("why")).select("item_id", "why.*")
+    shaped = rows.select(item_id, reason, payload).toDF("item_id", "reason", "payload")
+    return least_rows(shaped.withColumn("item_id", F.col("item_id").cast("string")), ["item_id"], ["reason"])

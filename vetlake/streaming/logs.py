@@ -35,13 +35,17 @@ SYMPTOM_EPISODES = TableSpec(
 )
 
 
-def consume_log_entries(queue: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
+def consume_log_entries(
+    queue: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS
+) -> StreamingQuery:
     """Add valid text and voice entries from the queue to ``daily_logs``, once each, and quarantine the others."""
     merge_batch = partial(store_log_entries, warehouse=warehouse)
     return start_job("log_entries", decode_log_entries(queue), merge_batch, warehouse, poll_seconds)
 
 
-def track_symptom_episodes(logs: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
+def track_symptom_episodes(
+    logs: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS
+) -> StreamingQuery:
     """Keep a table of each pet's symptom episodes. A late log that closes a gap joins two episodes into one.
 
     A batch recounts only the days that it touches. Episodes are then formed anew, for its pets alone, from one

@@ -16,7 +16,11 @@ POLL_SECONDS = 30
 
 
 def start_job(
-    name: str, stream: DataFrame, merge_batch: Callable[[DataFrame], None], warehouse: Warehouse, poll_seconds: int | None
+    name: str,
+    stream: DataFrame,
+    merge_batch: Callable[[DataFrame], None],
+    warehouse: Warehouse,
+    poll_seconds: int | None,
 ) -> StreamingQuery:
     """Feed each batch of ``stream`` to ``merge_batch``. Progress is saved in the warehouse under ``name``.
 
@@ -34,7 +38,11 @@ def start_job(
 
 
 def replay(
-    job: Callable[..., StreamingQuery], source: SourceFolder, tables: Sequence[str], warehouse: Warehouse, instalments: int = 2
+    job: Callable[..., StreamingQuery],
+    source: SourceFolder,
+    tables: Sequence[str],
+    warehouse: Warehouse,
+    instalments: int = 2,
 ) -> None:
     """Run a streaming ``job`` over stored ``tables`` into a new warehouse, as if their rows were arriving now.
 

@@ -26,7 +26,9 @@ TRIAGE_WINDOWS = TableSpec(
 )
 
 
-def monitor_triage(sessions: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
+def monitor_triage(
+    sessions: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS
+) -> StreamingQuery:
     """Keep a table of sliding 24-hour windows with their counts and ``alert`` flag.
 
     A batch recounts only the windows that its sessions fall in, however long ago those began.
@@ -40,7 +42,8 @@ def monitor_triage(sessions: DataFrame, warehouse: Warehouse, poll_seconds: int
         recounted = monitor_windows(seen.read(_with_neighbours(dates))).join(touched, "window_start", "left_semi")
         windows.update(recounted, instead_of=touched)
 
-    return start_job("triage_monitor", sessions.select(*MONITORED_SESSIONS.columns), merge_batch, warehouse, poll_seconds)
+    arriving = sessions.select(*MONITORED_SESSIONS.columns)
+    return start_job("triage_monitor", arriving, merge_batch, warehouse, poll_seconds)
 
 
 def _with_neighbours(dates: list[date]) -> set[date]:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vetlake.functions.text import has_text
 from vetlake.operators.groups import lookup, union_all
-from vetlake.operators.messages import decode_upload_messages
+from vetlake.operators.messages import decode_upload_messages, inbox_rows
 from vetlake.plans.ingest import ingest_messages
 from vetlake.schemas import TableSpec
 from vetlake.sources.warehouse import Warehouse
@@ -26,7 +26,9 @@ INBOX = TableSpec(
     date="publish_time",
     cluster_by=("message_id",),
 )
-FIRST_READINGS = TableSpec("first_readings", "asset_id string NOT NULL, processed_at timestamp NOT NULL", key=("asset_id",))
+FIRST_READINGS = TableSpec(
+    "first_readings", "asset_id string NOT NULL, processed_at timestamp NOT NULL", key=("asset_id",)
+)
 STALLED_UPLOADS = TableSpec(
     "stalled_uploads",
     """message_id bigint NOT NULL, asset_id string NOT NULL, pet_id string NOT NULL, publish_time timestamp NOT NULL,
@@ -35,7 +37,9 @@ STALLED_UPLOADS = TableSpec(
 )
 
 
-def consume_into_inbox(queue: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
+def consume_into_inbox(
+    queue: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS
+) -> StreamingQuery:
     """Keep every upload message once, broken ones included, with the ``asset_id`` that it names."""
     inbox = warehouse[INBOX]
 
@@ -43,13 +47,17 @@ def consume_into_inbox(queue: DataFrame, warehouse: Warehouse, poll_seconds: int
         # A redelivery has the publish time of the original, so only the dates of the batch need searching.
         inbox.append_new(messages.dropDuplicates(["message_id"]), inbox.dates_of(messages))
 
-    return start_job("inbox", decode_upload_messages(queue).select(*INBOX.columns), merge_batch, warehouse, poll_seconds)
+    return start_job("inbox", inbox_rows(queue), merge_batch, warehouse, poll_seconds)
 
 
 def ingest_continuously(
     queue: DataFrame, warehouse: Warehouse, read_scans: Callable[[], DataFrame], poll_seconds: int | None = POLL_SECONDS
 ) -> StreamingQuery:
-    """Ingest documents as their messages arrive. ``read_scans`` is called for each batch, so that it sees new scans."""
+    """Ingest documents as their messages arrive.
+
+    ``read_scans`` is called for each batch, so that it sees new scans. A PDF that has not been scanned by then is
+    catalogued without text, and gets its event when its message comes again or ``ingest_documents`` next runs.
+    """
 
     def merge_batch(messages: DataFrame) -> None:
         scans = lookup(read_scans(), messages.select("asset_id").distinct(), ["asset_id"], "left_semi")
@@ -84,9 +92,12 @@ def watch_stalled_uploads(
         assets = batch.select("asset_id").distinct()
         listed = stalled.matching(assets).withColumn("is_listed", F.lit(True))
         announced = batch.dropna(subset="message_id").withColumn("is_listed", F.lit(False))
-        uploads = union_all(listed, announced).groupBy(*STALLED_UPLOADS.columns).agg(F.max("is_listed").alias("is_listed"))
+        each_upload = union_all(listed, announced).groupBy(*STALLED_UPLOADS.columns)
+        uploads = each_upload.agg(F.max("is_listed").alias("is_listed"))
         is_served = F.coalesce(F.col("processed_at") <= F.col("due_at"), F.lit(False))
         judged = lookup(uploads, readings.matching(assets), ["asset_id"]).withColumn("is_served", is_served)
-        stalled.update(judged.where("NOT is_served AND NOT is_listed"), instead_of=judged.where("is_served AND is_listed"))
+        stalled.update(
+            judged.where("NOT is_served AND NOT is_listed"), instead_of=judged.where("is_served AND is_listed")
+        )
 
     return start_job("stalled_uploads", news, merge_batch, warehouse, poll_seconds)

@@ -12,6 +12,8 @@ from vetlake.sources.warehouse import Warehouse
 from vetlake.streaming.runner import POLL_SECONDS, start_job
 
 
-def apply_vector_updates(updates: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
+def apply_vector_updates(
+    updates: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS
+) -> StreamingQuery:
     """Upsert vectors as they arrive. Each batch appears at once, so the store stays readable throughout."""
     return start_job("vector_updates", updates, partial(upsert_vectors, warehouse=warehouse), warehouse, poll_seconds)
