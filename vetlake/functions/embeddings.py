@@ -15,14 +15,13 @@ EMBEDDED_RECORD_CHARS = 2000
 
 def refusal_reason(embedding: Column) -> Column:
     """Why an embedding cannot be compared with others, or null if it can."""
-    # NaN sorts above infinity, and looking for an absent value gives null exactly if an element is null.
-    greatest, least = F.array_max(embedding), F.array_min(embedding)
+    is_finite = F.forall(embedding, lambda element: F.abs(element) < float("inf"))
+    has_null = F.exists(embedding, lambda element: element.isNull())
     return (
         F.when(embedding.isNull(), "missing")
         .when(F.size(embedding) != EMBEDDING_SIZE, "wrong_size")
-        .when((greatest >= float("inf")) | (least <= float("-inf")), "not_finite")
-        .when(F.array_contains(embedding, F.lit(float("nan")).cast("float")).isNull(), "null_element")
-        .when((greatest == 0) & (least == 0), "all_zero")
+        .when(~is_finite.eqNullSafe(True), F.when(has_null, "null_element").otherwise("not_finite"))
+        .when(F.forall(embedding, lambda element: element == 0), "all_zero")
     )
 
 

@@ -88,7 +88,7 @@ def reconcile_vector_index(updates: DataFrame, events: DataFrame, assets: DataFr
     unknown), ``wrong_pet`` and ``dangling_link`` (an asset names a vector that does not exist).
     """
     source = ["corpus", "source_id"]
-    vectors = current_vectors(updates, *source, "pet_id").withColumnRenamed("pet_id", "vector_pet_id")
+    vectors = materialise(current_vectors(updates, *source, "pet_id")).withColumnRenamed("pet_id", "vector_pet_id")
     sources = union_all(
         events.selectExpr("'event' AS corpus", "event_id AS source_id", "pet_id", "true AS needs_vector"),
         assets.selectExpr(

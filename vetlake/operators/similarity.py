@@ -113,21 +113,21 @@ def _best(
     queries: np.ndarray, candidates: np.ndarray, k: int, limits: tuple[np.ndarray, ...] | None = None
 ) -> Iterator[_Hits]:
     """The best ``k`` candidates of each query. Ties go to the earlier candidate."""
-    n = len(candidates)
     for start, scores in score_slabs(queries, candidates):
-        cost = scores * -SCORE_SCALE
-        np.rint(cost, out=cost)
-        cost += np.arange(n) / n
+        merit = scores * SCORE_SCALE
+        np.rint(merit, out=merit)
         if limits:
             value, low, high = limits
             slab = slice(start, start + len(scores))
-            cost[(value < low[slab, None]) | (value > high[slab, None])] = np.inf
-        each_row = np.arange(len(scores))[:, None]
-        top = np.argpartition(cost, min(k, n) - 1, axis=1)[:, :k]
-        top = top[each_row, np.argsort(cost[each_row, top], axis=1)]
-        rows, places = np.nonzero(cost[each_row, top] < np.inf)
-        columns = top[rows, places]
-        yield _Hits(rows + start, columns, (places + 1).astype(np.int32), scores[rows, columns])
+            merit[(value < low[slab, None]) | (value > high[slab, None])] = -np.inf
+
+        # For a small k, taking the maximum k times is quicker than a partial sort.
+        each_row = np.arange(len(scores))
+        for rank in range(1, min(k, len(candidates)) + 1):
+            best = merit.argmax(axis=1)
+            rows = each_row[merit[each_row, best] > -np.inf]
+            yield _Hits(rows + start, best[rows], np.full(len(rows), rank, np.int32), scores[rows, best[rows]])
+            merit[each_row, best] = -np.inf
 
 
 def _hit_schema(queries: DataFrame, candidates: DataFrame, labels: Sequence[str]) -> StructType:

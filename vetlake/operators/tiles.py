@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from vetlake.operators.groups import lookup, union_all
 from vetlake.schemas import EMBEDDING_SIZE
+from vetlake.sources.scratch import materialise
 
-BLOCK_ROWS = 8192
+# A full tile takes about 10 MB, and a few times longer to compare than to shuffle.
+BLOCK_ROWS = 16_384
 SIZE_COLUMNS = ("n_queries", "n_candidates")
 
 _SCORES_AT_ONCE = 1 << 19
@@ -33,7 +35,7 @@ def with_scope_sizes(queries: DataFrame, candidates: DataFrame, scope: Sequence[
     sides = union_all(
         queries.select(*scope, F.lit(1).alias("n_queries")), candidates.select(*scope, F.lit(1).alias("n_candidates"))
     )
-    sizes = sides.groupBy(*scope).agg(*(F.sum(name).alias(name) for name in SIZE_COLUMNS)).dropna()
+    sizes = materialise(sides.groupBy(*scope).agg(*(F.sum(name).alias(name) for name in SIZE_COLUMNS)).dropna())
     return lookup(queries, sizes, scope, "inner"), lookup(candidates, sizes, scope, "inner")
 
 

@@ -59,7 +59,8 @@ def assemble_context(
     """
     chunk_texts = chunks.select("embedding_id", F.col("chunk_text").alias("text"))
     record_text = F.concat_ws(" ", "title", F.when(has_text(F.col("description")), F.col("description")))
-    record_texts = events.select("event_id", record_text.alias("text")).dropDuplicates(["event_id"])
+    asked_about = lookup(events, questions.select("pet_id").distinct(), ["pet_id"], "left_semi")
+    record_texts = asked_about.select("event_id", record_text.alias("text")).dropDuplicates(["event_id"])
     knowledge = lookup(search_knowledge(questions, chunks, k), chunk_texts, ["embedding_id"])
     history = lookup(search_history(questions, updates, events, k), record_texts, ["event_id"])
     hits = union_all(knowledge.withColumn("section", F.lit(1)), history.withColumn("section", F.lit(2)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from math import isqrt
 from uuid import uuid4
 
 import numpy as np
@@ -36,6 +35,9 @@ INDEX_VECTORS = TableSpec(
     cluster_by=("corpus",),
 )
 
+# Sending a query to a cell costs about as much as comparing it with this many vectors, so smaller cells do not pay.
+VECTORS_PER_CELL = 4096
+MIN_CELLS = 16
 UNTUNED_PROBES = 8
 TUNING_QUERIES_PER_CORPUS = 500
 
@@ -61,13 +63,13 @@ class VectorIndex:
     ) -> None:
         """Index ``vectors``, which have an ``embedding_id``, a ``corpus`` and a usable ``embedding``.
 
-        By default the number of cells grows with the square root of the number of vectors. Given
-        ``typical_queries``, a sample of them is searched exactly to learn how many cells a search must examine
-        to find the share ``recall`` of the true ``k`` nearest in every corpus.
+        By default the number of cells grows with the number of vectors. Given ``typical_queries``, a sample of
+        them is searched exactly to learn how many cells a search must examine to find the share ``recall`` of the
+        true ``k`` nearest in every corpus.
         """
         build = uuid4().hex
         with staged(vectors.select("embedding_id", "corpus", "embedding")) as vectors:
-            cells = train_cells(vectors, n_cells or min(isqrt(vectors.count()) // 2 + 1, MAX_CELLS))
+            cells = train_cells(vectors, n_cells or _cells_for(vectors.count()))
             assigned = assign_cells(vectors, cells)
             _, n_probe = run_together(
                 self.warehouse.spark,
@@ -93,7 +95,7 @@ class VectorIndex:
 
         Each query examines its ``n_probe`` nearest cells, by default as many as the index was tuned to.
         """
-        cells = self.centres.read().orderBy("cell").limit(MAX_CELLS).collect()
+        cells = sorted(self.centres.read().collect())
         numbers = np.array([cell.cell for cell in cells], dtype=np.int32)
         centres = np.array([cell.centre for cell in cells]).reshape(-1, EMBEDDING_SIZE)
         build, tuned = (cells[0].build, cells[0].n_probe) if cells else ("none", 0)
@@ -108,6 +110,10 @@ class VectorIndex:
         return self.warehouse[replace(INDEX_VECTORS, name=f"{INDEX_VECTORS.name}/{build}")]
 
 
+def _cells_for(n_vectors: int) -> int:
+    return min(max(n_vectors // VECTORS_PER_CELL, MIN_CELLS), MAX_CELLS)
+
+
 def _probes_needed(queries: DataFrame | None, assigned: DataFrame, cells: Cells, k: int, recall: float) -> int:
     """How many cells a sample of ``queries`` must examine to reach ``recall``, in the corpus that needs most."""
     if queries is None:

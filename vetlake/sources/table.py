@@ -13,6 +13,7 @@ change, not as much as the table. Nothing is ever overwritten or deleted. A tabl
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Literal, NamedTuple
@@ -223,6 +224,7 @@ class Table:
     def _publish(self, commit: _Commit) -> None:
         page = commit.number // _MARKERS_PER_FOLDER
         Location(self.spark, f"{self.path}/_commits/{page:08d}/{commit.name}.{commit.kind}").create_file()
+        logging.getLogger(__name__).info("Committed %s %s to %s", commit.kind, commit.name, self.path)
 
     def _live_commits(self) -> list[_Commit]:
         """The last snapshot and the commits after it. Older folders of markers are never listed."""
