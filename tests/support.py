@@ -133,10 +133,10 @@ def stopped_while_writing(table_name: str) -> Iterator[None]:
     """Make the job in the block die after writing the files of one table, just before they would count."""
     publish = Table._publish
 
-    def publish_or_stop(table: Table, commit) -> None:
+    def publish_or_stop(table: Table, *arguments):
         if table.spec.name == table_name:
             raise RuntimeError("stopped on purpose")
-        publish(table, commit)
+        return publish(table, *arguments)
 
     with patch.object(Table, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield

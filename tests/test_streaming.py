@@ -78,6 +78,15 @@ def test_streamed_ingestion_survives_a_replayed_batch_and_a_late_first_message(t
     ]
 
 
+def test_a_pdf_that_is_read_after_its_message_gets_its_event_in_a_later_batch(table, deliver, warehouse):
+    scans = []
+    job = partial(uploads.ingest_continuously, read_scans=lambda: table("document_texts", *scans))
+    deliver(job, queue_messages=[upload_message(1, "a")])
+    scans.append({"asset_id": "a", "ocr_text": "Flu", "model_response": extraction_reply()})
+    deliver(job, queue_messages=[upload_message(2, "b")])
+    assert values(ingestion_report(warehouse), "asset_id", "status") == [("a", "event"), ("b", "no_text")]
+
+
 def test_uploads_stay_stalled_unless_a_timely_scan_turns_up(deliver, warehouse):
     def scan(asset_id, text="read", **offset):
         return {"asset_id": asset_id, "ocr_text": text, "processed_at": at(**offset)}

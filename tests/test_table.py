@@ -16,6 +16,7 @@ from vetlake.schemas import CORE_TABLES, DAILY_LOGS, HEALTH_EVENTS, MEDIA_ASSETS
 from vetlake.sources.folder import SourceFolder
 from vetlake.sources.scratch import checkpoint_root, materialise, staged
 from vetlake.sources.table import Table
+from vetlake.sources.versions import Version, latest_version, publish_version
 from vetlake.sources.warehouse import Warehouse
 
 
@@ -69,33 +70,38 @@ def test_setting_columns_keeps_the_others_and_the_copies(table, warehouse):
     assert values(assets.read(), "asset_id", "caption", "location") == [*[("a", "kept", "set")] * 2, ("b", None, None)]
 
 
-def test_compaction_keeps_what_a_writer_commits_meanwhile(table, warehouse, monkeypatch):
+def test_a_second_writer_fails_instead_of_losing_what_the_first_wrote(table, warehouse, monkeypatch):
     writer, compactor = warehouse[PETS], warehouse[PETS]
     writer.append(table("pets", {"pet_id": "a"}, {"pet_id": "b"}))
     writer.upsert(table("pets", {"pet_id": "a", "name": "edited"}))
 
-    def publish_after_another_edit(commit):
+    def publish_after_another_edit(*arguments):
         writer.upsert(table("pets", {"pet_id": "b", "name": "meanwhile"}))
-        writer._publish(commit)
+        return writer._publish(*arguments)
 
     monkeypatch.setattr(compactor, "_publish", publish_after_another_edit)
-    compactor.compact()
+    with pytest.raises(FileExistsError):
+        compactor.compact()
     assert values(writer.read(), "pet_id", "name") == [("a", "edited"), ("b", "meanwhile")]
-    assert len(writer.superseded_folders()) == 2
-
-    writer.compact()
-    assert "Join" not in plan_of(writer.read())
-    assert not any(
-        f"{folder}/" in path for folder in writer.superseded_folders() for path in writer.read().inputFiles()
-    )
 
 
-def test_commits_are_found_across_folders_of_markers(table, warehouse, monkeypatch):
-    monkeypatch.setattr("vetlake.sources.table._MARKERS_PER_FOLDER", 2)
-    pets = warehouse[PETS]
-    for write, pet_id in zip([pets.append, pets.append, pets.replace, pets.append, pets.upsert, pets.append], "abcdce"):
-        write(table("pets", {"pet_id": pet_id}))
-    assert values(pets.read(), "pet_id") == ["c", "d", "e"]
+def test_folding_and_compacting_leave_fewer_commits_with_the_same_rows(spark, table, warehouse, monkeypatch):
+    monkeypatch.setattr("vetlake.sources.table._COMMITS_PER_FOLD", 2)
+    pets, expected = warehouse[PETS], {}
+    publish_version(spark, pets.path, Version(95, PETS.schema.simpleString(), []))
+    for step, (added, removed) in enumerate([("abc", ""), ("ad", ""), ("e", "bd"), ("b", "a"), ("e", ""), ("f", "")]):
+        rows = table("pets", *({"pet_id": pet_id, "name": str(step)} for pet_id in added))
+        pets.update(rows, instead_of=table("pets", *({"pet_id": pet_id} for pet_id in added + removed)))
+        expected = {key: name for key, name in expected.items() if key not in removed} | dict.fromkeys(added, str(step))
+        assert values(pets.read(), "pet_id", "name") == sorted(expected.items())
+    assert [commit.level for commit in latest_version(spark, pets.path).commits] == [0, 2, 0]
+
+    pets.compact()
+    assert values(pets.read(), "pet_id", "name") == sorted(expected.items())
+    assert "Join" not in plan_of(pets.read())
+    superseded = pets.superseded_folders()
+    assert len(superseded) == 9
+    assert not any(folder in path for folder in superseded for path in pets.read().inputFiles())
 
 
 def test_an_existing_table_is_not_created_again_with_other_columns(spark, tmp_path):

@@ -35,7 +35,7 @@ STREAMS = {
     "triage-monitor": (triage.monitor_triage, ["triage_sessions"]),
 }
 
-# The tables that gather many small commits.
+# The tables that are changed bit by bit.
 COMPACTED_TABLES = (
     *CORE_TABLES,
     VECTORS,
@@ -130,7 +130,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold each table's commits into one, and print the folders that are no longer in use."""
+    """Rewrite each table as a single commit, and print the folders that are no longer in use."""
     for spec in COMPACTED_TABLES:
         if not options.table or spec.name in options.table:
             table = _warehouse(spark, options)[spec]

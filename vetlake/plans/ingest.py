@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from vetlake.functions.embeddings import word_count_vector
 from vetlake.functions.times import utc_day
 from vetlake.operators import extraction, privacy, records
 from vetlake.operators.groups import lookup
-from vetlake.operators.messages import PUBLISH_ORDER, decode_upload_messages, first_messages
+from vetlake.operators.messages import PUBLISH_ORDER, UPLOAD_FIELDS, decode_upload_messages, first_messages
 from vetlake.plans.upload import upload_files
 from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, VECTORS, TableSpec
 from vetlake.session import run_together
@@ -20,11 +20,15 @@ from vetlake.sources.queue import UploadQueue
 from vetlake.sources.scratch import materialise, staged
 from vetlake.sources.warehouse import Warehouse, refusals
 
-# Which message and which scan each asset's rows were made from.
+# Which message and which scan each asset's rows were made from, and how its extraction went.
 INGESTED = TableSpec(
     "ingested",
-    "asset_id string NOT NULL, publish_time timestamp NOT NULL, message_id bigint NOT NULL, scan_id bigint",
+    """asset_id string NOT NULL, publish_time timestamp NOT NULL, message_id bigint NOT NULL, pet_id string,
+    storage_uri string, filename string, asset_type string, mime_type string, uploaded_at timestamp, source string,
+    scan_id bigint, status string NOT NULL, ingested_at timestamp NOT NULL""",
     key=("asset_id",),
+    date="ingested_at",
+    rebalance=False,
 )
 
 
@@ -57,7 +61,7 @@ def ingest_messages(
         extracted = extraction.extract_from_replies(documents)
         with staged(privacy.scan_text(extracted)) as scanned:
             store_documents(scanned, warehouse, now, embed)
-            ingested.upsert(scanned)
+            ingested.upsert(scanned.withColumn("ingested_at", F.lit(now)))
 
     refused = refusals(messages.where("status != 'admitted'"), "message_id", "status", "payload")
     run_together(warehouse.spark, ingest_admitted, lambda: warehouse.quarantine("upload_messages").append_new(refused))
@@ -72,6 +76,12 @@ def _not_yet_ingested(documents: DataFrame, ingested: DataFrame) -> DataFrame:
     return documents.join(done, "asset_id", "left").where(is_due).drop("done_message", "done_scan_id")
 
 
+def unfinished_messages(warehouse: Warehouse, since: date) -> DataFrame:
+    """The decoded messages of the PDFs ingested from ``since`` on that have not given an event so far."""
+    unfinished = warehouse[INGESTED].read(since=since).where("asset_type = 'pdf' AND status != 'ok'")
+    return unfinished.select(*PUBLISH_ORDER, *UPLOAD_FIELDS, F.lit("admitted").alias("status"))
+
+
 def ingest_text_records(uploads: DataFrame, warehouse: Warehouse, now: datetime) -> None:
     """Ingest uploaded plain-text records by label rules, with no recognition service and no model."""
     extracted = extraction.extract_from_labels(extraction.text_documents(uploads))

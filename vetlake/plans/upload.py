@@ -19,7 +19,7 @@ RAW_FILES = TableSpec(
     key=("asset_id",),
     date="uploaded_at",
     cluster_by=("storage_uri",),
-    bulky=True,
+    rebalance=False,
 )
 
 

@@ -29,8 +29,9 @@ class TableSpec:
 
     ``key`` identifies a row. ``date`` names the date or timestamp column whose UTC date partitions
     the files, ``partition_by`` any further partition columns, and ``cluster_by`` the order of rows
-    within a file. ``bulky`` rows are written where they lie instead of being shuffled into fewer files.
-    ``defaults`` fill columns that a writer leaves out.
+    within a file. Without ``rebalance``, rows are written where they lie instead of being shuffled into
+    fewer files, which suits bulky rows and writes of a single date. ``defaults`` fill columns that a
+    writer leaves out.
     """
 
     name: str
@@ -39,7 +40,7 @@ class TableSpec:
     date: str | None = None
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    bulky: bool = False
+    rebalance: bool = True
     documented: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
 

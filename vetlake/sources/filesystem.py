@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,8 @@ class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.path = self._path_type(uri)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -50,9 +52,12 @@ class Location:
         self.file_system.mkdirs(self.path)
 
     def create_file(self, text: str = "") -> None:
-        """Write a new small file. It is an error if one is there already."""
-        stream = self.file_system.create(self.path, False)
+        """Write a new small file, which appears whole or not at all. It is an error if one is there already."""
+        draft = self._path_type(self.path.getParent(), f".{uuid4().hex}")
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists() or not self.file_system.rename(draft, self.path):
+            raise FileExistsError(f"{self.uri} has been written by another job.")

@@ -1,22 +1,15 @@
 """A Parquet table that can be changed while it is being read.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder loses it if the job stops halfway. So every change
-is an ordinary Spark write into a new folder, which readers take up once an empty marker file names it::
-
-    health_events/commit=0000000002-5e1f/change=added/period=2026-06-01/part-....parquet
-    health_events/commit=0000000002-5e1f/change=withdrawn/...
-    health_events/_commits/00000000/0000000002-5e1f.update
-
-A commit holds added rows, and the keys of earlier rows that it withdraws. It therefore costs as much as the
-change, not as much as the table. Nothing is ever overwritten or deleted. A table has one writer at a time.
+A change writes the rows that it adds and the keys of the earlier rows that it withdraws. It therefore costs as much
+as the change, not as much as the table, and readers see all of it or none. Nothing is ever overwritten or deleted.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Sequence
 from datetime import date
-from typing import Literal, NamedTuple
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +19,12 @@ from vetlake.operators.conform import conform, partition_date
 from vetlake.operators.groups import lookup
 from vetlake.schemas import TableSpec
 from vetlake.sources.filesystem import Location
+from vetlake.sources.versions import Commit, Version, latest_version, publish_version
 
 Grain = Literal["day", "month"]
 
-_MARKERS_PER_FOLDER = 100
-
-
-class _Commit(NamedTuple):
-    name: str
-    kind: Literal["append", "update", "snapshot"]
-
-    @property
-    def number(self) -> int:
-        return int(self.name.partition("-")[0])
+# So many commits of one level are folded into one of the next, which keeps their number logarithmic in a long stream.
+_COMMITS_PER_FOLD = 16
 
 
 class Table:
@@ -56,20 +42,18 @@ class Table:
         self.grain = grain
 
     def create(self) -> None:
-        """Make the table's folder and record its schema there. A table that exists must have that schema."""
-        schema_file = Location(self.spark, f"{self.path}/_schema.json")
-        if not schema_file.exists():
-            schema_file.create_file(self.spec.schema.json())
-        elif schema_file.read_text() not in ("", self.spec.schema.json()):
-            raise ValueError(f"The table at {self.path} was created with another schema.")
+        """Create the table with its declared schema, unless it exists."""
+        version = self._version()
+        if version.number == 0:
+            self._publish(version, [])
 
     def is_new(self) -> bool:
-        """Whether nothing has been written to the table yet."""
-        return not self._live_commits()
+        """Whether the table has no files yet."""
+        return not self._version().commits
 
     def read(self, dates: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """The rows as of now, unaffected by later changes. ``dates`` and ``since`` skip other partitions."""
-        return self._read(self._live_commits(), dates, since)
+        return self._read(self._version().commits, dates, since)
 
     def matching(self, values: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``values`` in all of its columns. Pass distinct values."""
@@ -97,11 +81,11 @@ class Table:
 
     def update(self, rows: DataFrame, instead_of: DataFrame) -> None:
         """In one step, add ``rows`` and withdraw the stored rows that have the keys in ``instead_of``."""
-        self._commit(rows, None if self.is_new() else instead_of)
+        self._commit(rows, instead_of)
 
-    def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Add rows in place of the stored rows with the same keys."""
-        self._commit(rows, None if self.is_new() else self.matching(rows.select(*self.spec.key), dates))
+        self.update(rows, instead_of=self.matching(rows.select(*self.spec.key)))
 
     def set_columns(self, values: DataFrame) -> None:
         """Given one row per key, set its other columns in the stored rows with that key and leave the rest."""
@@ -115,50 +99,53 @@ class Table:
         how rows are divided into loads, in what order those come, or how often.
         """
         key = self.spec.key
-        version = F.struct(*order, *(name for name in self.spec.columns if name not in (*key, *order)))
+        ranked = F.struct(*order, *(name for name in self.spec.columns if name not in (*key, *order)))
         best = F.max if keep == "greatest" else F.min
         offered = conform(rows, self.spec)
         if self.is_new():
-            return self._commit(offered.groupBy(*key).agg(best(version).alias("best")).select(*key, "best.*"))
+            self._commit(offered.groupBy(*key).agg(best(ranked).alias("best")).select(*key, "best.*"))
+            return
 
         stored = self.matching(offered.select(*key).distinct()).withColumn("is_stored", F.lit(True))
         changed = (
             offered.unionByName(stored, allowMissingColumns=True)
             .groupBy(*key)
-            .agg(best(version).alias("best"), best(F.when(F.col("is_stored"), version)).alias("stored"))
+            .agg(best(ranked).alias("best"), best(F.when(F.col("is_stored"), ranked)).alias("stored"))
             .where("best IS DISTINCT FROM stored")
         )
         self._commit(changed.select(*key, "best.*"), changed.where("stored IS NOT NULL"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        self._commit(rows, is_snapshot=True)
+        version = self._version()
+        self._publish(version, self._write(version, rows))
 
     def compact(self) -> None:
-        """Fold the commits so far into one, so that readers open fewer files and apply no withdrawals.
-
-        The result sorts right after the last commit that it covers, so the table's writer may carry on meanwhile.
-        """
-        commits = self._live_commits()
-        if len(commits) > 1:
-            self._commit(self._read(commits), is_snapshot=True, after=commits[-1])
+        """Rewrite the table as a single commit, so that readers have no withdrawals to apply."""
+        version = self._version()
+        if len(version.commits) > 1:
+            self._publish(version, self._write(version, self._read(version.commits)))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader will open, for a retention policy to expire once old readers are done."""
-        commits = self._live_commits()
-        oldest_live = f"commit={commits[0].name}" if commits else ""
+        version = self._version()
+        live = {f"commit={commit.name}" for commit in version.commits}
+        in_progress = f"commit={version.number + 1:010d}"
         names = Location(self.spark, self.path).children()
-        return [f"{self.path}/{name}" for name in names if name.startswith("commit=") and name < oldest_live]
+        return [f"{self.path}/{name}" for name in names if "commit=" < name < in_progress and name not in live]
+
+    def _files(self, commits: list[Commit]) -> DataFrame:
+        schema = f"{self.spec.ddl}, commit string, change string, period date"
+        folders = [f"{self.path}/commit={commit.name}" for commit in commits]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _read(
-        self, commits: list[_Commit], dates: Collection[date] | None = None, since: date | None = None
+        self, commits: list[Commit], dates: Collection[date] | None = None, since: date | None = None
     ) -> DataFrame:
         if not commits or (dates is not None and not dates):
             return conform(self.spark.range(0).select(), self.spec).limit(0)
 
-        schema = f"{self.spec.ddl}, commit string, change string, period date"
-        folders = [f"{self.path}/commit={commit.name}" for commit in commits]
-        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        files = self._files(commits)
         rows = files.where("change = 'added'").withColumn("_date", partition_date(self.spec))
 
         # A period is named after its first day, so these filters fit files of either grain.
@@ -169,20 +156,30 @@ class Table:
             may_hold = (F.col("period") >= since) | (F.col("period") == since.replace(day=1))
             rows = rows.where(may_hold & (F.col("_date") >= since))
 
-        if any(commit.kind == "update" for commit in commits):
+        if any(commit.withdraws for commit in commits):
             withdrawn = files.where("change = 'withdrawn'").select(*self.spec.key, "commit")
             same_key = " AND ".join(f"stored.{name} = withdrawn.{name}" for name in self.spec.key)
             is_withdrawn = F.expr(f"{same_key} AND stored.commit < withdrawn.commit")
             rows = rows.alias("stored").join(withdrawn.alias("withdrawn"), is_withdrawn, "left_anti")
         return rows.select(*self.spec.columns)
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        withdrawn: DataFrame | None = None,
-        is_snapshot: bool = False,
-        after: _Commit | None = None,
-    ) -> None:
+    def _commit(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        version = self._version()
+        if written := self._write(version, rows, withdrawn if version.commits else None):
+            self._fold_small_commits(self._publish(version, version.commits + written))
+
+    def _fold_small_commits(self, version: Version) -> None:
+        """The first commit is left alone, since it is usually the bulk of the table."""
+        kept, recent = version.commits[:-_COMMITS_PER_FOLD], version.commits[-_COMMITS_PER_FOLD:]
+        if kept and recent[0].level == recent[-1].level:
+            withdrawn = self._files(recent).where("change = 'withdrawn'")
+            folded = self._write(version, self._read(recent), withdrawn, level=recent[0].level + 1)
+            self._fold_small_commits(self._publish(version, kept + folded))
+
+    def _write(
+        self, version: Version, rows: DataFrame, withdrawn: DataFrame | None = None, level: int = 0
+    ) -> list[Commit]:
+        """Write the folder of the commit after ``version``, and return that commit unless it is empty."""
         changes = self._guard_required(conform(rows, self.spec)).withColumn("change", F.lit("added"))
         if withdrawn is not None:
             keys = withdrawn.select(*self.spec.key).distinct().withColumn("change", F.lit("withdrawn"))
@@ -193,22 +190,18 @@ class Table:
             period = partition_date(self.spec) if self.grain == "day" else F.trunc(partition_date(self.spec), "month")
             changes = changes.withColumn("period", period)
             partitions.insert(0, "period")
-        if partitions and not self.spec.bulky:
+        if partitions and self.spec.rebalance:
             # Rebalancing gathers each partition into files of even size, and splits a large one across tasks.
             changes = changes.hint("rebalance", *partitions)
 
-        name = f"{after.name if after else self._next_number()}-{uuid4().hex[:8]}"
+        name = f"{version.number + 1:010d}-{uuid4().hex[:8]}"
         folder = f"{self.path}/commit={name}"
         clustered = changes.sortWithinPartitions("change", *partitions, *self.spec.cluster_by)
         clustered.write.partitionBy("change", *partitions).parquet(folder)
 
         written = Location(self.spark, folder).children()
-        if is_snapshot:
-            self._publish(_Commit(name, "snapshot"))
-        elif "change=withdrawn" in written:
-            self._publish(_Commit(name, "update"))
-        elif "change=added" in written:
-            self._publish(_Commit(name, "append"))
+        withdraws = "change=withdrawn" in written
+        return [Commit(name, withdraws, level)] if withdraws or "change=added" in written else []
 
     def _guard_required(self, rows: DataFrame) -> DataFrame:
         """Parquet would accept a null in a required column, so fail the write instead."""
@@ -218,23 +211,17 @@ class Table:
 
         return rows.selectExpr(*(guarded(name) if name in self.spec.required else name for name in self.spec.columns))
 
-    def _next_number(self) -> str:
-        return f"{max((commit.number for commit in self._live_commits()), default=0) + 1:010d}"
-
-    def _publish(self, commit: _Commit) -> None:
-        page = commit.number // _MARKERS_PER_FOLDER
-        Location(self.spark, f"{self.path}/_commits/{page:08d}/{commit.name}.{commit.kind}").create_file()
-        logging.getLogger(__name__).info("Committed %s %s to %s", commit.kind, commit.name, self.path)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The last snapshot and the commits after it. Older folders of markers are never listed."""
-        commits = []
-        for page in reversed(Location(self.spark, f"{self.path}/_commits").children()):
-            markers = Location(self.spark, f"{self.path}/_commits/{page}").children()
-            commits = sorted(_Commit(*marker.split(".")) for marker in markers) + commits
-            if snapshots := [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]:
-                return commits[snapshots[-1] :]
-        return commits
+    def _version(self) -> Version:
+        schema = self.spec.schema.simpleString()
+        version = latest_version(self.spark, self.path) or Version(0, schema, [])
+        if version.schema != schema:
+            raise ValueError(f"The table at {self.path} was created with another schema: {version.schema}")
+        return version
+
+    def _publish(self, previous: Version, commits: list[Commit]) -> Version:
+        version = previous._replace(number=previous.number + 1, commits=commits)
+        publish_version(self.spark, self.path, version)
+        return version
 
 
 def _listed(dates: Collection[date]) -> str:

@@ -1,0 +1,51 @@
+"""Which folders of Parquet files make up a table at present.
+
+Plain Parquet has no ``MERGE``, and overwriting a folder loses it if the job stops halfway. So every change to a table
+is an ordinary Spark write into a new folder, a *commit*, which counts once a small version file lists it::
+
+    health_events/commit=0000000002-5e1f/change=added/period=2026-06-01/part-....parquet
+    health_events/commit=0000000002-5e1f/change=withdrawn/...
+    health_events/_versions/00000000/02.json
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from vetlake.sources.filesystem import Location
+
+
+class Commit(NamedTuple):
+    """One folder. Names sort by age. ``level`` counts how often its rows have been folded together with others."""
+
+    name: str
+    withdraws: bool
+    level: int
+
+
+class Version(NamedTuple):
+    number: int
+    schema: str
+    commits: list[Commit]
+
+
+def latest_version(spark: SparkSession, table_path: str) -> Version | None:
+    """The newest version of the table, if it has been created."""
+    for hundreds in reversed(Location(spark, f"{table_path}/_versions").children()):
+        folder = f"{table_path}/_versions/{hundreds}"
+        if names := Location(spark, folder).children():
+            stored = json.loads(Location(spark, f"{folder}/{names[-1]}").read_text())
+            return Version(stored["number"], stored["schema"], [Commit(**commit) for commit in stored["commits"]])
+    return None
+
+
+def publish_version(spark: SparkSession, table_path: str, version: Version) -> None:
+    """Make ``version`` the newest. This fails if another writer has taken its number meanwhile."""
+    hundreds, rest = divmod(version.number, 100)
+    text = json.dumps({**version._asdict(), "commits": [commit._asdict() for commit in version.commits]}, indent=1)
+    Location(spark, f"{table_path}/_versions/{hundreds:08d}/{rest:02d}.json").create_file(text)
+    logging.getLogger(__name__).info("%s is now at version %d", table_path, version.number)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vetlake.functions.text import has_text
+from vetlake.functions.times import utc_day
 from vetlake.operators.groups import lookup, union_all
 from vetlake.operators.messages import decode_upload_messages, inbox_rows
-from vetlake.plans.ingest import ingest_messages
+from vetlake.plans.ingest import ingest_messages, unfinished_messages
 from vetlake.schemas import TableSpec
 from vetlake.sources.warehouse import Warehouse
 from vetlake.streaming.runner import POLL_SECONDS, start_job
 
+SCAN_PATIENCE = timedelta(days=1)
 READING_DEADLINE = timedelta(minutes=30)
 
 INBOX = TableSpec(
@@ -51,17 +53,23 @@ def consume_into_inbox(
 
 
 def ingest_continuously(
-    queue: DataFrame, warehouse: Warehouse, read_scans: Callable[[], DataFrame], poll_seconds: int | None = POLL_SECONDS
+    queue: DataFrame,
+    warehouse: Warehouse,
+    read_scans: Callable[[], DataFrame],
+    patience: timedelta = SCAN_PATIENCE,
+    poll_seconds: int | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Ingest documents as their messages arrive.
 
-    ``read_scans`` is called for each batch, so that it sees new scans. A PDF that has not been scanned by then is
-    catalogued without text, and gets its event when its message comes again or ``ingest_documents`` next runs.
+    A PDF is often announced before it has been read. It is then catalogued without text, and for at least
+    ``patience`` each further batch checks whether ``read_scans`` has a new scan of it.
     """
 
-    def merge_batch(messages: DataFrame) -> None:
+    def merge_batch(arrived: DataFrame) -> None:
+        now = datetime.now(UTC)
+        messages = union_all(arrived, unfinished_messages(warehouse, since=utc_day(now - patience)))
         scans = lookup(read_scans(), messages.select("asset_id").distinct(), ["asset_id"], "left_semi")
-        ingest_messages(messages, scans, warehouse, datetime.now(UTC))
+        ingest_messages(messages, scans, warehouse, now)
 
     return start_job("ingestion", decode_upload_messages(queue), merge_batch, warehouse, poll_seconds)
 
