@@ -15,6 +15,7 @@ from vetlake.plans.ingest import ingestion_report
 from vetlake.schemas import DAILY_LOGS, VECTORS
 from vetlake.sources.folder import SourceFolder
 from vetlake.streaming import logs, triage, uploads, vectors
+from vetlake.streaming.runner import replay, start_job
 
 
 @pytest.fixture
@@ -43,6 +44,32 @@ def deliver(arrive, warehouse):
     return run
 
 
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_a_replay_stops_halfway_and_delivers_every_row_once(spark, arrive, warehouse, tmp_path, n_files):
+    for first in range(n_files):
+        arrive("documents", [{"doc_id": number} for number in range(first, 8, n_files)])
+    runs = []
+
+    def job(stream, warehouse, poll_seconds):
+        runs.append([])
+        return start_job("test", stream, lambda rows: runs[-1].extend(values(rows, "doc_id")), warehouse, poll_seconds)
+
+    replay(job, SourceFolder(spark, str(tmp_path)), ["documents"], warehouse)
+    before_stop, after_stop = runs
+    assert before_stop and after_stop and sorted(before_stop + after_stop) == list(range(8))
+
+
+def test_a_replay_reports_a_failure_and_can_be_repeated(spark, arrive, warehouse, tmp_path):
+    for number in range(2):
+        arrive("queue_messages", [upload_message(number, "a")])
+    run = partial(replay, uploads.consume_into_inbox, SourceFolder(spark, str(tmp_path)), ["queue_messages"], warehouse)
+    with stopped_while_writing("upload_inbox"):
+        run()
+    for _ in range(2):
+        run()
+        assert values(warehouse[uploads.INBOX].read(), "message_id") == [0, 1]
+
+
 def test_the_inbox_holds_each_message_once_even_if_it_is_broken(deliver, warehouse):
     first, broken = upload_message(1, "a"), {**upload_message(2, "b"), "payload": None}
     deliver(uploads.consume_into_inbox, queue_messages=[first, first, log_message(3, "l")])

@@ -1,4 +1,4 @@
-"""The streaming jobs, replayed over stored tables: out of order, and with a stop and a restart on the way."""
+"""The streaming jobs, replayed over stored tables, with a stop and a restart on the way."""
 
 from __future__ import annotations
 

@@ -21,7 +21,7 @@ class SourceFolder:
         self.path = path
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SPECS[name].schema).parquet(self._table_path(name))
+        return self.spark.read.schema(SPECS[name].schema).parquet(self.table_path(name))
 
     def spread(self, name: str) -> DataFrame:
         """The table, for work that is costly per row, such as parsing or hashing text.
@@ -30,24 +30,23 @@ class SourceFolder:
         one is split well enough as it is, and is never shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        size = Location(self.spark, self._table_path(name)).total_bytes()
+        size = self.table_bytes(name)
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         return self[name].repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else self[name]
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that arrive in its directory."""
-        return stream_files(self.spark, self._table_path(name), name)
+    def stream(self, name: str, max_batch_bytes: int = 64 * 1024**3) -> DataFrame:
+        """The table as a stream of the files that arrive in its directory.
 
-    def total_bytes(self) -> int:
-        return Location(self.spark, self.path).total_bytes()
+        A backlog is worked off in batches of at most ``max_batch_bytes``, so a stop loses little progress.
+        """
+        reader = self.spark.readStream.schema(SPECS[name].schema).option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(self.table_path(name))
 
-    def _table_path(self, name: str) -> str:
+    def table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
+    def table_bytes(self, name: str) -> int:
+        return Location(self.spark, self.table_path(name)).total_bytes()
 
-def stream_files(spark: SparkSession, directory: str, table: str, max_batch_bytes: int = 64 * 1024**3) -> DataFrame:
-    """The Parquet files arriving in ``directory``, with the declared schema of the input table ``table``.
-
-    A backlog is worked off in batches of at most ``max_batch_bytes``, so a stop loses little progress.
-    """
-    return spark.readStream.schema(SPECS[table].schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(directory)
+    def total_bytes(self) -> int:
+        return Location(self.spark, self.path).total_bytes()

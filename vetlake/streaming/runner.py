@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vetlake.sources.folder import SPECS, SourceFolder, stream_files
+from vetlake.sources.folder import SourceFolder
 from vetlake.sources.scratch import scratch_path, staged
 from vetlake.sources.warehouse import Warehouse
 
 POLL_SECONDS = 30
+_POLL_ONLY_ONCE = 100 * 365 * 24 * 3600
 
 
 def start_job(
@@ -38,21 +38,28 @@ def start_job(
 
 
 def replay(
-    job: Callable[..., StreamingQuery],
-    source: SourceFolder,
-    tables: Sequence[str],
-    warehouse: Warehouse,
-    instalments: int = 2,
+    job: Callable[..., StreamingQuery], source: SourceFolder, tables: Sequence[str], warehouse: Warehouse
 ) -> None:
-    """Run a streaming ``job`` over stored ``tables`` into a new warehouse, as if their rows were arriving now.
+    """Stream stored ``tables`` through ``job``: stop it halfway, then resume from its saved progress to the end."""
+    folders = {name: _in_several_files(source, name) for name in tables}
 
-    Every row is delivered once and unchanged, in one of several instalments that ignore time order. The job
-    stops after each instalment and resumes from its saved progress for the next.
-    """
-    arrivals = {name: scratch_path(source.spark, name) for name in tables}
-    for instalment in range(instalments):
-        for name, directory in arrivals.items():
-            is_due = F.pmod(F.xxhash64(*SPECS[name].key), instalments) == instalment
-            source[name].where(is_due).write.mode("append").parquet(directory)
-        streams = [stream_files(source.spark, directory, name) for name, directory in arrivals.items()]
-        job(*streams, warehouse=warehouse, poll_seconds=None).awaitTermination()
+    halves = [folder.stream(name, folder.table_bytes(name) // 2 + 1) for name, folder in folders.items()]
+    first_run = job(*halves, warehouse=warehouse, poll_seconds=_POLL_ONLY_ONCE)
+    try:
+        while not (first_run.awaitTermination(0.05) or first_run.status["message"].startswith("Waiting")):
+            continue
+    finally:
+        first_run.stop()
+
+    streams = [folder.stream(name) for name, folder in folders.items()]
+    job(*streams, warehouse=warehouse, poll_seconds=None).awaitTermination()
+
+
+def _in_several_files(source: SourceFolder, name: str) -> SourceFolder:
+    """A stream takes whole files, so a table that is a single file is first written out in parts, unchanged."""
+    rows = source[name]
+    if len(rows.inputFiles()) > 1:
+        return source
+    parts = SourceFolder(source.spark, scratch_path(source.spark, "parts"))
+    rows.write.option("maxRecordsPerFile", rows.count() // 2 + 1).parquet(parts.table_path(name))
+    return parts
