@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -129,12 +130,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def stopped_while_writing(table_name: str) -> Iterator[None]:
+def stopped_while_writing(table_name: str, writes_before: int = 0) -> Iterator[None]:
     """Make the job in the block die after writing the files of one table, just before they would count."""
-    publish = Table._publish
+    publish, writes = Table._publish, count()
 
     def publish_or_stop(table: Table, *arguments):
-        if table.spec.name == table_name:
+        if table.spec.name == table_name and next(writes) >= writes_before:
             raise RuntimeError("stopped on purpose")
         return publish(table, *arguments)
 

@@ -3,6 +3,7 @@
 The records, contact details and model replies here are made up for the tests.
 """
 
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
@@ -48,9 +49,9 @@ def scans(table):
     )
 
 
-@pytest.mark.parametrize("stopped_at", ["health_events", "ingested"])
+@pytest.mark.parametrize("stopped_at", [("health_events", 0), ("ingestion_journal", 1)], ids=["midway", "at the end"])
 def test_a_run_after_a_stop_leaves_every_row_once_and_linked(queue, scans, warehouse, stopped_at):
-    with stopped_while_writing(stopped_at):
+    with stopped_while_writing(*stopped_at):
         ingest.ingest_documents(queue, scans, warehouse, NOON)
     ingest.ingest_documents(queue, scans, warehouse, NOON)
 
@@ -81,10 +82,14 @@ def test_a_later_run_changes_nothing_until_a_document_is_scanned_again(table, qu
     rescan = {"scan_id": 9, "asset_id": "garbled", "ocr_text": "Flu", "model_response": REPLY}
     ingest.ingest_documents(queue, scans.union(table("document_texts", rescan)), warehouse, at(days=2))
     assert row_counts(warehouse) == (3, 2, 2, 2, 1, 0, 1)
+    ingest.ingest_documents(queue, scans, warehouse, at(days=3))
+    assert row_counts(warehouse) == (3, 2, 2, 2, 1, 0, 1)
 
 
-def test_an_earlier_message_that_arrives_late_takes_back_what_the_later_one_made(table, scans, warehouse):
-    ingest.ingest_documents(table("queue_messages", upload_message(2, "good")), scans, warehouse, NOON)
+@pytest.mark.parametrize("was_stopped", [False, True])
+def test_an_earlier_message_that_arrives_late_takes_back_what_the_later_one_made(table, scans, warehouse, was_stopped):
+    with stopped_while_writing("media_assets") if was_stopped else nullcontext():
+        ingest.ingest_documents(table("queue_messages", upload_message(2, "good")), scans, warehouse, NOON)
     earlier = upload_message(1, "good", pet_id="mia", asset_type="photo", uploaded_at="2026-05-01T00:00:00Z")
     ingest.ingest_documents(table("queue_messages", earlier), scans, warehouse, NOON)
 
@@ -94,12 +99,13 @@ def test_an_earlier_message_that_arrives_late_takes_back_what_the_later_one_made
     ]
 
 
-def test_ingestion_keeps_what_the_catalogue_knows_from_elsewhere(table, queue, scans, warehouse):
+def test_ingestion_keeps_what_the_catalogue_knows_from_elsewhere(table, queue, warehouse):
     known = {"asset_id": "photo", "asset_type": "photo", "caption": "On the sofa", "embedding_id": "v1"}
-    warehouse[MEDIA_ASSETS].append(table("media_assets", known, known))
-    ingest.ingest_documents(queue, scans, warehouse, at(days=1))
+    warehouse[MEDIA_ASSETS].append(table("media_assets", known, known, {"asset_id": "good", "ocr_text": "Read before"}))
+    ingest.ingest_documents(queue, table("document_texts"), warehouse, at(days=1))
     photo = warehouse[MEDIA_ASSETS].read().where("asset_id = 'photo'")
     assert values(photo, "pet_id", "caption", "embedding_id", "created_at") == [("rex", "On the sofa", "v1", NOON)]
+    assert "Read before" in values(warehouse[MEDIA_ASSETS].read(), "ocr_text")
 
 
 def test_text_records_are_ingested_once_by_their_labels(table, warehouse):
@@ -114,6 +120,20 @@ def test_text_records_are_ingested_once_by_their_labels(table, warehouse):
     assert values(warehouse.quarantine("documents").read(), "reason") == ["no_date", "unreadable"]
 
 
+@pytest.mark.parametrize("announced_first", [True, False])
+def test_a_text_record_keeps_its_event_whenever_its_announcement_is_ingested(table, warehouse, announced_first):
+    uploads = table("upload_files", {"asset_id": "a", "path": "a.txt", "size_bytes": 9, "content": TEXT.encode()})
+    queue = table("queue_messages", upload_message(1, "a", filename="a.txt", asset_type="other"))
+    jobs = [
+        lambda: ingest.ingest_documents(queue, table("document_texts"), warehouse, NOON),
+        lambda: ingest.ingest_text_records(uploads, warehouse, NOON),
+    ]
+    for job in jobs if announced_first else reversed(jobs):
+        job()
+    report = values(ingest.ingestion_report(warehouse), "status", "text_chars", "n_medications", "has_vector")
+    assert report == [("event", len(TEXT), 1, True)]
+
+
 def test_uploads_reach_the_event_table_once_through_the_queue(table, scans, warehouse, tmp_path):
     warehouse[HEALTH_EVENTS].append(table("health_events", {"title": "Stored"}))
     names = {"good": "a.pdf", "photo": "b.png", "garbled": "c.exe"}

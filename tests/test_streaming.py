@@ -96,7 +96,7 @@ def test_streamed_ingestion_survives_a_replayed_batch_and_a_late_first_message(t
     scans = table("document_texts", *({"asset_id": a, "ocr_text": "Flu", "model_response": reply} for a in "ab"))
     job = partial(uploads.ingest_continuously, read_scans=lambda: scans)
     deliver(
-        job, stop_at="ingested", queue_messages=[upload_message(1, "a"), upload_message(3, "b", asset_type="photo")]
+        job, stop_at="vectors", queue_messages=[upload_message(1, "a"), upload_message(3, "b", asset_type="photo")]
     )
     deliver(job, queue_messages=[upload_message(1, "a"), upload_message(2, "b", pet_id="mia")])
     assert values(ingestion_report(warehouse), "asset_id", "pet_id", "status", "n_medications", "has_vector") == [

@@ -40,7 +40,7 @@ COMPACTED_TABLES = (
     *CORE_TABLES,
     VECTORS,
     DLP_FINDINGS,
-    ingest.INGESTED,
+    ingest.INGESTION_JOURNAL,
     log_entries.QUEUED_LOGS,
     rollup.DAILY_SUMMARY,
     rollup.SUMMARISED_LOGS,

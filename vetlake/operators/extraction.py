@@ -36,11 +36,11 @@ def newest_scans(scans: DataFrame, *columns: str) -> DataFrame:
 
 
 def route_documents(announced: DataFrame, scans: DataFrame) -> DataFrame:
-    """Give each announced PDF the ``scan_id``, ``ocr_text`` and ``model_response`` of its last scan.
+    """Give each announced PDF the time, id, ``ocr_text`` and ``model_response`` of its last scan.
 
     No file is dropped. Other types, and PDFs that have not been read, go on with empty text.
     """
-    read = newest_scans(scans, "ocr_text", "model_response").drop("processed_at").withColumn("asset_type", F.lit("pdf"))
+    read = newest_scans(scans, "ocr_text", "model_response").withColumn("asset_type", F.lit("pdf"))
     return announced.join(read, ["asset_id", "asset_type"], "left").fillna({"ocr_text": ""})
 
 

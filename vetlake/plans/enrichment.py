@@ -114,7 +114,7 @@ def describe_media(uploads: DataFrame, vision_model: Model, warehouse: Warehouse
     """
     assets = warehouse[MEDIA_ASSETS]
     media = accepted_uploads(uploads).where("asset_type IN ('photo', 'video') AND content IS NOT NULL")
-    done = assets.matching(media.select("asset_id")).dropna(subset="embedding_id")
+    done = assets.matching(media.select("asset_id")).dropna(subset="embedding_id").select("asset_id").distinct()
     waiting = media.join(done, "asset_id", "left_anti").withColumnRenamed("size_bytes", "file_size_bytes")
     with _answers(waiting, vision_model, "content", f"struct<{_SCENE}>", warehouse, "undescribed_media") as seen:
         described = seen.select("*", "answer.*", ids.embedding_id(F.col("asset_id")).alias("embedding_id"))

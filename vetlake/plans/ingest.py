@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetlake.functions import ids
+from vetlake.functions.binding import record
 from vetlake.functions.embeddings import word_count_vector
 from vetlake.functions.times import utc_day
 from vetlake.operators import extraction, privacy, records
@@ -18,14 +19,16 @@ from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIO
 from vetlake.session import run_together
 from vetlake.sources.queue import UploadQueue
 from vetlake.sources.scratch import materialise, staged
+from vetlake.sources.table import Table
 from vetlake.sources.warehouse import Warehouse, refusals
 
-# Which message and which scan each asset's rows were made from, and how its extraction went.
-INGESTED = TableSpec(
-    "ingested",
+# A journal of which message and scan each asset's rows were made from: one row when that began, one when it finished.
+INGESTION_JOURNAL = TableSpec(
+    "ingestion_journal",
     """asset_id string NOT NULL, publish_time timestamp NOT NULL, message_id bigint NOT NULL, pet_id string,
     storage_uri string, filename string, asset_type string, mime_type string, uploaded_at timestamp, source string,
-    scan_id bigint, status string NOT NULL, ingested_at timestamp NOT NULL""",
+    processed_at timestamp, scan_id bigint, status string NOT NULL, finished boolean NOT NULL,
+    ingested_at timestamp NOT NULL""",
     key=("asset_id",),
     date="ingested_at",
     rebalance=False,
@@ -50,43 +53,53 @@ def ingest_messages(
     """Ingest one batch of decoded messages. Batches may repeat and may come in any order.
 
     An asset is worked on if it is new, if an earlier message for it turns up, or if it has been scanned again.
-    It is marked as ingested only after all its rows are written, so a run that stops is completed by the next.
+    It counts as finished only once all its rows are written, so a run that stops is completed by the next.
     """
-    ingested = warehouse[INGESTED]
+    journal = warehouse[INGESTION_JOURNAL]
 
     def ingest_admitted() -> None:
         documents = extraction.route_documents(first_messages(messages), scans)
-        if not ingested.is_new():
-            documents = _not_yet_ingested(documents, ingested.matching(messages.select("asset_id").distinct()))
-        extracted = extraction.extract_from_replies(documents)
-        with staged(privacy.scan_text(extracted)) as scanned:
+        due = _due_documents(documents, journal.matching(messages.select("asset_id").distinct()))
+        with staged(privacy.scan_text(extraction.extract_from_replies(due))) as scanned:
+            entries = scanned.withColumn("ingested_at", F.lit(now))
+            journal.append(entries.withColumn("finished", F.lit(False)))
             store_documents(scanned, warehouse, now, embed)
-            ingested.upsert(scanned.withColumn("ingested_at", F.lit(now)))
+            journal.append(entries.withColumn("finished", F.lit(True)))
 
     refused = refusals(messages.where("status != 'admitted'"), "message_id", "status", "payload")
     run_together(warehouse.spark, ingest_admitted, lambda: warehouse.quarantine("upload_messages").append_new(refused))
 
 
-def _not_yet_ingested(documents: DataFrame, ingested: DataFrame) -> DataFrame:
-    message = F.struct(*PUBLISH_ORDER)
-    done = ingested.select("asset_id", message.alias("done_message"), F.col("scan_id").alias("done_scan_id"))
-    is_rescanned = F.col("scan_id").isNotNull() & ~F.col("scan_id").eqNullSafe(F.col("done_scan_id"))
-    before = F.col("done_message")
-    is_due = before.isNull() | (message < before) | ((message == before) & is_rescanned)
-    return documents.join(done, "asset_id", "left").where(is_due).drop("done_message", "done_scan_id")
+def _due_documents(documents: DataFrame, journal: DataFrame) -> DataFrame:
+    """The documents that improve on what the journal has finished. One ``supersedes`` if a scan was used before."""
 
+    def progress(finished: Column) -> Column:
+        """Greater for an earlier message, then for a later scan, then for having finished."""
+        earliness = F.array(F.bitwise_not(F.unix_micros("publish_time")), F.bitwise_not("message_id"))
+        return record(earliness=earliness, scan=F.struct(*extraction.SCAN_ORDER), finished=finished)
 
-def unfinished_messages(warehouse: Warehouse, since: date) -> DataFrame:
-    """The decoded messages of the PDFs ingested from ``since`` on that have not given an event so far."""
-    unfinished = warehouse[INGESTED].read(since=since).where("asset_type = 'pdf' AND status != 'ok'")
-    return unfinished.select(*PUBLISH_ORDER, *UPLOAD_FIELDS, F.lit("admitted").alias("status"))
+    so_far = journal.groupBy("asset_id").agg(
+        F.max(progress(F.col("finished"))).alias("so_far"), F.max("scan_id").alias("used_scan_id")
+    )
+    is_due = F.col("so_far").isNull() | (progress(F.lit(True)) > F.col("so_far"))
+    due = documents.join(so_far, "asset_id", "left").where(is_due)
+    return due.select(*documents.columns, F.col("used_scan_id").isNotNull().alias("supersedes"))
+
+
+def waiting_messages(warehouse: Warehouse, since: date) -> DataFrame:
+    """The decoded messages of the PDFs that were ingested from ``since`` on without giving an event."""
+    journal = warehouse[INGESTION_JOURNAL].read(since=since)
+    waiting = journal.where("finished AND asset_type = 'pdf' AND status != 'ok'")
+    return waiting.select(*PUBLISH_ORDER, *UPLOAD_FIELDS, F.lit("admitted").alias("status"))
 
 
-def ingest_text_records(uploads: DataFrame, warehouse: Warehouse, now: datetime) -> None:
+def ingest_text_records(
+    uploads: DataFrame, warehouse: Warehouse, now: datetime, embed: records.Embedder = word_count_vector
+) -> None:
     """Ingest uploaded plain-text records by label rules, with no recognition service and no model."""
     extracted = extraction.extract_from_labels(extraction.text_documents(uploads))
     with staged(privacy.scan_text(extracted)) as scanned:
-        store_documents(scanned, warehouse, now)
+        store_documents(scanned.withColumn("supersedes", F.lit(True)), warehouse, now, embed)
 
 
 def upload_and_ingest(
@@ -97,46 +110,50 @@ def upload_and_ingest(
     ingest_documents(UploadQueue(warehouse.spark, queue_location).deliveries(), scans, warehouse, now)
 
 
-def store_documents(
-    documents: DataFrame, warehouse: Warehouse, now: datetime, embed: records.Embedder = word_count_vector
-) -> None:
-    """Make every table reflect extracted and scanned ``documents``, in place of what it held for the same assets.
+def store_documents(documents: DataFrame, warehouse: Warehouse, now: datetime, embed: records.Embedder) -> None:
+    """Make every table reflect extracted and scanned ``documents``. The writes need no order and run side by side.
 
-    Each write can be repeated on its own, so they need no order and run side by side.
+    The rows of a document that ``supersedes`` take the place of whatever was made from the same asset before. That
+    is rare, and a batch without any is appended to most tables without reading them.
     """
-    assets, events, medications = warehouse[MEDIA_ASSETS], warehouse[HEALTH_EVENTS], warehouse[MEDICATIONS]
-    vectors, findings, quarantine = warehouse[VECTORS], warehouse[DLP_FINDINGS], warehouse.quarantine("documents")
     event_id = ids.event_id(F.col("asset_id"))
-    asset_ids = documents.select("asset_id")
-    event_ids = documents.select(event_id.alias("event_id"))
+    embedding_id = ids.embedding_id(event_id)
+    has_event = F.col("status") == "ok"
+    superseding = documents.where("supersedes")
+    all_are_new = superseding.isEmpty()
 
-    def store_assets() -> None:
-        linked = documents.withColumn("embedding_id", F.when(F.col("status") == "ok", ids.embedding_id(event_id)))
-        stored = assets.matching(asset_ids)
-        assets.update(records.reingested_assets(records.asset_rows(linked, now), stored), instead_of=stored)
+    def store(table: Table, rows: DataFrame, made_from_asset: Column) -> None:
+        if all_are_new:
+            table.append(rows)
+        else:
+            table.update(rows, instead_of=table.matching(superseding.select(made_from_asset)))
 
-    def store_events() -> None:
-        events.update(records.event_rows(documents, now), instead_of=events.matching(event_ids))
+    def store_assets() -> None:
+        """Other jobs catalogue files too, so every asset is looked up."""
+        assets = warehouse[MEDIA_ASSETS]
+        stored = lookup(assets.read(), documents.select("asset_id", "supersedes"), ["asset_id"], "inner")
+        linked = records.asset_rows(documents.withColumn("embedding_id", F.when(has_event, embedding_id)), now)
+        assets.update(records.merge_assets(linked, records.without_superseded(stored)), instead_of=stored)
 
     def store_medications() -> None:
+        """Medications can also be derived on their own, so those of every event are looked up."""
+        medications = warehouse[MEDICATIONS]
         by_event = medications.read().withColumn("event_id", ids.prescribing_event_id(F.col("medication_id")))
+        event_ids = documents.where(has_event | F.col("supersedes")).select(event_id.alias("event_id"))
         stored = by_event.join(event_ids, "event_id", "left_semi")
         medications.update(records.medication_rows(documents, utc_day(now), now), instead_of=stored)
 
-    def store_vectors() -> None:
-        stored = vectors.matching(documents.select(ids.embedding_id(event_id).alias("embedding_id")))
-        vectors.update(records.vector_rows(documents, now, embed), instead_of=stored)
-
-    def store_findings() -> None:
-        findings.update(privacy.findings(documents, "asset_id"), instead_of=findings.matching(asset_ids))
-
-    def store_failures() -> None:
-        evidence = "model_response" if "model_response" in documents.columns else "ocr_text"
-        failed = refusals(documents.where("status NOT IN ('ok', 'no_text')"), "asset_id", "status", evidence)
-        quarantine.update(failed, instead_of=quarantine.matching(asset_ids.toDF("item_id")))
-
+    evidence = "model_response" if "model_response" in documents.columns else "ocr_text"
+    failed = refusals(documents.where("status NOT IN ('ok', 'no_text')"), "asset_id", "status", evidence)
+    vectors = records.vector_rows(documents, now, embed)
     run_together(
-        warehouse.spark, store_assets, store_events, store_medications, store_vectors, store_findings, store_failures
+        warehouse.spark,
+        store_assets,
+        store_medications,
+        lambda: store(warehouse[HEALTH_EVENTS], records.event_rows(documents, now), event_id.alias("event_id")),
+        lambda: store(warehouse[VECTORS], vectors, embedding_id.alias("embedding_id")),
+        lambda: store(warehouse[DLP_FINDINGS], privacy.findings(documents, "asset_id"), F.col("asset_id")),
+        lambda: store(warehouse.quarantine("documents"), failed, F.col("asset_id").alias("item_id")),
     )
 
 

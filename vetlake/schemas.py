@@ -57,6 +57,7 @@ class TableSpec:
         return [column.name for column in self.schema if not column.nullable]
 
 
+# The registry. In the input, an edit repeats the pet_id with a later updated_at.
 PETS = TableSpec(
     "pets",
     """pet_id string NOT NULL, owner_id string NOT NULL, name string NOT NULL, species string NOT NULL,
@@ -68,6 +69,7 @@ PETS = TableSpec(
     documented={"sex": SEXES},
 )
 
+# Visits, vaccines, labs, procedures and diagnoses. source_doc_id names the asset that an event was read from.
 HEALTH_EVENTS = TableSpec(
     "health_events",
     """event_id string NOT NULL, pet_id string NOT NULL, event_date date NOT NULL,
@@ -80,6 +82,7 @@ HEALTH_EVENTS = TableSpec(
     documented={"event_type": EVENT_TYPES},
 )
 
+# Prescriptions, edited like pets. end_date is the last day, or null while there is none.
 MEDICATIONS = TableSpec(
     "medications",
     """medication_id string NOT NULL, pet_id string NOT NULL, name string NOT NULL, dosage string,
@@ -92,6 +95,7 @@ MEDICATIONS = TableSpec(
     documented={"route": ROUTES},
 )
 
+# The catalogue of stored files. The two dlp columns say whether and what personal data a scan found.
 MEDIA_ASSETS = TableSpec(
     "media_assets",
     """asset_id string NOT NULL, pet_id string NOT NULL, asset_type string NOT NULL,
@@ -106,6 +110,7 @@ MEDIA_ASSETS = TableSpec(
     defaults={"dlp_scanned": False},
 )
 
+# Observations of food, weight, behaviour and symptoms. It is the largest table, and entries may be weeks late.
 DAILY_LOGS = TableSpec(
     "daily_logs",
     """log_id string NOT NULL, pet_id string NOT NULL, log_date date NOT NULL, log_type string NOT NULL,
@@ -116,6 +121,7 @@ DAILY_LOGS = TableSpec(
     documented={"log_type": LOG_TYPES, "source": LOG_SOURCES},
 )
 
+# The audit log of symptom questions, with what each retrieved and what the model answered.
 TRIAGE_SESSIONS = TableSpec(
     "triage_sessions",
     """session_id string NOT NULL, pet_id string NOT NULL, created_at timestamp NOT NULL,
@@ -130,6 +136,7 @@ TRIAGE_SESSIONS = TableSpec(
 
 CORE_TABLES = (PETS, HEALTH_EVENTS, MEDICATIONS, MEDIA_ASSETS, DAILY_LOGS, TRIAGE_SESSIONS)
 
+# Files that wait to be uploaded. A null size means that there is no such file.
 UPLOAD_FILES = TableSpec(
     "upload_files",
     """asset_id string NOT NULL, pet_id string NOT NULL, path string NOT NULL, size_bytes bigint,
@@ -137,12 +144,14 @@ UPLOAD_FILES = TableSpec(
     key=("asset_id",),
 )
 
+# Deliveries from a message broker, each payload base64 of a JSON object. A redelivery repeats the row.
 QUEUE_MESSAGES = TableSpec(
     "queue_messages",
     "message_id bigint NOT NULL, topic string NOT NULL, publish_time timestamp NOT NULL, payload string",
     key=("message_id",),
 )
 
+# One row per attempt to read a PDF: the recognised text, and a language model's raw reply to it.
 DOCUMENT_TEXTS = TableSpec(
     "document_texts",
     """scan_id bigint NOT NULL, asset_id string NOT NULL, processed_at timestamp NOT NULL, ocr_text string,
@@ -152,6 +161,7 @@ DOCUMENT_TEXTS = TableSpec(
     cluster_by=("asset_id",),
 )
 
+# Upserts sent to the vector store. source_id is an event_id or, for the photo corpus, an asset_id.
 VECTOR_UPDATES = TableSpec(
     "vector_updates",
     """update_id bigint NOT NULL, embedding_id string NOT NULL, corpus string, source_id string,
@@ -159,6 +169,7 @@ VECTOR_UPDATES = TableSpec(
     key=("update_id",),
 )
 
+# New symptom questions and photo searches, each with the embedding of its text.
 SEARCH_REQUESTS = TableSpec(
     "search_requests",
     """request_id string NOT NULL, kind string NOT NULL, pet_id string NOT NULL,
@@ -168,6 +179,7 @@ SEARCH_REQUESTS = TableSpec(
     key=("request_id",),
 )
 
+# Veterinary knowledge, chunked and embedded by the same model as the requests.
 KB_CHUNKS = TableSpec(
     "kb_chunks",
     """embedding_id string NOT NULL, article_id bigint NOT NULL, chunk_no int NOT NULL,
@@ -175,10 +187,12 @@ KB_CHUNKS = TableSpec(
     key=("embedding_id",),
 )
 
+# Knowledge articles that have yet to be chunked.
 ARTICLES = TableSpec("documents", "doc_id bigint NOT NULL, text string", key=("doc_id",))
 
 FEEDS = (UPLOAD_FILES, QUEUE_MESSAGES, DOCUMENT_TEXTS, VECTOR_UPDATES, SEARCH_REQUESTS, KB_CHUNKS, ARTICLES)
 
+# The vector store: the newest usable update of each id.
 VECTORS = TableSpec(
     "vectors",
     """embedding_id string NOT NULL, update_id bigint NOT NULL, corpus string, source_id string,
@@ -187,6 +201,7 @@ VECTORS = TableSpec(
     cluster_by=("embedding_id",),
 )
 
+# One row per piece of personal data in an asset. The matched text is never stored.
 DLP_FINDINGS = TableSpec(
     "dlp_findings",
     "asset_id string NOT NULL, info_type string NOT NULL, match_no int NOT NULL, likelihood string NOT NULL",

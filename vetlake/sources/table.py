@@ -73,7 +73,7 @@ class Table:
             return rows
         # Matching first lets Spark broadcast a small batch to the scan, instead of shuffling every stored key.
         key = list(self.spec.key)
-        return rows.join(self.matching(rows.select(key), dates), key, "left_anti")
+        return rows.join(self.matching(rows.select(key), dates).select(key).distinct(), key, "left_anti")
 
     def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Add the rows whose key is not stored yet."""

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vetlake.functions.embeddings import word_count_vector
 from vetlake.functions.text import has_text
 from vetlake.functions.times import utc_day
 from vetlake.operators.groups import lookup, union_all
 from vetlake.operators.messages import decode_upload_messages, inbox_rows
-from vetlake.plans.ingest import ingest_messages, unfinished_messages
+from vetlake.operators.records import Embedder
+from vetlake.plans.ingest import ingest_messages, waiting_messages
 from vetlake.schemas import TableSpec
 from vetlake.sources.warehouse import Warehouse
 from vetlake.streaming.runner import POLL_SECONDS, start_job
@@ -57,6 +59,7 @@ def ingest_continuously(
     warehouse: Warehouse,
     read_scans: Callable[[], DataFrame],
     patience: timedelta = SCAN_PATIENCE,
+    embed: Embedder = word_count_vector,
     poll_seconds: int | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Ingest documents as their messages arrive.
@@ -67,9 +70,9 @@ def ingest_continuously(
 
     def merge_batch(arrived: DataFrame) -> None:
         now = datetime.now(UTC)
-        messages = union_all(arrived, unfinished_messages(warehouse, since=utc_day(now - patience)))
+        messages = union_all(arrived, waiting_messages(warehouse, since=utc_day(now - patience)))
         scans = lookup(read_scans(), messages.select("asset_id").distinct(), ["asset_id"], "left_semi")
-        ingest_messages(messages, scans, warehouse, now)
+        ingest_messages(messages, scans, warehouse, now, embed)
 
     return start_job("ingestion", decode_upload_messages(queue), merge_batch, warehouse, poll_seconds)
 
