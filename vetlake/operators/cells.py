@@ -24,6 +24,7 @@ from vetlake.sources.scratch import materialise
 # The centres travel with every task. This many take 2 MB.
 MAX_CELLS = 4096
 
+_ROWS_AT_ONCE = 2048
 _SEED_ROWS_PER_CELL = 64
 _SEED_PASSES = 12
 # A vector is unsettled while another cell's centre is nearer than its own by more than this cosine.
@@ -51,7 +52,7 @@ def seed_centres(vectors: DataFrame, key: str, n_cells: int) -> np.ndarray:
     sample = np.random.default_rng(0).permutation(_directions(directions))
     centres = sample[:n_cells]
     if len(sample) > n_cells:
-        parts = np.array_split(np.arange(len(sample)), len(sample) // 4096 + 1)
+        parts = np.array_split(np.arange(len(sample)), len(sample) // _ROWS_AT_ONCE + 1)
         for _ in range(_SEED_PASSES):
             own = np.concatenate([_choose(sample[part] @ centres.T, part) for part in parts])
             centres = _directions(_sums_by_cell(sample, own, n_cells))
@@ -86,7 +87,7 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
     columns = vectors.columns
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             units = unit_vectors(batch["embedding"])
             own = _choose(units @ cells.anchors.T, batch["_salt"].to_numpy())
             similarity = np.einsum("ij,ij->i", units, cells.centres[own])
@@ -102,7 +103,7 @@ def order_cells(queries: DataFrame, numbers: np.ndarray, centres: np.ndarray, n_
     width = min(n_probe, len(numbers))
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             nearest_first = np.argsort(-unit_vectors(batch["embedding"]) @ centres.T, axis=1, kind="stable")
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
             listed = numbers[nearest_first[:, :width]].astype(np.int32).ravel()
@@ -149,6 +150,12 @@ def _order_used_cells(queries: DataFrame, cells: Cells) -> DataFrame:
     return order_cells(queries, used, cells.centres[used], len(used))
 
 
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few enough rows at a time that their cosines with every centre take little memory."""
+    for batch in batches:
+        yield from (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
+
+
 def _salted(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("_salt", F.hash("embedding_id"))
 
@@ -175,7 +182,7 @@ def _improve(vectors: DataFrame, cells: Cells) -> tuple[Cells, int]:
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_cells, EMBEDDING_SIZE + 2))
-        for batch in batches:
+        for batch in _in_pieces(batches):
             units, salts = unit_vectors(batch["embedding"]), batch["_salt"].to_numpy()
             cosines = units @ cells.centres.T
             with_own = cosines[np.arange(len(units)), _choose(units @ cells.anchors.T, salts)]

@@ -95,6 +95,7 @@ class VectorIndex:
 
         Each query examines its ``n_probe`` nearest cells, by default as many as the index was tuned to.
         """
+        # There are at most MAX_CELLS centres, and so at most as many probed cells.
         cells = sorted(self.centres.read().collect())
         numbers = np.array([cell.cell for cell in cells], dtype=np.int32)
         centres = np.array([cell.centre for cell in cells]).reshape(-1, EMBEDDING_SIZE)

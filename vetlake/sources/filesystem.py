@@ -38,7 +38,7 @@ class Location:
         return sorted(name for name in names if not name.startswith("."))
 
     def total_bytes(self) -> int:
-        return self.file_system.getContentSummary(self.path).getLength()
+        return self.file_system.getContentSummary(self.path).getLength() if self.exists() else 0
 
     def read_text(self) -> str:
         """The content of a small file."""

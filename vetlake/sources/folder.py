@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vetlake.schemas import CORE_TABLES, FEEDS
 from vetlake.sources.filesystem import Location
+from vetlake.sources.table import Table
 
 SPECS = {spec.name: spec for spec in (*CORE_TABLES, *FEEDS)}
 
@@ -14,13 +15,19 @@ _ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 
 class SourceFolder:
-    """Reads input tables with their declared schemas: ``folder["pets"]``."""
+    """Reads input tables with their declared schemas: ``folder["pets"]``.
+
+    The folder may also be a warehouse, so that reports and repairs can run on what earlier jobs wrote.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def __getitem__(self, name: str) -> DataFrame:
+        stored = Table(self.spark, f"{self.path}/{name}", SPECS[name])
+        if stored.exists():
+            return stored.read()
         return self.spark.read.schema(SPECS[name].schema).parquet(self.table_path(name))
 
     def spread(self, name: str) -> DataFrame:

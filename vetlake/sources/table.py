@@ -43,9 +43,11 @@ class Table:
 
     def create(self) -> None:
         """Create the table with its declared schema, unless it exists."""
-        version = self._version()
-        if version.number == 0:
-            self._publish(version, [])
+        if not self.exists():
+            self._publish(Version(0, self.spec.schema.simpleString(), []), [])
+
+    def exists(self) -> bool:
+        return self._version().number > 0
 
     def is_new(self) -> bool:
         """Whether the table has no files yet."""

@@ -12,6 +12,7 @@ from vetlake.sources.scratch import scratch_path, staged
 from vetlake.sources.warehouse import Warehouse
 
 POLL_SECONDS = 30
+# So long that a job which polls at this interval runs a single batch.
 _POLL_ONLY_ONCE = 100 * 365 * 24 * 3600
 
 
