@@ -100,6 +100,14 @@ def test_operators_give_the_same_rows_when_their_groups_are_sliced(spark, odd_di
     assert_same_table(sliced.toArrow(), run_sql(statement, odd_dir))
 
 
+def test_sliced_results_are_the_same_after_losing_every_executors_shuffle_files(spark, frame):
+    result = numbered(frame, ["key"], ["place"], slice_rows=10)
+    before = sorted(result.collect(), key=lambda row: row.place)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect(), key=lambda row: row.place) == before
+
+
 @pytest.mark.parametrize("finishing_links", [0, 40, 10_000])
 def test_chains_stars_and_loops_become_groups(spark, finishing_links):
     chain = [f"c{number:03}" for number in range(120)]

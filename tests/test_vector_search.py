@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, at, plan_of, run_sql, values, vector
+from vetlake.functions.text import label_set
 from vetlake.operators import photos
 from vetlake.operators.components import connected_groups
 from vetlake.operators.near_copies import similarity_links
@@ -168,6 +169,15 @@ def test_recall_and_scanned_share_rise_to_one(spark, sample_dir):
     assert recall[3] >= 0.9 and scanned[3] <= 0.5 and recall[4] == scanned[4] == 1
 
 
+def test_phrases_in_the_sample_tables_rank_photos_of_their_scene_first(spark, sample_dir):
+    found = vectors.search_photos_by_phrase(spark, sample_dir)
+    tags = SourceFolder(spark, sample_dir)["media_assets"].select("asset_id", "auto_tags").distinct()
+    shows_scene = F.arrays_overlap(label_set(F.col("auto_tags")), "scene")
+    best_ranks = found.join(tags, "asset_id").where(shows_scene).groupBy("request_id").agg(F.min("rank").alias("rank"))
+    ranks = values(best_ranks, "rank")
+    assert len(ranks) >= 30 and ranks.count(1) >= 0.75 * len(ranks)
+
+
 def test_a_phrase_finds_the_scene_at_the_place_in_the_period(table):
     def photo(asset_id, tags, days_ago=330, location="Mill Pond", pet_id="rex"):
         described = {"auto_tags": tags, "location": location, "taken_at": at(days=-days_ago)}

@@ -60,7 +60,8 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    result = options.run(SparkSession.getActiveSession() or build_session(), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    result = options.run(SparkSession.getActiveSession() or build_session(settings=settings), options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -152,6 +153,7 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
         subparser.add_argument("--grain", choices=["day", "month"], default="day", help="the span of a date partition")
         subparser.add_argument("--output", metavar="LOCATION", help="write the result to this new folder")
+        subparser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         return subparser
 
     queue_help = "take upload messages from this queue folder instead of the source folder"

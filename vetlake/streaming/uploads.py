@@ -65,7 +65,8 @@ def ingest_continuously(
     """Ingest documents as their messages arrive.
 
     A PDF is often announced before it has been read. It is then catalogued without text, and for at least
-    ``patience`` each further batch checks whether ``read_scans`` has a new scan of it.
+    ``patience`` each further batch checks whether ``read_scans`` has a new scan of it. Since it is read for
+    each batch, it should give only recent scans where older ones cannot matter.
     """
 
     def merge_batch(arrived: DataFrame) -> None:
