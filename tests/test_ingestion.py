@@ -9,10 +9,13 @@ from datetime import date
 import pytest
 
 from tests.support import NOON, at, extraction_reply, stopped_while_writing, upload_message, values
+from vetlake.functions.embeddings import word_count_vector
 from vetlake.operators.extraction import extract_from_replies
 from vetlake.operators.records import medication_rows, vector_rows
 from vetlake.plans import catalogue, ingest
-from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, VECTORS
+from vetlake.plans.triage import run_triage
+from vetlake.plans.vector_store import KNOWLEDGE_CHUNKS, build_knowledge_base
+from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, TRIAGE_SESSIONS, VECTORS
 
 TEXT = "Owner: Kim Doe. Visit: 2026-06-01. Diagnosis: Flu. Treatment: Zolax 5mg PO BID x 10 days."
 REPLY = extraction_reply(medications=[{"name": None}, {"name": "Zolax", "duration_days": 10}])
@@ -134,6 +137,20 @@ def test_a_text_record_keeps_its_event_whenever_its_announcement_is_ingested(tab
     assert report == [("event", len(TEXT), 1, True)]
 
 
+def test_ingested_records_and_articles_serve_triage_without_any_model(table, warehouse):
+    texts = [TEXT, "Visit: 2026-05-01. Diagnosis: Sprained leg."]
+    uploads = table("upload_files", *({"path": "a.txt", "size_bytes": 9, "content": text.encode()} for text in texts))
+    ingest.ingest_text_records(uploads, warehouse, NOON)
+    build_knowledge_base(table("documents", {"text": "Fleas itch."}, {"text": "Rest a sprained leg."}), warehouse)
+
+    asked = table("search_requests", {"kind": "triage", "query_text": "Sprained leg again?"})
+    requests = asked.withColumn("embedding", word_count_vector(asked.query_text))
+    stores = (warehouse[spec].read() for spec in (KNOWLEDGE_CHUNKS, VECTORS, HEALTH_EVENTS))
+    run_triage(requests, *stores, warehouse, k=1)
+    [prompt] = values(warehouse[TRIAGE_SESSIONS].read(), "augmented_prompt")
+    assert f"[1] Rest a sprained leg.\n\n[2] Sprained leg {texts[1]}" in prompt
+
+
 def test_uploads_reach_the_event_table_once_through_the_queue(table, scans, warehouse, tmp_path):
     warehouse[HEALTH_EVENTS].append(table("health_events", {"title": "Stored"}))
     names = {"good": "a.pdf", "photo": "b.png", "garbled": "c.exe"}

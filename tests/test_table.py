@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, day, plan_of, stopped_while_writing, values
+from tests.support import at, configured, day, plan_of, stopped_while_writing, values
 from vetlake.operators.conform import split_valid
 from vetlake.plans.load import define_views, load_table, load_warehouse
 from vetlake.schemas import CORE_TABLES, DAILY_LOGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, PETS, TRIAGE_SESSIONS
@@ -121,13 +121,30 @@ def test_files_are_partitioned_by_utc_date_and_clustered(table, warehouse):
         assert pet_ids == sorted(pet_ids)
 
 
+def test_one_crowded_date_is_written_by_several_tasks(spark, warehouse):
+    ids = spark.range(40_000, numPartitions=8).select(F.sha2(F.col("id").cast("string"), 256).alias("log_id"))
+    same = {"pet_id": "x", "log_date": day(0), "log_type": "note", "created_at": at()}
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
+        warehouse[DAILY_LOGS].append(ids.withColumns({name: F.lit(value) for name, value in same.items()}))
+    sizes = [pq.ParquetFile(path).metadata.num_rows for path in data_files(warehouse[DAILY_LOGS])]
+    assert sum(sizes) == 40_000 and max(sizes) <= 10_000
+
+
+def test_the_first_and_last_dates_of_the_calendar_can_be_stored(table, warehouse):
+    logs = warehouse[DAILY_LOGS]
+    extremes = [date.min, date(1582, 10, 10), date.max]
+    logs.append(table("daily_logs", *({"log_date": extreme} for extreme in extremes)))
+    assert values(logs.read(dates=logs.dates_of(logs.read())), "log_date") == extremes
+
+
 def test_date_filters_skip_partitions_of_either_grain(spark, table, tmp_path):
     for grain in ("day", "month"):
         logs = Warehouse(spark, str(tmp_path), grain)[DAILY_LOGS]
         logs.append(table("daily_logs", *({"log_date": day(offset)} for offset in (-40, -1, 0, 30))))
     assert values(logs.read(since=day(0)), "log_date") == [day(0), day(0), day(30), day(30)]
     assert values(logs.read(dates=[day(-1)]), "log_date") == [day(-1), day(-1)]
-    assert "period" in plan_of(logs.read(since=day(0))).split("PartitionFilters")[1].split("PushedFilters")[0]
+    for narrowed in (logs.read(since=day(0)), logs.read(dates=[day(0)])):
+        assert "period" in plan_of(narrowed).split("PartitionFilters")[1].split("PushedFilters")[0]
 
 
 def test_a_null_in_a_required_column_fails_the_write(table, warehouse):

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vetlake import queries
 from vetlake.operators.monitoring import partition_report
-from vetlake.plans import ingest, load, log_entries, rollup, vector_store
+from vetlake.plans import enrichment, ingest, load, log_entries, rollup, vector_store
 from vetlake.plans.triage import run_triage
-from vetlake.plans.upload import upload_files
+from vetlake.plans.upload import RAW_FILES, upload_files
 from vetlake.schemas import CORE_TABLES, DLP_FINDINGS, VECTORS
 from vetlake.session import build_session
 from vetlake.sources.folder import SourceFolder
@@ -35,11 +35,15 @@ STREAMS = {
     "triage-monitor": (triage.monitor_triage, ["triage_sessions"]),
 }
 
-# The tables that are changed bit by bit.
-COMPACTED_TABLES = (
+# The warehouse's tables, apart from the vector index and the quarantine.
+TABLES = (
     *CORE_TABLES,
+    RAW_FILES,
     VECTORS,
     DLP_FINDINGS,
+    enrichment.PDF_READINGS,
+    enrichment.MODEL_REPLIES,
+    enrichment.TRANSCRIPTS,
     ingest.INGESTION_JOURNAL,
     log_entries.QUEUED_LOGS,
     rollup.DAILY_SUMMARY,
@@ -122,19 +126,22 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a statement over the warehouse's six core tables and two views."""
+    """Run a statement over the warehouse's tables, its two views and the view ``quarantine``."""
     warehouse = _warehouse(spark, options)
-    for name, rows in load.core_tables(warehouse).items():
-        rows.createOrReplaceTempView(name)
+    for spec in TABLES:
+        # Opening a table lists its files, which is not worth doing for one that the statement cannot mean.
+        if spec.name in options.statement.lower():
+            warehouse[spec].read().createOrReplaceTempView(spec.name)
+    warehouse.quarantined().createOrReplaceTempView("quarantine")
     load.define_views(warehouse, options.as_of)
     return spark.sql(options.statement)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite each table as a single commit, and print the folders that are no longer in use."""
-    for spec in COMPACTED_TABLES:
-        if not options.table or spec.name in options.table:
-            table = _warehouse(spark, options)[spec]
+    """Rewrite each updated table as a single commit, and print the folders that are no longer in use."""
+    warehouse = _warehouse(spark, options)
+    for table in [*(warehouse[spec] for spec in TABLES), *map(warehouse.quarantine, warehouse.quarantine_subjects())]:
+        if not options.table or table.spec.name in options.table:
             table.compact()
             for folder in table.superseded_folders():
                 print(folder)
@@ -174,5 +181,5 @@ def _parser() -> ArgumentParser:
     query.add_argument("--warehouse", metavar="LOCATION", help="keep what the query writes here")
 
     compact = command("compact", _compact, "warehouse")
-    compact.add_argument("--table", action="append", choices=[spec.name for spec in COMPACTED_TABLES])
+    compact.add_argument("--table", action="append", choices=[spec.name for spec in TABLES])
     return parser

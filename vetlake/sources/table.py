@@ -123,9 +123,9 @@ class Table:
         self._publish(version, self._write(version, rows))
 
     def compact(self) -> None:
-        """Rewrite the table as a single commit, so that readers have no withdrawals to apply."""
+        """If readers have withdrawals to apply, spare them that by rewriting the table as a single commit."""
         version = self._version()
-        if len(version.commits) > 1:
+        if any(commit.withdraws for commit in version.commits):
             self._publish(version, self._write(version, self._read(version.commits)))
 
     def superseded_folders(self) -> list[str]:
@@ -153,7 +153,7 @@ class Table:
         # A period is named after its first day, so these filters fit files of either grain.
         if dates is not None:
             periods = {*dates, *(day.replace(day=1) for day in dates)}
-            rows = rows.where(f"period IN ({_listed(periods)}) AND _date IN ({_listed(dates)})")
+            rows = rows.where(_is_among("period", periods)).where(_is_among("_date", dates))
         if since is not None:
             may_hold = (F.col("period") >= since) | (F.col("period") == since.replace(day=1))
             rows = rows.where(may_hold & (F.col("_date") >= since))
@@ -226,5 +226,7 @@ class Table:
         return version
 
 
-def _listed(dates: Collection[date]) -> str:
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+def _is_among(column: str, dates: Collection[date]) -> str:
+    """Day numbers are compared, since a date that is pushed into a scan passes through the Julian calendar."""
+    day_numbers = ", ".join(str((day - date(1970, 1, 1)).days) for day in sorted(dates))
+    return f"unix_date({column}) IN ({day_numbers})"

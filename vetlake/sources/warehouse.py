@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetlake.operators.groups import least_rows
+from vetlake.operators.groups import least_rows, union_all
 from vetlake.schemas import TableSpec
+from vetlake.sources.filesystem import Location
 from vetlake.sources.table import Grain, Table
 
 
@@ -32,6 +33,15 @@ class Warehouse:
         ddl = "item_id string NOT NULL, reason string NOT NULL, payload string"
         return self[TableSpec(f"quarantine/{subject}", ddl, key=("item_id",))]
 
+    def quarantine_subjects(self) -> list[str]:
+        """The subjects that have a quarantine table so far."""
+        return Location(self.spark, f"{self.location}/quarantine").children()
+
+    def quarantined(self) -> DataFrame:
+        """The rows of all quarantine tables, each with its ``subject``."""
+        subjects = self.quarantine_subjects() or ["none"]
+        return union_all(*(self.quarantine(name).read().select(F.lit(name).alias("subject"), "*") for name in subjects))
+
 
 def refusals(rows: DataFrame, item_id: Column | str, reason: Column | str, payload: Column | str) -> DataFrame:
     """``rows`` in the shape of a quarantine table, one per item."""
