@@ -24,7 +24,7 @@ from vetlake.operators.uploads import accepted_uploads, classify_assets
 from vetlake.operators.vectors import compose_embedding_text
 from vetlake.plans.vector_store import upsert_vectors
 from vetlake.schemas import DAILY_LOGS, MEDIA_ASSETS, VECTORS, TableSpec
-from vetlake.sources.scratch import staged
+from vetlake.sources.scratch import materialise, staged
 from vetlake.sources.table import Table
 from vetlake.sources.warehouse import Warehouse, refusals
 
@@ -115,7 +115,7 @@ def describe_media(uploads: DataFrame, vision_model: Model, warehouse: Warehouse
     assets = warehouse[MEDIA_ASSETS]
     media = accepted_uploads(uploads).where("asset_type IN ('photo', 'video') AND content IS NOT NULL")
     done = assets.matching(media.select("asset_id")).dropna(subset="embedding_id").select("asset_id").distinct()
-    waiting = media.join(done, "asset_id", "left_anti").withColumnRenamed("size_bytes", "file_size_bytes")
+    waiting = media.join(materialise(done), "asset_id", "left_anti").withColumnRenamed("size_bytes", "file_size_bytes")
     with _answers(waiting, vision_model, "content", f"struct<{_SCENE}>", warehouse, "undescribed_media") as seen:
         described = seen.select("*", "answer.*", ids.embedding_id(F.col("asset_id")).alias("embedding_id"))
         vectors = described.withColumns({"corpus": F.lit("photo"), "source_id": F.col("asset_id")})

@@ -43,4 +43,5 @@ def upload_files(uploads: DataFrame, landing_location: str, queue_location: str,
 
 def land_files(uploads: DataFrame, landing: Warehouse) -> None:
     """Store the content and MIME type of each acceptable file under its ``storage_uri``, unless it is there."""
-    landing[RAW_FILES].append_new(accepted_uploads(uploads).withColumn("content_sha256", F.sha2("content", 256)))
+    raw_files = landing[RAW_FILES]
+    raw_files.append(raw_files.unstored(accepted_uploads(uploads)).withColumn("content_sha256", F.sha2("content", 256)))

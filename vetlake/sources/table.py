@@ -19,6 +19,7 @@ from vetlake.operators.conform import conform, partition_date
 from vetlake.operators.groups import lookup
 from vetlake.schemas import TableSpec
 from vetlake.sources.filesystem import Location
+from vetlake.sources.scratch import materialise
 from vetlake.sources.versions import Commit, Version, latest_version, publish_version
 
 Grain = Literal["day", "month"]
@@ -69,17 +70,20 @@ class Table:
         """Add rows, whatever is stored already."""
         self._commit(rows)
 
-    def unstored(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows whose key is not stored yet. ``dates`` narrows the search for stored keys."""
+    def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Add the rows whose key is not stored yet. ``dates`` narrows the search for stored keys."""
+        if not self.is_new():
+            rows = rows.join(self._stored_keys(rows, dates), list(self.spec.key), "left_anti")
+        self._commit(rows)
+
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet, for rows that are bulky or will be used several times.
+
+        The stored keys are looked up now. Spark then knows that they are few, and need not shuffle the rows.
+        """
         if self.is_new():
             return rows
-        # Matching first lets Spark broadcast a small batch to the scan, instead of shuffling every stored key.
-        key = list(self.spec.key)
-        return rows.join(self.matching(rows.select(key), dates).select(key).distinct(), key, "left_anti")
-
-    def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Add the rows whose key is not stored yet."""
-        self._commit(self.unstored(rows, dates))
+        return rows.join(materialise(self._stored_keys(rows)), list(self.spec.key), "left_anti")
 
     def update(self, rows: DataFrame, instead_of: DataFrame) -> None:
         """In one step, add ``rows`` and withdraw the stored rows that have the keys in ``instead_of``."""
@@ -136,6 +140,10 @@ class Table:
         names = Location(self.spark, self.path).children()
         return [f"{self.path}/{name}" for name in names if "commit=" < name < in_progress and name not in live]
 
+    def _stored_keys(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+        """Matching first lets Spark broadcast a small batch to the scan, instead of shuffling every stored key."""
+        return self.matching(rows.select(*self.spec.key), dates).select(*self.spec.key).distinct()
+
     def _files(self, commits: list[Commit]) -> DataFrame:
         schema = f"{self.spec.ddl}, commit string, change string, period date"
         folders = [f"{self.path}/commit={commit.name}" for commit in commits]
