@@ -59,9 +59,10 @@ def test_a_replay_stops_halfway_and_delivers_every_row_once(spark, arrive, wareh
     assert before_stop and after_stop and sorted(before_stop + after_stop) == list(range(8))
 
 
-def test_a_replay_reports_a_failure_and_can_be_repeated(spark, arrive, warehouse, tmp_path):
-    for number in range(2):
-        arrive("queue_messages", [upload_message(number, "a")])
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_a_replay_reports_a_failure_and_can_be_repeated(spark, arrive, warehouse, tmp_path, n_files):
+    for first in range(n_files):
+        arrive("queue_messages", [upload_message(number, "a") for number in range(first, 2, n_files)])
     run = partial(replay, uploads.consume_into_inbox, SourceFolder(spark, str(tmp_path)), ["queue_messages"], warehouse)
     with stopped_while_writing("upload_inbox"):
         run()

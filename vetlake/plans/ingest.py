@@ -99,7 +99,7 @@ def ingest_text_records(
     """Ingest uploaded plain-text records by label rules, with no recognition service and no model."""
     extracted = extraction.extract_from_labels(extraction.text_documents(uploads))
     with staged(privacy.scan_text(extracted)) as scanned:
-        store_documents(scanned.withColumn("supersedes", F.lit(True)), warehouse, now, embed)
+        store_documents(scanned.fillna({"ocr_text": ""}).withColumn("supersedes", F.lit(True)), warehouse, now, embed)
 
 
 def upload_and_ingest(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vetlake.sources.folder import SourceFolder
-from vetlake.sources.scratch import scratch_path, staged
+from vetlake.sources.scratch import staged
 from vetlake.sources.warehouse import Warehouse
 
 POLL_SECONDS = 30
@@ -42,7 +42,7 @@ def replay(
     job: Callable[..., StreamingQuery], source: SourceFolder, tables: Sequence[str], warehouse: Warehouse
 ) -> None:
     """Stream stored ``tables`` through ``job``: stop it halfway, then resume from its saved progress to the end."""
-    folders = {name: _in_several_files(source, name) for name in tables}
+    folders = {name: _in_several_files(source, name, warehouse) for name in tables}
 
     halves = [folder.stream(name, folder.table_bytes(name) // 2 + 1) for name, folder in folders.items()]
     first_run = job(*halves, warehouse=warehouse, poll_seconds=_POLL_ONLY_ONCE)
@@ -56,11 +56,14 @@ def replay(
     job(*streams, warehouse=warehouse, poll_seconds=None).awaitTermination()
 
 
-def _in_several_files(source: SourceFolder, name: str) -> SourceFolder:
-    """A stream takes whole files, so a table that is a single file is first written out in parts, unchanged."""
+def _in_several_files(source: SourceFolder, name: str, warehouse: Warehouse) -> SourceFolder:
+    """A stream takes whole files, so any table but a directory of several is first written out in parts, unchanged.
+
+    Saved progress names the folder that it belongs to, so the parts are kept beside it.
+    """
     rows = source[name]
-    if len(rows.inputFiles()) > 1:
+    if source.table_bytes(name) and len(rows.inputFiles()) > 1:
         return source
-    parts = SourceFolder(source.spark, scratch_path(source.spark, "parts"))
-    rows.write.option("maxRecordsPerFile", rows.count() // 2 + 1).parquet(parts.table_path(name))
+    parts = SourceFolder(source.spark, f"{warehouse.location}/_progress/parts")
+    rows.write.mode("append").option("maxRecordsPerFile", rows.count() // 2 + 1).parquet(parts.table_path(name))
     return parts
