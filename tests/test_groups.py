@@ -108,15 +108,14 @@ def test_sliced_results_are_the_same_after_losing_every_executors_shuffle_files(
     assert sorted(result.collect(), key=lambda row: row.place) == before
 
 
-@pytest.mark.parametrize("finishing_links", [0, 40, 10_000])
-def test_chains_stars_and_loops_become_groups(spark, finishing_links):
+def test_chains_stars_and_loops_become_groups(spark):
     chain = [f"c{number:03}" for number in range(120)]
     star = [f"s{number:03}" for number in range(60)]
     loop = [("x", "é"), ("é", "Z"), ("Z", "x"), ("x", "é")]
     links = [*zip(chain[1:], chain), *((leaf, star[-1]) for leaf in star), *loop]
     groups = [chain, star, ["x", "é", "Z"], ["alone"]]
     items = spark.createDataFrame([(node,) for group in groups for node in group], "id string")
-    found = connected_groups(items, "id", spark.createDataFrame(links, "a string, b string"), finishing_links)
+    found = connected_groups(items, "id", spark.createDataFrame(links, "a string, b string"))
     assert values(found) == sorted((node, min(group), len(group)) for group in groups for node in group)
 
 

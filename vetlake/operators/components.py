@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetlake.operators.groups import lookup
-from vetlake.sources.scratch import materialise
+from vetlake.sources.scratch import materialise, staged
 
-# Once this few links remain, one task joins them faster than further passes over the cluster would.
-FINISHING_LINKS = 200_000
+# Under one order of the nodes, a tight group of any size collapses in two or three passes. Long chains need new orders.
+_PASSES_PER_ORDER = 3
 
 
-def connected_groups(items: DataFrame, key: str, links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
+def connected_groups(items: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add ``group_id``, the least ``key`` that an item is connected to, and ``group_size``.
 
-    ``links`` holds string ids in the columns ``a`` and ``b``. An item without links is a group of one.
+    ``links`` holds ids in the columns ``a`` and ``b``. An item without links is a group of one.
     """
-    members = _components(links, finishing_links)
+    members = components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup(members, groups, ["component"], "inner").select(F.col("node").alias(key), "group_id", "group_size")
     return items.join(linked, key, "left").withColumns(
@@ -29,27 +27,29 @@ def connected_groups(items: DataFrame, key: str, links: DataFrame, finishing_lin
     )
 
 
-def _components(links: DataFrame, finishing_links: int) -> DataFrame:
-    """``(node, component)`` for each linked node, by randomised contraction (Bögeholz et al., 2020).
+def components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for each linked node, where ``component`` is some node of the same group.
 
-    In each pass every node merges into the neighbour, or itself, with the least hash. That removes a steady
-    share of the nodes whatever the shape of the graph, so even a long chain takes logarithmically many passes.
+    This is randomised contraction (Bögeholz et al., 2020). In each pass every node merges into the neighbour, or
+    itself, with the least hash, until no link is left. That removes a steady share of the nodes whatever the shape of
+    the graph, so even a long chain takes logarithmically many passes.
     """
-    links = materialise(_distinct_links(links))
-    merges = []
-    while links.count() > finishing_links:
-        leaders = materialise(_leaders(links, seed=len(merges)))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            links = lookup(links, leaders.withColumnRenamed("node", end), [end], "inner")
-            links = links.withColumn(end, F.col("leader")).drop("leader")
-        links = materialise(_distinct_links(links))
-
-    members = links.coalesce(1).mapInArrow(_finish, "node string, component string")
-    for leaders in reversed(merges):
-        followed = lookup(leaders, members.withColumnRenamed("node", "leader"), ["leader"])
-        members = materialise(followed.select("node", F.coalesce("component", "leader").alias("component")))
-    return members
+    with ExitStack() as stack:
+        links = stack.enter_context(staged(_distinct_links(links)))
+        merges = []
+        while not merges or not links.isEmpty():
+            leaders = stack.enter_context(staged(_leaders(links, seed=len(merges) // _PASSES_PER_ORDER)))
+            merges.append(leaders)
+            for end in ("a", "b"):
+                links = lookup(links, leaders.withColumnRenamed("node", end), [end], "inner")
+                links = links.withColumn(end, F.col("leader")).drop("leader")
+            links = stack.enter_context(staged(_distinct_links(links)))
+
+        members = merges.pop().withColumnRenamed("leader", "component")
+        for leaders in reversed(merges):
+            followed = lookup(leaders, members.withColumnRenamed("node", "leader"), ["leader"])
+            members = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        return materialise(members)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -60,24 +60,3 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("a", "b")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if batches:
-        links = pa.concat_batches(batches).sort_by([("a", "ascending"), ("b", "ascending")])
-        ends = pa.concat_arrays(links.columns).dictionary_encode()
-        nodes = ends.dictionary
-        roots = join_roots(np.arange(len(nodes)), *ends.indices.to_numpy().reshape(2, -1))
-        yield pa.record_batch([nodes, nodes.take(roots)], names=["node", "component"])
-
-
-def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Given each node's root, the least node of its group, the roots after linking each ``a[i]`` to ``b[i]``."""
-    roots = roots.copy()
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetlake.functions.text import normalised
-from vetlake.operators.components import FINISHING_LINKS, connected_groups
+from vetlake.operators.components import connected_groups
 from vetlake.operators.groups import lookup
 
 
-def resolve_pet_identities(pets: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
+def resolve_pet_identities(pets: DataFrame) -> DataFrame:
     """Each ``pet_id`` with the least id of the same animal, and how many ids that animal has.
 
     Two ids belong together if any of their rows, old versions included, share a real 15-digit microchip number
@@ -26,5 +26,5 @@ def resolve_pet_identities(pets: DataFrame, finishing_links: int = FINISHING_LIN
     holders = pets.select(F.col("pet_id").alias("a"), F.explode(traits).alias("trait")).dropna().distinct()
     shared = holders.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("n_ids")).where("n_ids > 1")
     links = lookup(holders, shared, ["trait"], "inner").select("a", "b")
-    animals = connected_groups(pets.select("pet_id").distinct(), "pet_id", links, finishing_links)
+    animals = connected_groups(pets.select("pet_id").distinct(), "pet_id", links)
     return animals.withColumnsRenamed({"group_id": "canonical_pet_id", "group_size": "n_ids"})

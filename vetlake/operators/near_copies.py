@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetlake.operators.cells import seed_centres
-from vetlake.operators.components import join_roots
 from vetlake.operators.groups import lookup, split_large_groups, union_all
 from vetlake.operators.similarity import SCORE_SCALE
 from vetlake.operators.tiles import BLOCK_ROWS, Blocks, block_of, score_slabs, tiles, unit_vectors, with_scope_sizes
@@ -51,7 +50,7 @@ def _link_tiles(tiled: DataFrame, least_score: float) -> DataFrame:
                 roots = np.arange(len(places))
                 for start, scores in score_slabs(left.vectors[ours], right.vectors[theirs]):
                     rows, columns = np.divmod(np.flatnonzero(scores >= least_score), scores.shape[1])
-                    roots = join_roots(roots, rows + start, columns + ours.stop - ours.start)
+                    roots = _join_roots(roots, rows + start, columns + ours.stop - ours.start)
                 partners[places] = places[roots]
             moved = np.flatnonzero(partners != np.arange(len(ids)))
             yield pa.record_batch([ids.take(moved), ids.take(partners[moved])], names=["a", "b"])
@@ -59,6 +58,17 @@ def _link_tiles(tiled: DataFrame, least_score: float) -> DataFrame:
     return tiled.mapInArrow(link, "a string, b string").where("a != b")
 
 
+def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's root, the least node of its group, the roots after linking each ``a[i]`` to ``b[i]``."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _link_crowded(items: DataFrame, scope: Sequence[str], least_score: float, block_rows: int) -> DataFrame:
     """Compare each item only with the residents of the few cells that could hold a partner for it.
 
