@@ -99,17 +99,22 @@ def fit_quality_model(profiles: DataFrame, trusted_ids: DataFrame, sample_rows:
     marked = lookup(profiles.select("doc_id", "profile").dropna(subset="profile"), marks, ["doc_id"])
     with stored_steps(profiles.sparkSession) as store:
         texts = store(marked.groupBy("profile").agg((F.count("trusted") > 0).alias("trusted")))
+        texts = texts.withColumn("half", F.pmod(F.hash("profile"), F.lit(2)))
         n_texts, n_trusted = texts.agg(F.count("*"), F.count_if("trusted")).first()
         if not n_trusted:
             anything = _measure(pa.array(["text"]))[0][0]
             return QualityModel(anything, anything, np.zeros(2 * len(anything) + 1), prior=1.0)
 
-        trusted = _sample(texts.where("trusted"), n_trusted, sample_rows)
+        trusted, trusted_halves = _sample(texts.where("trusted"), n_trusted, sample_rows)
+        mixed, mixed_halves = _sample(texts, n_texts, sample_rows)
         model = QualityModel(*np.quantile(trusted, [0.1, 0.9], axis=0), np.zeros(2 * trusted.shape[1] + 1), prior=1.0)
-        positive, unlabelled = model.deviations(trusted), model.deviations(_sample(texts, n_texts, sample_rows))
-        model = replace(model, weights=_tell_samples_apart(positive, unlabelled))
-        prior = _estimate_prior(texts, model.score(F.col("profile")))
-    return replace(model, weights=_minimise_risk(positive, unlabelled, prior, model.weights), prior=prior)
+        positive, unlabelled = model.deviations(trusted), model.deviations(mixed)
+
+        # A ranking flatters the trusted texts that it was fitted to, so each half is ranked by a fit to the other.
+        fits = [_tell_apart(positive[trusted_halves == half], unlabelled[mixed_halves == half]) for half in (0, 1)]
+        by_first, by_second = (replace(model, weights=weights).score(F.col("profile")) for weights in fits)
+        prior = _estimate_prior(texts, F.when(F.col("half") == 0, by_second).otherwise(by_first))
+    return replace(model, weights=_minimise_risk(positive, unlabelled, prior, np.mean(fits, axis=0)), prior=prior)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
@@ -146,24 +151,24 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(measures), words.counts > 0
 
 
-def _sample(texts: DataFrame, n_texts: int, sample_rows: int) -> np.ndarray:
-    """The profiles with the least hashes. The filter spares the tasks from sending many more than are wanted."""
+def _sample(texts: DataFrame, n_texts: int, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The profiles with the least hashes, and their halves. The filter keeps tasks from sending many more."""
     ticket = F.xxhash64("profile") / 2.0**64 + 0.5
-    drawn = texts.where(ticket <= (2 * sample_rows + 100) / n_texts).orderBy(ticket).limit(sample_rows)
-    profiles = drawn.select("profile").toArrow()["profile"].combine_chunks()
-    return profiles.flatten().to_numpy().reshape(len(profiles), -1).astype(float)
+    drawn = texts.where(ticket <= (2 * sample_rows + 100) / n_texts).orderBy(ticket).limit(sample_rows).toArrow()
+    profiles = drawn["profile"].combine_chunks().flatten().to_numpy().reshape(len(drawn), -1)
+    return profiles.astype(float), drawn["half"].to_numpy()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _tell_samples_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     """Logistic regression of trusted against unlabelled texts, by Newton's method. It ranks texts, but judges none."""
     inputs = np.vstack([positive, unlabelled])
     is_trusted = np.arange(len(inputs)) < len(positive)
-    importance = np.where(is_trusted, 1 / len(positive), 1 / len(unlabelled))
-    weights, decay = np.zeros(inputs.shape[1]), _WEIGHT_DECAY + 1 / len(positive)
+    importance = 1 / np.where(is_trusted, len(positive), len(unlabelled))
+    weights, decay = np.zeros(inputs.shape[1]), _WEIGHT_DECAY + 1 / (len(positive) + 1)
     for _ in range(12):
         scores = _sigmoid(inputs @ weights)
         curvature = (inputs.T * (importance * scores * (1 - scores))) @ inputs + decay * np.eye(len(weights))
