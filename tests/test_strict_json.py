@@ -47,6 +47,13 @@ def test_string_fields_take_any_value_and_other_keys_are_ignored(evaluate):
     ]
 
 
+def test_numbers_in_string_fields_keep_their_spelling(evaluate):
+    spellings = ["0.0005", "2.50", "1e3", "-0", "-12", "[2.50,7]", '{"mg":1.0E+2}']
+    texts = [f'{{"n": 1.0, "note": "\\"2.0, ", "drugs": [{{"dosage": {spelling} }}]}}' for spelling in spellings]
+    parsed = evaluate(lambda text: parse_object(text, "note: string, drugs: array<struct<dosage: string>>"), texts)
+    assert parsed == [{"note": '"2.0, ', "drugs": [{"dosage": spelling}]} for spelling in spellings]
+
+
 def _is_one_object(text):
     def refuse(constant):
         raise ValueError(constant)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from vetlake.functions.binding import let, record
 
@@ -14,6 +15,13 @@ _STRICT = {
 }
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# Spark respells some numbers when it reads them as text, such as 2.50 and 0.0005. Before parsing, each of those is put
+# in a string between two marks. The mark is a code point that Unicode reserves for such use within a program.
+_MARK = chr(0xFDD0)
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_RESPELLED_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)({_NUMBER})(?=\s*+[,\]}}])'
+_MARKED_NUMBER = rf'("?){_MARK}({_NUMBER}){_MARK}\1'
+
 
 def decode_payload(payload: Column) -> Column:
     """The text behind ``payload`` if that is standard padded base64 of valid UTF-8, else null."""
@@ -29,7 +37,8 @@ def encode_payload(text: Column) -> Column:
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` if ``text`` is exactly one JSON object whose values fit them, else null.
 
-    Unknown keys are ignored, missing ones are null, and a string field takes any other value as JSON text.
+    Unknown keys are ignored, missing ones are null, and a string field takes any other value as JSON text, with
+    numbers spelled as they were.
 
     ``from_json`` stops after the first value and so overlooks whatever follows it. The text is therefore
     read as the first item of a list whose second item is the text's own hash: the parser arrives at that
@@ -39,18 +48,31 @@ def parse_object(text: Column, fields: str) -> Column:
 
     def parse(body: Column) -> Column:
         seal = F.xxhash64(body).cast("string")
-        sealed = F.concat(F.lit('{"items":['), body, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+        marked = F.regexp_replace(body, _NEXT_RESPELLED_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+        sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
 
         def first_item(parsed: Column) -> Column:
             items = parsed["items"]
             intact = parsed["corrupt"].isNull() & (F.get(items, 1)["_seal"] == seal)
-            return F.when(intact, F.get(items, 0).dropFields("_seal"))
+            return F.when(intact, _unmarked(F.get(items, 0), StructType.fromDDL(f"struct<{fields}>")))
 
         return let(F.from_json(sealed, schema, _STRICT), first_item)
 
     return let(text, parse)
 
 
+def _unmarked(value: Column, kind: DataType) -> Column:
+    """``value`` with the marked numbers in all its strings as they were written."""
+    if isinstance(kind, StructType):
+        fields = {field.name: _unmarked(value[field.name], field.dataType) for field in kind}
+        return F.when(value.isNotNull(), record(**fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _unmarked(element, kind.elementType))
+    if isinstance(kind, StringType):
+        return F.when(value.contains(_MARK), F.regexp_replace(value, _MARKED_NUMBER, "$2")).otherwise(value)
+    return value
+
+
 def is_absent(value: Column) -> Column:
     """Whether a ``variant`` field was missing or JSON null."""
     return value.isNull() | F.is_variant_null(value)
@@ -59,7 +81,8 @@ def is_absent(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A ``variant`` field as a double if it is a JSON number. Numeric strings and booleans give null."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    marked = F.regexp_extract(value.try_cast("string"), rf"\A{_MARKED_NUMBER}\z", 2)
+    return F.when(is_number, value.try_cast("double")).otherwise(marked.try_cast("double"))
 
 
 def object_members(text: Column) -> Column:
