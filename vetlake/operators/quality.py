@@ -29,8 +29,10 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         return values.groupBy("table_name", "value").agg(F.count("*").alias("n_failed"))
 
     def orphans(references: DataFrame, parent: str, key: str, rule: str) -> DataFrame:
-        known = tables[parent].select(F.col(key).alias("value")).distinct()
-        return per_value(references).join(known, "value", "left_anti").withColumn("rule", F.lit(rule))
+        """Spark would push an anti join into each referring table, and read the parent once for each."""
+        known = tables[parent].select(F.col(key).alias("value"), F.lit(True).alias("is_known")).distinct()
+        unknown = per_value(references).join(known, "value", "left").where(F.isnull("is_known"))
+        return unknown.withColumn("rule", F.lit(rule))
 
     keys = union_all(*(named(spec, spec.key[0]) for spec in CORE_TABLES))
     pet_ids = union_all(*(named(spec, "pet_id") for spec in CORE_TABLES if spec is not PETS))
