@@ -117,6 +117,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "search_requests": draw.with_copies([_request(draw, f"s{number}") for number in range(50, 200)]),
         "kb_chunks": [_chunk(draw, chunk_id) for chunk_id in CHUNKS],
         "documents": [{"text": text} for text in [*TEXTS, "a" * 1000, "b" * 1001, "😺" * 1801]],
+        "photo_questions": draw.with_copies([_photo_question(draw, number) for number in range(400)]),
     }
 
 
@@ -303,6 +304,13 @@ def _request(draw, request_id):
     }
 
 
+def _photo_question(draw, question_id):
+    asked = _request(draw, question_id)
+    shared = {name: asked[name] for name in ("pet_id", "created_at", "model_response")}
+    photo = {"asset_id": draw.mostly(draw.choice(ASSETS), None), "query_text": draw.choice(TEXTS)}
+    return {"question_id": question_id, **shared, **photo}
+
+
 def _chunk(draw, chunk_id):
     return {
         "embedding_id": chunk_id,

@@ -7,23 +7,29 @@ from contextlib import nullcontext
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import NOON, at, extraction_reply, stopped_while_writing, upload_message, values
-from vetlake.functions.embeddings import word_count_vector
+from tests.support import NOON, at, extraction_reply, log_message, stopped_while_writing, upload_message, values
+from vetlake.functions.embeddings import WORD_COUNTS
 from vetlake.operators.extraction import extract_from_replies
+from vetlake.operators.messages import decode_log_entries
 from vetlake.operators.records import medication_rows, vector_rows
 from vetlake.plans import catalogue, ingest
-from vetlake.plans.triage import run_triage
-from vetlake.plans.vector_store import KNOWLEDGE_CHUNKS, build_knowledge_base
+from vetlake.plans.ingest import Ingestion
+from vetlake.plans.log_entries import VALID_LOG_ENTRIES, split_log_entries
+from vetlake.plans.scored_events import store_scored_events
+from vetlake.plans.triage import triage_from_warehouse
+from vetlake.plans.vector_store import build_knowledge_base, upsert_vectors
 from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, TRIAGE_SESSIONS, VECTORS
 
 TEXT = "Owner: Kim Doe. Visit: 2026-06-01. Diagnosis: Flu. Treatment: Zolax 5mg PO BID x 10 days."
 REPLY = extraction_reply(medications=[{"name": None}, {"name": "Zolax", "duration_days": 10}])
+EVENT_VECTORS = VECTORS.made_by(WORD_COUNTS.name)
 
 
 def contents(warehouse):
     """Every row of every table that ingestion writes."""
-    tables = [warehouse[spec] for spec in (MEDIA_ASSETS, HEALTH_EVENTS, MEDICATIONS, VECTORS, DLP_FINDINGS)]
+    tables = [warehouse[spec] for spec in (MEDIA_ASSETS, HEALTH_EVENTS, MEDICATIONS, EVENT_VECTORS, DLP_FINDINGS)]
     tables += map(warehouse.quarantine, ["documents", "upload_messages"])
     return {table.spec.name: values(table.read()) for table in tables}
 
@@ -55,11 +61,11 @@ def scans(table):
 @pytest.mark.parametrize("stopped_at", [("health_events", 0), ("ingestion_journal", 1)], ids=["midway", "at the end"])
 def test_a_run_after_a_stop_leaves_every_row_once_and_linked(queue, scans, warehouse, stopped_at):
     with stopped_while_writing(*stopped_at):
-        ingest.ingest_documents(queue, scans, warehouse, NOON)
-    ingest.ingest_documents(queue, scans, warehouse, NOON)
+        Ingestion(warehouse, NOON).from_queue(queue, scans)
+    Ingestion(warehouse, NOON).from_queue(queue, scans)
 
     [event] = warehouse[HEALTH_EVENTS].read().collect()
-    [stored_vector] = warehouse[VECTORS].read().collect()
+    [stored_vector] = warehouse[EVENT_VECTORS].read().collect()
     assert (event.pet_id, event.source_doc_id) == ("rex", "good")
     assert (event.description, event.extraction_confidence) == (TEXT, 0.95)
     assert stored_vector.source_id == event.event_id
@@ -77,24 +83,24 @@ def test_a_run_after_a_stop_leaves_every_row_once_and_linked(queue, scans, wareh
 
 
 def test_a_later_run_changes_nothing_until_a_document_is_scanned_again(table, queue, scans, warehouse):
-    ingest.ingest_documents(queue, scans, warehouse, NOON)
+    Ingestion(warehouse, NOON).from_queue(queue, scans)
     before = contents(warehouse)
-    ingest.ingest_documents(queue, scans, warehouse, at(days=1))
+    Ingestion(warehouse, at(days=1)).from_queue(queue, scans)
     assert contents(warehouse) == before
 
     rescan = {"scan_id": 9, "asset_id": "garbled", "ocr_text": "Flu", "model_response": REPLY}
-    ingest.ingest_documents(queue, scans.union(table("document_texts", rescan)), warehouse, at(days=2))
+    Ingestion(warehouse, at(days=2)).from_queue(queue, scans.union(table("document_texts", rescan)))
     assert row_counts(warehouse) == (3, 2, 2, 2, 1, 0, 1)
-    ingest.ingest_documents(queue, scans, warehouse, at(days=3))
+    Ingestion(warehouse, at(days=3)).from_queue(queue, scans)
     assert row_counts(warehouse) == (3, 2, 2, 2, 1, 0, 1)
 
 
 @pytest.mark.parametrize("was_stopped", [False, True])
 def test_an_earlier_message_that_arrives_late_takes_back_what_the_later_one_made(table, scans, warehouse, was_stopped):
     with stopped_while_writing("media_assets") if was_stopped else nullcontext():
-        ingest.ingest_documents(table("queue_messages", upload_message(2, "good")), scans, warehouse, NOON)
+        Ingestion(warehouse, NOON).from_queue(table("queue_messages", upload_message(2, "good")), scans)
     earlier = upload_message(1, "good", pet_id="mia", asset_type="photo", uploaded_at="2026-05-01T00:00:00Z")
-    ingest.ingest_documents(table("queue_messages", earlier), scans, warehouse, NOON)
+    Ingestion(warehouse, NOON).from_queue(table("queue_messages", earlier), scans)
 
     assert row_counts(warehouse) == (1, 0, 0, 0, 0, 0, 0)
     assert values(ingest.ingestion_report(warehouse)) == [
@@ -105,7 +111,7 @@ def test_an_earlier_message_that_arrives_late_takes_back_what_the_later_one_made
 def test_ingestion_keeps_what_the_catalogue_knows_from_elsewhere(table, queue, warehouse):
     known = {"asset_id": "photo", "asset_type": "photo", "caption": "On the sofa", "embedding_id": "v1"}
     warehouse[MEDIA_ASSETS].append(table("media_assets", known, known, {"asset_id": "good", "ocr_text": "Read before"}))
-    ingest.ingest_documents(queue, table("document_texts"), warehouse, at(days=1))
+    Ingestion(warehouse, at(days=1)).from_queue(queue, table("document_texts"))
     photo = warehouse[MEDIA_ASSETS].read().where("asset_id = 'photo'")
     assert values(photo, "pet_id", "caption", "embedding_id", "created_at") == [("rex", "On the sofa", "v1", NOON)]
     assert "Read before" in values(warehouse[MEDIA_ASSETS].read(), "ocr_text")
@@ -116,10 +122,10 @@ def test_text_records_are_ingested_once_by_their_labels(table, warehouse):
     uploads = table(
         "upload_files", *({"asset_id": a, "path": "a.TXT", "size_bytes": 9, "content": c} for a, c in texts.items())
     )
-    ingest.ingest_text_records(uploads, warehouse, NOON)
-    before = contents(warehouse)
-    ingest.ingest_text_records(uploads, warehouse, NOON)
-    assert contents(warehouse) == before
+    Ingestion(warehouse, NOON).from_text_records(uploads)
+    before = contents(warehouse), warehouse[HEALTH_EVENTS].pointer()
+    Ingestion(warehouse, at(days=1)).from_text_records(uploads)
+    assert (contents(warehouse), warehouse[HEALTH_EVENTS].pointer()) == before
     assert row_counts(warehouse) == (3, 1, 1, 1, 1, 2, 0)
     assert values(warehouse[HEALTH_EVENTS].read(), "source_doc_id", "title", "description") == [("good", "Flu", TEXT)]
     assert values(warehouse.quarantine("documents").read(), "reason") == ["no_date", "unreadable"]
@@ -130,8 +136,8 @@ def test_a_text_record_keeps_its_event_whenever_its_announcement_is_ingested(tab
     uploads = table("upload_files", {"asset_id": "a", "path": "a.txt", "size_bytes": 9, "content": TEXT.encode()})
     queue = table("queue_messages", upload_message(1, "a", filename="a.txt", asset_type="other"))
     jobs = [
-        lambda: ingest.ingest_documents(queue, table("document_texts"), warehouse, NOON),
-        lambda: ingest.ingest_text_records(uploads, warehouse, NOON),
+        lambda: Ingestion(warehouse, NOON).from_queue(queue, table("document_texts")),
+        lambda: Ingestion(warehouse, NOON).from_text_records(uploads),
     ]
     for job in jobs if announced_first else reversed(jobs):
         job()
@@ -142,15 +148,20 @@ def test_a_text_record_keeps_its_event_whenever_its_announcement_is_ingested(tab
 def test_ingested_records_and_articles_serve_triage_without_any_model(table, warehouse):
     texts = [TEXT, "Visit: 2026-05-01. Diagnosis: Sprained leg."]
     uploads = table("upload_files", *({"path": "a.txt", "size_bytes": 9, "content": text.encode()} for text in texts))
-    ingest.ingest_text_records(uploads, warehouse, NOON)
+    Ingestion(warehouse, NOON).from_text_records(uploads)
     build_knowledge_base(table("documents", {"text": "Fleas itch."}, {"text": "Rest a sprained leg."}), warehouse)
 
-    asked = table("search_requests", {"kind": "triage", "query_text": "Sprained leg again?"})
-    requests = asked.withColumn("embedding", word_count_vector(asked.query_text))
-    stores = (warehouse[spec].read() for spec in (KNOWLEDGE_CHUNKS, VECTORS, HEALTH_EVENTS))
-    run_triage(requests, *stores, warehouse, k=1)
-    [prompt] = values(warehouse[TRIAGE_SESSIONS].read(), "augmented_prompt")
-    assert f"[1] Rest a sprained leg.\n\n[2] Sprained leg {texts[1]}" in prompt
+    # Vectors of another embedder that would make the wrong record win, if they were compared.
+    question = "Sprained leg again?"
+    wrong_record = warehouse[HEALTH_EVENTS].read().where("title = 'Flu'").first().event_id
+    supplied = table("vector_updates", {"corpus": "event", "source_id": wrong_record})
+    upsert_vectors(supplied.withColumn("embedding", WORD_COUNTS.embed(F.lit(question))), warehouse)
+
+    asked = ({"kind": "triage", "query_text": question, "pet_id": pet_id} for pet_id in ("x", "y"))
+    triage_from_warehouse(table("search_requests", *asked), warehouse, k=1)
+    (_, own), (_, strangers) = values(warehouse[TRIAGE_SESSIONS].read(), "pet_id", "augmented_prompt")
+    assert f"[1] Rest a sprained leg.\n\n[2] Sprained leg {texts[1]}" in own
+    assert "[1] Rest a sprained leg." in strangers and "[2]" not in strangers
 
 
 def test_uploads_reach_the_event_table_once_through_the_queue(table, scans, warehouse, tmp_path):
@@ -158,7 +169,7 @@ def test_uploads_reach_the_event_table_once_through_the_queue(table, scans, ware
     names = {"good": "a.pdf", "photo": "b.png", "garbled": "c.exe"}
     uploads = table("upload_files", *({"asset_id": a, "path": name, "size_bytes": 9} for a, name in names.items()))
     for _ in range(2):
-        ingest.upload_and_ingest(uploads, scans, warehouse, str(tmp_path / "queue"), NOON)
+        Ingestion(warehouse, NOON).from_uploads(uploads, scans, str(tmp_path / "queue"))
     assert values(warehouse[HEALTH_EVENTS].read(), "title") == ["Blood panel", "Stored"]
     assert values(warehouse[MEDIA_ASSETS].read(), "asset_id") == ["good", "photo"]
 
@@ -183,11 +194,60 @@ def test_documents_stay_in_quarantine_until_they_are_recovered(table, warehouse)
     assert quarantine.read().isEmpty()
 
 
-def test_absurd_durations_and_wordless_records_still_give_rows(table):
-    durations = [{"name": "a", "duration_days": days} for days in (2**31 - 1, -(2**31), 0)]
-    scans = table(
-        "document_texts", {"ocr_text": "?!", "model_response": extraction_reply(title="", medications=durations)}
-    )
-    extracted = extract_from_replies(scans.withColumn("pet_id", scans.asset_id))
-    assert values(medication_rows(extracted, NOON.date(), NOON), "end_date") == [date.min, date(2026, 5, 31), date.max]
-    assert max(vector_rows(extracted, NOON).first().embedding) == 1
+def test_an_end_date_is_true_however_far_off_or_else_its_row_is_quarantined(table, warehouse):
+    durations = [{"name": "a", "duration_days": days} for days in (2**31 - 1, 10_000_000, -(2**31), 0)]
+    scans = table("document_texts", {"ocr_text": "Flu", "model_response": extraction_reply(medications=durations)})
+    prescribed = medication_rows(extract_from_replies(scans.withColumn("pet_id", scans.asset_id)), NOON.date(), NOON)
+    warehouse[MEDICATIONS].append(ingest.storable_medications(prescribed, warehouse))
+    n_days = F.expr("bigint(unix_date(end_date)) - unix_date(start_date) + 1")
+    assert values(warehouse[MEDICATIONS].read(), n_days) == [-(2**31), 0, 10_000_000]
+    assert values(warehouse.quarantine("extracted_medications").read(), "reason") == ["end_date_out_of_range"]
+
+
+def test_a_record_without_a_word_still_gets_a_vector(table):
+    scans = table("document_texts", {"ocr_text": "?!", "model_response": extraction_reply(title="")})
+    assert max(vector_rows(extract_from_replies(scans.withColumn("pet_id", scans.asset_id))).first().embedding) == 1
+
+
+def test_every_log_entry_is_either_written_or_quarantined_even_if_ids_repeat(table, warehouse):
+    sent = [log_message(1, "a"), log_message(2, "a", unit="g"), log_message(3, "a"), log_message(4, "b", pet_id=None)]
+    for _ in range(2):
+        split_log_entries(decode_log_entries(table("queue_messages", *sent)), warehouse)
+    assert values(warehouse[VALID_LOG_ENTRIES].read(), "message_id", "unit") == [(1, None), (2, "g"), (3, None)]
+    assert values(warehouse.quarantine("log_entries").read(), "item_id", "reason") == [("4", "pet_id")]
+
+
+@pytest.mark.parametrize("ingested_first", [True, False])
+def test_scored_and_recovered_events_are_stored_once_beside_ingestion(table, warehouse, ingested_first):
+    # Of the four values in this reply, the text holds the date and the first diagnosis.
+    half_true = extraction_reply(diagnoses=[" FLU", "flu", "Gout"], provider_name="Dr. Nobody")
+    attempts = [
+        ("scored", TEXT, half_true),
+        ("rescanned", "2026-06-01", extraction_reply()),
+        ("rescanned", TEXT, "Sorry"),
+        ("by rules", TEXT, None),
+        ("by rules", "", half_true),
+        ("illegible", "smudge", "Sorry"),
+    ]
+    scans = table("document_texts", *(dict(zip(["asset_id", "ocr_text", "model_response"], row)) for row in attempts))
+    assets = ["scored", "rescanned", "by rules", "illegible", "unread"]
+    queue = table("queue_messages", *(upload_message(number, asset) for number, asset in enumerate(assets)))
+    events = warehouse[HEALTH_EVENTS]
+    events.append(table("health_events", {"title": "Typed in"}))
+
+    if ingested_first:
+        Ingestion(warehouse, NOON).from_queue(queue, scans)
+    store_scored_events(queue, scans, warehouse, at(days=1))
+    written = events.pointer()
+    Ingestion(warehouse, at(days=2)).from_queue(queue, scans)
+    store_scored_events(queue, scans, warehouse, at(days=2))
+
+    assert events.pointer() == written
+    assert values(events.read(), "source_doc_id", "title", "extraction_confidence", "created_at") == [
+        (None, "Typed in", None, NOON),
+        ("by rules", "Flu", None, at(days=1)),
+        ("rescanned", "Blood panel", 1.0, at(days=1)),
+        ("scored", "Blood panel", 0.5, NOON if ingested_first else at(days=1)),
+    ]
+    unscored = values(warehouse.quarantine("unscored_documents").read(), "item_id", "reason")
+    assert unscored == [("illegible", "no_date"), ("unread", "no_text")]

@@ -4,6 +4,7 @@ import time
 from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -69,6 +70,8 @@ def test_a_replay_reports_a_failure_and_can_be_repeated(spark, arrive, warehouse
     for _ in range(2):
         run()
         assert values(warehouse[uploads.INBOX].read(), "message_id") == [0, 1]
+    parts = Path(warehouse.location).glob("_progress/parts/*/*.parquet")
+    assert sum(pq.ParquetFile(part).metadata.num_rows for part in parts) == (2 if n_files == 1 else 0)
 
 
 def test_the_inbox_holds_each_message_once_even_if_it_is_broken(deliver, warehouse):
@@ -92,27 +95,86 @@ def test_a_polling_job_picks_up_files_while_it_runs(arrive, warehouse):
         query.stop()
 
 
-def test_streamed_ingestion_survives_a_replayed_batch_and_a_late_first_message(table, deliver, warehouse):
+def test_streamed_ingestion_survives_a_replayed_batch_and_a_late_first_message(deliver, warehouse):
     reply = extraction_reply(medications=[{"name": "Zolax"}])
-    scans = table("document_texts", *({"asset_id": a, "ocr_text": "Flu", "model_response": reply} for a in "ab"))
-    job = partial(uploads.ingest_continuously, read_scans=lambda: scans)
-    deliver(
-        job, stop_at="vectors", queue_messages=[upload_message(1, "a"), upload_message(3, "b", asset_type="photo")]
-    )
-    deliver(job, queue_messages=[upload_message(1, "a"), upload_message(2, "b", pet_id="mia")])
+    scans = [{"asset_id": a, "ocr_text": "Flu", "model_response": reply} for a in "ab"]
+    messages = [upload_message(1, "a"), upload_message(3, "b", asset_type="photo")]
+    deliver(uploads.ingest_continuously, stop_at="medications", queue_messages=messages, document_texts=scans)
+    earlier = upload_message(2, "b", pet_id="mia", uploaded_at="2026-05-01T00:00:00Z")
+    deliver(uploads.ingest_continuously, queue_messages=[upload_message(1, "a"), earlier], document_texts=[])
     assert values(ingestion_report(warehouse), "asset_id", "pet_id", "status", "n_medications", "has_vector") == [
         ("a", "rex", "event", 1, True),
         ("b", "mia", "event", 1, True),
     ]
 
 
-def test_a_pdf_that_is_read_after_its_message_gets_its_event_in_a_later_batch(table, deliver, warehouse):
-    scans = []
-    job = partial(uploads.ingest_continuously, read_scans=lambda: table("document_texts", *scans))
-    deliver(job, queue_messages=[upload_message(1, "a")])
-    scans.append({"asset_id": "a", "ocr_text": "Flu", "model_response": extraction_reply()})
-    deliver(job, queue_messages=[upload_message(2, "b")])
-    assert values(ingestion_report(warehouse), "asset_id", "status") == [("a", "event"), ("b", "no_text")]
+def test_a_scan_that_is_a_week_late_gives_its_event_with_no_further_message(deliver, warehouse):
+    deliver(uploads.ingest_continuously, queue_messages=[upload_message(1, "a")], document_texts=[])
+    assert values(ingestion_report(warehouse), "status") == ["no_text"]
+    scan = {"asset_id": "a", "ocr_text": "Flu", "model_response": extraction_reply(), "processed_at": at(days=7)}
+    deliver(uploads.ingest_continuously, queue_messages=[], document_texts=[scan])
+    assert values(ingestion_report(warehouse), "status", "title") == [("event", "Blood panel")]
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "news"),
+    [
+        (
+            uploads.ingest_continuously,
+            {
+                "queue_messages": [upload_message(1, "old", uploaded_at="2025-01-01T00:00:00Z")],
+                "document_texts": [
+                    {
+                        "asset_id": "old",
+                        "processed_at": at(days=-400),
+                        "ocr_text": "Owner: Kim",
+                        "model_response": extraction_reply(event_date="2025-01-01", medications=[{"name": "Zolax"}]),
+                    }
+                ],
+            },
+            {
+                "queue_messages": [upload_message(2, "new")],
+                "document_texts": [{"asset_id": "new", "ocr_text": "Flu", "model_response": extraction_reply()}],
+            },
+        ),
+        (
+            uploads.watch_stalled_uploads,
+            {"queue_messages": [upload_message(1, "old", minutes=-600_000)], "document_texts": []},
+            {"queue_messages": [upload_message(2, "new")], "document_texts": []},
+        ),
+        (
+            logs.consume_log_entries,
+            {"queue_messages": [log_message(1, "old", minutes=-600_000, log_date="2025-01-01")]},
+            {"queue_messages": [log_message(2, "new")]},
+        ),
+        (
+            logs.track_symptom_episodes,
+            {"daily_logs": [{"log_type": "symptom", "log_date": day(-400)}]},
+            {"daily_logs": [{"log_type": "symptom", "log_id": "new"}]},
+        ),
+        (
+            vectors.apply_vector_updates,
+            {"vector_updates": [{"embedding_id": "old", "embedding": vector(1), "updated_at": at(days=-400)}]},
+            {"vector_updates": [{"embedding_id": "new", "embedding": vector(1)}]},
+        ),
+    ],
+    ids=["ingestion", "stalls", "logs", "episodes", "vectors"],
+)
+def test_a_batch_reads_none_of_the_history_that_does_not_concern_it(arrive, warehouse, job, history, news):
+    query = job(*(arrive(name, rows) for name, rows in history.items()), warehouse=warehouse, poll_seconds=0)
+    try:
+        query.processAllAvailable()
+        last_years_files = list(Path(warehouse.location).glob("*/*/day=2025-*/*.parquet"))
+        for path in last_years_files:
+            path.write_text("Damaged on purpose, so that any attempt to read this file fails.")
+        for name, rows in news.items():
+            arrive(name, rows)
+        # The first call may be answered by a look at the folder that began before the files arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert last_years_files and list(Path(warehouse.location).glob("*/*/day=2026-*/*.parquet"))
 
 
 def test_uploads_stay_stalled_unless_a_timely_scan_turns_up(deliver, warehouse):
@@ -133,7 +195,7 @@ def test_uploads_stay_stalled_unless_a_timely_scan_turns_up(deliver, warehouse):
 
 @pytest.mark.parametrize("stop_at", ["queued_logs", "daily_logs"])
 def test_the_first_published_entry_wins_and_stored_logs_are_left_alone(table, deliver, warehouse, stop_at):
-    warehouse[DAILY_LOGS].append(table("daily_logs", {"log_id": "old", "value_text": "stored"}))
+    warehouse[DAILY_LOGS].append(table("daily_logs", {"log_id": "old", "value_text": "stored", "log_date": day(-90)}))
     invalid = log_message(1, "bad", log_date="soon", value_numeric="7")
     batch = [log_message(2, "old"), log_message(4, "new", value_text="resent"), invalid]
     deliver(logs.consume_log_entries, stop_at=stop_at, queue_messages=batch)
@@ -159,7 +221,7 @@ def test_a_late_log_joins_two_episodes(deliver, warehouse):
 
 def test_an_old_vector_update_never_overwrites_a_newer_one(deliver, warehouse):
     def update(number):
-        return {"update_id": number, "embedding": vector(number)}
+        return {"update_id": number, "embedding": vector(number), "updated_at": at(days=number)}
 
     deliver(vectors.apply_vector_updates, vector_updates=[update(2)])
     deliver(vectors.apply_vector_updates, stop_at="vectors", vector_updates=[update(3)])

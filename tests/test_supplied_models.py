@@ -4,9 +4,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.support import NOON, at, day, extraction_reply, values, vector
+from tests.support import NOON, at, day, extraction_reply, stopped_while_writing, values, vector
 from vetlake.operators.models import Model, apply_model
-from vetlake.plans import enrichment, ingest
+from vetlake.plans import enrichment
+from vetlake.plans.ingest import Ingestion
 from vetlake.plans.triage import run_triage
 from vetlake.plans.vector_store import upsert_vectors
 from vetlake.schemas import DAILY_LOGS, HEALTH_EVENTS, MEDIA_ASSETS, TRIAGE_SESSIONS, VECTORS
@@ -66,19 +67,19 @@ def test_pdfs_are_read_extracted_and_ingested_and_only_failures_are_sent_again(t
     reply = extraction_reply()
     enrichment.extract_records(readings, model_of(lambda prompt: reply if "first try" in prompt else "?"), warehouse)
     enrichment.extract_records(readings, model_of(lambda prompt: reply), warehouse)
-    ingest.upload_and_ingest(
-        uploads, enrichment.answered_scans(warehouse, "test"), warehouse, str(tmp_path / "queue"), NOON
-    )
+    scans = enrichment.answered_scans(warehouse, "test")
+    Ingestion(warehouse, NOON).from_uploads(uploads, scans, str(tmp_path / "queue"))
     assert values(warehouse[HEALTH_EVENTS].read(), "source_doc_id", "description") == [("a", "first try")]
 
 
-def test_embedding_again_replaces_vectors_under_their_old_ids(table, warehouse):
+def test_a_model_keeps_the_ids_of_vectors_but_has_a_store_of_its_own(table, warehouse):
     old = {"embedding_id": "old", "corpus": "event", "source_id": "0", "embedding": vector(9)}
     upsert_vectors(table("vector_updates", old), warehouse)
     events = table("health_events", {"title": "a"}, {"title": "bb"})
     chunks = table("kb_chunks", {"embedding_id": "chunk", "chunk_text": "ccc"})
     enrichment.embed_records(events, chunks, model_of(lambda text: [len(text)] + [0] * 63), warehouse, at(days=1))
-    stored = values(warehouse[VECTORS].read(), "embedding", "corpus", F.substring("embedding_id", 1, 3))
+    stored = values(warehouse[VECTORS.made_by("test")].read(), "embedding", "corpus", F.substring("embedding_id", 1, 3))
+    assert values(warehouse[VECTORS].read(), "embedding") == [vector(9)]
     assert stored == [(vector(1), "event", "old"), (vector(2), "event", "vec"), (vector(3), "kb", "chu")]
 
 
@@ -87,7 +88,8 @@ def test_photos_are_captioned_catalogued_and_embedded_once(table, warehouse):
     scene = {"caption": "Asleep", "auto_tags": ["sofa"], "taken_at": at(days=-3), "embedding": vector(1)}
     enrichment.describe_media(uploads, model_of(lambda content: scene), warehouse, NOON)
     enrichment.describe_media(uploads, model_of(lambda content: {**scene, "caption": "Again"}), warehouse, NOON)
-    [embedding_id] = values(warehouse[VECTORS].read().where("corpus = 'photo' AND source_id = '0'"), "embedding_id")
+    stored = warehouse[VECTORS.made_by("test")].read()
+    [embedding_id] = values(stored.where("corpus = 'photo' AND source_id = '0'"), "embedding_id")
     catalogued = values(warehouse[MEDIA_ASSETS].read(), "caption", "auto_tags", "taken_at", "embedding_id")
     assert catalogued == [("Asleep", ["sofa"], at(days=-3), embedding_id)]
 
@@ -124,3 +126,27 @@ def test_triage_logs_the_models_answers_and_also_its_failures(table, warehouse):
         ("Limping?", "monitor", "Rest.", "test"),
         ("Unanswerable", None, None, "test"),
     ]
+    assert values(warehouse.quarantine("unanswered_questions").read()) == [("1", "model_error", "TimeoutError: ")]
+
+
+def test_answers_are_not_paid_for_again_after_a_failed_write(table, warehouse):
+    uploads = table("upload_files", {"path": "r.pdf", "size_bytes": 1, "content": b"."})
+    with stopped_while_writing("pdf_readings"):
+        enrichment.read_pdfs(uploads, model_of(lambda content: {"ocr_text": "paid for"}), warehouse, NOON)
+    enrichment.read_pdfs(uploads, model_of(lambda content: {"ocr_text": "paid twice"}), warehouse, NOON)
+    assert values(warehouse[enrichment.PDF_READINGS].read(), "ocr_text") == ["paid for"]
+
+
+def test_files_that_no_model_can_be_given_are_quarantined_with_the_reason(table, warehouse):
+    empty = ({"path": name, "size_bytes": 1} for name in ("a.pdf", "b.jpg", "c.m4a"))
+    uploads = table("upload_files", *empty, {"path": "d.m4a", "size_bytes": 2**30, "content": b"."}, {"path": "e.m4a"})
+    enrichment.read_pdfs(uploads, model_of(str), warehouse, NOON)
+    enrichment.describe_media(uploads, model_of(str), warehouse, NOON)
+    enrichment.transcribe_voice_memos(uploads, model_of(str), warehouse)
+    assert values(warehouse.quarantined(), "payload", "subject", "reason") == [
+        ("a.pdf", "unread_pdfs", "no_content"),
+        ("b.jpg", "undescribed_media", "no_content"),
+        ("c.m4a", "unheard_memos", "no_content"),
+        ("d.m4a", "unheard_memos", "too_large"),
+        ("e.m4a", "unheard_memos", "not_found"),
+    ]

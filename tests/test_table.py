@@ -1,7 +1,7 @@
 """Tables change in single steps, keep their layout, and never lose a file."""
 
 from datetime import date
-from itertools import permutations
+from itertools import pairwise, permutations
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +16,6 @@ from vetlake.schemas import CORE_TABLES, DAILY_LOGS, HEALTH_EVENTS, MEDIA_ASSETS
 from vetlake.sources.folder import SourceFolder
 from vetlake.sources.scratch import checkpoint_root, materialise, staged
 from vetlake.sources.table import Table
-from vetlake.sources.versions import Version, latest_version, publish_version
 from vetlake.sources.warehouse import Warehouse
 
 
@@ -30,11 +29,11 @@ def test_updates_move_rows_between_partitions_and_leave_earlier_readers_and_file
     earlier_reader, earlier_files = logs.read(), data_files(logs)
 
     logs.upsert(table("daily_logs", {"log_id": "a", "log_date": day(40)}))
-    logs.update(table("daily_logs"), instead_of=table("daily_logs", {"log_id": "b"}, {"log_id": "c"}))
+    logs.update(table("daily_logs"), instead_of=table("daily_logs", {"log_id": "b"}, {"log_id": "c"})[["log_id"]])
     logs.append_new(table("daily_logs", {"log_id": "a"}, {"log_id": "c", "log_date": day(1)}))
 
     assert values(logs.read(), "log_id", "log_date") == [("a", day(40)), ("c", day(1))]
-    assert logs.read(dates=[day(0)]).isEmpty()
+    assert logs.read(within=[day(0)]).isEmpty()
     assert values(earlier_reader, "log_id") == ["a", "b", "c"]
     assert earlier_files < data_files(logs)
 
@@ -70,38 +69,21 @@ def test_setting_columns_keeps_the_others_and_the_copies(table, warehouse):
     assert values(assets.read(), "asset_id", "caption", "location") == [*[("a", "kept", "set")] * 2, ("b", None, None)]
 
 
-def test_a_second_writer_fails_instead_of_losing_what_the_first_wrote(table, warehouse, monkeypatch):
-    writer, compactor = warehouse[PETS], warehouse[PETS]
-    writer.append(table("pets", {"pet_id": "a"}, {"pet_id": "b"}))
-    writer.upsert(table("pets", {"pet_id": "a", "name": "edited"}))
-
-    def publish_after_another_edit(*arguments):
-        writer.upsert(table("pets", {"pet_id": "b", "name": "meanwhile"}))
-        return writer._publish(*arguments)
-
-    monkeypatch.setattr(compactor, "_publish", publish_after_another_edit)
-    with pytest.raises(FileExistsError):
-        compactor.compact()
-    assert values(writer.read(), "pet_id", "name") == [("a", "edited"), ("b", "meanwhile")]
-
+def test_any_parquet_reader_finds_exactly_the_rows_in_the_current_folders(spark, table, warehouse):
+    logs = warehouse[DAILY_LOGS]
+    logs._publish(logs.pointer()._replace(number=97), [])
+    logs.append(table("daily_logs", {"log_id": "a"}, {"log_id": "b"}, {"log_id": "c", "log_date": day(1)}))
+    replaced, untouched = logs.folders()
+    logs.append(table("daily_logs", {"log_id": "d"}))
+    logs.upsert(table("daily_logs", {"log_id": "a", "unit": "kg"}))
 
-def test_folding_and_compacting_leave_fewer_commits_with_the_same_rows(spark, table, warehouse, monkeypatch):
-    monkeypatch.setattr("vetlake.sources.table._COMMITS_PER_FOLD", 2)
-    pets, expected = warehouse[PETS], {}
-    publish_version(spark, pets.path, Version(95, PETS.schema.simpleString(), []))
-    for step, (added, removed) in enumerate([("abc", ""), ("ad", ""), ("e", "bd"), ("b", "a"), ("e", ""), ("f", "")]):
-        rows = table("pets", *({"pet_id": pet_id, "name": str(step)} for pet_id in added))
-        pets.update(rows, instead_of=table("pets", *({"pet_id": pet_id} for pet_id in added + removed)))
-        expected = {key: name for key, name in expected.items() if key not in removed} | dict.fromkeys(added, str(step))
-        assert values(pets.read(), "pet_id", "name") == sorted(expected.items())
-    assert [commit.level for commit in latest_version(spark, pets.path).commits] == [0, 2, 0]
+    assert values(spark.read.parquet(*logs.folders())) == values(logs.read())
+    assert values(logs.read(), "log_id", "unit") == [("a", "kg"), ("b", None), ("c", None), ("d", None)]
+    assert untouched in logs.folders() and logs.superseded_folders() == [replaced]
+    assert "Join" not in plan_of(logs.read())
 
-    pets.compact()
-    assert values(pets.read(), "pet_id", "name") == sorted(expected.items())
-    assert "Join" not in plan_of(pets.read())
-    superseded = pets.superseded_folders()
-    assert len(superseded) == 9
-    assert not any(folder in path for folder in superseded for path in pets.read().inputFiles())
+    logs.replace(logs.read())
+    assert len(logs.folders()) == 2 and logs.read().count() == 4
 
 
 def test_an_existing_table_is_not_created_again_with_other_columns(spark, tmp_path):
@@ -115,26 +97,28 @@ def test_files_are_partitioned_by_utc_date_and_clustered(table, warehouse):
     rows = [{"pet_id": f"p{number * 7 % 10}", "created_at": at(hours=number % 2 * 12)} for number in range(40)]
     sessions = warehouse[TRIAGE_SESSIONS]
     sessions.append(table("triage_sessions", *rows))
-    assert sorted(path.parent.name for path in data_files(sessions)) == ["period=2026-06-10", "period=2026-06-11"]
+    assert sorted(path.parent.name for path in data_files(sessions)) == ["day=2026-06-10", "day=2026-06-11"]
     for path in data_files(sessions):
         pet_ids = pq.ParquetFile(path).read()["pet_id"].to_pylist()
         assert pet_ids == sorted(pet_ids)
 
 
-def test_one_crowded_date_is_written_by_several_tasks(spark, warehouse):
-    ids = spark.range(40_000, numPartitions=8).select(F.sha2(F.col("id").cast("string"), 256).alias("log_id"))
-    same = {"pet_id": "x", "log_date": day(0), "log_type": "note", "created_at": at()}
-    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
+def test_a_crowded_date_is_split_into_ranges_of_pets_and_a_crowded_pet_over_several_files(spark, warehouse):
+    pet_id = F.when(F.col("id") % 2 == 0, "500 hot").otherwise((F.col("id") % 1000).cast("string")).alias("pet_id")
+    ids = spark.range(40_000, numPartitions=8).select(F.sha2(F.col("id").cast("string"), 256).alias("log_id"), pet_id)
+    same = {"log_date": day(0), "log_type": "note", "created_at": at()}
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         warehouse[DAILY_LOGS].append(ids.withColumns({name: F.lit(value) for name, value in same.items()}))
-    sizes = [pq.ParquetFile(path).metadata.num_rows for path in data_files(warehouse[DAILY_LOGS])]
-    assert sum(sizes) == 40_000 and max(sizes) <= 10_000
+    files = sorted(pq.ParquetFile(path).read()["pet_id"].to_pylist() for path in data_files(warehouse[DAILY_LOGS]))
+    assert sum(map(len, files)) == 40_000 and max(map(len, files)) <= 10_000
+    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
 
 
 def test_the_first_and_last_dates_of_the_calendar_can_be_stored(table, warehouse):
     logs = warehouse[DAILY_LOGS]
     extremes = [date.min, date(1582, 10, 10), date.max]
     logs.append(table("daily_logs", *({"log_date": extreme} for extreme in extremes)))
-    assert values(logs.read(dates=logs.dates_of(logs.read())), "log_date") == extremes
+    assert values(logs.read(within=logs.dates_of(logs.read())), "log_date") == extremes
 
 
 def test_date_filters_skip_partitions_of_either_grain(spark, table, tmp_path):
@@ -142,9 +126,9 @@ def test_date_filters_skip_partitions_of_either_grain(spark, table, tmp_path):
         logs = Warehouse(spark, str(tmp_path), grain)[DAILY_LOGS]
         logs.append(table("daily_logs", *({"log_date": day(offset)} for offset in (-40, -1, 0, 30))))
     assert values(logs.read(since=day(0)), "log_date") == [day(0), day(0), day(30), day(30)]
-    assert values(logs.read(dates=[day(-1)]), "log_date") == [day(-1), day(-1)]
-    for narrowed in (logs.read(since=day(0)), logs.read(dates=[day(0)])):
-        assert "period" in plan_of(narrowed).split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert len(logs.read(since=day(0)).inputFiles()) == 4
+    opened = sorted(Path(file).parent.name for file in logs.read(within=[day(-1)]).inputFiles())
+    assert opened == ["day=2026-06-09", "month=2026-06-01"]
 
 
 def test_a_null_in_a_required_column_fails_the_write(table, warehouse):

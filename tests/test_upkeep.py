@@ -5,24 +5,26 @@ from itertools import combinations
 import pytest
 
 from tests.support import NOON, at, day, stopped_while_writing, values, vector
+from vetlake.functions.embeddings import WORD_COUNTS
 from vetlake.operators.lineage import trace_asset_lineage
 from vetlake.plans import catalogue, rollup, upkeep, vector_store
-from vetlake.plans.triage import log_sessions, run_triage
+from vetlake.plans.triage import log_sessions, run_triage, triage_photos
 from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, PETS, TRIAGE_SESSIONS, VECTORS
 
 
 def test_the_registry_gets_new_weights_and_keeps_everything_else(table, warehouse):
     pets = table("pets", {"pet_id": "x", "breed": "pug", "weight_kg": 1.0}, {"pet_id": "y", "weight_kg": 2.0})
     logs = table("daily_logs", {"log_type": "weight", "value_numeric": 4500.0, "unit": "g"})
-    upkeep.update_weights(pets, logs, warehouse)
+    warehouse[PETS].append(pets)
+    upkeep.update_weights(logs, warehouse)
     assert values(warehouse[PETS].read()) == values(pets.replace(1.0, 4.5, "weight_kg"))
 
 
 def test_only_wrong_flags_are_corrected_and_only_once(table, warehouse):
     stored = warehouse[MEDICATIONS]
     stored.append(table("medications", {"is_active": True}, {"is_active": True, "end_date": day(1)}))
-    assert upkeep.refresh_medication_flags(stored.read(), warehouse, day(2), at(days=2)).count() == 1
-    assert upkeep.refresh_medication_flags(stored.read(), warehouse, day(2), at(days=3)).isEmpty()
+    assert upkeep.refresh_medication_flags(warehouse, day(2), at(days=2)).count() == 1
+    assert upkeep.refresh_medication_flags(warehouse, day(2), at(days=3)).isEmpty()
     assert values(stored.read(), "is_active", "updated_at") == [(False, at(days=2)), (True, NOON)]
 
 
@@ -30,9 +32,10 @@ def test_retries_and_copies_are_removed_but_null_differs_from_empty(table, wareh
     first = {"event_id": "b", "extraction_confidence": 0.0}
     retry = {"event_id": "a", "extraction_confidence": -0.0, "created_at": at(seconds=1.9)}
     others = [{**first, "event_id": "c", "notes": ""}, {**first, "event_id": "d", "diagnoses": []}]
-    removed = upkeep.remove_retried_events(table("health_events", first, first, retry, *others), warehouse)
+    warehouse[HEALTH_EVENTS].append(table("health_events", first, first, retry, retry, *others))
+    removed = upkeep.remove_retried_events(warehouse)
     assert values(removed, "event_id", "kept_event_id", "delay_seconds") == [("a", "b", 1)]
-    assert upkeep.remove_retried_events(warehouse[HEALTH_EVENTS].read(), warehouse).isEmpty()
+    assert upkeep.remove_retried_events(warehouse).isEmpty()
     assert values(warehouse[HEALTH_EVENTS].read(), "event_id") == ["b", "c", "d"]
 
 
@@ -115,7 +118,7 @@ def test_refused_vectors_replace_nothing_and_are_quarantined_once(table, warehou
 
 
 def test_the_knowledge_base_follows_edits_and_ignores_reruns(table, warehouse):
-    store = warehouse[vector_store.KNOWLEDGE_CHUNKS]
+    store = warehouse[vector_store.KNOWLEDGE_CHUNKS.made_by(WORD_COUNTS.name)]
 
     def build(*texts):
         articles = table("documents", *({"text": text} for text in texts))
@@ -159,6 +162,33 @@ def test_triage_logs_each_session_once_with_only_its_own_pets_records(table, req
     assert (unanswered.retrieved_doc_ids, unanswered.urgency_level) == ([], None)
 
 
+def test_a_photo_retrieves_only_for_its_own_pet_and_every_question_is_logged_once(table, warehouse):
+    photo = {"asset_type": "photo", "storage_uri": "store://paw.jpg"}
+    assets = table("media_assets", {**photo, "asset_id": "paw", "embedding_id": "p"}, {**photo, "asset_id": "blurred"})
+    chunks = table("kb_chunks", *({"chunk_text": f"Fact {slope}", "embedding": vector(3, slope)} for slope in (9, 4)))
+    updates = table(
+        "vector_updates",
+        {"embedding_id": "p", "corpus": "photo", "embedding": vector(1)},
+        {"embedding_id": "own", "corpus": "event", "source_id": "0", "embedding": vector(4, 3)},
+    )
+    # The questions and the model's reply are made up for the test.
+    asked = table(
+        "photo_questions",
+        *[{"question_id": 0, "asset_id": "paw", "query_text": "Swollen?"}] * 2,
+        {"asset_id": "paw", "pet_id": "other", "model_response": '{"urgency_level": "monitor"}'},
+        {"asset_id": "blurred"},
+    )
+    for _ in range(2):
+        photos = triage_photos(asked, assets, chunks, updates, table("health_events", {"title": "Cut"}), warehouse, k=1)
+
+    assert values(photos, "session_id", "photo_status") == [("0", "ok"), ("2", "no_photo"), ("3", "no_vector")]
+    own, foreign, blurred = warehouse[TRIAGE_SESSIONS].read().orderBy("session_id").collect()
+    assert (own.retrieved_doc_ids, own.retrieval_score_avg) == (["1", "own"], pytest.approx((0.6 + 0.8) / 2))
+    assert "[1] Fact 4\n\n[2] Cut\n\nQuestion: Photo: store://paw.jpg\nSwollen?" in own.augmented_prompt
+    assert (foreign.user_query, foreign.retrieved_doc_ids, foreign.urgency_level) == ("", [], "monitor")
+    assert "paw.jpg" not in foreign.augmented_prompt and blurred.retrieved_doc_ids == []
+
+
 def test_sessions_are_appended_to_the_audit_log_once(table, requests, warehouse):
     warehouse[TRIAGE_SESSIONS].append(table("triage_sessions", {"session_id": "unanswered", "model_response": "old"}))
     assert values(log_sessions(requests, warehouse), "session_id") == ["q"]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, plan_of, run_sql, values, vector
+from tests.support import assert_same_table, at, plan_of, run_sql, stopped_while_writing, values, vector
 from vetlake.functions.text import label_set
 from vetlake.operators import photos
 from vetlake.operators.components import connected_groups
@@ -43,6 +43,11 @@ def as_frame(spark, key, matrix, **columns):
     return spark.createDataFrame(rows[::-1])
 
 
+def as_updates(spark, matrix, corpora=None, number=0):
+    vectors = as_frame(spark, "embedding_id", matrix, corpus=corpora or ["event"] * len(matrix))
+    return vectors.withColumns({"update_id": F.lit(number).cast("bigint"), "updated_at": F.lit(at(days=number))})
+
+
 def brute_force(queries, candidates, allowed=lambda query, candidate: True):
     """``(query, rank, candidate, score)`` for the best five of each query."""
     for query, scores in enumerate(unit(queries) @ unit(candidates).T):
@@ -114,7 +119,7 @@ def test_cells_settle_and_stay_balanced_around_a_heap_of_near_copies(spark, ware
     heap = clustered(5, 1) + np.random.default_rng(6).normal(size=(3000, 64)).astype(np.float32) / 1000
     matrix = np.vstack([clustered(7, 6000), heap])
     index = VectorIndex(warehouse)
-    index.build(as_frame(spark, "embedding_id", matrix, corpus=["event"] * len(matrix)), n_cells=64)
+    index.build(as_updates(spark, matrix), n_cells=64)
 
     _, cells, similarities = map(np.array, zip(*values(index.vectors(), "embedding_id", "cell", "similarity")))
     used, own, sizes = np.unique(cells, return_inverse=True, return_counts=True)
@@ -123,16 +128,16 @@ def test_cells_settle_and_stay_balanced_around_a_heap_of_near_copies(spark, ware
     assert (cosines.max(axis=1) <= similarities + 0.001).mean() >= 0.95
     assert 32 <= len(used) and used.max() < 64 and sizes.max() <= len(matrix) / 4
 
-    one_cell = index.vectors().where(F.col("cell") == int(used[0])).select(F.input_file_name().alias("file"))
-    assert all(f"/cell={used[0]}/" in path for path in values(one_cell, "file"))
+    assert values(index.vectors([int(used[0])]), "cell") == [used[0]] * sizes[0]
 
 
 def test_a_rebuilt_index_is_exact_when_every_cell_is_probed(spark, warehouse):
     queries, matrix = clustered(8, 30), clustered(9, 300)
     corpora = ["event", "photo"] * 150
-    VectorIndex(warehouse).build(as_frame(spark, "embedding_id", clustered(10, 400), corpus=["event"] * 400))
-    VectorIndex(warehouse).build(as_frame(spark, "embedding_id", matrix, corpus=corpora))
-    found = VectorIndex(warehouse).search(as_frame(spark, "query_id", queries, corpus=corpora[:30]), n_probe=1000)
+    VectorIndex(warehouse).build(as_updates(spark, clustered(10, 400)))
+    VectorIndex(warehouse).build(as_updates(spark, matrix, corpora), list_vectors=4)
+    asked = as_frame(spark, "query_id", queries, corpus=corpora[:30])
+    found = VectorIndex(warehouse).search(asked, probed_cells=1000, probed_lists=1000)
     assert hits(found) == list(brute_force(queries, matrix, lambda query, other: corpora[query] == corpora[other]))
 
 
@@ -140,7 +145,10 @@ def test_tuning_keeps_recall_up_for_new_queries_on_vectors_without_structure(spa
     matrix, typical, queries = (clustered(seed, n, spread=100) for seed, n in [(11, 2000), (12, 200), (13, 100)])
     index = VectorIndex(warehouse)
     tuning = as_frame(spark, "query_id", typical, corpus=["event"] * 200)
-    index.build(as_frame(spark, "embedding_id", matrix, corpus=["event"] * 2000), typical_queries=tuning)
+    index.build(as_updates(spark, matrix), n_cells=4, list_vectors=20)
+    index.tune(tuning)
+    list_sizes = values(index.vectors().groupBy("cell", "list").count(), "count")
+    assert len(list_sizes) >= 90 and max(list_sizes) <= 60
     found = values(
         index.search(as_frame(spark, "query_id", queries, corpus=["event"] * 100)), "query_id", "embedding_id"
     )
@@ -148,10 +156,42 @@ def test_tuning_keeps_recall_up_for_new_queries_on_vectors_without_structure(spa
     assert len(exact.intersection(found)) >= 0.9 * len(exact)
 
 
-def test_indexed_search_finds_most_of_the_exact_answer_on_the_sample_tables(spark, sample_dir):
-    scores = run_sql(vectors_sql.EXACT_CORPUS_SCORES, sample_dir).to_pandas()
+def test_an_upsert_survives_a_stop_and_changes_only_the_cells_that_it_touches(spark, warehouse):
+    matrix, index = clustered(14, 400), VectorIndex(warehouse)
+    assert index.upsert(as_updates(spark, matrix))
+    files, cell_of = set(index.vectors().inputFiles()), dict(values(index.vectors(), "embedding_id", "cell"))
+    # The first vector is replaced by a copy of another, in a corpus that is new; the second by an unusable one.
+    load = as_updates(spark, np.vstack([matrix[7], 0 * matrix[7]]), ["photo"] * 2, number=1)
+
+    with stopped_while_writing(f"index_vectors/{index.centres.read().first().build}"):
+        index.upsert(load)
+    assert set(index.vectors().inputFiles()) == files
+    assert index.upsert(load) and not index.upsert(load) and not index.upsert(as_updates(spark, matrix))
+
+    assert all(f"/part={cell_of[name(0)]}/" in path for path in files.difference(index.vectors().inputFiles()))
+    assert values(index.vectors(), "embedding_id") == sorted(cell_of)
+    found = index.search(as_frame(spark, "query_id", matrix[[0, 7]], corpus=["event", "photo"]))
+    assert values(found.where(F.col("embedding_id") == name(0)), "query_id", "update_id") == [(name(1), 1)]
+    assert values(warehouse.quarantine("vector_updates").read(), "reason") == ["all_zero"]
+
+
+def test_indexed_search_finds_most_of_the_exact_answer_before_and_after_an_upsert(spark, sample_dir, warehouse):
+    staged = vectors.upsert_vector_index(spark, sample_dir, warehouse).toArrow().to_pandas()
+    first_load = "(SELECT * FROM vector_updates WHERE updated_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')"
+    before, after = (
+        run_sql(vectors_sql.EXACT_CORPUS_SCORES.replace("vector_updates", updates), sample_dir).to_pandas()
+        for updates in (first_load, "vector_updates")
+    )
+    assert_mostly_exact(staged[staged.stage == "before"], before)
+    assert_mostly_exact(staged[staged.stage == "after"], after)
+
+    files = VectorIndex(warehouse).vectors().inputFiles()
+    assert_mostly_exact(vectors.indexed_topk(spark, sample_dir, warehouse).toArrow().to_pandas(), after)
+    assert VectorIndex(warehouse).vectors().inputFiles() == files
+
+
+def assert_mostly_exact(returned, scores):
     exact = scores.sort_values("score").groupby("request_id").tail(5)
-    returned = vectors.indexed_topk(spark, sample_dir).toArrow().to_pandas()
     found = returned.merge(scores, on=["request_id", "embedding_id"], suffixes=("", "_true"), validate="1:1")
     assert len(found) == len(returned) and np.allclose(found.score, found.score_true)
 

@@ -6,14 +6,18 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vetlake import queries
+from vetlake.functions.embeddings import WORD_COUNTS
 from vetlake.operators.monitoring import partition_report
+from vetlake.operators.vectors import corpus_searches
 from vetlake.plans import enrichment, ingest, load, log_entries, rollup, vector_store
-from vetlake.plans.triage import run_triage
+from vetlake.plans.triage import run_triage, triage_from_warehouse
 from vetlake.plans.upload import RAW_FILES, upload_files
+from vetlake.plans.vector_index import VectorIndex
 from vetlake.schemas import CORE_TABLES, DLP_FINDINGS, VECTORS
 from vetlake.session import build_session
 from vetlake.sources.folder import SourceFolder
@@ -27,7 +31,7 @@ from vetlake.streaming.runner import POLL_SECONDS
 # Each streaming job with the input tables that it reads as streams.
 STREAMS = {
     "inbox": (uploads.consume_into_inbox, ["queue_messages"]),
-    "ingestion": (uploads.ingest_continuously, ["queue_messages"]),
+    "ingestion": (uploads.ingest_continuously, ["queue_messages", "document_texts"]),
     "stalled-uploads": (uploads.watch_stalled_uploads, ["queue_messages", "document_texts"]),
     "log-entries": (logs.consume_log_entries, ["queue_messages"]),
     "symptom-episodes": (logs.track_symptom_episodes, ["daily_logs"]),
@@ -35,22 +39,24 @@ STREAMS = {
     "triage-monitor": (triage.monitor_triage, ["triage_sessions"]),
 }
 
-# The warehouse's tables, apart from the vector index and the quarantine.
+# The warehouse's tables, apart from the vector index, the quarantine and what supplied models made.
 TABLES = (
     *CORE_TABLES,
     RAW_FILES,
     VECTORS,
+    VECTORS.made_by(WORD_COUNTS.name),
     DLP_FINDINGS,
     enrichment.PDF_READINGS,
     enrichment.MODEL_REPLIES,
     enrichment.TRANSCRIPTS,
     ingest.INGESTION_JOURNAL,
+    ingest.TEXT_JOURNAL,
     log_entries.QUEUED_LOGS,
+    log_entries.VALID_LOG_ENTRIES,
     rollup.DAILY_SUMMARY,
     rollup.SUMMARISED_LOGS,
-    vector_store.KNOWLEDGE_CHUNKS,
+    vector_store.KNOWLEDGE_CHUNKS.made_by(WORD_COUNTS.name),
     uploads.INBOX,
-    uploads.FIRST_READINGS,
     uploads.STALLED_UPLOADS,
     logs.SYMPTOM_LOGS,
     logs.SYMPTOM_DAYS,
@@ -85,23 +91,40 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Validate, store and announce the files that a manifest lists."""
-    waiting = materialise(waiting_uploads(read_manifest(spark, options.manifest), options.root, datetime.now(UTC)))
-    return upload_files(waiting, options.landing, options.queue, options.grain)
+    waiting = partial(waiting_uploads, read_manifest(spark, options.manifest), options.root, datetime.now(UTC))
+    listing = materialise(waiting(with_content=False))
+    return upload_files(waiting(), options.landing, options.queue, options.grain, listing)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest every announced document that is new or has been scanned again."""
     source, warehouse = SourceFolder(spark, options.source), _warehouse(spark, options)
     queue = UploadQueue(spark, options.queue).deliveries() if options.queue else source["queue_messages"]
-    ingest.ingest_documents(queue, source["document_texts"], warehouse, datetime.now(UTC))
+    ingest.Ingestion(warehouse, datetime.now(UTC)).from_queue(queue, source["document_texts"])
     return ingest.ingestion_report(warehouse)
 
 
 def _triage(spark: SparkSession, options: Namespace) -> None:
-    """Take new symptom questions through retrieval into the warehouse's audit log."""
-    source = SourceFolder(spark, options.source)
-    tables = (source[name] for name in ("search_requests", "kb_chunks", "vector_updates", "health_events"))
-    run_triage(*tables, _warehouse(spark, options), options.results)
+    """Answer new symptom questions from the warehouse's ingested records and knowledge, into its audit log."""
+    source, warehouse = SourceFolder(spark, options.source), _warehouse(spark, options)
+    if options.source_vectors:
+        tables = (source[name] for name in ("search_requests", "kb_chunks", "vector_updates", "health_events"))
+        run_triage(*tables, warehouse, options.results)
+    else:
+        triage_from_warehouse(source["search_requests"], warehouse, options.results)
+
+
+def _index(spark: SparkSession, options: Namespace) -> None:
+    """Upsert the source folder's vector updates into the warehouse's index, and tune it to the folder's requests."""
+    source, index = SourceFolder(spark, options.source), VectorIndex(_warehouse(spark, options))
+    (index.build if options.rebuild else index.upsert)(source["vector_updates"])
+    index.tune(corpus_searches(source["search_requests"]))
+
+
+def _search(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Look up the source folder's requests in the warehouse's index."""
+    searches = corpus_searches(SourceFolder(spark, options.source)["search_requests"])
+    return VectorIndex(_warehouse(spark, options)).search(searches, options.results)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -111,16 +134,14 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     given = {"queue_messages": UploadQueue(spark, options.queue).deliveries(streaming=True)} if options.queue else {}
     streams = [given[name] if name in given else source.stream(name) for name in tables]
     poll_seconds = None if options.drain else options.poll_seconds
-    settings = {"warehouse": _warehouse(spark, options), "poll_seconds": poll_seconds}
-    if job is uploads.ingest_continuously:
-        settings["read_scans"] = lambda: source["document_texts"]
-    job(*streams, **settings).awaitTermination()
+    job(*streams, warehouse=_warehouse(spark, options), poll_seconds=poll_seconds).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run any function of ``vetlake.queries`` on the source folder."""
     query = queries.by_name()[options.name]
-    given = {"location": options.warehouse, "as_of": options.as_of, "now": datetime.now(UTC)}
+    location = options.warehouse and _warehouse(spark, options)
+    given = {"location": location, "as_of": options.as_of, "now": datetime.now(UTC)}
     accepted = inspect.signature(query).parameters
     return query(spark, options.source, **{name: value for name, value in given.items() if name in accepted})
 
@@ -137,14 +158,13 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite each updated table as a single commit, and print the folders that are no longer in use."""
+def _rewrite(spark: SparkSession, options: Namespace) -> None:
+    """Write tables anew after many small changes, and print the folders that are no longer in use."""
     warehouse = _warehouse(spark, options)
     for table in [*(warehouse[spec] for spec in TABLES), *map(warehouse.quarantine, warehouse.quarantine_subjects())]:
-        if not options.table or table.spec.name in options.table:
-            table.compact()
-            for folder in table.superseded_folders():
-                print(folder)
+        if not table.is_new() and (not options.table or table.spec.name in options.table):
+            table.replace(table.read())
+            print(*table.superseded_folders(), sep="\n")
 
 
 def _parser() -> ArgumentParser:
@@ -167,9 +187,14 @@ def _parser() -> ArgumentParser:
     command("load", _load, "source", "warehouse")
     command("upload", _upload, "manifest", "root", "landing", "queue")
     command("ingest", _ingest, "source", "warehouse").add_argument("--queue", help=queue_help)
-    command("triage", _triage, "source", "warehouse").add_argument("--results", type=int, default=5)
+    command("index", _index, "source", "warehouse").add_argument("--rebuild", action="store_true")
+    command("search", _search, "source", "warehouse").add_argument("--results", type=int, default=5)
     command("sql", _sql, "warehouse").add_argument("statement")
 
+    questions = command("triage", _triage, "source", "warehouse")
+    questions.add_argument("--results", type=int, default=5)
+    questions.add_argument("--source-vectors", action="store_true", help="retrieve from the source folder instead")
+
     stream = command("stream", _stream, "source", "warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--queue", help=queue_help)
@@ -180,6 +205,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=queries.by_name(), metavar="name", help="one of %(choices)s")
     query.add_argument("--warehouse", metavar="LOCATION", help="keep what the query writes here")
 
-    compact = command("compact", _compact, "warehouse")
-    compact.add_argument("--table", action="append", choices=[spec.name for spec in TABLES])
+    rewrite = command("rewrite", _rewrite, "warehouse")
+    rewrite.add_argument("--table", action="append", choices=[spec.name for spec in TABLES])
     return parser

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,13 @@ from vetlake.schemas import EMBEDDING_SIZE
 EMBEDDED_RECORD_CHARS = 2000
 
 
+class Embedder(NamedTuple):
+    """A function from texts to vectors, and the name under which its vectors are kept apart from all others."""
+
+    name: str
+    embed: Callable[[Column], Column]
+
+
 def refusal_reason(embedding: Column) -> Column:
     """Why an embedding cannot be compared with others, or null if it can."""
     is_finite = F.forall(embedding, lambda element: F.abs(element) < float("inf"))
@@ -35,6 +45,11 @@ def event_text(title: Column, diagnoses: Column, record_text: Column) -> Column:
     return join_present(title, F.array_join(diagnoses, " "), F.substring(record_text, 1, EMBEDDED_RECORD_CHARS))
 
 
+def has_word(text: Column) -> Column:
+    """Whether ``text`` has anything to embed."""
+    return text.rlike(r"[\p{L}\p{Nd}]")
+
+
 def word_count_vector(text: Column) -> Column:
     """The counts of the words of ``text`` in 64 hash buckets, scaled to length 1. Null without words.
 
@@ -58,3 +73,6 @@ def word_count_vector(text: Column) -> Column:
     # One character per word makes counting a bucket a scan of bytes, with no shuffle and no lambda per word.
     marks = F.array_join(F.transform(words(text), lambda word: F.char(bucket(word))), "")
     return let(let(marks, count_buckets), scale)
+
+
+WORD_COUNTS = Embedder("word_counts", word_count_vector)

@@ -5,7 +5,6 @@ This is the inverted file of Jégou, Douze and Schmid (2011), trained by spheric
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,18 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetlake.functions.binding import record
+from vetlake.functions.embeddings import is_usable
 from vetlake.functions.text import or_empty
-from vetlake.operators.similarity import nearest
-from vetlake.operators.tiles import unit_vectors
+from vetlake.operators.groups import lookup
+from vetlake.operators.similarity import nearest, nearest_in_scope
+from vetlake.operators.tiles import unit_vectors, with_scope_sizes
 from vetlake.schemas import EMBEDDING_SIZE
 from vetlake.sources.scratch import materialise
 
-# The centres travel with every task. This many take 2 MB.
+# The centres travel with every task. This many take 2 MB. Finer division is left to the lists within each cell.
 MAX_CELLS = 4096
 
 _ROWS_AT_ONCE = 2048
-_SEED_ROWS_PER_CELL = 64
-_SEED_PASSES = 12
 # A vector is unsettled while another cell's centre is nearer than its own by more than this cosine.
 _TOLERANCE = 0.001
 
@@ -39,35 +38,16 @@ class Cells(NamedTuple):
     sizes: np.ndarray
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows for tuning, picked by the hash of a unique ``key``, so the same on every run."""
-    one_in = max(1, rows.count() // (2 * size))
-    return rows.where(F.pmod(F.xxhash64(key), one_in) == 0).orderBy(F.hash(key), key).limit(size)
-
-
-def seed_centres(vectors: DataFrame, key: str, n_cells: int) -> np.ndarray:
-    """Up to ``n_cells`` rough centres from a bounded sample. Regions with more distinct directions get more."""
-    drawn = bounded_sample(vectors, key, n_cells * _SEED_ROWS_PER_CELL).select("embedding").toArrow()
-    directions = np.unique(unit_vectors(drawn["embedding"].combine_chunks()).round(7), axis=0)
-    sample = np.random.default_rng(0).permutation(_directions(directions))
-    centres = sample[:n_cells]
-    if len(sample) > n_cells:
-        parts = np.array_split(np.arange(len(sample)), len(sample) // _ROWS_AT_ONCE + 1)
-        for _ in range(_SEED_PASSES):
-            own = np.concatenate([_choose(sample[part] @ centres.T, part) for part in parts])
-            centres = _directions(_sums_by_cell(sample, own, n_cells))
-    return centres
-
-
-def train_cells(vectors: DataFrame, n_cells: int, unsettled_share: float = 0.03, max_passes: int = 100) -> Cells:
+def train_cells(vectors: DataFrame, n_cells: int, unsettled_share: float = 0.03, max_passes: int = 200) -> Cells:
     """At most ``n_cells`` cells for ``vectors``, which have an ``embedding_id`` and a usable ``embedding``.
 
-    A bounded sample gives the starting centres. Passes over all vectors then move them until no more than
+    Starting centres are drawn from all vectors. Passes over all vectors then move them until no more than
     ``unsettled_share`` would rather be elsewhere. A pass shuffles only one sum per cell and task.
     """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    anchors = seed_centres(vectors, "embedding_id", n_cells)
+    seeds = _draw(vectors, F.lit(n_cells), []).toArrow().sort_by("list")
+    anchors = unit_vectors(seeds["embedding"].combine_chunks())
     cells = Cells(anchors, anchors, np.zeros(len(anchors), dtype=np.int64))
     if not len(anchors):
         return cells
@@ -78,8 +58,37 @@ def train_cells(vectors: DataFrame, n_cells: int, unsettled_share: float = 0.03,
         if n_unsettled <= unsettled_share * cells.sizes.sum():
             return cells
         cells = improved
-    logging.getLogger(__name__).warning("The cells had not settled after %d passes.", max_passes)
-    return cells
+    raise RuntimeError(f"The cells had not settled after {max_passes} passes.")
+
+
+def train_lists(vectors: DataFrame, scope: Sequence[str], list_vectors: int) -> DataFrame:
+    """Divide each ``scope`` into lists of about ``list_vectors``: a row per ``list``, with its centre as ``embedding``.
+
+    Centres are drawn from the vectors and then moved to the mean of those nearest to them. They stay a table
+    throughout, so there can be any number of them.
+    """
+    sizes = vectors.groupBy(*scope).agg(F.ceil(F.count("*") / list_vectors).alias("n_lists"))
+    seeds = materialise(_draw(lookup(vectors, sizes, scope, "inner"), F.col("n_lists"), scope))
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, element: total + F.pow(element, 2)))
+    listed = assign_lists(vectors, seeds, scope).withColumn("length", length)
+    elements = (F.sum(F.col("embedding")[place] / F.col("length")) for place in range(EMBEDDING_SIZE))
+    means = listed.groupBy(*scope, "list").agg(F.array(*elements).cast("array<float>").alias("direction"))
+    centre = F.when(is_usable(F.col("direction")), F.col("direction")).otherwise(F.col("embedding"))
+    return seeds.join(means, [*scope, "list"]).select(*scope, "list", centre.alias("embedding"))
+
+
+def assign_lists(vectors: DataFrame, lists: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add the nearest ``list`` of its scope to each vector."""
+    queries = vectors.select(F.col("embedding_id").alias("query_id"), *scope, "embedding")
+    chosen = nearest_in_scope(*with_scope_sizes(queries, lists, scope), 1, scope)
+    return vectors.join(chosen.select(F.col("query_id").alias("embedding_id"), "list"), "embedding_id")
+
+
+def _draw(vectors: DataFrame, n: Column, scope: Sequence[str]) -> DataFrame:
+    """Up to ``n`` different embeddings per scope, numbered as ``list``. Copies have no better chance than one."""
+    number = F.pmod(F.xxhash64("embedding"), n).alias("list")
+    drawn = F.min(F.struct(F.hash("embedding"), "embedding"))["embedding"]
+    return vectors.groupBy(*scope, number).agg(drawn.alias("embedding"))
 
 
 def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
@@ -87,7 +96,7 @@ def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
     columns = vectors.columns
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_pieces(batches):
+        for batch in in_pieces(batches):
             units = unit_vectors(batch["embedding"])
             own = _choose(units @ cells.anchors.T, batch["_salt"].to_numpy())
             similarity = np.einsum("ij,ij->i", units, cells.centres[own])
@@ -103,7 +112,7 @@ def order_cells(queries: DataFrame, numbers: np.ndarray, centres: np.ndarray, n_
     width = min(n_probe, len(numbers))
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_pieces(batches):
+        for batch in in_pieces(batches):
             nearest_first = np.argsort(-unit_vectors(batch["embedding"]) @ centres.T, axis=1, kind="stable")
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
             listed = numbers[nearest_first[:, :width]].astype(np.int32).ravel()
@@ -113,12 +122,6 @@ def order_cells(queries: DataFrame, numbers: np.ndarray, centres: np.ndarray, n_
     return queries.mapInArrow(order, schema)
 
 
-def probe_depths(queries: DataFrame, exact_hits: DataFrame, cells: Cells) -> DataFrame:
-    """Each exact hit, which names its ``cell``, with the ``depth``: how many cells its query examines to reach it."""
-    ordered = _order_used_cells(queries, cells).drop("embedding")
-    return exact_hits.join(ordered, "query_id").withColumn("depth", F.array_position("cells", F.col("cell")))
-
-
 def recall_curve(queries: DataFrame, vectors: DataFrame, n_cells: int, probes: Sequence[int], k: int = 5) -> DataFrame:
     """For each number of cells examined, the share of the true ``k`` nearest found and of all vectors scanned."""
     queries = materialise(queries.select("query_id", "embedding"))
@@ -150,7 +153,7 @@ def _order_used_cells(queries: DataFrame, cells: Cells) -> DataFrame:
     return order_cells(queries, used, cells.centres[used], len(used))
 
 
-def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Few enough rows at a time that their cosines with every centre take little memory."""
     for batch in batches:
         yield from (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
@@ -182,7 +185,7 @@ def _improve(vectors: DataFrame, cells: Cells) -> tuple[Cells, int]:
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_cells, EMBEDDING_SIZE + 2))
-        for batch in _in_pieces(batches):
+        for batch in in_pieces(batches):
             units, salts = unit_vectors(batch["embedding"]), batch["_salt"].to_numpy()
             cosines = units @ cells.centres.T
             with_own = cosines[np.arange(len(units)), _choose(units @ cells.anchors.T, salts)]

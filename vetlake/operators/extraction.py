@@ -111,16 +111,39 @@ def score_extractions(scans: DataFrame) -> DataFrame:
 
     A low share points to a reply that was made up or to text that was misread.
     """
+    valid = parse_extractions(scans).where(F.col("status") == "ok")
+    return valid.select("scan_id", "model_version", unpack(_support()))
+
+
+def _support() -> Column:
+    """For a row with an event and its ``ocr_text``: ``n_values``, the ``unsupported`` ones and the ``confidence``."""
     stated = F.array(F.col("event_date").cast("string"), "provider_name")
     claims = label_set(F.concat(stated, "diagnoses", "procedures", "vaccines", "medications.name"))
 
     def check(given: Column) -> Column:
+        n_values = F.size(given["claims"])
         unsupported = F.filter(given["claims"], lambda claim: ~given["text"].contains(claim))
-        return record(n_values=F.size(given["claims"]), unsupported=unsupported)
+        confidence = (n_values - F.size(unsupported)) / n_values
+        return record(n_values=n_values, unsupported=unsupported, confidence=confidence)
+
+    return let(record(claims=claims, text=F.lower(F.coalesce("ocr_text", F.lit("")))), check)
+
 
-    checked = let(record(claims=claims, text=F.lower(F.coalesce("ocr_text", F.lit("")))), check)
-    scored = parse_extractions(scans).where(F.col("status") == "ok").select("scan_id", "model_version", unpack(checked))
-    return scored.withColumn("confidence", (F.col("n_values") - F.size("unsupported")) / F.col("n_values"))
+def best_extractions(announced: DataFrame, scans: DataFrame) -> DataFrame:
+    """Extract each announced file from its last scan with text and a valid reply, or else by rules from its last text.
+
+    A reply's ``extraction_confidence`` is that of ``score_extractions``; rules give none. A file without any text has
+    the status ``no_text``.
+    """
+    reply = parse_extraction_reply(F.col("model_response"))
+    readable = scans.where(has_text(F.col("ocr_text"))).select("asset_id", *SCAN_ORDER, "ocr_text", "model_response")
+    judged = readable.withColumn("is_valid", reply["status"] == "ok")
+    best = greatest_rows(judged, ["asset_id"], ["is_valid", *SCAN_ORDER])
+    event = F.when(F.col("is_valid"), reply).otherwise(_checked_labels(F.col("ocr_text")))
+    extracted = announced.join(best, "asset_id", "left").select("*", unpack(event))
+    return extracted.replace("unreadable", "no_text", "status").withColumn(
+        "extraction_confidence", F.when(F.col("is_valid"), _support()["confidence"])
+    )
 
 
 def recover_failed_extractions(scans: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def on_topic(queue: DataFrame, topic: str) -> DataFrame:
 
 
 def encode_upload_messages(accepted: DataFrame) -> DataFrame:
-    """``asset_id`` and the one-line JSON ``message`` that announces each accepted upload."""
+    """Add the one-line JSON ``message`` that announces each accepted upload."""
     described = accepted.withColumns({"uploaded_at": iso_time(F.col("uploaded_at")), "source": F.lit(UPLOAD_SOURCE)})
-    return described.select("asset_id", F.to_json(F.struct(*UPLOAD_FIELDS)).alias("message"))
+    return described.withColumn("message", F.to_json(F.struct(*UPLOAD_FIELDS)))
 
 
 def upload_fields(message: Column) -> Column:

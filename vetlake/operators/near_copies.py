@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from math import sqrt
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetlake.operators.cells import seed_centres
+from vetlake.operators.cells import MAX_CELLS, in_pieces, train_cells
 from vetlake.operators.groups import lookup, split_large_groups, union_all
 from vetlake.operators.similarity import SCORE_SCALE
 from vetlake.operators.tiles import BLOCK_ROWS, Blocks, block_of, score_slabs, tiles, unit_vectors, with_scope_sizes
 from vetlake.sources.scratch import materialise
 
-_N_PIVOTS = 64
+_LEAST_PIVOTS = 64
 _SLACK = 1e-9
 
 
@@ -30,11 +30,15 @@ def similarity_links(
     """
     least_score = (round(threshold * SCORE_SCALE) - 0.5) / SCORE_SCALE
     items = items.select(*scope, F.col(key).alias("id"), "embedding")
-    ordinary, crowded, _ = split_large_groups(items, scope, block_rows, census=items)
+    ordinary, crowded, n_crowded = split_large_groups(items, scope, block_rows, census=items)
     blocks = ordinary.groupBy(*scope).agg(block_of(F.struct("id", "embedding")).alias("queries"))
     whole_scopes = blocks.where(F.size("queries") > 1).select("queries", F.col("queries").alias("candidates"))
     links = _link_tiles(whole_scopes, least_score)
-    return links if crowded is None else union_all(links, _link_crowded(crowded, scope, least_score, block_rows))
+    if crowded is None:
+        return links
+    crowded = materialise(crowded)
+    pivots = _pivots(crowded, n_crowded, least_score)
+    return union_all(links, _link_crowded(crowded, scope, pivots, least_score, block_rows))
 
 
 def _link_tiles(tiled: DataFrame, least_score: float) -> DataFrame:
@@ -69,7 +73,9 @@ def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _link_crowded(items: DataFrame, scope: Sequence[str], least_score: float, block_rows: int) -> DataFrame:
+def _link_crowded(
+    items: DataFrame, scope: Sequence[str], pivots: np.ndarray, least_score: float, block_rows: int
+) -> DataFrame:
     """Compare each item only with the residents of the few cells that could hold a partner for it.
 
     An item resides in the cell of its nearest pivot. Of two partners in different cells, one lies within half the
@@ -78,7 +84,7 @@ def _link_crowded(items: DataFrame, scope: Sequence[str], least_score: float, bl
     heap of near copies costs no comparisons among its members.
     """
     in_cell = [*scope, "cell"]
-    placed = materialise(_place(items, _pivots(items, least_score), least_score))
+    placed = materialise(_place(items, pivots, least_score))
     residents = placed.select(*in_cell, "id", "embedding")
     visitors = placed.select(*scope, F.explode("visits").alias("cell"), "id", "embedding")
     compared = _link_tiles(tiles(*with_scope_sizes(visitors, residents, in_cell), in_cell, block_rows), least_score)
@@ -88,9 +94,14 @@ def _link_crowded(items: DataFrame, scope: Sequence[str], least_score: float, bl
     return union_all(compared, unseen.select("a", "b"))
 
 
-def _pivots(items: DataFrame, least_score: float) -> np.ndarray:
-    """Any pivots give the same links. Keeping them apart gives a heap of near copies a single one."""
-    centres = seed_centres(items, "id", _N_PIVOTS)
+def _pivots(items: DataFrame, n_items: int, least_score: float) -> np.ndarray:
+    """Any pivots of length 1 give the same links. Keeping them apart gives a heap of near copies a single one.
+
+    About as many pivots as a cell has items balances the cost of placing an item against that of comparing it.
+    """
+    n_pivots = min(max(isqrt(n_items), _LEAST_PIVOTS), MAX_CELLS)
+    centres = train_cells(items.withColumnRenamed("id", "embedding_id"), n_pivots, unsettled_share=0.25).centres
+    centres[~centres.any(axis=1), 0] = 1
     repeats_earlier = np.tril(centres @ centres.T >= least_score, k=-1).any(axis=1)
     return centres[~repeats_earlier]
 
@@ -98,14 +109,14 @@ def _pivots(items: DataFrame, least_score: float) -> np.ndarray:
 def _place(items: DataFrame, pivots: np.ndarray, least_score: float) -> DataFrame:
     half_distance = sqrt(2 - 2 * least_score) / 2
     core_score = sqrt((1 + least_score) / 2) + _SLACK
-    reach = half_distance * np.linalg.norm(pivots[:, None] - pivots[None], axis=2) + _SLACK
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             scores = unit_vectors(batch["embedding"]) @ pivots.T
             home, best = scores.argmax(axis=1), scores.max(axis=1)
             is_core = best >= core_score
-            visits = best[:, None] - scores <= reach[home]
+            between_pivots = np.sqrt(2 + _SLACK - 2 * pivots[home] @ pivots.T)
+            visits = best[:, None] - scores <= half_distance * between_pivots + _SLACK
             visits[is_core, home[is_core]] = False
             listed = pa.ListArray.from_arrays(np.r_[0, visits.sum(axis=1).cumsum()], np.nonzero(visits)[1])
             names = [*batch.schema.names, "cell", "is_core", "visits"]

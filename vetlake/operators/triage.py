@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,23 @@ def triage_questions(requests: DataFrame) -> DataFrame:
     return renamed.drop("kind", "taken_from", "taken_to", "tag", "place")
 
 
+def photo_questions(asked: DataFrame, assets: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each question that names a photo once, like ``triage_questions``, with that photo's vector as its embedding.
+
+    ``photo_status`` is ``no_photo`` unless the asset is a photo of the same pet, then ``no_vector`` unless it has a
+    current vector, and else ``ok``. Only the pet's own photo has its address put in ``user_query``.
+    """
+    photos = assets.where("asset_type = 'photo'").select("asset_id", "pet_id", "storage_uri", "embedding_id").distinct()
+    shown = lookup(asked.dropDuplicates(["question_id"]), photos, ["asset_id", "pet_id"])
+    wanted = lookup(updates, shown.select("embedding_id").distinct(), ["embedding_id"], "left_semi")
+    status = F.when(F.isnull("storage_uri"), "no_photo").when(F.isnull("embedding"), "no_vector").otherwise("ok")
+    wording = F.concat_ws("\n", F.concat(F.lit("Photo: "), "storage_uri"), F.nullif("query_text", F.lit("")))
+    questions = lookup(shown, current_vectors(wanted, "embedding"), ["embedding_id"]).withColumns(
+        {"session_id": F.col("question_id").cast("string"), "user_query": wording, "photo_status": status}
+    )
+    return questions.drop("question_id", "query_text", "storage_uri", "embedding_id")
+
+
 def searchable(questions: DataFrame) -> DataFrame:
     """The questions whose embedding can be compared, as queries for a vector search."""
     usable = questions.where(is_usable(F.col("embedding")))
@@ -37,32 +56,41 @@ def search_knowledge(questions: DataFrame, chunks: DataFrame, k: int = 5) -> Dat
     return nearest(searchable(questions), knowledge_vectors(chunks), k)
 
 
-def search_history(questions: DataFrame, updates: DataFrame, events: DataFrame, k: int = 5) -> DataFrame:
+def search_history(
+    questions: DataFrame, updates: DataFrame, events: DataFrame, k: int = 5, ties_by: Sequence[str] = ()
+) -> DataFrame:
     """Exactly the ``k`` vectors of its pet's own events that are most similar to each question.
 
     Whose record a vector is follows from the event, never from the vector's own ``pet_id``, which may be wrong.
+    Ties go by the events' columns ``ties_by``, then by the vectors' ids.
     """
-    records = events.select("event_id", "pet_id").distinct()
+    records = events.select(*ties_by, "event_id", "pet_id").distinct()
     queries, records = with_scope_sizes(searchable(questions), records, ["pet_id"])
     vectors = current_vectors(updates, "corpus", "source_id", "embedding").where(F.col("corpus") == "event")
     history = lookup(vectors.withColumnRenamed("source_id", "event_id"), records, ["event_id"], "inner")
-    return nearest_in_scope(queries, history.select("embedding_id", *records.columns, "embedding"), k, ["pet_id"])
+    candidates = history.select(*ties_by, "embedding_id", *records.drop(*ties_by).columns, "embedding")
+    return nearest_in_scope(queries, candidates, k, ["pet_id"])
 
 
 def assemble_context(
-    questions: DataFrame, chunks: DataFrame, updates: DataFrame, events: DataFrame, k: int = 5
+    questions: DataFrame,
+    chunks: DataFrame,
+    updates: DataFrame,
+    events: DataFrame,
+    k: int = 5,
+    ties_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add what each question retrieves, ``k`` knowledge chunks and then ``k`` of the pet's records, and its prompt.
 
     The new columns are ``retrieved_doc_ids``, ``context_texts``, ``retrieval_score_avg`` and ``augmented_prompt``.
-    Texts are fetched after ranking, so they never travel with the vectors.
+    Texts are fetched after ranking, so they never travel with the vectors. ``questions`` is read several times.
     """
     chunk_texts = chunks.select("embedding_id", F.col("chunk_text").alias("text"))
     record_text = F.concat_ws(" ", "title", F.when(has_text(F.col("description")), F.col("description")))
     asked_about = lookup(events, questions.select("pet_id").distinct(), ["pet_id"], "left_semi")
     record_texts = asked_about.select("event_id", record_text.alias("text")).dropDuplicates(["event_id"])
     knowledge = lookup(search_knowledge(questions, chunks, k), chunk_texts, ["embedding_id"])
-    history = lookup(search_history(questions, updates, events, k), record_texts, ["event_id"])
+    history = lookup(search_history(questions, updates, events, k, ties_by), record_texts, ["event_id"])
     hits = union_all(knowledge.withColumn("section", F.lit(1)), history.withColumn("section", F.lit(2)))
     retrieved = hits.groupBy(F.col("query_id").alias("session_id")).agg(
         F.sort_array(F.collect_list(F.struct("section", "rank", "embedding_id", "text"))).alias("hits"),
@@ -79,6 +107,18 @@ def assemble_context(
     return assembled.drop("hits", "embedding")
 
 
+def retrieved_sources(sessions: DataFrame, assets: DataFrame) -> DataFrame:
+    """Split each session's retrieved ids, in order, into ``source_doc_ids`` of ``assets`` and ``knowledge_ids``."""
+    hits = sessions.select("session_id", F.posexplode("retrieved_doc_ids").alias("place", "embedding_id"))
+    named = lookup(hits.distinct(), assets.select("embedding_id", "asset_id").distinct(), ["embedding_id"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "embedding_id", "asset_id")))
+    traced = sessions.join(named.groupBy("session_id").agg(in_order.alias("hits")), "session_id", "left")
+    knowledge = F.filter("hits", lambda hit: hit["asset_id"].isNull())["embedding_id"]
+    return traced.withColumns(
+        {"knowledge_ids": or_empty(knowledge), "source_doc_ids": or_empty(F.array_compact("hits.asset_id"))}
+    ).drop("hits")
+
+
 def parse_answers(questions: DataFrame) -> DataFrame:
     """Add the ``status`` of each ``model_response``, and the urgency, causes and action that it gives."""
     return questions.select("*", unpack(parse_triage_reply(F.col("model_response"))))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from vetlake.functions import ids
 from vetlake.functions.embeddings import event_text, is_usable, word_count_vector
-from vetlake.functions.text import chunks
+from vetlake.functions.text import chunks, translate
 from vetlake.operators.groups import greatest_rows
 
 UPDATE_ORDER = ("updated_at", "update_id")
 CHUNK_SIZE = 1000
 CHUNK_OVERLAP = 200
+# The corpus that each kind of request searches.
+SEARCHED_CORPUS = {"triage": "event", "photo": "photo"}
 
 
 def current_vectors(updates: DataFrame, *columns: str) -> DataFrame:
@@ -25,6 +27,13 @@ def current_vectors(updates: DataFrame, *columns: str) -> DataFrame:
     return greatest_rows(usable, ["embedding_id"], UPDATE_ORDER).select("embedding_id", *columns)
 
 
+def corpus_searches(requests: DataFrame) -> DataFrame:
+    """Each request that can be searched for across all pets, once: ``query_id``, ``corpus`` and ``embedding``."""
+    searchable = requests.where(F.col("kind").isin(*SEARCHED_CORPUS) & is_usable(F.col("embedding")))
+    corpus = translate(F.col("kind"), SEARCHED_CORPUS).alias("corpus")
+    return searchable.select(F.col("request_id").alias("query_id"), corpus, "embedding").dropDuplicates(["query_id"])
+
+
 def stored_event_text() -> Column:
     """The text to embed for a row of ``health_events``."""
     return event_text(F.col("title"), F.col("diagnoses"), F.col("description"))

@@ -1,4 +1,4 @@
-"""Upkeep of the catalogue of stored files. Only the rows that change are written."""
+"""Upkeep of the catalogue of stored files. Only the folders with rows that change are written anew."""
 
 from __future__ import annotations
 
@@ -22,9 +22,8 @@ def upsert_assets(queue: DataFrame, scans: DataFrame, warehouse: Warehouse, now:
     """Insert or update the row of every announced file, and return each ``asset_id`` with that ``action``."""
     assets = warehouse[MEDIA_ASSETS]
     announced = materialise(asset_rows(route_documents(first_messages(decode_upload_messages(queue)), scans), now))
-    stored = assets.matching(announced.select("asset_id"))
-    merged = merge_assets(announced, stored)
-    assets.update(merged, instead_of=stored)
+    merged = materialise(merge_assets(announced, assets.matching(announced.select("asset_id"))))
+    assets.upsert(merged)
     return merged.select("asset_id", "action")
 
 
@@ -43,12 +42,12 @@ def scan_catalogue(warehouse: Warehouse) -> DataFrame:
     """
     assets = warehouse[MEDIA_ASSETS]
     result = F.struct("dlp_scanned", "dlp_findings")
-    scanned = privacy.scan_text(assets.read().select("asset_id", "ocr_text", result.alias("claimed")))
+    scanned = privacy.scan_text(assets.read().select("asset_id", "upload_date", "ocr_text", result.alias("claimed")))
     results = materialise(scanned.drop("ocr_text").dropDuplicates(["asset_id"]))
     changed = results.where(result != F.col("claimed")).select("asset_id", "dlp_scanned", "dlp_findings")
     run_together(
         warehouse.spark,
-        lambda: warehouse[DLP_FINDINGS].replace(privacy.findings(results, "asset_id")),
+        lambda: warehouse[DLP_FINDINGS].replace(privacy.findings(results, "asset_id", "upload_date")),
         lambda: assets.set_columns(changed),
     )
     return results.drop("claimed")

@@ -1,13 +1,11 @@
 """Jobs around a model that the caller supplies: reading PDFs, extracting, embedding, captioning, transcribing.
 
-Model calls are the dear part. So each job writes the answers down before anything else uses them, and
-quarantines the inputs that the model failed on, which the next run tries again.
+Model calls are the dear part, so they go through ``ask_model``. Files that cannot be given to a model, and those that
+it fails on, are quarantined with the reason, and the next run tries them again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,16 +16,18 @@ from vetlake.functions.embeddings import is_usable
 from vetlake.operators.extraction import extraction_prompts
 from vetlake.operators.groups import union_all
 from vetlake.operators.logs import logs_from_transcripts
-from vetlake.operators.models import Model, apply_model
+from vetlake.operators.models import Model
 from vetlake.operators.records import asset_rows, merge_assets
 from vetlake.operators.uploads import accepted_uploads, classify_assets
 from vetlake.operators.vectors import compose_embedding_text
+from vetlake.plans.model_calls import ask_model
 from vetlake.plans.vector_store import upsert_vectors
 from vetlake.schemas import DAILY_LOGS, MEDIA_ASSETS, VECTORS, TableSpec
-from vetlake.sources.scratch import materialise, staged
+from vetlake.sources.scratch import materialise
 from vetlake.sources.table import Table
 from vetlake.sources.warehouse import Warehouse, refusals
 
+_ANSWERED = "error IS NULL"
 _READING = "ocr_text: string, fields: array<struct<type: string, value: string, confidence: double>>"
 _SCENE = "caption: string, auto_tags: array<string>, taken_at: timestamp, location: string, embedding: array<float>"
 
@@ -56,11 +56,11 @@ def read_pdfs(uploads: DataFrame, recogniser: Model, warehouse: Warehouse, now:
     The model maps a file's bytes to ``{"ocr_text": ..., "fields": [{"type", "value", "confidence"}, ...]}``.
     """
     readings = warehouse[PDF_READINGS]
-    pdfs = accepted_uploads(uploads).where("asset_type = 'pdf' AND content IS NOT NULL")
+    pdfs = _with_content(accepted_uploads(uploads).where("asset_type = 'pdf'"), warehouse, "unread_pdfs")
     unread = _not_yet_answered(pdfs, recogniser, readings).select("asset_id", "content")
-    with _answers(unread, recogniser, "content", f"struct<{_READING}>", warehouse, "unread_pdfs") as read:
-        scan_id = F.xxhash64("asset_id", "model_version").alias("scan_id")
-        readings.append(read.select("asset_id", "model_version", scan_id, F.lit(now).alias("processed_at"), "answer.*"))
+    read = ask_model(unread, recogniser, "content", f"struct<{_READING}>", warehouse, "unread_pdfs").where(_ANSWERED)
+    scan_id = F.xxhash64("asset_id", "model_version").alias("scan_id")
+    readings.append(read.select("asset_id", "model_version", scan_id, F.lit(now).alias("processed_at"), "answer.*"))
 
 
 def extract_records(scans: DataFrame, language_model: Model, warehouse: Warehouse) -> None:
@@ -68,8 +68,8 @@ def extract_records(scans: DataFrame, language_model: Model, warehouse: Warehous
     replies = warehouse[MODEL_REPLIES]
     prompts = extraction_prompts(scans).where("text_chars > 0")
     unanswered = _not_yet_answered(prompts, language_model, replies).select("asset_id", "scan_id", "prompt")
-    with _answers(unanswered, language_model, "prompt", "string", warehouse, "unanswered_records") as answered:
-        replies.append(answered.withColumnRenamed("answer", "model_response"))
+    outcomes = ask_model(unanswered, language_model, "prompt", "string", warehouse, "unanswered_records")
+    replies.append(outcomes.where(_ANSWERED).withColumnRenamed("answer", "model_response"))
 
 
 def answered_scans(warehouse: Warehouse, model_version: str) -> DataFrame:
@@ -79,9 +79,9 @@ def answered_scans(warehouse: Warehouse, model_version: str) -> DataFrame:
 
 
 def embed_records(events: DataFrame, chunks: DataFrame, embedder: Model, warehouse: Warehouse, now: datetime) -> None:
-    """Embed every event and knowledge chunk, and upsert the vectors. The model maps a text to 64 numbers.
+    """Embed every event and knowledge chunk into the store of this model version. It maps a text to 64 numbers.
 
-    An event keeps the vector ids that it has in the store, so that links to them stay good.
+    An event keeps the vector ids that it has in the main store, so that links to them stay good.
     """
     stored = warehouse[VECTORS].read().where("corpus = 'event'")
     known = stored.select("source_id", "corpus", F.col("embedding_id").alias("known_id"))
@@ -100,42 +100,41 @@ def embed_records(events: DataFrame, chunks: DataFrame, embedder: Model, warehou
             F.col("chunk_text").alias("text"),
         ),
     )
-    with _answers(texts, embedder, "text", "array<float>", warehouse, "unembedded_texts") as embedded:
-        named = embedded.withColumnRenamed("answer", "embedding").join(known, ["source_id", "corpus"], "left")
-        vectors = named.withColumn("embedding_id", F.coalesce("known_id", "embedding_id"))
-        upsert_vectors(_as_updates(vectors, now), warehouse)
+    embedded = ask_model(texts, embedder, "text", "array<float>", warehouse, "unembedded_texts").where(_ANSWERED)
+    named = embedded.withColumnRenamed("answer", "embedding").join(known, ["source_id", "corpus"], "left")
+    vectors = named.withColumn("embedding_id", F.coalesce("known_id", "embedding_id"))
+    upsert_vectors(_as_updates(vectors, now), warehouse, VECTORS.made_by(embedder.version))
 
 
 def describe_media(uploads: DataFrame, vision_model: Model, warehouse: Warehouse, now: datetime) -> None:
     """Catalogue and embed each acceptable photo and video that has no vector yet.
 
     The model maps a file's bytes to a dict of ``caption``, ``auto_tags``, ``taken_at``, ``location`` and
-    ``embedding``. The vector is stored before the catalogue row that names it.
+    ``embedding``. The vector goes to the store of this model version, before the catalogue row that names it.
     """
     assets = warehouse[MEDIA_ASSETS]
-    media = accepted_uploads(uploads).where("asset_type IN ('photo', 'video') AND content IS NOT NULL")
+    media = accepted_uploads(uploads).where("asset_type IN ('photo', 'video')")
     done = assets.matching(media.select("asset_id")).dropna(subset="embedding_id").select("asset_id").distinct()
-    waiting = media.join(materialise(done), "asset_id", "left_anti").withColumnRenamed("size_bytes", "file_size_bytes")
-    with _answers(waiting, vision_model, "content", f"struct<{_SCENE}>", warehouse, "undescribed_media") as seen:
-        described = seen.select("*", "answer.*", ids.embedding_id(F.col("asset_id")).alias("embedding_id"))
-        vectors = described.withColumns({"corpus": F.lit("photo"), "source_id": F.col("asset_id")})
-        upsert_vectors(_as_updates(vectors, now), warehouse)
+    waiting = _with_content(media.join(materialise(done), "asset_id", "left_anti"), warehouse, "undescribed_media")
+    seen = ask_model(waiting, vision_model, "content", f"struct<{_SCENE}>", warehouse, "undescribed_media")
+    described = seen.where(_ANSWERED).select("*", "answer.*", ids.embedding_id(F.col("asset_id")).alias("embedding_id"))
+    vectors = described.withColumns({"corpus": F.lit("photo"), "source_id": F.col("asset_id")})
+    upsert_vectors(_as_updates(vectors, now), warehouse, VECTORS.made_by(vision_model.version))
 
-        linked = described.withColumn("embedding_id", F.when(is_usable(F.col("embedding")), F.col("embedding_id")))
-        stored = assets.matching(seen.select("asset_id"))
-        assets.update(merge_assets(asset_rows(linked, now), stored), instead_of=stored)
+    usable_id = F.when(is_usable(F.col("embedding")), F.col("embedding_id"))
+    linked = asset_rows(described.withColumns({"embedding_id": usable_id, "file_size_bytes": F.col("size_bytes")}), now)
+    assets.upsert(merge_assets(linked, assets.matching(linked.select("asset_id"))))
 
 
 def transcribe_voice_memos(uploads: DataFrame, speech_model: Model, warehouse: Warehouse) -> None:
     """Turn each new ``.m4a`` memo into daily logs, one per sentence. The model maps a file's bytes to its words."""
     transcripts = warehouse[TRANSCRIPTS]
-    is_memo = (files.suffix(F.col("filename")) == "m4a") & (F.col("size_bytes") <= files.MAX_UPLOAD_BYTES)
-    memos = classify_assets(uploads).where(is_memo & F.col("content").isNotNull())
-    unheard = transcripts.unstored(memos).select("asset_id", "pet_id", "uploaded_at", "content")
-    with _answers(unheard, speech_model, "content", "string", warehouse, "unheard_memos") as heard:
-        spoken = heard.withColumnRenamed("answer", "transcript")
-        warehouse[DAILY_LOGS].append_new(logs_from_transcripts(spoken))
-        transcripts.append(spoken)
+    memos = transcripts.unstored(classify_assets(uploads).where(files.suffix(F.col("filename")) == "m4a"))
+    unheard = _with_content(memos, warehouse, "unheard_memos").select("asset_id", "pet_id", "uploaded_at", "content")
+    heard = ask_model(unheard, speech_model, "content", "string", warehouse, "unheard_memos")
+    spoken = heard.where(_ANSWERED).withColumnRenamed("answer", "transcript")
+    warehouse[DAILY_LOGS].append_new(logs_from_transcripts(spoken))
+    transcripts.append(spoken)
 
 
 def _not_yet_answered(rows: DataFrame, model: Model, answers: Table) -> DataFrame:
@@ -147,14 +146,12 @@ def _as_updates(vectors: DataFrame, now: datetime) -> DataFrame:
     return stamped.select(*VECTORS.columns)
 
 
-@contextmanager
-def _answers(
-    rows: DataFrame, model: Model, given: str, answer_type: str, warehouse: Warehouse, subject: str
-) -> Iterator[DataFrame]:
-    """The rows that the model answered. The others are quarantined under their first column."""
-    item_id = F.col(rows.columns[0])
-    quarantine = warehouse.quarantine(subject)
-    with staged(apply_model(rows, model, F.col(given), answer_type, keep=rows.drop(given).columns)) as outcomes:
-        failed = refusals(outcomes.dropna(subset="error"), item_id, F.lit("model_error"), "error")
-        quarantine.update(failed, instead_of=quarantine.matching(outcomes.select(item_id.alias("item_id"))))
-        yield outcomes.where(F.col("error").isNull())
+def _with_content(uploads: DataFrame, warehouse: Warehouse, subject: str) -> DataFrame:
+    """The files that can be given to a model. The others go to the quarantine ``subject``."""
+    reason = (
+        F.when(F.col("size_bytes").isNull(), "not_found")
+        .when(F.col("size_bytes") > files.MAX_UPLOAD_BYTES, "too_large")
+        .when(F.col("content").isNull(), "no_content")
+    )
+    warehouse.quarantine(subject).upsert(refusals(uploads.where(reason.isNotNull()), "asset_id", reason, "path"))
+    return uploads.where(reason.isNull())

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetlake.functions import ids
 from vetlake.functions.binding import record
-from vetlake.functions.embeddings import word_count_vector
-from vetlake.functions.times import utc_day
+from vetlake.functions.embeddings import WORD_COUNTS, Embedder
+from vetlake.functions.times import utc_date, utc_day
 from vetlake.operators import extraction, privacy, records
 from vetlake.operators.groups import lookup
-from vetlake.operators.messages import PUBLISH_ORDER, UPLOAD_FIELDS, decode_upload_messages, first_messages
+from vetlake.operators.messages import decode_upload_messages, first_messages
 from vetlake.plans.upload import upload_files
 from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, VECTORS, TableSpec
 from vetlake.session import run_together
 from vetlake.sources.queue import UploadQueue
 from vetlake.sources.scratch import materialise, staged
-from vetlake.sources.table import Table
+from vetlake.sources.table import Partitions, Table
 from vetlake.sources.warehouse import Warehouse, refusals
 
 # A journal of which message and scan each asset's rows were made from: one row when that began, one when it finished.
@@ -30,44 +32,137 @@ INGESTION_JOURNAL = TableSpec(
     processed_at timestamp, scan_id bigint, status string NOT NULL, finished boolean NOT NULL,
     ingested_at timestamp NOT NULL""",
     key=("asset_id",),
-    date="ingested_at",
-    rebalance=False,
+    date="uploaded_at",
 )
+# The same for text records, which are their own only scan.
+TEXT_JOURNAL = replace(INGESTION_JOURNAL, name="text_record_journal")
 
 
-def ingest_documents(
-    queue: DataFrame, scans: DataFrame, warehouse: Warehouse, now: datetime, embed: records.Embedder = word_count_vector
-) -> None:
-    """Ingest the files that the upload messages in ``queue`` announce, with the text and replies in ``scans``."""
-    with staged(decode_upload_messages(queue)) as messages:
-        ingest_messages(messages, scans, warehouse, now, embed)
+@dataclass(frozen=True)
+class Ingestion:
+    """One run of ingestion into ``warehouse``. Runs may repeat, stop anywhere, and get their input in any order.
 
+    An asset is worked on if it is new, if an earlier message for it turns up, or if it has been scanned again. It
+    counts as finished only once all its rows are written, so a run that stops is completed by the next.
 
-def ingest_messages(
-    messages: DataFrame,
-    scans: DataFrame,
-    warehouse: Warehouse,
-    now: datetime,
-    embed: records.Embedder = word_count_vector,
-) -> None:
-    """Ingest one batch of decoded messages. Batches may repeat and may come in any order.
-
-    An asset is worked on if it is new, if an earlier message for it turns up, or if it has been scanned again.
-    It counts as finished only once all its rows are written, so a run that stops is completed by the next.
+    With ``skip_recorded``, a document that an event from elsewhere names as its source gives no event of its own.
+    ``within`` has every date under which the run's assets have rows, if known; other partitions are then not opened.
     """
-    journal = warehouse[INGESTION_JOURNAL]
 
-    def ingest_admitted() -> None:
-        documents = extraction.route_documents(first_messages(messages), scans)
-        due = _due_documents(documents, journal.matching(messages.select("asset_id").distinct()))
-        with staged(privacy.scan_text(extraction.extract_from_replies(due))) as scanned:
-            entries = scanned.withColumn("ingested_at", F.lit(now))
-            journal.append(entries.withColumn("finished", F.lit(False)))
-            store_documents(scanned, warehouse, now, embed)
-            journal.append(entries.withColumn("finished", F.lit(True)))
+    warehouse: Warehouse
+    now: datetime
+    embedder: Embedder = WORD_COUNTS
+    skip_recorded: bool = False
+    within: Partitions = None
+
+    def from_queue(self, queue: DataFrame, scans: DataFrame) -> None:
+        """Ingest the files that the upload messages in ``queue`` announce, with the text and replies in ``scans``."""
+        with staged(decode_upload_messages(queue)) as messages:
+            self.from_messages(first_messages(messages), messages.where("status != 'admitted'"), scans)
+
+    def from_messages(self, announced: DataFrame, refused: DataFrame, scans: DataFrame) -> None:
+        """Ingest the files whose first messages are ``announced``, and quarantine the ``refused`` messages."""
+        quarantine = self.warehouse.quarantine("upload_messages")
+        documents = extraction.route_documents(announced, scans)
+        run_together(
+            self.warehouse.spark,
+            lambda: self._ingest(documents, extraction.extract_from_replies, INGESTION_JOURNAL),
+            lambda: quarantine.append_new(refusals(refused, "message_id", "status", "payload")),
+        )
+
+    def from_text_records(self, uploads: DataFrame) -> None:
+        """Ingest uploaded plain-text records by label rules, with no recognition service and no model."""
+        at_upload = dict.fromkeys(["publish_time", "processed_at"], F.col("uploaded_at"))
+        unnumbered = dict.fromkeys(["message_id", "scan_id"], F.lit(0).cast("bigint"))
+        documents = extraction.text_documents(uploads).withColumns(at_upload | unnumbered)
+        self._ingest(documents, extraction.extract_from_labels, TEXT_JOURNAL)
+
+    def from_uploads(self, uploads: DataFrame, scans: DataFrame, queue_location: str) -> None:
+        """Upload waiting files into the warehouse's landing table, then ingest them from the published messages."""
+        upload_files(uploads, self.warehouse.location, queue_location, self.warehouse.grain)
+        self.from_queue(UploadQueue(self.warehouse.spark, queue_location).deliveries(), scans)
+
+    def _ingest(self, documents: DataFrame, extract: Callable[[DataFrame], DataFrame], journal_spec: TableSpec) -> None:
+        journal = self.warehouse[journal_spec]
+        due = _due_documents(documents, journal.matching(documents.select("asset_id"), self.within))
+        extracted = extract(due).fillna({"ocr_text": ""})
+        if self.skip_recorded:
+            extracted = _mark_recorded(extracted, self.warehouse[HEALTH_EVENTS].read())
+        with staged(privacy.scan_text(extracted).withColumn("event_id", ids.event_id(F.col("asset_id")))) as scanned:
+            if not scanned.isEmpty():
+                entries = scanned.withColumn("ingested_at", F.lit(self.now))
+                journal.append(entries.withColumn("finished", F.lit(False)))
+                self._store(scanned)
+                journal.append(entries.withColumn("finished", F.lit(True)))
+
+    def _store(self, documents: DataFrame) -> None:
+        """Make every table reflect extracted and scanned ``documents``. The writes need no order and run side by side.
+
+        The rows of a document that ``supersedes`` take the place of whatever was made from the same asset before.
+        """
+        superseding = documents.where("supersedes")
+        all_are_new = superseding.isEmpty()
+
+        def store(table: Table, rows: DataFrame, made_from_asset: Column) -> None:
+            if all_are_new:
+                table.append(rows)
+            else:
+                table.update(rows, superseding.select(made_from_asset), self.within if table.spec.date else None)
+
+        def store_vectors() -> None:
+            with staged(records.vector_rows(documents, self.embedder)) as vectors:
+                own_store = self.warehouse[VECTORS.made_by(self.embedder.name)]
+                store(own_store, vectors, F.col("event_id").alias("source_id"))
+
+        evidence = "model_response" if "model_response" in documents.columns else "ocr_text"
+        unusable = documents.where("status NOT IN ('ok', 'no_text', 'recorded')")
+        failed = refusals(unusable, "asset_id", "status", evidence)
+        dated = documents.withColumn("upload_date", utc_date(F.col("uploaded_at")))
+        findings = privacy.findings(dated, "asset_id", "upload_date")
+        run_together(
+            self.warehouse.spark,
+            lambda: self._store_assets(documents),
+            lambda: self._store_events(documents),
+            lambda: self._store_medications(documents),
+            store_vectors,
+            lambda: store(self.warehouse[DLP_FINDINGS], findings, F.col("asset_id")),
+            lambda: store(self.warehouse.quarantine("documents"), failed, F.col("asset_id").alias("item_id")),
+        )
+
+    def _store_assets(self, documents: DataFrame) -> None:
+        """Other jobs catalogue files too, so every asset is looked up: first by id alone, then with its text."""
+        assets, asset_ids = self.warehouse[MEDIA_ASSETS], documents.select("asset_id")
+        dates = assets.dates_of(assets.matching(asset_ids, self.within))
+        stored = lookup(assets.read(dates), documents.select("asset_id", "supersedes"), ["asset_id"], "inner")
+        embedding_id = F.when(F.col("status") == "ok", ids.embedding_id(F.col("event_id")))
+        linked = records.asset_rows(documents.withColumn("embedding_id", embedding_id), self.now)
+        assets.update(records.merge_assets(linked, records.without_superseded(stored)), asset_ids, dates)
+
+    def _store_events(self, documents: DataFrame) -> None:
+        """An event that was stored with its measured confidence stays, unless its document supersedes."""
+        events = self.warehouse[HEALTH_EVENTS]
+        dates = events.dates_of(events.matching(documents.select("event_id"), self.within))
+        scored = events.matching(documents.where("NOT supersedes").select("event_id"), dates)
+        rows = records.event_rows(documents, self.now).join(scored, "event_id", "left_anti")
+        events.update(rows, documents.where("supersedes").select("event_id"), dates)
+
+    def _store_medications(self, documents: DataFrame) -> None:
+        """Medications can also be derived on their own, so those of every event are looked up."""
+        medications = self.warehouse[MEDICATIONS]
+        event_id = ids.prescribing_event_id(F.col("medication_id"))
+        by_event = medications.read(self.within).withColumn("event_id", event_id)
+        stored = by_event.join(documents.where("status = 'ok' OR supersedes"), "event_id", "left_semi")
+        rows = storable_medications(records.medication_rows(documents, utc_day(self.now), self.now), self.warehouse)
+        medications.update(rows, stored.select("medication_id"), medications.dates_of(stored))
+
 
-    refused = refusals(messages.where("status != 'admitted'"), "message_id", "status", "payload")
-    run_together(warehouse.spark, ingest_admitted, lambda: warehouse.quarantine("upload_messages").append_new(refused))
+def storable_medications(prescriptions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The ``prescriptions`` whose end date can be stored. The others are quarantined."""
+    endless = prescriptions.dropna(subset="unstorable_days")
+    if not endless.isEmpty():
+        refused = refusals(endless, "medication_id", F.lit("end_date_out_of_range"), F.to_json(F.struct("*")))
+        warehouse.quarantine("extracted_medications").append_new(refused)
+    return prescriptions.where(F.isnull("unstorable_days")).drop("unstorable_days")
 
 
 def _due_documents(documents: DataFrame, journal: DataFrame) -> DataFrame:
@@ -86,75 +181,12 @@ def _due_documents(documents: DataFrame, journal: DataFrame) -> DataFrame:
     return due.select(*documents.columns, F.col("used_scan_id").isNotNull().alias("supersedes"))
 
 
-def waiting_messages(warehouse: Warehouse, since: date) -> DataFrame:
-    """The decoded messages of the PDFs that were ingested from ``since`` on without giving an event."""
-    journal = warehouse[INGESTION_JOURNAL].read(since=since)
-    waiting = journal.where("finished AND asset_type = 'pdf' AND status != 'ok'")
-    return waiting.select(*PUBLISH_ORDER, *UPLOAD_FIELDS, F.lit("admitted").alias("status"))
-
-
-def ingest_text_records(
-    uploads: DataFrame, warehouse: Warehouse, now: datetime, embed: records.Embedder = word_count_vector
-) -> None:
-    """Ingest uploaded plain-text records by label rules, with no recognition service and no model."""
-    extracted = extraction.extract_from_labels(extraction.text_documents(uploads))
-    with staged(privacy.scan_text(extracted)) as scanned:
-        store_documents(scanned.fillna({"ocr_text": ""}).withColumn("supersedes", F.lit(True)), warehouse, now, embed)
-
-
-def upload_and_ingest(
-    uploads: DataFrame, scans: DataFrame, warehouse: Warehouse, queue_location: str, now: datetime
-) -> None:
-    """Upload waiting files into the warehouse's landing table, then ingest them from the published messages."""
-    upload_files(uploads, warehouse.location, queue_location, warehouse.grain)
-    ingest_documents(UploadQueue(warehouse.spark, queue_location).deliveries(), scans, warehouse, now)
-
-
-def store_documents(documents: DataFrame, warehouse: Warehouse, now: datetime, embed: records.Embedder) -> None:
-    """Make every table reflect extracted and scanned ``documents``. The writes need no order and run side by side.
-
-    The rows of a document that ``supersedes`` take the place of whatever was made from the same asset before. That
-    is rare, and a batch without any is appended to most tables without reading them.
-    """
-    event_id = ids.event_id(F.col("asset_id"))
-    embedding_id = ids.embedding_id(event_id)
-    has_event = F.col("status") == "ok"
-    superseding = documents.where("supersedes")
-    all_are_new = superseding.isEmpty()
-
-    def store(table: Table, rows: DataFrame, made_from_asset: Column) -> None:
-        if all_are_new:
-            table.append(rows)
-        else:
-            table.update(rows, instead_of=table.matching(superseding.select(made_from_asset)))
-
-    def store_assets() -> None:
-        """Other jobs catalogue files too, so every asset is looked up."""
-        assets = warehouse[MEDIA_ASSETS]
-        stored = lookup(assets.read(), documents.select("asset_id", "supersedes"), ["asset_id"], "inner")
-        linked = records.asset_rows(documents.withColumn("embedding_id", F.when(has_event, embedding_id)), now)
-        assets.update(records.merge_assets(linked, records.without_superseded(stored)), instead_of=stored)
-
-    def store_medications() -> None:
-        """Medications can also be derived on their own, so those of every event are looked up."""
-        medications = warehouse[MEDICATIONS]
-        by_event = medications.read().withColumn("event_id", ids.prescribing_event_id(F.col("medication_id")))
-        event_ids = documents.where(has_event | F.col("supersedes")).select(event_id.alias("event_id"))
-        stored = by_event.join(event_ids, "event_id", "left_semi")
-        medications.update(records.medication_rows(documents, utc_day(now), now), instead_of=stored)
-
-    evidence = "model_response" if "model_response" in documents.columns else "ocr_text"
-    failed = refusals(documents.where("status NOT IN ('ok', 'no_text')"), "asset_id", "status", evidence)
-    vectors = records.vector_rows(documents, now, embed)
-    run_together(
-        warehouse.spark,
-        store_assets,
-        store_medications,
-        lambda: store(warehouse[HEALTH_EVENTS], records.event_rows(documents, now), event_id.alias("event_id")),
-        lambda: store(warehouse[VECTORS], vectors, embedding_id.alias("embedding_id")),
-        lambda: store(warehouse[DLP_FINDINGS], privacy.findings(documents, "asset_id"), F.col("asset_id")),
-        lambda: store(warehouse.quarantine("documents"), failed, F.col("asset_id").alias("item_id")),
-    )
+def _mark_recorded(extracted: DataFrame, events: DataFrame) -> DataFrame:
+    """Change the status from ``ok`` to ``recorded`` where an event that ingestion did not make names the asset."""
+    foreign = events.where(F.col("event_id") != ids.event_id(F.col("source_doc_id")))
+    named = foreign.select(F.col("source_doc_id").alias("asset_id"), F.lit(True).alias("is_named")).distinct()
+    status = F.when(F.col("is_named") & (F.col("status") == "ok"), "recorded").otherwise(F.col("status"))
+    return extracted.join(named, "asset_id", "left").withColumn("status", status).drop("is_named")
 
 
 def recover_extractions(scans: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -166,17 +198,18 @@ def recover_extractions(scans: DataFrame, warehouse: Warehouse) -> DataFrame:
     quarantine = warehouse.quarantine("unrecovered_documents")
     failed = refusals(outcomes.where("outcome = 'failed'"), "asset_id", "status", F.lit(None).cast("string"))
     examined = scans.select(F.col("asset_id").alias("item_id")).distinct()
-    quarantine.update(failed, instead_of=quarantine.matching(examined))
+    quarantine.update(failed, instead_of=examined)
     return outcomes
 
 
-def ingestion_report(warehouse: Warehouse) -> DataFrame:
+def ingestion_report(warehouse: Warehouse, embedder: Embedder = WORD_COUNTS) -> DataFrame:
     """What the tables hold for each asset. Its ``status`` is ``event``, ``no_text`` or ``bad_reply``."""
     events = warehouse[HEALTH_EVENTS].read().select("event_id", "source_doc_id", "event_date", "event_type", "title")
     event_id = ids.prescribing_event_id(F.col("medication_id")).alias("event_id")
     prescribed = warehouse[MEDICATIONS].read().groupBy(event_id).count()
     described = events.join(prescribed, "event_id", "left").withColumnRenamed("source_doc_id", "asset_id")
-    vectors = warehouse[VECTORS].read().select("embedding_id", F.lit(True).alias("has_vector"))
+    stored_vectors = warehouse[VECTORS.made_by(embedder.name)].read()
+    vectors = stored_vectors.select("embedding_id", F.lit(True).alias("has_vector"))
     assets = warehouse[MEDIA_ASSETS].read().withColumn("text_chars", F.length("ocr_text"))
 
     without_event = F.when(F.col("text_chars") > 0, "bad_reply").otherwise("no_text")

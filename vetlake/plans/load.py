@@ -2,42 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vetlake.operators.conform import split_valid
+from vetlake.operators.groups import lookup
 from vetlake.operators.medications import active_medications
 from vetlake.operators.timeline import recent_events, twelve_months_before
 from vetlake.schemas import CORE_TABLES, HEALTH_EVENTS, MEDICATIONS, PETS, TableSpec
 from vetlake.session import run_together
+from vetlake.sources.scratch import materialise
 from vetlake.sources.warehouse import Warehouse, refusals
 
 
 def load_warehouse(tables: Mapping[str, DataFrame], warehouse: Warehouse, as_of: date) -> None:
     """Create the core tables where they are absent, load ``tables`` into them and define the views."""
-    run_together(warehouse.spark, *(partial(load_table, tables[spec.name], spec, warehouse) for spec in CORE_TABLES))
+    load_tables(tables, CORE_TABLES, warehouse)
     define_views(warehouse, as_of)
 
 
+def load_tables(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], warehouse: Warehouse) -> None:
+    """Load several of ``tables`` side by side."""
+    run_together(warehouse.spark, *(partial(load_table, tables[spec.name], spec, warehouse) for spec in specs))
+
+
 def load_table(rows: DataFrame, spec: TableSpec, warehouse: Warehouse) -> None:
-    """Load every row that fits the table, copies included, and quarantine the others.
+    """Load the rows that fit the table, copies included, and quarantine the others.
 
-    Only what the table lacks is added, counting copies, so that loading the same rows again adds nothing.
+    A row is known by its key, and by its time of editing where it has one. It is loaded unless the table has it or an
+    earlier load brought it, so a load never undoes what another job has changed or removed since. Only those columns
+    are compared.
     """
-    table = warehouse[spec]
+    table, identity = warehouse[spec], [*spec.key, *filter(None, [spec.edited_at])]
+    identity_ddl = StructType([spec.schema[name] for name in identity]).toDDL()
+    loaded = warehouse[TableSpec(f"loaded/{spec.name}", identity_ddl, tuple(identity))]
     table.create()
     valid, rejected = split_valid(rows, spec)
+    unseen = valid.select(*identity)
+    if not (table.is_new() and loaded.is_new()):
+        unseen = materialise(unseen.distinct().join(loaded.read(), identity, "left_anti"))
+        wanted = unseen if unseen.isEmpty() else materialise(unseen.join(table.read(), identity, "left_anti"))
+        valid = lookup(valid, wanted, identity, "left_semi")
+
     as_sent = F.to_json(F.struct(*rows.columns))
     refused = refusals(rejected, F.sha2(as_sent, 256), F.array_join("errors", ","), as_sent)
     run_together(
-        warehouse.spark,
-        lambda: table.append(valid if table.is_new() else valid.exceptAll(table.read())),
-        lambda: warehouse.quarantine(spec.name).append_new(refused),
+        warehouse.spark, lambda: table.append(valid), lambda: warehouse.quarantine(spec.name).append_new(refused)
     )
+    loaded.append(unseen)
 
 
 def core_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from vetlake.operators.messages import PUBLISH_ORDER
 from vetlake.schemas import DAILY_LOGS, TableSpec
 from vetlake.session import run_together
 from vetlake.sources.scratch import staged
+from vetlake.sources.table import Partitions
 from vetlake.sources.warehouse import Warehouse, refusals
 
 # The logs that came from the queue, each with the earliest message seen for it.
@@ -17,31 +20,50 @@ QUEUED_LOGS = TableSpec(
     "queued_logs",
     "log_id string NOT NULL, publish_time timestamp NOT NULL, message_id bigint NOT NULL",
     key=("log_id",),
+    date="publish_time",
+)
+# Every entry that fits the log table, in its columns. Unlike that table, this one may hold different rows with one id.
+VALID_LOG_ENTRIES = replace(
+    DAILY_LOGS, name="valid_log_entries", ddl=f"{DAILY_LOGS.ddl}, message_id bigint NOT NULL", key=("message_id",)
 )
 
 
-def store_log_entries(entries: DataFrame, warehouse: Warehouse) -> None:
+def split_log_entries(entries: DataFrame, warehouse: Warehouse) -> None:
+    """Keep each distinct entry once: in ``valid_log_entries``, or in the quarantine with its payload and errors."""
+    valid, accepted = entries.where("is_valid"), warehouse[VALID_LOG_ENTRIES]
+    run_together(
+        warehouse.spark,
+        lambda: accepted.append_new(valid, accepted.dates_of(valid)),
+        lambda: _quarantine_invalid(entries, warehouse),
+    )
+
+
+def store_log_entries(entries: DataFrame, warehouse: Warehouse, within: Partitions = None) -> None:
     """Add valid entries to ``daily_logs``, one per ``log_id``, and quarantine the others with their payload.
 
     A log that was stored by other means is never touched. Among the entries for any other, the one published
-    first wins, even if it comes in a later batch.
+    first wins, even if it comes in a later batch. ``within`` has the log and publishing dates of these ids, if known.
     """
-    rejected = refusals(entries.where("NOT is_valid"), "message_id", F.array_join("errors", ","), "payload")
     run_together(
         warehouse.spark,
-        lambda: _store_valid(entries.where("is_valid"), warehouse),
-        lambda: warehouse.quarantine("log_entries").append_new(rejected),
+        lambda: _store_valid(entries.where("is_valid"), warehouse, within),
+        lambda: _quarantine_invalid(entries, warehouse),
     )
 
 
-def _store_valid(entries: DataFrame, warehouse: Warehouse) -> None:
+def _quarantine_invalid(entries: DataFrame, warehouse: Warehouse) -> None:
+    rejected = refusals(entries.where("NOT is_valid"), "message_id", F.array_join("errors", ","), "payload")
+    warehouse.quarantine("log_entries").append_new(rejected)
+
+
+def _store_valid(entries: DataFrame, warehouse: Warehouse, within: Partitions) -> None:
     logs, claims = warehouse[DAILY_LOGS], warehouse[QUEUED_LOGS]
     log_ids = entries.select("log_id").distinct()
-    with staged(logs.matching(log_ids).select("log_id").distinct()) as stored:
-        stored_otherwise = stored.join(claims.matching(log_ids), "log_id", "left_anti")
+    with staged(logs.matching(log_ids, within).select("log_id", "log_date").distinct()) as stored:
+        stored_otherwise = stored.select("log_id").join(claims.matching(log_ids, within), "log_id", "left_anti")
         # The claim comes first: a log that was stored but not claimed would look as if stored by other means.
-        claims.merge(lookup(entries, stored_otherwise, ["log_id"], "left_anti"), PUBLISH_ORDER, keep="least")
+        claims.merge(lookup(entries, stored_otherwise, ["log_id"], "left_anti"), PUBLISH_ORDER, "least", within)
 
-        claimed = claims.matching(log_ids)
-        winners = entries.dropDuplicates(["message_id"]).join(claimed, claimed.columns, "left_semi")
-        logs.update(winners, instead_of=stored.join(winners, "log_id", "left_semi"))
+        claimed = claims.matching(log_ids, within)
+        with staged(entries.dropDuplicates(["message_id"]).join(claimed, claimed.columns, "left_semi")) as winners:
+            logs.upsert(winners, logs.dates_of(stored))

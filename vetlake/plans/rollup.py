@@ -42,4 +42,4 @@ def merge_logs_into_summary(logs: DataFrame, warehouse: Warehouse) -> None:
     dates = counted.dates_of(logs)
     counted.append_new(log_facts(logs), dates)
     touched = logs.select("pet_id", "log_date").distinct()
-    summary.update(daily_summary(counted.matching(touched, dates)), instead_of=summary.matching(touched, dates))
+    summary.update(daily_summary(counted.matching(touched, dates)), instead_of=touched, within=dates)

@@ -1,14 +1,18 @@
-"""Running symptom questions through triage and into the audit log."""
+"""Running symptom questions, in words or as photos, through triage and into the audit log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetlake.operators.models import Model, apply_model
-from vetlake.operators.triage import assemble_context, parse_answers, triage_questions
-from vetlake.schemas import TRIAGE_SESSIONS
-from vetlake.sources.scratch import materialise
+from vetlake.functions.embeddings import WORD_COUNTS, Embedder, has_word
+from vetlake.operators.models import Model
+from vetlake.operators.triage import assemble_context, parse_answers, photo_questions, triage_questions
+from vetlake.operators.vectors import stored_event_text
+from vetlake.plans.model_calls import ask_model
+from vetlake.plans.vector_store import KNOWLEDGE_CHUNKS
+from vetlake.schemas import HEALTH_EVENTS, TRIAGE_SESSIONS, VECTORS
+from vetlake.sources.scratch import materialise, staged
 from vetlake.sources.warehouse import Warehouse
 
 
@@ -25,20 +29,59 @@ def run_triage(
 
     Each question retrieves ``k`` knowledge chunks and ``k`` of its pet's records. ``model`` answers the prompts;
     without one, the replies that come with the requests are used. A session without a usable reply is logged
-    all the same, with no urgency.
+    all the same, with no urgency, and a model's error is kept in the quarantine ``unanswered_questions``.
     """
-    log = warehouse[TRIAGE_SESSIONS]
-    sessions = assemble_context(log.unstored(triage_questions(requests)), chunks, updates, events, k)
-    if model:
-        asked = sessions.drop("context_texts", "model_response", "model_version", "latency_ms")
-        answered = apply_model(asked, model, F.col("augmented_prompt"), "string", keep=asked.columns)
-        sessions = materialise(answered.withColumnRenamed("answer", "model_response"))
-    log.append(parse_answers(sessions))
+    with staged(_unlogged(triage_questions(requests), warehouse)) as questions:
+        _answer(assemble_context(questions, chunks, updates, events, k), warehouse, model)
+
+
+def triage_from_warehouse(
+    requests: DataFrame, warehouse: Warehouse, k: int = 5, embedder: Embedder = WORD_COUNTS, model: Model | None = None
+) -> None:
+    """Like ``run_triage``, but retrieving from the records and knowledge that were stored with ``embedder``.
+
+    The questions are embedded by it too, whatever vectors they came with. Equally close records go by their asset ids.
+    """
+    chunks, vectors = (warehouse[spec.made_by(embedder.name)].read() for spec in (KNOWLEDGE_CHUNKS, VECTORS))
+    events = warehouse[HEALTH_EVENTS].read().where(has_word(stored_event_text()))
+    unlogged = _unlogged(triage_questions(requests.drop("embedding")), warehouse)
+    with staged(unlogged.withColumn("embedding", embedder.embed(F.col("user_query")))) as questions:
+        _answer(assemble_context(questions, chunks, vectors, events, k, ties_by=["source_doc_id"]), warehouse, model)
+
+
+def triage_photos(
+    asked: DataFrame,
+    assets: DataFrame,
+    chunks: DataFrame,
+    updates: DataFrame,
+    events: DataFrame,
+    warehouse: Warehouse,
+    k: int = 5,
+    model: Model | None = None,
+) -> DataFrame:
+    """Like ``run_triage``, for questions that name a photo. Returns each one's ``asset_id`` and ``photo_status``."""
+    questions = materialise(photo_questions(asked, assets, updates))
+    with staged(_unlogged(questions, warehouse)) as unlogged:
+        _answer(assemble_context(unlogged, chunks, updates, events, k), warehouse, model)
+    return questions.select("session_id", "asset_id", "photo_status")
 
 
 def log_sessions(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the answered questions that the audit log lacks, with their raw replies, and return them."""
-    log = warehouse[TRIAGE_SESSIONS]
-    sessions = parse_answers(log.unstored(triage_questions(requests)))
-    log.append(sessions)
+    sessions = parse_answers(_unlogged(triage_questions(requests), warehouse))
+    warehouse[TRIAGE_SESSIONS].append(sessions)
     return sessions
+
+
+def _unlogged(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse[TRIAGE_SESSIONS].unstored(questions)
+
+
+def _answer(sessions: DataFrame, warehouse: Warehouse, model: Model | None) -> None:
+    with staged(sessions.drop("context_texts")) as prompted:
+        if model:
+            prompts = prompted.select("session_id", "augmented_prompt")
+            answers = ask_model(prompts, model, "augmented_prompt", "string", warehouse, "unanswered_questions")
+            asked = prompted.drop("model_response", "model_version", "latency_ms")
+            prompted = asked.join(answers.withColumnRenamed("answer", "model_response"), "session_id")
+        warehouse[TRIAGE_SESSIONS].append(parse_answers(prompted))

@@ -1,4 +1,4 @@
-"""Upkeep of the pet registry, the prescriptions and the health events."""
+"""Upkeep of the warehouse's own pet registry, prescriptions and health events, wherever their rows came from."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from vetlake.operators.logs import with_latest_weight
 from vetlake.operators.medications import refresh_flags
 from vetlake.operators.quality import retried_events
 from vetlake.schemas import HEALTH_EVENTS, MEDICATIONS, PETS
-from vetlake.sources.scratch import materialise
+from vetlake.sources.scratch import materialise, staged
 from vetlake.sources.warehouse import Warehouse
 
 
@@ -21,24 +21,33 @@ def merge_pets(registrations: DataFrame, warehouse: Warehouse) -> None:
     warehouse[PETS].merge(registrations, order=["updated_at"])
 
 
-def update_weights(pets: DataFrame, logs: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make ``pets`` the registry, one row each and with their latest weights, and return those weights."""
-    weighed = materialise(with_latest_weight(pets, logs))
-    warehouse[PETS].replace(weighed)
+def update_weights(logs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Leave each registered pet one row, with its latest weight in ``logs``, and return those weights."""
+    pets = warehouse[PETS]
+    weighed = materialise(with_latest_weight(pets.read(), logs))
+    pets.replace(weighed)
     return weighed.select("pet_id", "weight_kg", "weighed_on")
 
 
-def refresh_medication_flags(medications: DataFrame, warehouse: Warehouse, as_of: date, now: datetime) -> DataFrame:
-    """Store ``medications`` with one row each and flags that fit their dates, and return the corrected rows."""
-    refreshed = materialise(refresh_flags(medications, as_of, now))
-    warehouse[MEDICATIONS].replace(refreshed)
-    return refreshed.where("corrected").drop("corrected")
+def refresh_medication_flags(warehouse: Warehouse, as_of: date, now: datetime) -> DataFrame:
+    """Leave each prescription its newest row, with a flag that fits its dates, and return the corrected rows."""
+    medications = warehouse[MEDICATIONS]
+    stored = medications.read()
+    repeated = _repeated(stored, "medication_id").withColumn("repeated", F.lit(True))
+    refreshed = refresh_flags(stored, as_of, now).join(repeated, "medication_id", "left")
+    changed = materialise(refreshed.where("corrected OR repeated"))
+    medications.upsert(changed)
+    return changed.where("corrected").drop("corrected", "repeated")
 
 
-def remove_retried_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store ``events`` without copies and without the repeats that retried writes left, and return the latter."""
-    removed = materialise(retried_events(events))
-    warehouse[HEALTH_EVENTS].replace(events.dropDuplicates(["event_id"]).join(removed, "event_id", "left_anti"))
+def remove_retried_events(warehouse: Warehouse) -> DataFrame:
+    """Remove the copies of events and the repeats that retried writes left, and return the latter."""
+    events = warehouse[HEALTH_EVENTS]
+    stored = events.read()
+    removed = materialise(retried_events(stored))
+    with staged(_repeated(stored, "event_id").join(removed, "event_id", "left_anti")) as copied:
+        once = stored.join(copied, "event_id", "left_semi").dropDuplicates(["event_id"])
+        events.update(once, instead_of=copied.union(removed.select("event_id")))
     return removed
 
 
@@ -49,3 +58,7 @@ def relink_event_sources(assets: DataFrame, warehouse: Warehouse) -> DataFrame:
     found = searched.dropna(subset="asset_id").select("event_id", F.col("asset_id").alias("source_doc_id"))
     events.set_columns(found)
     return searched
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where("count > 1").select(key)

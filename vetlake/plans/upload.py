@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vetlake.operators.uploads import accepted_uploads, validate_uploads
 from vetlake.schemas import TableSpec
 from vetlake.sources.queue import UploadQueue
+from vetlake.sources.scratch import materialise
 from vetlake.sources.table import Grain
 from vetlake.sources.warehouse import Warehouse
 
@@ -23,25 +24,37 @@ RAW_FILES = TableSpec(
 )
 
 
-def upload_files(uploads: DataFrame, landing_location: str, queue_location: str, grain: Grain = "day") -> DataFrame:
+def upload_files(
+    uploads: DataFrame,
+    landing_location: str,
+    queue_location: str,
+    grain: Grain = "day",
+    listing: DataFrame | None = None,
+) -> DataFrame:
     """Store and announce each acceptable file once, and report on every file, rejected ones included.
 
-    Messages are made from the landing table, so ingestion never hears of a file that it cannot fetch.
+    Messages are made from the landing table, so ingestion never hears of a file that it cannot fetch. If reading
+    ``uploads`` always fetches the contents, pass the same rows without them as ``listing``, and that happens only once.
     """
     missing = [name for name, given in (("landing", landing_location), ("queue", queue_location)) if not given]
     if missing:
         raise ValueError(f"Cannot upload without a {' and a '.join(missing)} location.")
 
     landing = Warehouse(uploads.sparkSession, landing_location, grain)
-    land_files(uploads, landing)
-    landed = landing[RAW_FILES].matching(uploads.select("asset_id"))
+    listing = uploads if listing is None else listing
+    land_files(uploads, landing, listing)
+    landed = landing[RAW_FILES].matching(listing.select("asset_id"))
     UploadQueue(uploads.sparkSession, queue_location).publish(landed)
 
-    verdicts = validate_uploads(uploads).select("asset_id", "pet_id", "filename", "status", "asset_type")
+    verdicts = validate_uploads(listing).select("asset_id", "pet_id", "filename", "status", "asset_type")
     return verdicts.join(landed.select("asset_id", "mime_type", "storage_uri", "content_sha256"), "asset_id", "left")
 
 
-def land_files(uploads: DataFrame, landing: Warehouse) -> None:
+def land_files(uploads: DataFrame, landing: Warehouse, listing: DataFrame | None = None) -> None:
     """Store the content and MIME type of each acceptable file under its ``storage_uri``, unless it is there."""
-    raw_files = landing[RAW_FILES]
-    raw_files.append(raw_files.unstored(accepted_uploads(uploads)).withColumn("content_sha256", F.sha2("content", 256)))
+    raw_files, accepted = landing[RAW_FILES], accepted_uploads(uploads)
+    if not raw_files.is_new():
+        # Looked up beforehand, the landed ids are known to be few, so the contents need not be shuffled.
+        landed = raw_files.matching((uploads if listing is None else listing).select("asset_id"))
+        accepted = accepted.join(materialise(landed.select("asset_id")), "asset_id", "left_anti")
+    raw_files.append(accepted.withColumn("content_sha256", F.sha2("content", 256)))

@@ -1,8 +1,15 @@
-"""A written index of the vector store, for approximate search across all pets."""
+"""A written index of the vector store, for approximate search across all pets.
+
+The index has two levels. *Cells* are few, travel with every task, and each have their own folder. Each cell is divided
+into *lists* of about equal size, which therefore grow in number with the data and are only ever handled as a table.
+A search picks the nearest cells, the nearest lists in those, and the nearest vectors in those.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from math import isqrt
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -10,123 +17,173 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetlake.operators.cells import MAX_CELLS, Cells, assign_cells, order_cells, probe_depths, train_cells
+from vetlake.operators.cells import MAX_CELLS, Cells, assign_cells, assign_lists, order_cells, train_cells, train_lists
 from vetlake.operators.groups import lookup
 from vetlake.operators.similarity import nearest_in_scope
 from vetlake.operators.tiles import with_scope_sizes
+from vetlake.operators.vectors import UPDATE_ORDER, current_vectors
+from vetlake.plans.vector_store import quarantine_unusable
 from vetlake.schemas import EMBEDDING_SIZE, TableSpec
-from vetlake.session import run_together
 from vetlake.sources.scratch import materialise, staged
 from vetlake.sources.table import Table
 from vetlake.sources.warehouse import Warehouse
 
 INDEX_CENTRES = TableSpec(
     "index_centres",
-    """cell int NOT NULL, centre array<double> NOT NULL, n_vectors bigint NOT NULL, n_probe int NOT NULL,
-    build string NOT NULL""",
+    """cell int NOT NULL, centre array<double> NOT NULL, build string NOT NULL, probed_cells int NOT NULL,
+    probed_lists int NOT NULL""",
     key=("cell",),
 )
+INDEX_LISTS = TableSpec(
+    "index_lists",
+    "corpus string NOT NULL, cell int NOT NULL, list bigint NOT NULL, embedding array<float> NOT NULL",
+    key=("corpus", "cell", "list"),
+)
 INDEX_VECTORS = TableSpec(
     "index_vectors",
-    """embedding_id string NOT NULL, corpus string, embedding array<float> NOT NULL, similarity double,
-    cell int NOT NULL""",
+    """embedding_id string NOT NULL, updated_at timestamp NOT NULL, update_id bigint NOT NULL, corpus string NOT NULL,
+    embedding array<float> NOT NULL, cell int NOT NULL, list bigint NOT NULL, similarity double""",
     key=("embedding_id",),
-    partition_by=("cell",),
-    cluster_by=("corpus",),
+    partition_by="cell",
+    cluster_by=("corpus", "list"),
 )
 
-# Sending a query to a cell costs about as much as comparing it with this many vectors, so smaller cells do not pay.
-VECTORS_PER_CELL = 4096
+VECTORS_PER_LIST = 256
 MIN_CELLS = 16
-UNTUNED_PROBES = 8
-TUNING_QUERIES_PER_CORPUS = 500
+UNTUNED_CELLS, UNTUNED_LISTS = 8, 32
+
+
+class _Top(NamedTuple):
+    """The first level as stored: at most ``MAX_CELLS`` cells, and the settings that each of their rows repeats."""
+
+    numbers: np.ndarray
+    centres: np.ndarray
+    build: str = "none"
+    probed_cells: int = UNTUNED_CELLS
+    probed_lists: int = UNTUNED_LISTS
 
 
 class VectorIndex:
-    """Vectors stored cell by cell, so that a search reads only the cells near its queries.
+    """The index in a warehouse, which can be built, upserted into and searched by separate jobs.
 
-    Each build writes its vectors to a folder of its own and then replaces the centres, which name that folder.
-    Searches therefore see the old index or the new one, never a mixture.
+    A build writes folders of its own and then replaces the centres, which name them. An upsert changes the vectors in
+    one step. Searches therefore always see a whole index, also while a job runs and after it has stopped.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.centres = warehouse[INDEX_CENTRES]
 
-    def build(
-        self,
-        vectors: DataFrame,
-        n_cells: int | None = None,
-        typical_queries: DataFrame | None = None,
-        k: int = 5,
-        recall: float = 0.97,
-    ) -> None:
-        """Index ``vectors``, which have an ``embedding_id``, a ``corpus`` and a usable ``embedding``.
-
-        By default the number of cells grows with the number of vectors. Given ``typical_queries``, a sample of
-        them is searched exactly to learn how many cells a search must examine to find the share ``recall`` of the
-        true ``k`` nearest in every corpus.
-        """
+    def build(self, updates: DataFrame, n_cells: int | None = None, list_vectors: int = VECTORS_PER_LIST) -> None:
+        """Train a new index on the current vectors among ``updates``, in place of any earlier one."""
         build = uuid4().hex
-        with staged(vectors.select("embedding_id", "corpus", "embedding")) as vectors:
-            cells = train_cells(vectors, n_cells or _cells_for(vectors.count()))
-            assigned = assign_cells(vectors, cells)
-            _, n_probe = run_together(
-                self.warehouse.spark,
-                lambda: self._vectors(build).append(assigned),
-                lambda: _probes_needed(typical_queries, assigned, cells, k, recall),
-            )
-
-        described = {
-            "cell": np.arange(len(cells.centres)),
-            "centre": pa.array(cells.centres.tolist(), pa.list_(pa.float64())),
-            "n_vectors": cells.sizes,
-        }
-        centres = self.warehouse.spark.createDataFrame(pa.table(described)).where("n_vectors > 0").coalesce(1)
-        self.centres.replace(centres.withColumns({"n_probe": F.lit(n_probe), "build": F.lit(build)}))
-
-    def vectors(self) -> DataFrame:
-        """The indexed vectors with their ``cell`` and their ``similarity`` to its centre."""
-        current = self.centres.read().select("build").first()
-        return self._vectors(current.build if current else "none").read()
-
-    def search(self, queries: DataFrame, k: int = 5, n_probe: int | None = None) -> DataFrame:
-        """About the ``k`` nearest vectors of its ``corpus`` for each query, with their true scores.
-
-        Each query examines its ``n_probe`` nearest cells, by default as many as the index was tuned to.
+        with staged(_current(updates)) as vectors:
+            n_cells = n_cells or min(max(isqrt(vectors.count() // list_vectors), MIN_CELLS), MAX_CELLS)
+            cells = train_cells(vectors, n_cells)
+            with staged(assign_cells(vectors, cells)) as in_cells:
+                self._add(in_cells, build, list_vectors)
+        used = np.flatnonzero(cells.sizes)
+        self._publish(_Top(used, cells.centres[used], build))
+
+    def upsert(self, updates: DataFrame) -> bool:
+        """Insert or replace vectors by id, quarantine unusable ones, and say whether the index changed.
+
+        An older update never replaces a newer one. Nothing is retrained, unless there is no index yet, and only folders
+        that lose a vector are written anew. Lists grow by this, so ``build`` again once the vectors have multiplied.
+        """
+        quarantine_unusable(updates, self.warehouse)
+        if self.centres.is_new():
+            self.build(updates)
+            return not self.centres.is_new()
+
+        top = self._top()
+        stored = self.vectors().select("embedding_id", F.struct(*UPDATE_ORDER).alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stored"))
+        newer = _current(updates).join(stored, "embedding_id", "left").where(is_newer).drop("stored")
+        in_cells = assign_cells(newer, Cells(top.centres, top.centres, np.ones(len(top.numbers))))
+        with staged(in_cells.withColumn("cell", F.lit(top.numbers)[F.col("cell")])) as changes:
+            if changes.isEmpty():
+                return False
+            self._add(changes, top.build, VECTORS_PER_LIST)
+            return True
+
+    def tune(self, queries: DataFrame, k: int = 5, recall: float = 0.97, sample_queries: int = 500) -> None:
+        """Learn how many cells and lists a search must examine to find the share ``recall`` of the true ``k`` nearest.
+
+        About ``sample_queries`` of the ``queries`` per corpus are searched exactly, and the neediest corpus decides.
+        """
+        top = self._top()
+        rates = queries.groupBy("corpus").agg(F.ceil(F.count("*") / sample_queries).alias("one_in"))
+        drawn = lookup(queries, rates, ["corpus"], "inner").where(F.pmod(F.xxhash64("query_id"), F.col("one_in")) == 0)
+        sample = materialise(drawn.select("query_id", "corpus", "embedding"))
+        located = self.vectors().select("embedding_id", "corpus", "cell", "list", "embedding")
+        orders = order_cells(sample, top.numbers, top.centres, len(top.numbers))
+        exact = _nearest(sample, located, k, ["corpus"]).join(orders, "query_id")
+        exact = materialise(exact.selectExpr("query_id", "corpus", "cell", "list", "array_position(cells, cell) depth"))
+
+        def needed(hits: DataFrame, rank: str) -> int | None:
+            """Each level may lose half of what the search as a whole may."""
+            per_corpus = hits.groupBy("corpus").agg(F.percentile_approx(rank, (1 + recall) / 2).alias("needed"))
+            return per_corpus.agg(F.max("needed")).first()[0]
+
+        if n_cells := needed(exact, "depth"):
+            reachable, n_lists, tried = exact.where(F.col("depth") <= n_cells), UNTUNED_LISTS, 0
+            while n_lists > tried:
+                tried = 2 * n_lists
+                ranked = self._nearest_lists(sample, top._replace(probed_cells=n_cells, probed_lists=tried))
+                n_lists = needed(reachable.join(ranked, ["query_id", "cell", "list"], "left").fillna(tried + 1), "rank")
+            self._publish(top._replace(probed_cells=n_cells, probed_lists=n_lists))
+
+    def vectors(self, cells: list[int] | None = None) -> DataFrame:
+        """The vectors, of all cells or some, with their ``cell``, their ``similarity`` to its centre and ``list``."""
+        return self._table(INDEX_VECTORS, self._top().build).read(cells)
+
+    def search(self, queries: DataFrame, k: int = 5, **probed: int) -> DataFrame:
+        """About the ``k`` nearest vectors of its ``corpus`` for each query, with their ``update_id`` and true scores.
+
+        A query examines as many cells and lists as the index was tuned to, unless ``probed_cells`` or ``probed_lists``
+        is given. The result is that of the index as it is now, whenever it is read.
         """
-        # There are at most MAX_CELLS centres, and so at most as many probed cells.
+        top = self._top()._replace(**probed)
+        queries = materialise(queries.select("query_id", "corpus", "embedding"))
+        probes = materialise(self._nearest_lists(queries, top).drop("rank"))
+        cells = [row.cell for row in probes.select("cell").distinct().collect()]
+        candidates = self._table(INDEX_VECTORS, top.build).read(cells).drop("updated_at", "similarity")
+        return _nearest(probes.join(queries, "query_id"), candidates, k, ["corpus", "cell", "list"])
+
+    def _add(self, vectors: DataFrame, build: str, list_vectors: int) -> None:
+        """Store vectors that know their cell. Lists are made first, for the cells that have none for their corpus."""
+        lists, scope = self._table(INDEX_LISTS, build), ["corpus", "cell"]
+        unlisted = lookup(vectors, lists.read().select(*scope).distinct(), scope, "left_anti")
+        if not unlisted.isEmpty():
+            lists.append(train_lists(unlisted, scope, list_vectors))
+        with staged(assign_lists(vectors, lists.read(), scope)) as listed:
+            self._table(INDEX_VECTORS, build).upsert(listed)
+
+    def _nearest_lists(self, queries: DataFrame, top: _Top) -> DataFrame:
+        ordered = order_cells(queries, top.numbers, top.centres, top.probed_cells)
+        probes = ordered.withColumn("probed", F.explode("cells")).drop("cells")
+        lists = self._table(INDEX_LISTS, top.build).read().withColumn("probed", F.col("cell"))
+        return _nearest(probes, lists, top.probed_lists, ["corpus", "probed"]).drop("score")
+
+    def _top(self) -> _Top:
         cells = sorted(self.centres.read().collect())
         numbers = np.array([cell.cell for cell in cells], dtype=np.int32)
         centres = np.array([cell.centre for cell in cells]).reshape(-1, EMBEDDING_SIZE)
-        build, tuned = (cells[0].build, cells[0].n_probe) if cells else ("none", 0)
-
-        ordered = order_cells(queries.select("query_id", "corpus", "embedding"), numbers, centres, n_probe or tuned)
-        probes = materialise(ordered).withColumn("cell", F.explode("cells")).drop("cells")
-        probed = [row.cell for row in probes.select("cell").distinct().collect()]
-        candidates = self._vectors(build).read().where(F.col("cell").isin(probed))
-        return _search(probes, candidates, k, ["corpus", "cell"])
-
-    def _vectors(self, build: str) -> Table:
-        return self.warehouse[replace(INDEX_VECTORS, name=f"{INDEX_VECTORS.name}/{build}")]
+        return _Top(numbers, centres, *(cells[0][2:] if cells else ()))
 
+    def _publish(self, top: _Top) -> None:
+        cells = pa.table({"cell": top.numbers, "centre": pa.array(top.centres.tolist(), pa.list_(pa.float64()))})
+        settings = {name: F.lit(getattr(top, name)) for name in ("build", "probed_cells", "probed_lists")}
+        self.centres.replace(self.warehouse.spark.createDataFrame(cells).coalesce(1).withColumns(settings))
 
-def _cells_for(n_vectors: int) -> int:
-    return min(max(n_vectors // VECTORS_PER_CELL, MIN_CELLS), MAX_CELLS)
+    def _table(self, spec: TableSpec, build: str) -> Table:
+        return self.warehouse[replace(spec, name=f"{spec.name}/{build}")]
 
 
-def _probes_needed(queries: DataFrame | None, assigned: DataFrame, cells: Cells, k: int, recall: float) -> int:
-    """How many cells a sample of ``queries`` must examine to reach ``recall``, in the corpus that needs most."""
-    if queries is None:
-        return UNTUNED_PROBES
-    rates = queries.groupBy("corpus").agg(F.ceil(F.count("*") / TUNING_QUERIES_PER_CORPUS).alias("one_in"))
-    drawn = lookup(queries, rates, ["corpus"], "inner").where(F.pmod(F.xxhash64("query_id"), F.col("one_in")) == 0)
-    with staged(drawn.select("query_id", "corpus", "embedding")) as sample:
-        depths = probe_depths(sample, _search(sample, assigned, k, ["corpus"]), cells)
-        per_corpus = depths.groupBy("corpus").agg(F.percentile_approx("depth", recall).alias("depth"))
-        return per_corpus.agg(F.max("depth")).first()[0] or UNTUNED_PROBES
+def _current(updates: DataFrame) -> DataFrame:
+    return current_vectors(updates, *UPDATE_ORDER, "corpus", "embedding").fillna({"corpus": ""})
 
 
-def _search(queries: DataFrame, vectors: DataFrame, k: int, scope: list[str]) -> DataFrame:
-    candidates = vectors.select("embedding_id", "corpus", "cell", "embedding")
+def _nearest(queries: DataFrame, candidates: DataFrame, k: int, scope: list[str]) -> DataFrame:
     return nearest_in_scope(*with_scope_sizes(queries, candidates, scope), k, scope)

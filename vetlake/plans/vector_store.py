@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetlake.functions.embeddings import is_usable, refusal_reason, word_count_vector
-from vetlake.operators.records import Embedder
+from vetlake.functions.embeddings import WORD_COUNTS, Embedder, is_usable, refusal_reason
 from vetlake.operators.vectors import CHUNK_OVERLAP, CHUNK_SIZE, UPDATE_ORDER, chunk_articles
 from vetlake.schemas import VECTORS, TableSpec
 from vetlake.session import run_together
+from vetlake.sources.table import Partitions
 from vetlake.sources.warehouse import Warehouse, refusals
 
 KNOWLEDGE_CHUNKS = TableSpec(
@@ -20,42 +20,52 @@ KNOWLEDGE_CHUNKS = TableSpec(
 )
 
 
-def upsert_vectors(updates: DataFrame, warehouse: Warehouse) -> None:
+def upsert_vectors(
+    updates: DataFrame, warehouse: Warehouse, store: TableSpec = VECTORS, within: Partitions = None
+) -> None:
     """Insert or replace vectors by id. An older update never replaces a newer one, whenever it arrives.
 
-    Unusable updates replace nothing, and are quarantined with the reason.
+    Unusable updates replace nothing, and are quarantined. ``within`` has the dates of these ids' vectors, if known.
     """
-    embedding = F.col("embedding")
-    unusable = updates.where(~is_usable(embedding))
-    refused = refusals(unusable, "update_id", refusal_reason(embedding), F.to_json(F.struct("*")))
     run_together(
         warehouse.spark,
-        lambda: warehouse[VECTORS].merge(updates.where(is_usable(embedding)), UPDATE_ORDER),
-        lambda: warehouse.quarantine("vector_updates").append_new(refused),
+        lambda: warehouse[store].merge(updates.where(is_usable(F.col("embedding"))), UPDATE_ORDER, within=within),
+        lambda: quarantine_unusable(updates, warehouse),
     )
 
 
+def quarantine_unusable(updates: DataFrame, warehouse: Warehouse) -> None:
+    """Keep each update whose embedding cannot be compared, once, with the reason."""
+    embedding = F.col("embedding")
+    unusable = updates.where(~is_usable(embedding))
+    refused = refusals(unusable, "update_id", refusal_reason(embedding), F.to_json(F.struct("*")))
+    warehouse.quarantine("vector_updates").append_new(refused)
+
+
 def build_knowledge_base(
     articles: DataFrame,
     warehouse: Warehouse,
     size: int = CHUNK_SIZE,
     overlap: int = CHUNK_OVERLAP,
-    embed: Embedder = word_count_vector,
+    embedder: Embedder = WORD_COUNTS,
 ) -> None:
-    """Chunk and embed ``articles``, and upsert each chunk with its vector by ``embedding_id``.
+    """Chunk ``articles`` and store the chunks. An article that became shorter loses its surplus chunks."""
+    store_chunks(chunk_articles(articles, size, overlap), articles.select("doc_id"), warehouse, embedder)
+
+
+def store_chunks(chunks: DataFrame, instead_of: DataFrame, warehouse: Warehouse, embedder: Embedder) -> None:
+    """Embed ``chunks`` and put them in the embedder's knowledge store, in place of those that match ``instead_of``.
 
-    A chunk and its vector share a row, so they can never disagree. Only new and changed chunks are embedded and
-    written, and an article that became shorter loses its surplus chunks.
+    A chunk and its vector share a row, so they can never disagree. Only new and changed chunks are embedded.
     """
-    store = warehouse[KNOWLEDGE_CHUNKS]
-    chunks = chunk_articles(articles, size, overlap)
-    embedding = embed(F.col("chunk_text"))
+    store = warehouse[KNOWLEDGE_CHUNKS.made_by(embedder.name)]
+    embedding = embedder.embed(F.col("chunk_text"))
     if store.is_new():
         return store.append(chunks.withColumn("embedding", embedding))
 
     same_chunk = ["embedding_id", "digest"]
     digest = F.sha2("chunk_text", 256)
     given = chunks.withColumn("digest", digest)
-    stored = store.matching(articles.select("doc_id")).withColumn("digest", digest)
-    changed = given.join(stored, same_chunk, "left_anti")
-    store.update(changed.withColumn("embedding", embedding), instead_of=stored.join(given, same_chunk, "left_anti"))
+    stored = store.matching(instead_of).withColumn("digest", digest)
+    changed, outdated = given.join(stored, same_chunk, "left_anti"), stored.join(given, same_chunk, "left_anti")
+    store.update(changed.withColumn("embedding", embedding), instead_of=outdated.select("embedding_id"))

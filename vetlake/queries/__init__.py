@@ -1,6 +1,6 @@
 """Every job as a ready-made function of a session and a folder of input tables, returning a DataFrame.
 
-Those that write take a warehouse ``location``. Without one they work in a new warehouse in the shared
+Those that write take a ``location``: a path or a ``Warehouse``. Without one they work in a new warehouse in the shared
 checkpoint folder, which lasts until the application ends. The ``*_sql`` modules restate the results in
 DuckDB's SQL, as an independent check.
 """

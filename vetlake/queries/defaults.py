@@ -4,29 +4,24 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
+from vetlake.plans.load import load_table
 from vetlake.schemas import TableSpec
 from vetlake.sources.folder import SourceFolder
 from vetlake.sources.scratch import scratch_path
-from vetlake.sources.table import Table
 from vetlake.sources.warehouse import Warehouse
 
 # Queries report as of a fixed day, so that their results can be reproduced.
 AS_OF = date(2026, 6, 30)
 NOW = datetime(2026, 7, 1, tzinfo=UTC)
 
-# With less input than this, a day's rows would make only tiny files.
-_BYTES_FOR_DAILY_PARTITIONS = 64 * 1024**3
+# Where a query writes. A plain path gets a folder per day; pass a Warehouse to choose another grain.
+Target = Warehouse | str | None
 
 
-def open_warehouse(source: SourceFolder, location: str | None) -> Warehouse:
-    """The warehouse at ``location`` or a new one, with date partitions that suit the amount of input."""
-    grain = "day" if source.total_bytes() >= _BYTES_FOR_DAILY_PARTITIONS else "month"
-    return Warehouse(source.spark, location or scratch_path(source.spark, "warehouse"), grain)
-
-
-def seeded(warehouse: Warehouse, spec: TableSpec, source: SourceFolder) -> Table:
-    """The warehouse's table. If it is new, it is first filled from the input table of that name."""
-    table = warehouse[spec]
-    if table.is_new():
-        table.append(source[spec.name])
-    return table
+def open_warehouse(source: SourceFolder, location: Target, *loading: TableSpec) -> Warehouse:
+    """The warehouse at ``location`` or a new one, after ``loading`` what it lacks of those input tables."""
+    if not isinstance(location, Warehouse):
+        location = Warehouse(source.spark, location or scratch_path(source.spark, "warehouse"))
+    for spec in loading:
+        load_table(source[spec.name], spec, location)
+    return location

@@ -11,7 +11,8 @@ from vetlake.operators import labs, logs, medications, timeline
 from vetlake.plans.load import define_medications_view, define_timeline_view
 from vetlake.plans.rollup import DAILY_SUMMARY, merge_logs_into_summary
 from vetlake.plans.upkeep import update_weights
-from vetlake.queries.defaults import AS_OF, open_warehouse
+from vetlake.queries.defaults import AS_OF, Target, open_warehouse
+from vetlake.schemas import DAILY_LOGS, PETS
 from vetlake.sources.folder import SourceFolder
 
 LATE_LOAD_FROM = datetime(2026, 6, 1, tzinfo=UTC)
@@ -64,10 +65,11 @@ def allergy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return medications.allergy_conflicts(source["medications"], source["pets"])
 
 
-def latest_weight(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def latest_weight(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Write the registry with each pet's latest logged weight, and list those weights."""
     source = SourceFolder(spark, data_dir)
-    return update_weights(source["pets"], source["daily_logs"], open_warehouse(source, location))
+    warehouse = open_warehouse(source, location, PETS)
+    return update_weights(source["daily_logs"].union(warehouse[DAILY_LOGS].read()), warehouse)
 
 
 def weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_log_rollup(
-    spark: SparkSession, data_dir: str, location: str | None = None, second_load_from: datetime = LATE_LOAD_FROM
+    spark: SparkSession, data_dir: str, location: Target = None, second_load_from: datetime = LATE_LOAD_FROM
 ) -> DataFrame:
     """Summarise the logs per pet and day in two loads, the second correcting earlier days, and list the summary."""
     source = SourceFolder(spark, data_dir)

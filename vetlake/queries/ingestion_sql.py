@@ -1,5 +1,7 @@
 """The results of ``ingestion``, restated for DuckDB."""
 
+from vetlake.queries.extraction_sql import EXTRACTION_SCORES
+from vetlake.queries.streams_sql import ADDED_LOGS
 from vetlake.queries.terms_sql import (
     AS_OF,
     ASSETS,
@@ -7,8 +9,11 @@ from vetlake.queries.terms_sql import (
     EVENTS,
     FIRST_MESSAGES,
     LOG_ENTRIES,
+    LOGS,
+    NEWEST_MEDICATIONS,
     NEWEST_SCANS,
     NOW,
+    PARSED_SCANS,
     VISIT_DATE_PATTERN,
     captures,
     phrase_pattern,
@@ -16,7 +21,7 @@ from vetlake.queries.terms_sql import (
     utc_date,
 )
 
-_DOCUMENTS = f"""(
+DOCUMENTS = f"""(
     SELECT m.*, {utc_date("uploaded_at")} AS upload_date, coalesce(s.ocr_text, '') AS ocr_text,
         s.* EXCLUDE (asset_id, ocr_text), coalesce(s.ocr_text <> '' AND s.status = 'ok', false) AS has_event,
         'evt-' || sha256(m.asset_id)[:32] AS event_id
@@ -45,7 +50,7 @@ SELECT asset_id, pet_id, asset_type, upload_date, length(ocr_text)::INT AS text_
     CASE WHEN has_event THEN title END AS title,
     CASE WHEN has_event THEN len([d FOR d IN medications IF d.name IS NOT NULL]) ELSE 0 END::INT AS n_medications,
     has_event AS has_vector
-FROM {_DOCUMENTS}"""
+FROM {DOCUMENTS}"""
 
 TEXT_RECORD_EVENTS = f"""
 WITH texts AS (
@@ -74,24 +79,24 @@ SELECT * FROM (
     WHERE u.status = 'accepted' AND suffix = 'pdf' AND ocr_text <> '' AND s.status = 'ok')
 WHERE event_date >= {AS_OF} - INTERVAL 12 MONTH AND pet_id IN (SELECT pet_id FROM pets)"""
 
-ROUTED_DOCUMENTS = f"SELECT asset_id, asset_type, scan_id, ocr_text FROM {_DOCUMENTS}"
+ROUTED_DOCUMENTS = f"SELECT asset_id, asset_type, scan_id, ocr_text FROM {DOCUMENTS}"
 
 EVENT_LINEAGE = f"""
 SELECT asset_id AS source_doc_id, pet_id, message_id, scan_id, event_date, event_type, title
-FROM {_DOCUMENTS} WHERE has_event"""
+FROM {DOCUMENTS} WHERE has_event"""
 
 EXTRACTED_EVENTS = f"""
 SELECT event_id, pet_id, event_date, event_type, title, ocr_text AS description, provider_name, diagnoses, procedures,
     vaccines, NULL::VARCHAR AS lab_results, notes, asset_id AS source_doc_id, 0.95::DOUBLE AS extraction_confidence,
     {NOW} AS created_at
-FROM {_DOCUMENTS} WHERE has_event"""
+FROM {DOCUMENTS} WHERE has_event"""
 
 ANNOUNCED_ASSETS = f"""
 SELECT * FROM media_assets WHERE false
 UNION ALL BY NAME
 SELECT asset_id, pet_id, asset_type, upload_date, storage_uri, filename, mime_type, ocr_text, false AS dlp_scanned,
     {NOW} AS created_at
-FROM {_DOCUMENTS}"""
+FROM {DOCUMENTS}"""
 
 EXTRACTED_MEDICATIONS = f"""
 SELECT event_id || '-rx' || place AS medication_id, asset_id AS source_doc_id, place::INT AS position, pet_id,
@@ -99,7 +104,7 @@ SELECT event_id || '-rx' || place AS medication_id, asset_id AS source_doc_id, p
         event_date AS start_date,
     event_date + drug.duration_days - 1 AS end_date, provider_name AS prescribing_vet,
     start_date <= {AS_OF} AND coalesce(end_date >= {AS_OF}, true) AS is_active
-FROM (SELECT *, unnest(medications) AS drug, generate_subscripts(medications, 1) AS place FROM {_DOCUMENTS}
+FROM (SELECT *, unnest(medications) AS drug, generate_subscripts(medications, 1) AS place FROM {DOCUMENTS}
 WHERE has_event)
 WHERE drug.name IS NOT NULL"""
 
@@ -112,4 +117,39 @@ SELECT asset_id,
     CASE WHEN d.ocr_text <> '' OR a.asset_id IS NULL THEN d.ocr_text ELSE a.ocr_text END AS ocr_text,
     a.caption, a.embedding_id, CASE WHEN a.asset_id IS NULL THEN false ELSE a.dlp_scanned END AS dlp_scanned,
     coalesce(a.created_at, {NOW}) AS created_at
-FROM {ASSETS} a FULL JOIN {_DOCUMENTS} d USING (asset_id)"""
+FROM {ASSETS} a FULL JOIN {DOCUMENTS} d USING (asset_id)"""
+
+RECORDS_PER_PET = f"""
+WITH fresh AS MATERIALIZED (
+    SELECT asset_id, pet_id FROM {DOCUMENTS} d ANTI JOIN health_events e ON e.source_doc_id = d.asset_id
+    WHERE has_event),
+records AS (
+    SELECT pet_id, 'event' AS kind, NULL AS flag
+    FROM (SELECT DISTINCT * EXCLUDE (event_id, created_at) FROM health_events)
+    UNION ALL SELECT pet_id, 'event', NULL FROM fresh
+    UNION ALL SELECT pet_id, 'medication', start_date <= {AS_OF} AND coalesce(end_date >= {AS_OF}, true)
+    FROM {NEWEST_MEDICATIONS}
+    UNION ALL SELECT pet_id, 'medication', is_active FROM ({EXTRACTED_MEDICATIONS})
+    WHERE source_doc_id IN (SELECT asset_id FROM fresh)
+    UNION ALL SELECT pet_id, 'asset', ocr_text <> '' FROM ({MERGED_CATALOGUE})
+    UNION ALL SELECT pet_id, 'log', NULL FROM {LOGS}
+    UNION ALL SELECT pet_id, 'log', NULL FROM ({ADDED_LOGS}))
+SELECT pet_id, count(*) FILTER (kind = 'event') AS n_events, count(*) FILTER (kind = 'medication') AS n_medications,
+    count(*) FILTER (kind = 'medication' AND flag) AS n_active, count(*) FILTER (kind = 'asset') AS n_assets,
+    count(*) FILTER (kind = 'asset' AND flag) AS n_scanned, count(*) FILTER (kind = 'log') AS n_logs
+FROM records GROUP BY pet_id"""
+
+SCORED_EVENTS = f"""
+WITH best AS (
+    SELECT *, status = 'ok' AS by_reply, {captures("ocr_text", VISIT_DATE_PATTERN)}[1] AS visit,
+        {captures("ocr_text", phrase_pattern("Diagnosis"))}[1] AS diagnosis
+    FROM {PARSED_SCANS} WHERE ocr_text <> ''
+    QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY by_reply DESC, processed_at DESC, scan_id DESC) = 1)
+SELECT * FROM (
+    SELECT 'evt-' || sha256(asset_id)[:32] AS event_id, asset_id AS source_doc_id, pet_id,
+        if(by_reply, event_date, {real_date("visit")}) AS event_date,
+        if(by_reply, event_type, 'vet_visit') AS event_type, if(by_reply, title, diagnosis) AS title,
+        ocr_text AS description, confidence AS extraction_confidence
+    FROM {FIRST_MESSAGES} JOIN best USING (asset_id) LEFT JOIN ({EXTRACTION_SCORES}) USING (scan_id)
+    WHERE asset_type = 'pdf')
+WHERE event_date IS NOT NULL AND title IS NOT NULL"""

@@ -12,7 +12,7 @@ from vetlake.functions.times import utc_date
 from vetlake.operators.groups import union_all
 from vetlake.operators.photos import embedded_photos
 from vetlake.plans import training
-from vetlake.queries.defaults import open_warehouse
+from vetlake.queries.defaults import Target, open_warehouse
 from vetlake.schemas import EVENT_TYPES, URGENCY_LEVELS
 from vetlake.sources.folder import SourceFolder
 
@@ -32,7 +32,7 @@ def _examples(rows: DataFrame, key: str, text: str, label: str, labels: tuple[st
 
 
 def learn_triage_urgency(
-    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = TEST_FROM
+    spark: SparkSession, data_dir: str, location: Target = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn urgency from the wording of past questions, and predict it for every session."""
     source = SourceFolder(spark, data_dir)
@@ -43,7 +43,7 @@ def learn_triage_urgency(
 
 
 def learn_event_type(
-    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = TEST_FROM
+    spark: SparkSession, data_dir: str, location: Target = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn an event's type from its record text, and predict it for every stored event and every scan."""
     source = SourceFolder(spark, data_dir)
@@ -56,7 +56,7 @@ def learn_event_type(
 
 
 def learn_photo_tags(
-    spark: SparkSession, data_dir: str, location: str | None = None, test_from: date = TEST_FROM
+    spark: SparkSession, data_dir: str, location: Target = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn tags from the vectors of tagged photos, and suggest one for every photo."""
     source = SourceFolder(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vetlake.operators import privacy
 from vetlake.plans.catalogue import scan_catalogue
-from vetlake.queries.defaults import open_warehouse, seeded
+from vetlake.queries.defaults import Target, open_warehouse
 from vetlake.schemas import MEDIA_ASSETS
 from vetlake.sources.folder import SourceFolder
 
@@ -17,11 +17,10 @@ def scan_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.findings(privacy.scan_text(SourceFolder(spark, data_dir)["document_texts"]), "scan_id", "asset_id")
 
 
-def save_pii_findings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def save_pii_findings(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Scan the stored catalogue, save the findings, and report each asset's new scan flag and summary."""
     source = SourceFolder(spark, data_dir)
-    warehouse = open_warehouse(source, location)
-    seeded(warehouse, MEDIA_ASSETS, source)
+    warehouse = open_warehouse(source, location, MEDIA_ASSETS)
     return scan_catalogue(warehouse).select(
         "asset_id",
         "dlp_scanned",

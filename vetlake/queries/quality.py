@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from vetlake.operators import identity, lineage, monitoring, quality
 from vetlake.plans import upkeep
-from vetlake.queries.defaults import AS_OF, NOW, open_warehouse, seeded
-from vetlake.schemas import HEALTH_EVENTS, PETS
+from vetlake.queries.defaults import AS_OF, NOW, Target, open_warehouse
+from vetlake.schemas import HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, PETS
 from vetlake.sources.folder import SourceFolder
 
 EDITS_FROM = datetime(2026, 1, 1, tzinfo=UTC)
@@ -22,7 +22,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_pet_registry(
-    spark: SparkSession, data_dir: str, location: str | None = None, second_load_from: datetime = EDITS_FROM
+    spark: SparkSession, data_dir: str, location: Target = None, second_load_from: datetime = EDITS_FROM
 ) -> DataFrame:
     """Merge registrations and edits, in two loads, into a registry with one row per pet, and list it."""
     source = SourceFolder(spark, data_dir)
@@ -39,18 +39,18 @@ def resolve_pet_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_medication_flags(
-    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF, now: datetime = NOW
+    spark: SparkSession, data_dir: str, location: Target = None, as_of: date = AS_OF, now: datetime = NOW
 ) -> DataFrame:
     """Write the prescriptions with active flags that fit their dates, and list those that were corrected."""
     source = SourceFolder(spark, data_dir)
-    corrected = upkeep.refresh_medication_flags(source["medications"], open_warehouse(source, location), as_of, now)
+    corrected = upkeep.refresh_medication_flags(open_warehouse(source, location, MEDICATIONS), as_of, now)
     return corrected.select("medication_id", "pet_id", "start_date", "end_date", "is_active", "updated_at")
 
 
-def remove_retried_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def remove_retried_events(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Write the events without the repeats that retried writes left under new ids, and list those repeats."""
     source = SourceFolder(spark, data_dir)
-    return upkeep.remove_retried_events(source["health_events"], open_warehouse(source, location))
+    return upkeep.remove_retried_events(open_warehouse(source, location, HEALTH_EVENTS))
 
 
 def event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,13 @@ def event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.event_sources(source["health_events"], source["media_assets"])
 
 
-def relink_event_sources(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def relink_event_sources(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Repair events whose link to their document is empty or broken, and list what was found for each."""
     source = SourceFolder(spark, data_dir)
-    warehouse = open_warehouse(source, location)
-    seeded(warehouse, HEALTH_EVENTS, source)
-    return upkeep.relink_event_sources(source["media_assets"], warehouse)
+    warehouse = open_warehouse(source, location, HEALTH_EVENTS)
+    catalogued = warehouse[MEDIA_ASSETS].read()
+    assets = catalogued.unionByName(source["media_assets"].join(catalogued, "asset_id", "left_anti"))
+    return upkeep.relink_event_sources(assets, warehouse)
 
 
 def reconcile_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:

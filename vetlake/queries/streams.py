@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vetlake.plans.ingest import ingestion_report
 from vetlake.plans.log_entries import QUEUED_LOGS
-from vetlake.queries.defaults import open_warehouse, seeded
+from vetlake.queries.defaults import Target, open_warehouse
 from vetlake.schemas import DAILY_LOGS, VECTORS
 from vetlake.sources.folder import SourceFolder
 from vetlake.streaming import logs, triage, uploads, vectors
 from vetlake.streaming.runner import replay
 
 
-def stream_upload_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_upload_events(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Consume the upload queue into a durable inbox, and list the inbox."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
@@ -23,16 +21,15 @@ def stream_upload_events(spark: SparkSession, data_dir: str, location: str | Non
     return warehouse[uploads.INBOX].read()
 
 
-def stream_ingest_documents(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Ingest documents as their messages arrive, and report what the tables hold for each asset."""
+def stream_ingest_documents(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
+    """Ingest documents as their messages and scans arrive, and report what the tables hold for each asset."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
-    job = partial(uploads.ingest_continuously, read_scans=lambda: source["document_texts"])
-    replay(job, source, ["queue_messages"], warehouse)
+    replay(uploads.ingest_continuously, source, ["queue_messages", "document_texts"], warehouse)
     return ingestion_report(warehouse)
 
 
-def stream_stalled_uploads(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_stalled_uploads(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Match the upload stream with the scan stream, and list the PDFs that were not read within thirty minutes."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
@@ -40,16 +37,16 @@ def stream_stalled_uploads(spark: SparkSession, data_dir: str, location: str | N
     return warehouse[uploads.STALLED_UPLOADS].read().drop("due_at")
 
 
-def stream_daily_logs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_daily_logs(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Stream log entries from the queue into the stored log table, and list the logs that this added."""
     source = SourceFolder(spark, data_dir)
-    warehouse = open_warehouse(source, location)
-    stored = seeded(warehouse, DAILY_LOGS, source)
+    warehouse = open_warehouse(source, location, DAILY_LOGS)
+    stored = warehouse[DAILY_LOGS]
     replay(logs.consume_log_entries, source, ["queue_messages"], warehouse)
     return stored.matching(warehouse[QUEUED_LOGS].read().select("log_id"))
 
 
-def stream_symptom_episodes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_symptom_episodes(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Group each pet's symptom logs into episodes as they arrive, and list the episodes."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
@@ -57,7 +54,7 @@ def stream_symptom_episodes(spark: SparkSession, data_dir: str, location: str |
     return warehouse[logs.SYMPTOM_EPISODES].read()
 
 
-def stream_vector_upserts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_vector_upserts(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Apply the vector updates as they arrive, and list the vector store."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
@@ -65,7 +62,7 @@ def stream_vector_upserts(spark: SparkSession, data_dir: str, location: str | No
     return warehouse[VECTORS].read()
 
 
-def stream_triage_monitor(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_triage_monitor(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Count triage sessions in sliding windows as they arrive, and list the windows with their alerts."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vetlake.functions.embeddings import WORD_COUNTS
 from vetlake.operators import triage, triage_audit
 from vetlake.plans import triage as triage_jobs
-from vetlake.queries.defaults import open_warehouse, seeded
-from vetlake.schemas import TRIAGE_SESSIONS
+from vetlake.plans.ingest import Ingestion
+from vetlake.plans.vector_store import store_chunks
+from vetlake.queries.defaults import NOW, Target, open_warehouse
+from vetlake.schemas import MEDIA_ASSETS, TRIAGE_SESSIONS
+from vetlake.session import run_together
 from vetlake.sources.folder import SourceFolder
+from vetlake.sources.scratch import materialise
 
 _ADVICE = ("urgency_level", "parsed_causes", "recommended_action")
 
@@ -16,14 +23,14 @@ _ADVICE = ("urgency_level", "parsed_causes", "recommended_action")
 def assemble_triage_context(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each question's prompt, built from the closest knowledge chunks and the pet's own closest records."""
     source = SourceFolder(spark, data_dir)
-    questions = triage.triage_questions(source["search_requests"])
+    questions = materialise(triage.triage_questions(source["search_requests"]))
     assembled = triage.assemble_context(
         questions, source["kb_chunks"], source["vector_updates"], source["health_events"], k
     )
     return assembled.select("session_id", "retrieved_doc_ids", "context_texts", "augmented_prompt")
 
 
-def run_triage(spark: SparkSession, data_dir: str, location: str | None = None, k: int = 5) -> DataFrame:
+def run_triage(spark: SparkSession, data_dir: str, location: Target = None, k: int = 5) -> DataFrame:
     """Take every question through retrieval, prompting and reply parsing into an audit log, and list that log."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
@@ -34,11 +41,42 @@ def run_triage(spark: SparkSession, data_dir: str, location: str | None = None,
     return logged.select("session_id", "pet_id", "retrieved_doc_ids", "retrieval_score_avg", *_ADVICE)
 
 
-def build_triage_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Parse the replies to new questions, append the sessions to the stored audit log, and list those added."""
+def ingest_to_triage(
+    spark: SparkSession, data_dir: str, location: Target = None, k: int = 5, now: datetime = NOW
+) -> DataFrame:
+    """Ingest the queued records, embed the knowledge alike, and answer every question from what was just stored.
+
+    The result says for each logged session which knowledge chunks and which documents it drew on.
+    """
+    source = SourceFolder(spark, data_dir)
+    warehouse = open_warehouse(source, location)
+    chunks = source.spread("kb_chunks").withColumnRenamed("article_id", "doc_id")
+    run_together(
+        spark,
+        lambda: Ingestion(warehouse, now, WORD_COUNTS).from_queue(source["queue_messages"], source["document_texts"]),
+        lambda: store_chunks(chunks, chunks.select("embedding_id"), warehouse, WORD_COUNTS),
+    )
+    triage_jobs.triage_from_warehouse(source["search_requests"], warehouse, k, WORD_COUNTS)
+    traced = triage.retrieved_sources(warehouse[TRIAGE_SESSIONS].read(), warehouse[MEDIA_ASSETS].read())
+    shown = ["knowledge_ids", "source_doc_ids", "retrieval_score_avg", "urgency_level"]
+    return traced.select("session_id", "pet_id", *shown)
+
+
+def triage_from_photo(spark: SparkSession, data_dir: str, location: Target = None, k: int = 5) -> DataFrame:
+    """Take every question that came as a photo through triage, retrieving by the photo's vector, and list them."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
-    seeded(warehouse, TRIAGE_SESSIONS, source)
+    tables = ("photo_questions", "media_assets", "kb_chunks", "vector_updates", "health_events")
+    photos = triage_jobs.triage_photos(*(source[name] for name in tables), warehouse, k)
+    logged = warehouse[TRIAGE_SESSIONS].read().join(photos.withColumnRenamed("photo_status", "status"), "session_id")
+    retrieval = ["status", "retrieved_doc_ids", "retrieval_score_avg"]
+    return logged.select("session_id", "pet_id", "asset_id", *retrieval, *_ADVICE)
+
+
+def build_triage_sessions(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
+    """Parse the replies to new questions, append the sessions to the stored audit log, and list those added."""
+    source = SourceFolder(spark, data_dir)
+    warehouse = open_warehouse(source, location, TRIAGE_SESSIONS)
     added = triage_jobs.log_sessions(source["search_requests"], warehouse)
     return added.select(
         "session_id", "pet_id", "created_at", "user_query", "status", *_ADVICE, "model_version", "latency_ms"

@@ -1,7 +1,9 @@
 """The results of ``triage``, restated for DuckDB."""
 
 from vetlake.functions.prompts import TRIAGE_HEAD, TRIAGE_TAIL
+from vetlake.queries.ingestion_sql import DOCUMENTS
 from vetlake.queries.terms_sql import (
+    ASSETS,
     CURRENT_VECTORS,
     EVENTS,
     REQUESTS,
@@ -14,16 +16,33 @@ from vetlake.queries.terms_sql import (
     string_list,
     utc_date,
 )
-from vetlake.queries.vectors_sql import NEAREST_KNOWLEDGE
+from vetlake.queries.vectors_sql import NEAREST_KNOWLEDGE, embedded
 
-_ANSWERS = f"""(
+
+def _answers(questions: str) -> str:
+    return f"""(
     SELECT *, j->>'urgency_level' AS urgency_level, {string_list("parsed_causes")} AS parsed_causes,
         j->>'recommended_action' AS recommended_action
     FROM (SELECT * REPLACE (CASE WHEN status = 'ok' THEN j END AS j) FROM (
         SELECT *, CASE WHEN coalesce(body, '') = '' THEN 'no_reply'
             WHEN j IS NULL OR {is_no_list("parsed_causes")} THEN 'malformed'
             WHEN coalesce(j->>'urgency_level', '') NOT IN {URGENCY_LEVELS} THEN 'bad_urgency' ELSE 'ok' END AS status
-        FROM {replies(REQUESTS)} WHERE kind = 'triage')))"""
+        FROM {replies(questions)})))"""
+
+
+def _best_five(scores: str) -> str:
+    """Per ``session_id``, the best five ids of each ``section``, together and apart, and their mean score."""
+    return f"""(
+    SELECT session_id, list(id ORDER BY section, rank) AS ids, avg(score) AS retrieval_score_avg,
+        list(id ORDER BY rank) FILTER (section = 1) AS first_ids,
+        list(id ORDER BY rank) FILTER (section = 2) AS last_ids
+    FROM (SELECT *, row_number() OVER (PARTITION BY session_id, section ORDER BY round(score, 6) DESC, id) AS rank
+          FROM {scores} QUALIFY rank <= 5)
+    GROUP BY session_id)"""
+
+
+_QUESTIONS = f"(SELECT * FROM {REQUESTS} WHERE kind = 'triage')"
+_ANSWERS = _answers(_QUESTIONS)
 
 _RETRIEVED = f"""(
     WITH history AS (
@@ -52,6 +71,45 @@ SELECT request_id AS session_id, pet_id, coalesce(ids, []) AS retrieved_doc_ids,
     urgency_level, parsed_causes, recommended_action
 FROM {_ANSWERS} LEFT JOIN {_RETRIEVED} USING (request_id)"""
 
+_RECORD_TEXTS = f"""(
+    SELECT asset_id, pet_id,
+        concat_ws(' ', title, list_aggregate(diagnoses, 'string_agg', ' '), ocr_text[:2000]) AS body
+    FROM {DOCUMENTS} WHERE has_event)"""
+
+SOURCES_OF_ANSWERS = f"""
+WITH questions AS MATERIALIZED
+    {embedded(f"(SELECT * EXCLUDE (embedding) FROM {_QUESTIONS})", "request_id", "query_text")},
+knowledge AS MATERIALIZED {embedded("(SELECT embedding_id, chunk_text FROM kb_chunks)", "embedding_id", "chunk_text")},
+records AS MATERIALIZED {embedded(_RECORD_TEXTS, "asset_id", "body")},
+scores AS (
+    SELECT 1 AS section, request_id AS session_id, embedding_id AS id, {cosine("q.embedding", "c.embedding")} AS score
+    FROM questions q, knowledge c
+    UNION ALL
+    SELECT 2, request_id, asset_id, {cosine("q.embedding", "r.embedding")}
+    FROM questions q JOIN records r USING (pet_id))
+SELECT request_id AS session_id, pet_id, coalesce(first_ids, []) AS knowledge_ids,
+    coalesce(last_ids, []) AS source_doc_ids, retrieval_score_avg, urgency_level
+FROM {_ANSWERS} LEFT JOIN {_best_five("scores WHERE score IS NOT NULL")} best ON best.session_id = request_id"""
+
+PHOTO_TRIAGE_RESULTS = f"""
+WITH questions AS MATERIALIZED (
+    SELECT question_id::VARCHAR AS session_id, q.pet_id, q.asset_id, v.embedding,
+        CASE WHEN a.asset_id IS NULL THEN 'no_photo' WHEN v.embedding IS NULL THEN 'no_vector' ELSE 'ok' END AS status,
+        urgency_level, parsed_causes, recommended_action
+    FROM {_answers("(SELECT DISTINCT * FROM photo_questions)")} q
+    LEFT JOIN {ASSETS} a ON a.asset_id = q.asset_id AND a.pet_id = q.pet_id AND asset_type = 'photo'
+    LEFT JOIN {CURRENT_VECTORS} v ON v.embedding_id = a.embedding_id),
+scores AS (
+    SELECT 1 AS section, session_id, embedding_id AS id, {cosine("q.embedding", "c.embedding")} AS score
+    FROM questions q, (SELECT * FROM kb_chunks WHERE {USABLE}) c WHERE status = 'ok'
+    UNION ALL
+    SELECT 2, session_id, embedding_id, {cosine("q.embedding", "v.embedding")}
+    FROM questions q JOIN {EVENTS} USING (pet_id) JOIN {CURRENT_VECTORS} v ON source_id = event_id AND corpus = 'event'
+    WHERE status = 'ok')
+SELECT session_id, pet_id, asset_id, status, coalesce(ids, []) AS retrieved_doc_ids, retrieval_score_avg,
+    urgency_level, parsed_causes, recommended_action
+FROM questions LEFT JOIN {_best_five("scores")} USING (session_id)"""
+
 NEW_SESSIONS = f"""
 SELECT request_id AS session_id, pet_id, created_at, query_text AS user_query, status, urgency_level, parsed_causes,
     recommended_action, model_version, latency_ms

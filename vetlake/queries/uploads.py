@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from vetlake.functions.files import may_be_ingested
 from vetlake.operators import messages, uploads
 from vetlake.plans.upload import RAW_FILES, land_files, upload_files
-from vetlake.queries.defaults import open_warehouse
+from vetlake.queries.defaults import Target, open_warehouse
 from vetlake.sources.folder import SourceFolder
 from vetlake.sources.queue import UploadQueue
-from vetlake.sources.scratch import scratch_path
 
 
 def classify_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("asset_id", "filename", "status", "mime_type")
 
 
-def land_assets(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def land_assets(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Store the acceptable files under dated addresses, and list what the landing table then holds."""
     source = SourceFolder(spark, data_dir)
     landing = open_warehouse(source, location)
@@ -34,14 +33,15 @@ def land_assets(spark: SparkSession, data_dir: str, location: str | None = None)
     return landing[RAW_FILES].read().drop("content")
 
 
-def encode_upload_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Publish one JSON message per acceptable file to the queue folder at ``location``, and read them back."""
-    queue = UploadQueue(spark, location or scratch_path(spark, "queue"))
-    queue.publish(uploads.accepted_uploads(SourceFolder(spark, data_dir)["upload_files"]))
+def encode_upload_events(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
+    """Publish one JSON message per acceptable file to the warehouse's queue folder, and read them back."""
+    source = SourceFolder(spark, data_dir)
+    queue = UploadQueue(spark, f"{open_warehouse(source, location).location}/queue")
+    queue.publish(uploads.accepted_uploads(source["upload_files"]))
     return queue.messages()
 
 
-def upload_batch(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def upload_batch(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Validate, store and announce all waiting files, and report on each."""
     source = SourceFolder(spark, data_dir)
     landing = open_warehouse(source, location)
@@ -55,6 +55,6 @@ def decode_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each upload message that names a file, whether ingestion takes files of that type."""
-    named = decode_upload_events(spark, data_dir).dropna(subset="filename")
-    return named.select("message_id", "filename", may_be_ingested(F.col("filename")).alias("is_supported"))
+    """For each upload message, whether ingestion takes files of its type. One that names no file is not supported."""
+    is_supported = F.coalesce(may_be_ingested(F.col("filename")), F.lit(False))
+    return decode_upload_events(spark, data_dir).select("message_id", "filename", is_supported.alias("is_supported"))

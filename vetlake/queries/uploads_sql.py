@@ -26,5 +26,6 @@ SELECT message_id, status, asset_id, pet_id, storage_uri, filename, asset_type,
 FROM {UPLOAD_MESSAGES}"""
 
 GATED_MESSAGES = rf"""
-SELECT message_id, filename, regexp_matches(lower(filename), '(^|\.)(pdf|jpg|jpeg|png|mp4|m4a|txt)$') AS is_supported
-FROM {UPLOAD_MESSAGES} WHERE filename IS NOT NULL"""
+SELECT message_id, filename,
+    regexp_matches(lower(coalesce(filename, '')), '(^|\.)(pdf|jpg|jpeg|png|mp4|m4a|txt)$') AS is_supported
+FROM {UPLOAD_MESSAGES}"""

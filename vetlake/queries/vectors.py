@@ -7,19 +7,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetlake.functions.embeddings import is_usable
-from vetlake.functions.text import has_text, translate
+from vetlake.functions.embeddings import WORD_COUNTS, is_usable
+from vetlake.functions.text import has_text
 from vetlake.operators import photos, phrases, triage, vectors
 from vetlake.operators.cells import recall_curve
 from vetlake.plans import catalogue, vector_store
 from vetlake.plans.vector_index import VectorIndex
-from vetlake.queries.defaults import open_warehouse, seeded
+from vetlake.queries.defaults import Target, open_warehouse
 from vetlake.schemas import MEDIA_ASSETS, VECTORS
 from vetlake.sources.folder import SourceFolder
 
 UPSERTS_FROM = datetime(2026, 1, 1, tzinfo=UTC)
-# The corpus that each kind of request searches.
-SEARCHED_CORPUS = {"triage": "event", "photo": "photo"}
 
 
 def compose_embedding_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +38,16 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.chunk_texts(texts, "asset_id", "ocr_text")
 
 
-def build_knowledge_base(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def build_knowledge_base(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Chunk and embed every article of ``documents`` into the knowledge store, and list that store."""
     source = SourceFolder(spark, data_dir)
     warehouse = open_warehouse(source, location)
     vector_store.build_knowledge_base(source.spread("documents"), warehouse)
-    return warehouse[vector_store.KNOWLEDGE_CHUNKS].read()
+    return warehouse[vector_store.KNOWLEDGE_CHUNKS.made_by(WORD_COUNTS.name)].read()
 
 
 def upsert_vectors(
-    spark: SparkSession, data_dir: str, location: str | None = None, second_load_from: datetime = UPSERTS_FROM
+    spark: SparkSession, data_dir: str, location: Target = None, second_load_from: datetime = UPSERTS_FROM
 ) -> DataFrame:
     """Apply the vector updates in two loads, and list the store with what the second load did to each id."""
     source = SourceFolder(spark, data_dir)
@@ -66,31 +64,49 @@ def upsert_vectors(
     return stored.select(*VECTORS.columns, action.alias("action"))
 
 
-def link_embeddings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def link_embeddings(spark: SparkSession, data_dir: str, location: Target = None) -> DataFrame:
     """Write the id of each asset's vector back to the catalogue, and list the old and new ids."""
     source = SourceFolder(spark, data_dir)
-    warehouse = open_warehouse(source, location)
-    seeded(warehouse, MEDIA_ASSETS, source)
+    warehouse = open_warehouse(source, location, MEDIA_ASSETS)
     return catalogue.link_embeddings(source["vector_updates"], source["health_events"], warehouse)
 
 
-def build_vector_index(spark: SparkSession, data_dir: str, location: str | None = None, n_cells: int = 64) -> DataFrame:
+def build_vector_index(spark: SparkSession, data_dir: str, location: Target = None, n_cells: int = 64) -> DataFrame:
     """Train and write the index of all current vectors, and list each vector's cell."""
     source = SourceFolder(spark, data_dir)
     index = VectorIndex(open_warehouse(source, location))
-    index.build(vectors.current_vectors(source["vector_updates"], "corpus", "embedding"), n_cells)
+    index.build(source["vector_updates"], n_cells)
     return index.vectors().select("embedding_id", "cell", "similarity")
 
 
-def indexed_topk(spark: SparkSession, data_dir: str, location: str | None = None, k: int = 5) -> DataFrame:
-    """Write the index, and look up in it about the ``k`` nearest records or photos of any pet for every request."""
+def indexed_topk(spark: SparkSession, data_dir: str, location: Target = None, k: int = 5) -> DataFrame:
+    """About the ``k`` nearest records or photos of any pet for every request, from the index at ``location``.
+
+    The index is built if there is none, and otherwise only brought up to date.
+    """
     source = SourceFolder(spark, data_dir)
-    requests = source["search_requests"].where(F.col("kind").isin(*SEARCHED_CORPUS) & is_usable(F.col("embedding")))
-    corpus = translate(F.col("kind"), SEARCHED_CORPUS).alias("corpus")
-    queries = requests.select(F.col("request_id").alias("query_id"), corpus, "embedding").dropDuplicates(["query_id"])
+    hits = _upsert_and_search(VectorIndex(open_warehouse(source, location)), source["vector_updates"], source, k)
+    return hits.select("request_id", "embedding_id", "rank", "score")
 
+
+def upsert_vector_index(
+    spark: SparkSession, data_dir: str, location: Target = None, k: int = 5, second_load_from: datetime = UPSERTS_FROM
+) -> DataFrame:
+    """Index the earlier vector updates and upsert the later ones, answering every request before and after that."""
+    source = SourceFolder(spark, data_dir)
     index = VectorIndex(open_warehouse(source, location))
-    index.build(vectors.current_vectors(source["vector_updates"], "corpus", "embedding"), typical_queries=queries, k=k)
+    is_first = F.col("updated_at") < second_load_from
+    before, after = (
+        _upsert_and_search(index, source["vector_updates"].where(in_load), source, k).withColumn("stage", F.lit(stage))
+        for stage, in_load in (("before", is_first), ("after", ~is_first))
+    )
+    return before.union(after).select("stage", "request_id", "rank", "embedding_id", "update_id", "score")
+
+
+def _upsert_and_search(index: VectorIndex, updates: DataFrame, source: SourceFolder, k: int) -> DataFrame:
+    queries = vectors.corpus_searches(source["search_requests"])
+    if index.upsert(updates):
+        index.tune(queries, k)
     return index.search(queries, k).withColumnRenamed("query_id", "request_id")
 
 

@@ -10,7 +10,7 @@ def _chunks(table: str, key: str, text: str) -> str:
     WHERE n = 0 OR length({text}) > 800 * n + 200)"""
 
 
-def _embedded(table: str, key: str, text: str) -> str:
+def embedded(table: str, key: str, text: str) -> str:
     """The table, whose ``key`` is unique, with the word-count ``embedding`` of ``text``."""
     return rf"""(
     WITH texts AS MATERIALIZED (SELECT * FROM {table}),
@@ -30,14 +30,14 @@ _EVENT_TEXTS = f"""(
 
 EMBEDDING_TEXTS = f"SELECT event_id, embedding_text, length(embedding_text)::INT AS n_chars FROM {_EVENT_TEXTS}"
 
-EVENT_EMBEDDINGS = f"SELECT event_id, pet_id, embedding FROM {_embedded(_EVENT_TEXTS, 'event_id', 'embedding_text')}"
+EVENT_EMBEDDINGS = f"SELECT event_id, pet_id, embedding FROM {embedded(_EVENT_TEXTS, 'event_id', 'embedding_text')}"
 
 RECORD_CHUNKS = f"""
 SELECT asset_id, chunk_no, chunk_no * 800 AS start_offset, chunk_text FROM {_chunks(ASSETS, "asset_id", "ocr_text")}"""
 
 KNOWLEDGE_CHUNKS = f"""
 SELECT doc_id, chunk_no, concat_ws('-', 'doc', doc_id, chunk_no) AS embedding_id, chunk_text, embedding
-FROM {_embedded(_chunks("documents", "doc_id", "text"), "doc_id, chunk_no", "chunk_text")}"""
+FROM {embedded(_chunks("documents", "doc_id", "text"), "doc_id, chunk_no", "chunk_text")}"""
 
 UPSERTED_VECTORS = f"""
 SELECT embedding_id, update_id, corpus, source_id, pet_id, embedding, updated_at, action

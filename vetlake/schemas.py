@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql.types import StructType
@@ -28,19 +29,20 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     ``key`` identifies a row. ``date`` names the date or timestamp column whose UTC date partitions
-    the files, ``partition_by`` any further partition columns, and ``cluster_by`` the order of rows
-    within a file. Without ``rebalance``, rows are written where they lie instead of being shuffled into
-    fewer files, which suits bulky rows and writes of a single date. ``defaults`` fill columns that a
-    writer leaves out.
+    the files, or else ``partition_by`` an integer column that does. ``cluster_by`` orders the rows of a
+    partition across its files. Without ``rebalance``, rows are written where they lie instead of being
+    shuffled, which suits bulky rows. ``edited_at`` tells apart the versions of a row in a table whose edits
+    repeat the key. ``defaults`` fill columns that a writer leaves out.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     date: str | None = None
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     rebalance: bool = True
+    edited_at: str | None = None
     documented: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
 
@@ -56,6 +58,11 @@ class TableSpec:
     def required(self) -> list[str]:
         return [column.name for column in self.schema if not column.nullable]
 
+    def made_by(self, embedder: str) -> TableSpec:
+        """The same table for the vectors of one embedder, which must never be compared with those of another."""
+        escaped = re.sub(r"[^a-z0-9_]", lambda found: f"-{ord(found[0]):x}-", embedder)
+        return replace(self, name=f"{self.name}_{escaped}")
+
 
 # The registry. In the input, an edit repeats the pet_id with a later updated_at.
 PETS = TableSpec(
@@ -66,6 +73,7 @@ PETS = TableSpec(
     created_at timestamp NOT NULL, updated_at timestamp NOT NULL""",
     key=("pet_id",),
     cluster_by=("pet_id",),
+    edited_at="updated_at",
     documented={"sex": SEXES},
 )
 
@@ -92,6 +100,7 @@ MEDICATIONS = TableSpec(
     key=("medication_id",),
     date="start_date",
     cluster_by=("pet_id",),
+    edited_at="updated_at",
     documented={"route": ROUTES},
 )
 
@@ -179,6 +188,14 @@ SEARCH_REQUESTS = TableSpec(
     key=("request_id",),
 )
 
+# Symptom questions that come as a photo, perhaps with some words. asset_id names the photo.
+PHOTO_QUESTIONS = TableSpec(
+    "photo_questions",
+    """question_id bigint NOT NULL, pet_id string NOT NULL, asset_id string, created_at timestamp NOT NULL,
+    query_text string, model_response string, model_version string, latency_ms bigint""",
+    key=("question_id",),
+)
+
 # Veterinary knowledge, chunked and embedded by the same model as the requests.
 KB_CHUNKS = TableSpec(
     "kb_chunks",
@@ -190,21 +207,33 @@ KB_CHUNKS = TableSpec(
 # Knowledge articles that have yet to be chunked.
 ARTICLES = TableSpec("documents", "doc_id bigint NOT NULL, text string", key=("doc_id",))
 
-FEEDS = (UPLOAD_FILES, QUEUE_MESSAGES, DOCUMENT_TEXTS, VECTOR_UPDATES, SEARCH_REQUESTS, KB_CHUNKS, ARTICLES)
+FEEDS = (
+    UPLOAD_FILES,
+    QUEUE_MESSAGES,
+    DOCUMENT_TEXTS,
+    VECTOR_UPDATES,
+    SEARCH_REQUESTS,
+    PHOTO_QUESTIONS,
+    KB_CHUNKS,
+    ARTICLES,
+)
 
-# The vector store: the newest usable update of each id.
+# The vector store: the newest usable update of each id. Vectors that the jobs make themselves are kept by embedder.
 VECTORS = TableSpec(
     "vectors",
     """embedding_id string NOT NULL, update_id bigint NOT NULL, corpus string, source_id string,
     pet_id string, embedding array<float> NOT NULL, updated_at timestamp NOT NULL""",
     key=("embedding_id",),
+    date="updated_at",
     cluster_by=("embedding_id",),
 )
 
 # One row per piece of personal data in an asset. The matched text is never stored.
 DLP_FINDINGS = TableSpec(
     "dlp_findings",
-    "asset_id string NOT NULL, info_type string NOT NULL, match_no int NOT NULL, likelihood string NOT NULL",
+    """asset_id string NOT NULL, upload_date date NOT NULL, info_type string NOT NULL, match_no int NOT NULL,
+    likelihood string NOT NULL""",
     key=("asset_id", "info_type", "match_no"),
+    date="upload_date",
     cluster_by=("asset_id",),
 )

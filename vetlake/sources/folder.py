@@ -10,6 +10,9 @@ from vetlake.sources.table import Table
 
 SPECS = {spec.name: spec for spec in (*CORE_TABLES, *FEEDS)}
 
+# Unless told otherwise, a stream of files skips any that is a week older than the newest that it has seen.
+ANY_AGE = "36500d"
+
 _BYTES_WORTH_A_TASK = 128 * 1024
 _ROW_GROUP_BYTES = 64 * 1024 * 1024
 
@@ -47,13 +50,10 @@ class SourceFolder:
         A backlog is worked off in batches of at most ``max_batch_bytes``, so a stop loses little progress.
         """
         reader = self.spark.readStream.schema(SPECS[name].schema).option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.parquet(self.table_path(name))
+        return reader.option("maxFileAge", ANY_AGE).parquet(self.table_path(name))
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
     def table_bytes(self, name: str) -> int:
         return Location(self.spark, self.table_path(name)).total_bytes()
-
-    def total_bytes(self) -> int:
-        return Location(self.spark, self.path).total_bytes()

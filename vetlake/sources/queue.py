@@ -1,4 +1,4 @@
-"""The upload queue: a folder of UTF-8 text files with one JSON message per line."""
+"""The upload queue: a folder of UTF-8 text files with one JSON message per line, by date of upload."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from vetlake.functions.binding import unpack
 from vetlake.functions.strict_json import encode_payload
+from vetlake.functions.times import utc_date
 from vetlake.operators.messages import UPLOAD_FIELDS, UPLOAD_TOPIC, encode_upload_messages, upload_fields
 from vetlake.sources.filesystem import Location
+from vetlake.sources.folder import ANY_AGE
 
 
 class UploadQueue:
@@ -22,20 +24,27 @@ class UploadQueue:
         Location(spark, location).make_folder()
 
     def publish(self, stored_files: DataFrame) -> None:
-        """Announce each file that has not been announced yet."""
-        messages = encode_upload_messages(stored_files)
-        if Location(self.spark, self.location).children():
-            messages = messages.join(self.messages(), "asset_id", "left_anti")
-        messages.select("message").write.mode("append").text(self.location)
+        """Announce each file that has not been announced yet. Only the messages of their upload dates are read."""
+        dated = stored_files.withColumn("day", utc_date(F.col("uploaded_at")).cast("string"))
+        if used := Location(self.spark, self.location).children():
+            # The calendar bounds the number of dates.
+            days = {f"day={row.day}" for row in dated.select("day").distinct().collect()}.intersection(used)
+            dated = dated.join(self._messages([f"{self.location}/{day}" for day in days]), "asset_id", "left_anti")
+        messages = encode_upload_messages(dated).select("day", "message").hint("rebalance", "day")
+        messages.write.mode("append").partitionBy("day").text(self.location)
 
     def messages(self) -> DataFrame:
         """Every published ``message`` beside its eight fields, all as text."""
-        lines = self.spark.read.text(self.location).withColumnRenamed("value", "message")
+        return self._messages([self.location])
+
+    def _messages(self, folders: list[str]) -> DataFrame:
+        lines = self.spark.read.text(folders, recursiveFileLookup=True).withColumnRenamed("value", "message")
         return lines.select("message", unpack(upload_fields(F.col("message")))).select(*UPLOAD_FIELDS, "message")
 
     def deliveries(self, streaming: bool = False) -> DataFrame:
         """The messages in the shape of ``queue_messages``, in which ingestion takes them from any broker."""
-        lines = (self.spark.readStream if streaming else self.spark.read).text(self.location)
+        reader = self.spark.readStream.option("maxFileAge", ANY_AGE) if streaming else self.spark.read
+        lines = reader.text(self.location, recursiveFileLookup=True)
         return lines.select(
             F.xxhash64("value").alias("message_id"),
             F.lit(UPLOAD_TOPIC).alias("topic"),

@@ -76,9 +76,9 @@ def scan_files(manifest: DataFrame, root: str, with_content: bool = False) -> Da
     return described if with_content else described.drop("content")
 
 
-def waiting_uploads(manifest: DataFrame, root: str, now: datetime) -> DataFrame:
-    """The listed files with their content, in the shape of ``upload_files``."""
-    scanned = scan_files(manifest.dropDuplicates(["asset_id"]), root, with_content=True)
+def waiting_uploads(manifest: DataFrame, root: str, now: datetime, with_content: bool = True) -> DataFrame:
+    """The listed files in the shape of ``upload_files``."""
+    scanned = scan_files(manifest.dropDuplicates(["asset_id"]), root, with_content)
     return conform(scanned.withColumns({"size_bytes": F.col("file_bytes"), "uploaded_at": F.lit(now)}), UPLOAD_FILES)
 
 

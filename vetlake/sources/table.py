@@ -1,37 +1,51 @@
-"""A Parquet table that can be changed while it is being read.
+"""A table as plain, partitioned Parquet folders.
 
-A change writes the rows that it adds and the keys of the earlier rows that it withdraws. It therefore costs as much
-as the change, not as much as the table, and readers see all of it or none. Nothing is ever overwritten or deleted.
-A table has one writer at a time.
+Parquet has no ``MERGE``, and overwriting a folder loses it if the job stops halfway. So every change is an ordinary
+Spark write to a new place, which counts once a small pointer file lists it::
+
+    health_events/0000000002-5e1f/day=2026-06-01/part-....parquet
+    health_events/_pointers/00000000/02.json
+
+The listed folders hold exactly the table's rows, with all their columns, for any Parquet reader. An update writes anew
+the folders that hold the rows it replaces. Nothing is overwritten or deleted, and a table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Sequence
 from datetime import date
-from typing import Literal
+from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetlake.operators.conform import conform, partition_date
 from vetlake.operators.groups import lookup
 from vetlake.schemas import TableSpec
 from vetlake.sources.filesystem import Location
-from vetlake.sources.scratch import materialise
-from vetlake.sources.versions import Commit, Version, latest_version, publish_version
+from vetlake.sources.scratch import materialise, staged
 
 Grain = Literal["day", "month"]
+# The dates (or their ISO text, or the values of ``partition_by``) that an operation need look at. None means all.
+Partitions = Collection[date | str | int] | None
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+class Pointer(NamedTuple):
+    """The ``folders`` that make up a table after its change with this ``number``."""
 
-# So many commits of one level are folded into one of the next, which keeps their number logarithmic in a long stream.
-_COMMITS_PER_FOLD = 16
+    number: int
+    schema: str
+    folders: list[str]
 
 
 class Table:
     """One table at ``path``. ``grain`` says whether a date partition of new files spans a day or a month.
 
-    The methods that compare given rows with stored ones read the given rows twice, so stage costly ones first.
+    Writers read the given rows more than once, so stage costly ones first.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, grain: Grain = "day"):
@@ -42,39 +56,70 @@ class Table:
         self.spec = spec
         self.grain = grain
 
+    def pointer(self) -> Pointer:
+        """The newest pointer. Pointers are filed by the hundred, so that finding it never takes a long listing."""
+        pointer = Pointer(0, self.spec.schema.simpleString(), [])
+        for hundreds in reversed(Location(self.spark, f"{self.path}/_pointers").children()):
+            folder = f"{self.path}/_pointers/{hundreds}"
+            if names := Location(self.spark, folder).children():
+                newest = Pointer(**json.loads(Location(self.spark, f"{folder}/{names[-1]}").read_text()))
+                if newest.schema != pointer.schema:
+                    raise ValueError(f"The table at {self.path} was created with another schema: {newest.schema}")
+                return newest
+        return pointer
+
     def create(self) -> None:
         """Create the table with its declared schema, unless it exists."""
         if not self.exists():
-            self._publish(Version(0, self.spec.schema.simpleString(), []), [])
+            self._publish(self.pointer(), [])
 
     def exists(self) -> bool:
-        return self._version().number > 0
+        return self.pointer().number > 0
 
     def is_new(self) -> bool:
-        """Whether the table has no files yet."""
-        return not self._version().commits
+        """Whether the table has no rows."""
+        return not self.pointer().folders
+
+    def folders(self) -> list[str]:
+        """The paths of the current folders, for other readers."""
+        return [f"{self.path}/{folder}" for folder in self.pointer().folders]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader will open, for a retention policy to expire once old readers are done."""
+        pointer = self.pointer()
+        writes = (name for name in Location(self.spark, self.path).children() if name < f"{pointer.number + 1:010d}")
+        written = {folder for name in writes for folder in self._folders_written(name)}
+        return [f"{self.path}/{folder}" for folder in sorted(written.difference(pointer.folders))]
 
-    def read(self, dates: Collection[date] | None = None, since: date | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later changes. ``dates`` and ``since`` skip other partitions."""
-        return self._read(self._version().commits, dates, since)
+    def read(self, within: Partitions = None, since: date | str | None = None, written_after: int = 0) -> DataFrame:
+        """The rows as of now, unaffected by later changes.
 
-    def matching(self, values: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+        Only folders that can hold rows ``within`` those partitions, dated from ``since`` on, and from a change with a
+        number above ``written_after`` are opened.
+        """
+        folders = [folder for folder in self._folders_within(within) if folder > f"{written_after + 1:010d}"]
+        if since is None:
+            return self._read(folders)
+        folders = [folder for folder in folders if not _ends_before(folder, str(since))]
+        return self._read(folders).where(partition_date(self.spec) >= F.lit(since).cast("date"))
+
+    def matching(self, values: DataFrame, within: Partitions = None) -> DataFrame:
         """The stored rows that agree with a row of ``values`` in all of its columns. Pass distinct values."""
-        return lookup(self.read(dates), values, values.columns, "left_semi")
+        return lookup(self.read(within), values, values.columns, "left_semi")
 
-    def dates_of(self, rows: DataFrame) -> list[date]:
+    def dates_of(self, rows: DataFrame) -> list[str]:
         """The partition dates that ``rows`` fall on. The calendar bounds their number."""
-        return [row[0] for row in rows.select(partition_date(self.spec)).distinct().collect()]
+        return [row[0] for row in rows.select(partition_date(self.spec).cast("string")).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever is stored already."""
-        self._commit(rows)
+        self._write(rows, replacing=[])
 
-    def append_new(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Add the rows whose key is not stored yet. ``dates`` narrows the search for stored keys."""
+    def append_new(self, rows: DataFrame, within: Partitions = None) -> None:
+        """Add the rows whose key is not stored yet."""
         if not self.is_new():
-            rows = rows.join(self._stored_keys(rows, dates), list(self.spec.key), "left_anti")
-        self._commit(rows)
+            rows = rows.join(self._stored_keys(rows, within), list(self.spec.key), "left_anti")
+        self.append(rows)
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet, for rows that are bulky or will be used several times.
@@ -85,21 +130,34 @@ class Table:
             return rows
         return rows.join(materialise(self._stored_keys(rows)), list(self.spec.key), "left_anti")
 
-    def update(self, rows: DataFrame, instead_of: DataFrame) -> None:
-        """In one step, add ``rows`` and withdraw the stored rows that have the keys in ``instead_of``."""
-        self._commit(rows, instead_of)
-
-    def upsert(self, rows: DataFrame) -> None:
+    def update(self, rows: DataFrame, instead_of: DataFrame, within: Partitions = None) -> None:
+        """In one step, add ``rows`` and remove the stored rows that are ``matching(instead_of, within)``."""
+        on, touched = instead_of.columns, []
+        if folders := self._folders_within(within):
+            holder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2).alias("_folder")
+            found = lookup(self._read(folders).select(*on, holder), instead_of, on, "left_semi")
+            touched = [row[0] for row in found.select("_folder").distinct().collect()]
+        if touched:
+            rows = conform(rows, self.spec).unionByName(lookup(self._read(touched), instead_of, on, "left_anti"))
+        self._write(rows, replacing=touched)
+
+    def upsert(self, rows: DataFrame, within: Partitions = None) -> None:
         """Add rows in place of the stored rows with the same keys."""
-        self.update(rows, instead_of=self.matching(rows.select(*self.spec.key)))
+        self.update(rows, rows.select(*self.spec.key), within)
 
     def set_columns(self, values: DataFrame) -> None:
         """Given one row per key, set its other columns in the stored rows with that key and leave the rest."""
         changed = [name for name in values.columns if name not in self.spec.key]
-        self.update(lookup(self.read().drop(*changed), values, self.spec.key, "inner"), instead_of=values)
+        self.update(lookup(self.read().drop(*changed), values, self.spec.key, "inner"), values.select(*self.spec.key))
 
-    def merge(self, rows: DataFrame, order: Sequence[str], keep: Literal["greatest", "least"] = "greatest") -> None:
-        """Keep one row per key: the greatest or least by ``order``, among the stored row and the given ones.
+    def merge(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        keep: Literal["greatest", "least"] = "greatest",
+        within: Partitions = None,
+    ) -> None:
+        """Keep one row per key: the greatest or least by ``order``, among the stored rows and the given ones.
 
         Ties are decided by the remaining columns in table order. The outcome therefore does not depend on
         how rows are divided into loads, in what order those come, or how often.
@@ -109,109 +167,65 @@ class Table:
         best = F.max if keep == "greatest" else F.min
         offered = conform(rows, self.spec)
         if self.is_new():
-            self._commit(offered.groupBy(*key).agg(best(ranked).alias("best")).select(*key, "best.*"))
+            self.append(offered.groupBy(*key).agg(best(ranked).alias("best")).select(*key, "best.*"))
             return
 
-        stored = self.matching(offered.select(*key).distinct()).withColumn("is_stored", F.lit(True))
-        changed = (
+        stored = self.matching(offered.select(*key).distinct(), within).withColumn("stored", ranked)
+        changes = (
             offered.unionByName(stored, allowMissingColumns=True)
             .groupBy(*key)
-            .agg(best(ranked).alias("best"), best(F.when(F.col("is_stored"), ranked)).alias("stored"))
-            .where("best IS DISTINCT FROM stored")
+            .agg(best(ranked).alias("best"), best("stored").alias("was"), F.count("stored").alias("n_stored"))
+            .where("best IS DISTINCT FROM was OR n_stored > 1")
         )
-        self._commit(changed.select(*key, "best.*"), changed.where("stored IS NOT NULL"))
+        with staged(changes.select(*key, "best.*")) as changed:
+            self.upsert(changed, within)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        version = self._version()
-        self._publish(version, self._write(version, rows))
+        self._write(rows, replacing=self.pointer().folders)
 
-    def compact(self) -> None:
-        """If readers have withdrawals to apply, spare them that by rewriting the table as a single commit."""
-        version = self._version()
-        if any(commit.withdraws for commit in version.commits):
-            self._publish(version, self._write(version, self._read(version.commits)))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new reader will open, for a retention policy to expire once old readers are done."""
-        version = self._version()
-        live = {f"commit={commit.name}" for commit in version.commits}
-        in_progress = f"commit={version.number + 1:010d}"
-        names = Location(self.spark, self.path).children()
-        return [f"{self.path}/{name}" for name in names if "commit=" < name < in_progress and name not in live]
-
-    def _stored_keys(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+    def _stored_keys(self, rows: DataFrame, within: Partitions = None) -> DataFrame:
         """Matching first lets Spark broadcast a small batch to the scan, instead of shuffling every stored key."""
-        return self.matching(rows.select(*self.spec.key), dates).select(*self.spec.key).distinct()
+        return self.matching(rows.select(*self.spec.key), within).select(*self.spec.key).distinct()
 
-    def _files(self, commits: list[Commit]) -> DataFrame:
-        schema = f"{self.spec.ddl}, commit string, change string, period date"
-        folders = [f"{self.path}/commit={commit.name}" for commit in commits]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+    def _folders_within(self, within: Partitions) -> list[str]:
+        """A month's folder is named after its first day."""
+        if within is None:
+            return self.pointer().folders
+        names = {name for text in map(str, within) for name in (f"day={text}", f"month={text[:-2]}01", f"part={text}")}
+        return [folder for folder in self.pointer().folders if folder.partition("/")[2] in names]
 
-    def _read(
-        self, commits: list[Commit], dates: Collection[date] | None = None, since: date | None = None
-    ) -> DataFrame:
-        if not commits or (dates is not None and not dates):
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return conform(self.spark.range(0).select(), self.spec).limit(0)
-
-        files = self._files(commits)
-        rows = files.where("change = 'added'").withColumn("_date", partition_date(self.spec))
-
-        # A period is named after its first day, so these filters fit files of either grain.
-        if dates is not None:
-            periods = {*dates, *(day.replace(day=1) for day in dates)}
-            rows = rows.where(_is_among("period", periods)).where(_is_among("_date", dates))
-        if since is not None:
-            may_hold = (F.col("period") >= since) | (F.col("period") == since.replace(day=1))
-            rows = rows.where(may_hold & (F.col("_date") >= since))
-
-        if any(commit.withdraws for commit in commits):
-            withdrawn = files.where("change = 'withdrawn'").select(*self.spec.key, "commit")
-            same_key = " AND ".join(f"stored.{name} = withdrawn.{name}" for name in self.spec.key)
-            is_withdrawn = F.expr(f"{same_key} AND stored.commit < withdrawn.commit")
-            rows = rows.alias("stored").join(withdrawn.alias("withdrawn"), is_withdrawn, "left_anti")
-        return rows.select(*self.spec.columns)
-
-    def _commit(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
-        version = self._version()
-        if written := self._write(version, rows, withdrawn if version.commits else None):
-            self._fold_small_commits(self._publish(version, version.commits + written))
-
-    def _fold_small_commits(self, version: Version) -> None:
-        """The first commit is left alone, since it is usually the bulk of the table."""
-        kept, recent = version.commits[:-_COMMITS_PER_FOLD], version.commits[-_COMMITS_PER_FOLD:]
-        if kept and recent[0].level == recent[-1].level:
-            withdrawn = self._files(recent).where("change = 'withdrawn'")
-            folded = self._write(version, self._read(recent), withdrawn, level=recent[0].level + 1)
-            self._fold_small_commits(self._publish(version, kept + folded))
-
-    def _write(
-        self, version: Version, rows: DataFrame, withdrawn: DataFrame | None = None, level: int = 0
-    ) -> list[Commit]:
-        """Write the folder of the commit after ``version``, and return that commit unless it is empty."""
-        changes = self._guard_required(conform(rows, self.spec)).withColumn("change", F.lit("added"))
-        if withdrawn is not None:
-            keys = withdrawn.select(*self.spec.key).distinct().withColumn("change", F.lit("withdrawn"))
-            changes = changes.unionByName(keys, allowMissingColumns=True)
-
-        partitions = list(self.spec.partition_by)
-        if self.spec.date:
-            period = partition_date(self.spec) if self.grain == "day" else F.trunc(partition_date(self.spec), "month")
-            changes = changes.withColumn("period", period)
-            partitions.insert(0, "period")
-        if partitions and self.spec.rebalance:
-            # Rebalancing gathers each partition into files of even size, and splits a large one across tasks.
-            changes = changes.hint("rebalance", *partitions)
-
-        name = f"{version.number + 1:010d}-{uuid4().hex[:8]}"
-        folder = f"{self.path}/commit={name}"
-        clustered = changes.sortWithinPartitions("change", *partitions, *self.spec.cluster_by)
-        clustered.write.partitionBy("change", *partitions).parquet(folder)
-
-        written = Location(self.spark, folder).children()
-        withdraws = "change=withdrawn" in written
-        return [Commit(name, withdraws, level)] if withdraws or "change=added" in written else []
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            # By default Spark starts a task for every folder, which takes longer than listing it.
+            self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        return self.spark.read.schema(self.spec.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _write(self, rows: DataFrame, replacing: list[str]) -> None:
+        """Write ``rows`` to new folders, and point to those in place of the folders ``replacing``."""
+        pointer = self.pointer()
+        label, partition = self._partitioning()
+        placed = self._guard_required(conform(rows, self.spec)).withColumn(label, partition)
+        if self.spec.rebalance and (self.spec.date or self.spec.cluster_by):
+            # Ranges give each file its own stretch of the clustering columns, and the key splits even one crowded pet.
+            placed = placed.repartitionByRange(label, *self.spec.cluster_by, *self.spec.key)
+
+        name = f"{pointer.number + 1:010d}-{uuid4().hex[:8]}"
+        ordered = placed.sortWithinPartitions(label, *self.spec.cluster_by)
+        ordered.write.partitionBy(label).parquet(f"{self.path}/{name}")
+        if (written := self._folders_written(name)) or replacing:
+            self._publish(pointer, sorted(set(pointer.folders).difference(replacing).union(written)))
+
+    def _partitioning(self) -> tuple[str, Column]:
+        if not self.spec.date:
+            return "part", F.col(self.spec.partition_by) if self.spec.partition_by else F.lit("all")
+        day = partition_date(self.spec)
+        return self.grain, day if self.grain == "day" else F.trunc(day, "month")
+
+    def _folders_written(self, name: str) -> list[str]:
+        return [f"{name}/{child}" for child in Location(self.spark, f"{self.path}/{name}").children() if "=" in child]
 
     def _guard_required(self, rows: DataFrame) -> DataFrame:
         """Parquet would accept a null in a required column, so fail the write instead."""
@@ -221,20 +235,14 @@ class Table:
 
         return rows.selectExpr(*(guarded(name) if name in self.spec.required else name for name in self.spec.columns))
 
-    def _version(self) -> Version:
-        schema = self.spec.schema.simpleString()
-        version = latest_version(self.spark, self.path) or Version(0, schema, [])
-        if version.schema != schema:
-            raise ValueError(f"The table at {self.path} was created with another schema: {version.schema}")
-        return version
-
-    def _publish(self, previous: Version, commits: list[Commit]) -> Version:
-        version = previous._replace(number=previous.number + 1, commits=commits)
-        publish_version(self.spark, self.path, version)
-        return version
+    def _publish(self, previous: Pointer, folders: list[str]) -> None:
+        pointer = previous._replace(number=previous.number + 1, folders=folders)
+        hundreds, rest = divmod(pointer.number, 100)
+        file = Location(self.spark, f"{self.path}/_pointers/{hundreds:08d}/{rest:02d}.json")
+        file.create_file(json.dumps(pointer._asdict(), indent=0))
 
 
-def _is_among(column: str, dates: Collection[date]) -> str:
-    """Day numbers are compared, since a date that is pushed into a scan passes through the Julian calendar."""
-    day_numbers = ", ".join(str((day - date(1970, 1, 1)).days) for day in sorted(dates))
-    return f"unix_date({column}) IN ({day_numbers})"
+def _ends_before(folder: str, day: str) -> bool:
+    """ISO dates sort as text, except for years after 9999, which begin with a plus sign."""
+    label, _, first_day = folder.partition("/")[2].partition("=")
+    return not first_day.startswith("+") and first_day < (day if label == "day" else f"{day[:-2]}01")

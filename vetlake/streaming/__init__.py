@@ -1,9 +1,10 @@
 """Structured Streaming jobs that keep warehouse tables up to date.
 
-Entries arrive up to weeks late and must still count, which rules out a watermark, and without one Spark's
-state store would grow for ever. So these jobs keep their state in warehouse tables. Each batch is merged into
-them in a way that does not depend on order or repetition, which also makes a replay after a stop harmless.
+Entries arrive up to weeks late and must still count, which rules out a watermark. Each batch is merged into the tables
+in a way that does not depend on order or repetition, which also makes a replay after a stop harmless. A batch opens
+only the date partitions that concern it. Where a key does not fix its date, Spark's state store remembers the dates of
+each key, on RocksDB, since that state grows with the number of keys.
 
 Every job takes ``poll_seconds``: it looks for new input that often, or, given ``None``, drains what is there
-and ends.
+and ends. While a job runs, it must be the only writer of its tables.
 """

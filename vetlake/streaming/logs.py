@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vetlake.operators.logs import symptom_days, symptom_episodes, symptom_logs
+from vetlake.operators.conform import partition_date
+from vetlake.operators.groups import lookup
+from vetlake.operators.logs import EPISODE_GAP_DAYS, symptom_days, symptom_episodes, symptom_logs
 from vetlake.operators.messages import decode_log_entries
-from vetlake.plans.log_entries import store_log_entries
-from vetlake.schemas import TableSpec
+from vetlake.plans.log_entries import QUEUED_LOGS, store_log_entries
+from vetlake.schemas import DAILY_LOGS, TableSpec
+from vetlake.sources.scratch import staged
+from vetlake.sources.table import Table
 from vetlake.sources.warehouse import Warehouse
+from vetlake.streaming.memory import Batch, Memory, start_remembering_job
 from vetlake.streaming.runner import POLL_SECONDS, start_job
 
 SYMPTOM_LOGS = TableSpec(
@@ -25,12 +29,14 @@ SYMPTOM_DAYS = TableSpec(
     "symptom_days",
     "pet_id string NOT NULL, log_date date NOT NULL, n_logs bigint, max_severity double",
     key=("pet_id", "log_date"),
+    date="log_date",
     cluster_by=("pet_id",),
 )
 SYMPTOM_EPISODES = TableSpec(
     "symptom_episodes",
     "pet_id string NOT NULL, start_date date NOT NULL, end_date date NOT NULL, n_logs bigint, max_severity double",
     key=("pet_id", "start_date"),
+    date="end_date",
     cluster_by=("pet_id",),
 )
 
@@ -39,8 +45,13 @@ def consume_log_entries(
     queue: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Add valid text and voice entries from the queue to ``daily_logs``, once each, and quarantine the others."""
-    merge_batch = partial(store_log_entries, warehouse=warehouse)
-    return start_job("log_entries", decode_log_entries(queue), merge_batch, warehouse, poll_seconds)
+    tables, log_id = (DAILY_LOGS, QUEUED_LOGS), F.col("log_id")
+    memory = Memory(log_id, [partition_date(spec) for spec in tables], [(spec, log_id) for spec in tables])
+
+    def merge_batch(batch: Batch) -> None:
+        store_log_entries(batch.rows, warehouse, batch.dates)
+
+    return start_remembering_job("log_entries", decode_log_entries(queue), memory, merge_batch, warehouse, poll_seconds)
 
 
 def track_symptom_episodes(
@@ -48,16 +59,30 @@ def track_symptom_episodes(
 ) -> StreamingQuery:
     """Keep a table of each pet's symptom episodes. A late log that closes a gap joins two episodes into one.
 
-    A batch recounts only the days that it touches. Episodes are then formed anew, for its pets alone, from one
-    row per day, so a pet with a great many logs costs no more than any other.
+    A batch recounts only the days that it touches. Only those of its pets' episodes that it can reach are then formed
+    anew, from one row per day, so a pet with a great many logs costs no more than any other.
     """
     symptoms, days, episodes = warehouse[SYMPTOM_LOGS], warehouse[SYMPTOM_DAYS], warehouse[SYMPTOM_EPISODES]
 
     def merge_batch(batch: DataFrame) -> None:
         dates = symptoms.dates_of(batch)
         symptoms.append_new(batch.distinct(), dates)
-        days.upsert(symptom_days(symptoms.matching(batch.select("pet_id", "log_date").distinct(), dates)))
-        pets = batch.select("pet_id").distinct()
-        episodes.update(symptom_episodes(days.matching(pets)), instead_of=episodes.matching(pets))
+        touched = batch.select("pet_id", "log_date").distinct()
+        days.update(symptom_days(symptoms.matching(touched, dates)), instead_of=touched, within=dates)
+
+        reach = touched.withColumn("log_date", F.date_sub("log_date", EPISODE_GAP_DAYS))
+        with staged(_from_first_date(episodes, reach)) as reached:
+            outdated = reached.select("pet_id", "start_date")
+            recounted = _from_first_date(days, touched.union(outdated))
+            episodes.update(symptom_episodes(recounted), instead_of=outdated, within=episodes.dates_of(reached))
 
     return start_job("symptom_episodes", symptom_logs(logs), merge_batch, warehouse, poll_seconds)
+
+
+def _from_first_date(table: Table, dates: DataFrame) -> DataFrame:
+    """The rows of each pet in ``dates`` from its earliest ``log_date`` there on."""
+    firsts = dates.groupBy("pet_id").agg(F.min("log_date").alias("first_date"))
+    earliest = firsts.agg(F.min("first_date").cast("string")).first()[0]
+    recent = table.read(since=earliest) if earliest else table.read(within=[])
+    rows = lookup(recent, firsts, ["pet_id"], "inner")
+    return rows.where(partition_date(table.spec) >= F.col("first_date")).drop("first_date")

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from vetlake.sources.filesystem import Location
 from vetlake.sources.folder import SourceFolder
 from vetlake.sources.scratch import staged
 from vetlake.sources.warehouse import Warehouse
 
 POLL_SECONDS = 30
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # So long that a job which polls at this interval runs a single batch.
 _POLL_ONLY_ONCE = 100 * 365 * 24 * 3600
+_STARTING = Lock()
 
 
 def start_job(
@@ -26,7 +36,8 @@ def start_job(
     """Feed each batch of ``stream`` to ``merge_batch``. Progress is saved in the warehouse under ``name``.
 
     A batch counts as consumed only once ``merge_batch`` has returned. It is staged first, so that it is decoded
-    once however often it is read, and so that Spark knows its size when planning joins with large tables.
+    once however often it is read, and so that Spark knows its size when planning joins with large tables. Unless the
+    session says otherwise, any state is kept on RocksDB, in one partition per core.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
@@ -34,20 +45,31 @@ def start_job(
             merge_batch(rows)
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.location}/_progress/{name}").start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    conf, cores = warehouse.spark.conf, warehouse.spark.sparkContext.defaultParallelism
+    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    # A query copies the session's settings as it starts, so they are needed for that moment only.
+    with _STARTING:
+        unset = [setting for setting in wanted if conf.get(setting, None) is None]
+        try:
+            for setting in unset:
+                conf.set(setting, wanted[setting])
+            return writer.option("checkpointLocation", f"{warehouse.location}/_progress/{name}").start()
+        finally:
+            for setting in unset:
+                conf.unset(setting)
 
 
 def replay(
     job: Callable[..., StreamingQuery], source: SourceFolder, tables: Sequence[str], warehouse: Warehouse
 ) -> None:
-    """Stream stored ``tables`` through ``job``: stop it halfway, then resume from its saved progress to the end."""
+    """Stream stored ``tables`` through ``job``: stop it midway, then resume from its saved progress to the end."""
     folders = {name: _in_several_files(source, name, warehouse) for name in tables}
 
     halves = [folder.stream(name, folder.table_bytes(name) // 2 + 1) for name, folder in folders.items()]
     first_run = job(*halves, warehouse=warehouse, poll_seconds=_POLL_ONLY_ONCE)
     try:
-        while not (first_run.awaitTermination(0.05) or first_run.status["message"].startswith("Waiting")):
+        while not (first_run.awaitTermination(0.05) or first_run.lastProgress):
             continue
     finally:
         first_run.stop()
@@ -59,11 +81,15 @@ def replay(
 def _in_several_files(source: SourceFolder, name: str, warehouse: Warehouse) -> SourceFolder:
     """A stream takes whole files, so any table but a directory of several is first written out in parts, unchanged.
 
-    Saved progress names the folder that it belongs to, so the parts are kept beside it.
+    Saved progress names the folder that it belongs to, so the parts are kept beside it. A later replay adds only the
+    rows that they lack.
     """
     rows = source[name]
     if source.table_bytes(name) and len(rows.inputFiles()) > 1:
         return source
     parts = SourceFolder(source.spark, f"{warehouse.location}/_progress/parts")
-    rows.write.mode("append").option("maxRecordsPerFile", rows.count() // 2 + 1).parquet(parts.table_path(name))
+    is_started = Location(source.spark, parts.table_path(name)).exists()
+    missing = rows.exceptAll(parts[name]) if is_started else rows
+    if (n_missing := missing.count()) or not is_started:
+        missing.write.mode("append").option("maxRecordsPerFile", n_missing // 2 + 1).parquet(parts.table_path(name))
     return parts

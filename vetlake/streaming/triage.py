@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vetlake.operators.triage_audit import monitor_windows
@@ -36,16 +35,17 @@ def monitor_triage(
     seen, windows = warehouse[MONITORED_SESSIONS], warehouse[TRIAGE_WINDOWS]
 
     def merge_batch(batch: DataFrame) -> None:
-        dates = seen.dates_of(batch)
-        seen.append_new(batch.distinct(), dates)
+        seen.append_new(batch.distinct(), seen.dates_of(batch))
         touched = monitor_windows(batch).select("window_start")
-        recounted = monitor_windows(seen.read(_with_neighbours(dates))).join(touched, "window_start", "left_semi")
+        nearby = seen.read(seen.dates_of(_with_neighbouring_days(batch)))
+        recounted = monitor_windows(nearby).join(touched, "window_start", "left_semi")
         windows.update(recounted, instead_of=touched)
 
     arriving = sessions.select(*MONITORED_SESSIONS.columns)
     return start_job("triage_monitor", arriving, merge_batch, warehouse, poll_seconds)
 
 
-def _with_neighbours(dates: list[date]) -> set[date]:
+def _with_neighbouring_days(sessions: DataFrame) -> DataFrame:
     """A window that holds a session reaches at most into the day before and the day after."""
-    return {day + timedelta(offset) for day in dates for offset in (-1, 0, 1)}
+    instants = (F.timestamp_seconds(F.unix_seconds("created_at") + days * 24 * 3600) for days in (-1, 0, 1))
+    return sessions.select(F.explode(F.array(*instants)).alias("created_at"))

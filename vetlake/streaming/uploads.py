@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vetlake.functions.embeddings import word_count_vector
+from vetlake.functions import ids
+from vetlake.functions.embeddings import WORD_COUNTS, Embedder
+from vetlake.functions.prompts import parse_extraction_reply
 from vetlake.functions.text import has_text
-from vetlake.functions.times import utc_day
+from vetlake.functions.times import utc_date
+from vetlake.operators.extraction import SCAN_ORDER
 from vetlake.operators.groups import lookup, union_all
-from vetlake.operators.messages import decode_upload_messages, inbox_rows
-from vetlake.operators.records import Embedder
-from vetlake.plans.ingest import ingest_messages, waiting_messages
-from vetlake.schemas import TableSpec
+from vetlake.operators.messages import PUBLISH_ORDER, UPLOAD_FIELDS, decode_upload_messages, inbox_rows
+from vetlake.plans.ingest import INGESTION_JOURNAL, Ingestion
+from vetlake.schemas import DLP_FINDINGS, HEALTH_EVENTS, MEDIA_ASSETS, MEDICATIONS, VECTORS, TableSpec
+from vetlake.sources.scratch import staged
 from vetlake.sources.warehouse import Warehouse
+from vetlake.streaming.memory import Batch, Memory, start_remembering_job
 from vetlake.streaming.runner import POLL_SECONDS, start_job
 
-SCAN_PATIENCE = timedelta(days=1)
 READING_DEADLINE = timedelta(minutes=30)
 
 INBOX = TableSpec(
@@ -30,14 +32,12 @@ INBOX = TableSpec(
     date="publish_time",
     cluster_by=("message_id",),
 )
-FIRST_READINGS = TableSpec(
-    "first_readings", "asset_id string NOT NULL, processed_at timestamp NOT NULL", key=("asset_id",)
-)
 STALLED_UPLOADS = TableSpec(
     "stalled_uploads",
     """message_id bigint NOT NULL, asset_id string NOT NULL, pet_id string NOT NULL, publish_time timestamp NOT NULL,
     due_at timestamp NOT NULL""",
     key=("message_id",),
+    date="publish_time",
 )
 
 
@@ -56,26 +56,42 @@ def consume_into_inbox(
 
 def ingest_continuously(
     queue: DataFrame,
+    scans: DataFrame,
     warehouse: Warehouse,
-    read_scans: Callable[[], DataFrame],
-    patience: timedelta = SCAN_PATIENCE,
-    embed: Embedder = word_count_vector,
+    embedder: Embedder = WORD_COUNTS,
     poll_seconds: int | None = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Ingest documents as their messages arrive.
+    """Ingest documents as their messages and their scans arrive, in either order and however far apart.
 
-    A PDF is often announced before it has been read. It is then catalogued without text, and for at least
-    ``patience`` each further batch checks whether ``read_scans`` has a new scan of it. Since it is read for
-    each batch, it should give only recent scans where older ones cannot matter.
+    The state store holds each asset's first message and newest scan. A PDF that is announced before it has been read is
+    catalogued without text, and gets its event in the batch that brings the scan.
     """
+    message = F.when(F.col("status") == "admitted", F.struct(*PUBLISH_ORDER, *UPLOAD_FIELDS))
+    scan = F.struct(*SCAN_ORDER, "asset_id", "ocr_text", "model_response")
+    event_date = parse_extraction_reply(F.col("model_response"))["event_date"]
+    news = union_all(
+        decode_upload_messages(queue).select("asset_id", "message_id", "status", "payload", message.alias("message")),
+        scans.select("asset_id", scan.alias("scan"), event_date.alias("event_date")),
+    )
+    event_id = ids.event_id(F.col("asset_id"))
+    memory = Memory(
+        key=event_id,
+        dates=[utc_date(F.col("message.uploaded_at")), utc_date(F.col("scan.processed_at")), F.col("event_date")],
+        stored=[
+            *((spec, event_id) for spec in (INGESTION_JOURNAL, MEDIA_ASSETS, DLP_FINDINGS)),
+            (HEALTH_EVENTS, F.col("event_id")),
+            (MEDICATIONS, ids.prescribing_event_id(F.col("medication_id"))),
+            (VECTORS.made_by(embedder.name), F.col("source_id")),
+        ],
+        facts={"first_message": F.min("message"), "newest_scan": F.max("scan")},
+    )
 
-    def merge_batch(arrived: DataFrame) -> None:
-        now = datetime.now(UTC)
-        messages = union_all(arrived, waiting_messages(warehouse, since=utc_day(now - patience)))
-        scans = lookup(read_scans(), messages.select("asset_id").distinct(), ["asset_id"], "left_semi")
-        ingest_messages(messages, scans, warehouse, now, embed)
+    def merge_batch(batch: Batch) -> None:
+        announced, read = (batch.facts.dropna(subset=fact).select(f"{fact}.*") for fact in memory.facts)
+        ingestion = Ingestion(warehouse, datetime.now(UTC), embedder, within=batch.dates)
+        ingestion.from_messages(announced, batch.rows.where("status != 'admitted'"), read)
 
-    return start_job("ingestion", decode_upload_messages(queue), merge_batch, warehouse, poll_seconds)
+    return start_remembering_job("ingestion", news, memory, merge_batch, warehouse, poll_seconds)
 
 
 def watch_stalled_uploads(
@@ -90,26 +106,24 @@ def watch_stalled_uploads(
     A message is listed as soon as it arrives, and taken off when a timely scan does, however late that is
     delivered. While the streams run, a listed upload whose ``due_at`` lies ahead is merely waiting.
     """
-    readings, stalled = warehouse[FIRST_READINGS], warehouse[STALLED_UPLOADS]
+    stalled = warehouse[STALLED_UPLOADS]
     pdfs = decode_upload_messages(queue).where("status = 'admitted' AND asset_type = 'pdf'")
     due_at = F.timestamp_micros(F.unix_micros("publish_time") + deadline // timedelta(microseconds=1))
     news = union_all(
         pdfs.withColumn("due_at", due_at).select(*STALLED_UPLOADS.columns),
         scans.where(has_text(F.col("ocr_text"))).select("asset_id", "processed_at"),
     )
+    facts = {"read_asset": F.min("asset_id"), "first_read_at": F.min("processed_at")}
+    memory = Memory(F.col("asset_id"), [utc_date(F.col("publish_time"))], stored=[], facts=facts)
 
-    def merge_batch(batch: DataFrame) -> None:
-        readings.merge(batch.dropna(subset="processed_at"), order=["processed_at"], keep="least")
-
-        assets = batch.select("asset_id").distinct()
-        listed = stalled.matching(assets).withColumn("is_listed", F.lit(True))
-        announced = batch.dropna(subset="message_id").withColumn("is_listed", F.lit(False))
+    def merge_batch(batch: Batch) -> None:
+        readings = batch.facts.withColumnRenamed("read_asset", "asset_id")
+        listed = stalled.matching(readings.select("asset_id"), batch.dates).withColumn("is_listed", F.lit(True))
+        announced = batch.rows.dropna(subset="message_id").withColumn("is_listed", F.lit(False))
         each_upload = union_all(listed, announced).groupBy(*STALLED_UPLOADS.columns)
         uploads = each_upload.agg(F.max("is_listed").alias("is_listed"))
-        is_served = F.coalesce(F.col("processed_at") <= F.col("due_at"), F.lit(False))
-        judged = lookup(uploads, readings.matching(assets), ["asset_id"]).withColumn("is_served", is_served)
-        stalled.update(
-            judged.where("NOT is_served AND NOT is_listed"), instead_of=judged.where("is_served AND is_listed")
-        )
+        is_served = F.coalesce(F.col("first_read_at") <= F.col("due_at"), F.lit(False))
+        with staged(lookup(uploads, readings, ["asset_id"]).where(is_served == F.col("is_listed"))) as changes:
+            stalled.update(changes.where("NOT is_listed"), changes.where("is_listed").select("message_id"), batch.dates)
 
-    return start_job("stalled_uploads", news, merge_batch, warehouse, poll_seconds)
+    return start_remembering_job("stalled_uploads", news, memory, merge_batch, warehouse, poll_seconds)

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vetlake.operators.conform import partition_date
 from vetlake.plans.vector_store import upsert_vectors
+from vetlake.schemas import VECTORS
 from vetlake.sources.warehouse import Warehouse
-from vetlake.streaming.runner import POLL_SECONDS, start_job
+from vetlake.streaming.memory import Batch, Memory, start_remembering_job
+from vetlake.streaming.runner import POLL_SECONDS
 
 
 def apply_vector_updates(
     updates: DataFrame, warehouse: Warehouse, poll_seconds: int | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Upsert vectors as they arrive. Each batch appears at once, so the store stays readable throughout."""
-    return start_job("vector_updates", updates, partial(upsert_vectors, warehouse=warehouse), warehouse, poll_seconds)
+    embedding_id = F.col("embedding_id")
+    memory = Memory(embedding_id, [partition_date(VECTORS)], [(VECTORS, embedding_id)])
+
+    def merge_batch(batch: Batch) -> None:
+        upsert_vectors(batch.rows, warehouse, within=batch.dates)
+
+    return start_remembering_job("vector_updates", updates, memory, merge_batch, warehouse, poll_seconds)
