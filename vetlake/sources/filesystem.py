@@ -30,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def is_file(self) -> bool:
+        return self.file_system.isFile(self.path)
+
     def children(self) -> list[str]:
         """The names in this folder, ascending, without hidden ones such as checksums. A missing folder has none."""
         if not self.exists():

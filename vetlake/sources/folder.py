@@ -45,12 +45,14 @@ class SourceFolder:
         return self[name].repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else self[name]
 
     def stream(self, name: str, max_batch_bytes: int = 64 * 1024**3) -> DataFrame:
-        """The table as a stream of the files that arrive in its directory.
+        """The table as a stream of the files that arrive in its directory, or of its only file.
 
         A backlog is worked off in batches of at most ``max_batch_bytes``, so a stop loses little progress.
         """
         reader = self.spark.readStream.schema(SPECS[name].schema).option("maxBytesPerTrigger", max_batch_bytes)
-        return reader.option("maxFileAge", ANY_AGE).parquet(self.table_path(name))
+        # Spark streams a single file only if a glob names it.
+        is_file = Location(self.spark, self.table_path(name)).is_file()
+        return reader.option("maxFileAge", ANY_AGE).parquet(self.table_path(f"{{{name}}}" if is_file else name))
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

@@ -55,9 +55,16 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     The result belongs to ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    own_folder = Location(spark, scratch_path(spark, "stage"))
+    with scratch_folder(spark, "stage") as path:
+        yield _write_and_read(rows, spark, path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path for files that are needed no longer than a ``with`` block."""
+    own_folder = Location(spark, scratch_path(spark, purpose))
     try:
-        yield _write_and_read(rows, spark, own_folder.uri)
+        yield own_folder.uri
     finally:
         own_folder.file_system.delete(own_folder.path, True)
 
