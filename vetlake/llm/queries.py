@@ -24,7 +24,7 @@ from vetlake.llm.quality_rules import judge_quality
 from vetlake.llm.substring_dedup import remove_repeated_passages
 from vetlake.llm.tokenising import tokenise_documents
 from vetlake.llm.warc import deduplicate_archives, resolve_revisits, write_archives
-from vetlake.sources.scratch import scratch_path
+from vetlake.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -57,10 +57,10 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages, deduplicate the archives, and report each page as it is read back from them."""
-    crawled, deduplicated = scratch_path(spark, "crawled"), scratch_path(spark, "deduplicated")
-    write_archives(read_table(spark, folder, "pages"), crawled, datetime.now(UTC))
-    deduplicate_archives(spark, crawled, deduplicated)
-    resolved = resolve_revisits(spark, deduplicated)
+    with scratch_folder(spark, "crawled") as crawled, scratch_folder(spark, "deduplicated") as deduplicated:
+        write_archives(read_table(spark, folder, "pages"), crawled, datetime.now(UTC))
+        deduplicate_archives(spark, crawled, deduplicated)
+        resolved = resolve_revisits(spark, deduplicated)
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
