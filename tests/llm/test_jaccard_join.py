@@ -63,8 +63,11 @@ def test_a_large_group_of_near_copies_costs_few_comparisons_and_none_twice(corpu
         return verify(pairs, *arguments)
 
     rows = [(number, " ".join(edited(random, original, 1))) for number in range(600)]
+    # Each shingle comes earlier in one of these quotations than in any copy, and none of them links to the group.
+    quotations = [(-1 - start, " ".join(original[start : start + 5])) for start in range(146)]
     with patch.object(jaccard_join, "_verify", record):
-        assert set(values(near_duplicate_groups(corpus(rows)), "component_id")) == {0}
+        groups = near_duplicate_groups(corpus(rows + quotations))
+        assert set(values(groups.where("doc_id >= 0"), "component_id", "component_size")) == {(0, len(rows))}
     assert len(set(compared)) == len(compared) < 4 * len(rows)
 
 

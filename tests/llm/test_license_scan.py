@@ -1,4 +1,7 @@
-"""License notices are found in any layout, and changes of wording are told apart from changes of meaning."""
+"""License notices are found in any layout, and changes of wording are told apart from changes of meaning.
+
+The notices and their alterations here are made up for the tests.
+"""
 
 import textwrap
 from random import Random

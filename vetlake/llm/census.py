@@ -6,7 +6,8 @@ megabytes. Each block counts its own n-grams and sends them, packed at four byte
 name. Each bucket adds up what it gets and answers only for the n-grams that it saw more than once.
 
 Blocks and buckets grow in number with the corpus, not in size. Copies of a text collapse before the first shuffle, and
-an n-gram that is everywhere costs its bucket one entry per block.
+an n-gram that is everywhere costs its bucket one entry per block. Packing stops paying once there are more buckets than
+a block has n-grams, at about a terabyte; the cost is then that of plain rows, and larger blocks put that point off.
 """
 
 from __future__ import annotations

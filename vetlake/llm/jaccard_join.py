@@ -4,9 +4,10 @@ Each text's shingles are ordered from the rarest in the corpus to the commonest.
 share one of their first few shingles, their *prefixes*, so only those are joined. Length, positional and suffix filters
 thin out the pairs, and each pair that is left has its intersection counted once.
 
-A group of near copies would still yield all its pairs. So the join has two steps. The first compares each text with one
-*leader* per prefix shingle, which connects nearly all of a group at linear cost. The second compares every other pair
-that shares a prefix shingle and is not connected yet. A link is thus skipped only where it could not change a group.
+A group of near copies would still yield all its pairs. So the join has two steps. The first compares each text with the
+*leaders* of its prefix shingles, which connects nearly all of a group at linear cost. The second compares every other
+pair that shares a prefix shingle and is not connected yet. A link is thus skipped only where it could not change a
+group.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetlake.functions.binding import record
 from vetlake.llm.census import BLOCK_BYTES, CountOf, map_with_counts
 from vetlake.llm.corpus import Columns, digest, ids_and_texts, stored_steps, with_text_results
 from vetlake.llm.words import SPACED, Words, distinct_within, gram_hashes, lists, ranges, sorted_within, sums
@@ -29,6 +31,7 @@ from vetlake.operators.components import components
 from vetlake.operators.groups import lookup
 from vetlake.sources.scratch import materialise
 
+_CROWD = 16
 _SUFFIX_PROBES = (0.5, 0.25, 0.75, 1.0)
 
 
@@ -84,7 +87,7 @@ def _text_groups(docs: DataFrame, rows: DataFrame, threshold: float, shingle_wor
     )
     with stored_steps(docs.sparkSession) as store:
         sets = store(ranked.withColumn("node", F.monotonically_increasing_id()))
-        members = components(_spanning_links(sets.where("n_prefix > 0"), ratio, store))
+        members = _connect(sets.where("n_prefix > 0"), ratio, store)
         copies = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
         texts = store(
             sets.join(members, "node", "left")
@@ -136,13 +139,14 @@ def _ranked_sets(block: pa.RecordBatch, count_of: CountOf, shingle_words: int, r
     return {"digest": block["digest"], "size": sizes, "n_prefix": n_prefix, "shared": shared}
 
 
-def _spanning_links(sets: DataFrame, ratio: Fraction, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Verified links ``(a, b)`` that connect the same nodes as all links would."""
+def _connect(sets: DataFrame, ratio: Fraction, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` for each set that has a link."""
     prefixes = store(_prefixes(sets))
     tried = store(_verify(_leader_pairs(prefixes, ratio), sets, ratio))
-    clans = tried.where("is_link").groupBy(F.col("a").alias("node")).agg(F.expr("max((crowd, b)).b AS clan"))
-    open_pairs = _pairs_across_clans(prefixes, clans, ratio, store).join(_ordered(tried), ["a", "b"], "left_anti")
-    return tried.drop("crowd").unionByName(_verify(open_pairs, sets, ratio)).where("is_link")
+    clans = components(tried.where("is_link")).withColumnRenamed("component", "clan")
+    open_pairs = _pairs_across_clans(prefixes, clans, ratio, store).join(tried, ["a", "b"], "left_anti")
+    late_links = _verify(open_pairs, sets, ratio).where("is_link")
+    return components(late_links.select("a", "b").union(clans.select("node", "clan")))
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -153,47 +157,58 @@ def _prefixes(sets: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each text ``a`` with the leaders ``b`` of its prefix shingles, and the largest ``crowd`` led at any of them.
+    """The distinct pairs of a text and a leader of one of its prefix shingles.
 
-    The text with the fewest rarer shingles leads, since in a group of near copies it is the closest to the original.
+    The text with the fewest rarer shingles leads, since in a group of near copies it is the closest to the original. It
+    might only quote the group, so a crowded shingle has a second leader, drawn by lot.
     """
-    lead = F.shiftleft(F.col("size") - F.col("rest"), 32) + F.hash("node")
-    leaders = prefixes.groupBy("shingle").agg(
-        *(F.min_by(name, lead).alias(f"other_{name}") for name in ("node", "size", "rest")), F.count("*").alias("crowd")
-    )
-    return (
-        lookup(prefixes, leaders.where("crowd > 1"), ["shingle"], "inner")
-        .where((F.col("node") != F.col("other_node")) & _lengths_and_positions_allow(ratio))
-        .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"))
-        .agg(F.max("crowd").alias("crowd"))
-    )
+
+    def first_by(order: Column) -> Column:
+        return record(**{f"other_{name}": F.min_by(name, order) for name in ("node", "size", "rest")})
+
+    closest, drawn = first_by(F.expr("shiftleft(size - rest, 32) + hash(node)")), first_by(F.xxhash64("node"))
+    n_leaders = F.when(F.count("*") > _CROWD, 2).otherwise((F.count("*") > 1).cast("int"))
+    leaders = prefixes.groupBy("shingle").agg(F.slice(F.array(closest, drawn), 1, n_leaders).alias("leaders"))
+    pairs = lookup(prefixes, leaders.select("shingle", F.inline("leaders")), ["shingle"], "inner")
+    return _candidates(pairs.where("node != other_node"), ratio)
 
 
 def _pairs_across_clans(
     prefixes: DataFrame, clans: DataFrame, ratio: Fraction, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """All pairs with a prefix shingle in common, except within a clan: the texts that link to the same leader.
+    """All pairs with a prefix shingle in common, except within a clan: texts that are connected already.
 
-    Each such pair has a member outside the shingle's largest clan, so only those outsiders probe. An outsider that
-    would fail the positional filter against even the smallest of the shingle's texts need not.
+    Each such pair has a member outside the shingle's largest clan, so insiders are never joined to each other. The
+    smaller set of a pair must pass the positional filter even against its own size, which shortens its prefix further.
     """
     members = store(prefixes.join(clans, "node", "left").withColumn("clan", F.coalesce("clan", "node")))
-    mixed = store(
-        members.groupBy("shingle", "clan")
-        .agg(F.count("*").alias("n"), F.min("size").alias("least_size"))
-        .groupBy("shingle")
-        .agg(F.expr("max_by(clan, n) AS largest"), F.expr("min(least_size) AS least_size"), F.count("*").alias("n"))
-        .where("n > 1")
+    per_clan = members.groupBy("shingle", "clan").count()
+    mixed = per_clan.groupBy("shingle").agg(F.max_by("clan", "count").alias("largest"), F.count("*").alias("n_clans"))
+    members = lookup(members, store(mixed.where("n_clans > 1")), ["shingle"], "inner")
+
+    smaller = members.where(F.col("rest") >= _overlap("size", "size", ratio))
+    larger = members.selectExpr(
+        "shingle",
+        "explode(if(clan = largest, array(true), array(true, false))) AS smaller_is_outsider",
+        *(f"{name} AS other_{name}" for name in ("node", "size", "rest", "clan")),
     )
-    members = lookup(members, mixed, ["shingle"], "inner").where(F.col("rest") >= _overlap("size", "least_size", ratio))
-    others = members.selectExpr("shingle", *(f"{name} AS other_{name}" for name in ("node", "size", "rest", "clan")))
-    pairs = members.where("clan != largest").join(others, "shingle")
-    pairs = pairs.where((F.col("clan") != F.col("other_clan")) & _lengths_and_positions_allow(ratio))
-    return _ordered(pairs.selectExpr("node AS a", "other_node AS b")).distinct()
+    keyed = smaller.withColumn("smaller_is_outsider", F.expr("clan != largest"))
+    pairs = keyed.join(larger, ["shingle", "smaller_is_outsider"]).where("clan != other_clan AND size <= other_size")
+    return _candidates(pairs, ratio)
+
 
+def _candidates(pairs: DataFrame, ratio: Fraction) -> DataFrame:
+    """The distinct pairs that pass the length and positional filters.
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    A similar pair passes at least at its first common shingle, since its whole intersection lies from there on.
+    """
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    return (
+        pairs.where(smaller * ratio.denominator >= larger * ratio.numerator)
+        .where(F.least("rest", "other_rest") >= _overlap("size", "other_size", ratio))
+        .selectExpr("least(node, other_node) AS a", "greatest(node, other_node) AS b")
+        .distinct()
+    )
 
 
 def _overlap(size: str, other_size: str, ratio: Fraction) -> Column:
@@ -202,14 +217,6 @@ def _overlap(size: str, other_size: str, ratio: Fraction) -> Column:
     return F.expr(f"(({size} + {other_size}) * {ratio.numerator} + {divisor - 1}) DIV {divisor}")
 
 
-def _lengths_and_positions_allow(ratio: Fraction) -> Column:
-    """A similar pair passes at least at its first common shingle, since its whole intersection lies from there on."""
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    return (smaller * ratio.denominator >= larger * ratio.numerator) & (
-        F.least("rest", "other_rest") >= _overlap("size", "other_size", ratio)
-    )
-
-
 def _suffixes_allow(needed: Column) -> Column:
     """Probe both ordered sets at a few places.
 
