@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept and the folder of input tables. All but the last
-return the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
+return the columns that they were given, whatever their names. Every stage reads long texts whole, and gives an empty
+table for an empty one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from vetlake.sources.scratch import materialise
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are unlike the trusted ones, and those without a word."""
+    """Drop the documents that are unlike the trusted ones, and null and wordless texts.
+
+    A row is judged by its text alone, so null ids do not matter and repeated rows all stay or all go.
+    """
     model = fit_quality_model(profile_documents(docs), trusted_ids(spark, sf_dir))
     return keep_good_documents(docs, model, QUALITY_THRESHOLD)
 
@@ -29,24 +33,34 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop recurring lines and the documents that have no others, and count ``n_chars`` anew.
 
     A large group of near copies shares its lines just as boilerplate does. The first text with a line keeps it, so that
-    one whole version of such a group is left.
+    one whole version of such a group is left. Null and wordless texts go too. Repeated rows count as one text and are
+    treated alike, and null ids come last.
     """
     cleaned = drop_template_lines(docs, keep_first=True).where(F.col("text").rlike(SPACED))
     return cleaned.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each group of near copies."""
+    """Keep the document with the least ``doc_id`` of each group of near copies.
+
+    Null ids come last, and of tied or repeated rows one stays. Null and wordless texts are in no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that quote ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay. A row is judged by its text alone, so repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each document lies in the training sequences."""
+    """Say where each piece of each document lies in the training sequences.
+
+    A null or empty text is one token. Every row is packed, also if it is repeated or has a null id.
+    """
     return packing_manifest(docs)
 
 

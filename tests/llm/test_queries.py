@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import CLASHING_COLUMNS, junk, made_up_words, prose
+from tests.llm.samples import CLASHING_COLUMNS, junk, made_up_words, odd_rows, prose
 from tests.support import assert_same_table, run_sql, values
 from vetlake.llm import queries, queries_sql
 
@@ -66,6 +66,17 @@ def test_empty_tables_give_empty_reports(spark, tmp_path, tokenizer_dir):
         assert list(pool.map(lambda query: query(spark, folder).count(), reports)) == [0] * len(reports)
 
 
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, tmp_path, tokenizer_dir):
+    folder = write_tables(tmp_path, documents=odd_rows(), labels=[(None, None)], benchmark=[(None, "word"), (1, None)])
+    docs = queries.read_table(spark, folder, "documents")
+    with ThreadPoolExecutor(5) as pool:
+        *kept, packed = pool.map(lambda stage: stage[1](spark, docs, folder).toArrow(), corpus_pipeline.STAGES)
+    assert all(rows.column_names == docs.columns for rows in kept)
+    # Four texts have no word, seven are near copies of an earlier one, and two are the benchmark's word.
+    assert [len(odd_rows()) - len(rows) for rows in kept] == [4, 4, 7, 2]
+    assert packed["start"].to_pylist().count(0) == len(odd_rows())
+
+
 def test_each_stage_of_the_pipeline_takes_out_what_was_planted_for_it(spark, tmp_path, tokenizer_dir, monkeypatch):
     random, footer = Random(1), "\nFollow us for more."
     clean = [prose(random, random.randrange(100, 300)) for _ in range(150)]

@@ -79,7 +79,7 @@ class QualityModel:
 
 def text_profile(text: Column | str) -> Column:
     """The measures of a whole text, however long, as an array. Null for a text that is null or has no word."""
-    return F.arrow_udf(_profiles, "array<float>")(text)
+    return F.arrow_udf(_profiles, "array<float>")(F.coalesce(text, F.lit("")))
 
 
 def profile_documents(docs: DataFrame) -> DataFrame:
