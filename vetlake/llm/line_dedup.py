@@ -22,7 +22,7 @@ from vetlake.llm.corpus import digest, ids_and_texts, spaced_words, stored_steps
 from vetlake.operators.groups import lookup
 from vetlake.sources.scratch import materialise
 
-NUMBER_FIELD, ANY_FIELD = "<#>", "<*>"
+NUMBER_FIELD = "<#>"
 
 # In a crowded leaf, unrelated lines share common words by chance. A real template's fixed tokens come together, so it
 # accounts for at least this share of the texts that have them.
@@ -117,29 +117,32 @@ def _templates(
 
     A line is always its own template. A token's *support* is the number of texts that have it at that position of the
     leaf, and a line's *backbone* is the support that ``similarity`` of its tokens reach. Tokens with far less than the
-    backbone are variable fields, which gives a second, more general template.
+    backbone are variable fields, and the fixed ones that are left make a second, more general template.
     """
-    shapes = store(lines.groupBy("shape", "leaf", "tokens").agg(F.count_distinct("digest").alias("count")))
-    slots = shapes.selectExpr("shape", "leaf", "count", "posexplode(tokens) AS (position, token)")
-    slots = slots.selectExpr("shape", "position", "count", "xxhash64(leaf, position, token) AS slot")
-    common = slots.groupBy("slot").agg(F.sum("count").alias("support")).where(f"support >= {min_texts}")
+    first_use = F.min(F.struct("digest", "line_no")).alias("example")
+    counted = lines.groupBy("shape").agg(F.count_distinct("digest").alias("n_texts"), first_use)
+    examples = counted.select("n_texts", "example.*").join(lines, ["digest", "line_no"])
+    shapes = store(examples.selectExpr("shape", "leaf", "tokens", "n_texts", "monotonically_increasing_id() AS number"))
+
+    slots = shapes.selectExpr("*", "posexplode(tokens) AS (position, token)").where(f"position >= {leading_tokens}")
+    slots = slots.selectExpr("number", "position", "n_texts", "xxhash64(leaf, position, token) AS slot")
+    common = slots.groupBy("slot").agg(F.sum("n_texts").alias("support")).where(f"support >= {min_texts}")
     supports = (
-        lookup(slots.drop("count"), common, ["slot"])
-        .groupBy("shape")
-        .agg(F.expr("sort_array(collect_list((position, coalesce(support, 0) AS support))).support AS supports"))
+        lookup(slots.drop("n_texts"), common, ["slot"], "inner")
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "support"))).alias("supports"))
     )
-    n_agreeing = F.ceil(F.round((F.size("supports") - leading_tokens) * similarity, 9)).cast("int")
-    beyond_leading = F.slice("supports", leading_tokens + 1, F.size("supports"))
-    backbone = F.get(F.sort_array(beyond_leading, asc=False), n_agreeing - 1)
+
+    n_agreeing = F.ceil(F.round((F.size("tokens") - leading_tokens) * similarity, 9)).cast("int")
+    backbone = F.get(F.sort_array("supports.support", asc=False), n_agreeing - 1)
+    fixed_positions = F.expr("filter(supports, slot -> 2 * slot.support >= backbone).position")
+    fixed = F.transform(fixed_positions, lambda position: F.concat_ws(" ", position, F.col("tokens")[position]))
     needed = F.greatest(F.col("backbone") * _COHERENCE, F.lit(min_texts))
-    general = F.zip_with(
-        "tokens", "supports", lambda token, n: F.when(2 * n >= F.col("backbone"), token).otherwise(ANY_FIELD)
-    )
     generalised = (
-        supports.select("*", unpack(record(backbone=backbone)))
-        .where("backbone > 0")
-        .join(shapes, "shape")
-        .select("shape", digest(F.concat_ws(" ", general)), needed)
+        supports.join(shapes, "number")
+        .select("*", unpack(record(backbone=backbone)))
+        .dropna(subset="backbone")
+        .select("shape", digest(F.concat_ws("\n", "leaf", fixed)), needed)
     )
     return shapes.selectExpr("shape", "shape AS template", f"double({min_texts}) AS needed").union(generalised)
 
