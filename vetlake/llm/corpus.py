@@ -80,6 +80,7 @@ def stored_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
     job needs disk for its largest step only. The stored rows go when the ``with`` block ends.
     """
     with ExitStack() as stack:
-        stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        if spark.conf.get(_SHUFFLE_CLEANUP) == "false":
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, "false")
         yield lambda rows: stack.enter_context(staged(rows))
