@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vetlake.functions.binding import record
 from vetlake.llm.census import BLOCK_BYTES, CountOf, map_with_counts
-from vetlake.llm.corpus import Columns, digest, ids_and_texts, stored_steps, with_text_results
+from vetlake.llm.corpus import Columns, digest, ids_and_texts, stored_steps
 from vetlake.llm.words import SPACED, Words, distinct_within, gram_hashes, lists, ranges, sorted_within, sums
 from vetlake.operators.components import components
 from vetlake.operators.groups import lookup
@@ -66,11 +66,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     Rows without words belong to no group and all stay.
     """
     groups = _text_groups(docs, ids_and_texts(docs).select("doc_id", digest()), threshold, shingle_words, BLOCK_BYTES)
-    rows = with_text_results(docs, groups)
-    is_first = F.col("is_first_text") & F.col("row.doc_id").eqNullSafe(F.col("component_id"))
-    wordless, tied = F.col("n_shingles") == 0, F.col("n_rows") > 1
-    one_of_each_tie = rows.where(is_first & tied & ~wordless).dropDuplicates(["digest"])
-    return rows.where(wordless | (is_first & ~tied)).unionByName(one_of_each_tie).select("row.*")
+    key = F.struct(digest(), F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
+    keepers = groups.where("is_first_text AND n_shingles > 0").selectExpr("(digest, component_id AS doc_id) AS key")
+    # With the id in the key, a group of copies is spread out, and one shuffle serves both the tie-break and the join.
+    kept = docs.select(F.struct("*").alias("row"), key).dropDuplicates(["key"]).join(keepers, "key")
+    return kept.select("row.*").union(docs.where(~F.coalesce(F.col("text").rlike(SPACED), F.lit(False))))
 
 
 def _text_groups(docs: DataFrame, rows: DataFrame, threshold: float, shingle_words: int, block_bytes: int) -> DataFrame:
@@ -102,7 +102,6 @@ def _text_groups(docs: DataFrame, rows: DataFrame, threshold: float, shingle_wor
             lookup(texts, groups, ["component"], "inner").selectExpr(
                 "digest",
                 "n_shingles",
-                "n_rows",
                 "first.first_id AS component_id",
                 "component_size",
                 "first.digest = digest AS is_first_text",
