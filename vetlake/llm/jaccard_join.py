@@ -149,10 +149,10 @@ def _connect(sets: DataFrame, ratio: Fraction, store: Callable[[DataFrame], Data
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """A row per prefix shingle. ``rest`` counts the text's shingles from this one on."""
-    return sets.selectExpr(
-        "node", "size", "size(shared) AS n_shared", "posexplode(slice(shared, 1, n_prefix)) AS (place, shingle)"
-    ).selectExpr("shingle", "node", "size", "n_shared - place AS rest")
+    """A row per prefix shingle, with the ``previous`` one. ``rest`` counts the text's shingles from this one on."""
+    return sets.selectExpr("*", "posexplode(slice(shared, 1, n_prefix)) AS (place, shingle)").selectExpr(
+        "shingle", "node", "size", "size(shared) - place AS rest", "get(shared, place - 1) AS previous"
+    )
 
 
 def _leader_pairs(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
@@ -179,6 +179,7 @@ def _pairs_across_clans(
 
     Each such pair has a member outside the shingle's largest clan, so insiders are never joined to each other. The
     smaller set of a pair must pass the positional filter even against its own size, which shortens its prefix further.
+    Texts that also share the previous shingle have met there already.
     """
     members = store(prefixes.join(clans, "node", "left").withColumn("clan", F.coalesce("clan", "node")))
     per_clan = members.groupBy("shingle", "clan").count()
@@ -189,10 +190,14 @@ def _pairs_across_clans(
     larger = members.selectExpr(
         "shingle",
         "explode(if(clan = largest, array(true), array(true, false))) AS smaller_is_outsider",
-        *(f"{name} AS other_{name}" for name in ("node", "size", "rest", "clan")),
+        *(f"{name} AS other_{name}" for name in ("node", "size", "rest", "clan", "previous")),
     )
     keyed = smaller.withColumn("smaller_is_outsider", F.expr("clan != largest"))
-    pairs = keyed.join(larger, ["shingle", "smaller_is_outsider"]).where("clan != other_clan AND size <= other_size")
+    pairs = (
+        keyed.join(larger, ["shingle", "smaller_is_outsider"])
+        .where("clan != other_clan AND (size < other_size OR size = other_size AND node < other_node)")
+        .where("coalesce(previous != other_previous, true)")
+    )
     return _candidates(pairs, ratio)
 
 
