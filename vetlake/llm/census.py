@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetlake.llm.corpus import Columns, arrow_schema, digest
+from vetlake.llm.corpus import Columns, arrow_schema, digest, release_memory
 from vetlake.llm.words import bounds_of, run_starts, sums
 
 CountOf = Callable[[np.ndarray], np.ndarray]
@@ -69,7 +69,9 @@ def map_with_counts(
         def count_of(grams: np.ndarray) -> np.ndarray:
             return counts.take(pc.index_in(grams >> dropped_bits, repeated)).fill_null(1).to_numpy()
 
-        return pa.table(compute(block.combine_chunks().to_batches()[0], count_of), schema)
+        result = pa.table(compute(block.combine_chunks().to_batches()[0], count_of), schema)
+        release_memory()
+        return result
 
     answers = blocks.groupBy("block").applyInArrow(send, _PARCELS).groupBy("bucket").applyInArrow(answer, _PARCELS)
     return blocks.select("*", digest()).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, ddl)

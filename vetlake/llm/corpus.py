@@ -51,11 +51,18 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker is reused, and would otherwise hold on to every earlier peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batch: pa.RecordBatch, slice_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of whole rows with about ``slice_bytes`` of ``text``, which bounds working memory."""
     filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
     for start, stop in pairwise([*np.flatnonzero(run_starts(filled // slice_bytes)), len(batch)]):
         yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def map_texts(

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from vetlake.llm.corpus import arrow_schema, ids_and_texts, text_slices
+from vetlake.llm.corpus import arrow_schema, ids_and_texts, release_memory, text_slices
 from vetlake.llm.words import bounds_of, ranges, ranks, sums
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -90,6 +90,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         encoded = pa.concat_arrays([self._words, _cut_up(data, cuts, pa.string())]).dictionary_encode()
         word = encoded.indices.to_numpy()[len(self._words) :]
+        release_memory()
         self._learn(encoded.dictionary)
         counts = self._counts[word]
         ids = self._ids[ranges(bounds_of(self._counts)[word], counts)]
