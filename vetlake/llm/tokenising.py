@@ -17,8 +17,8 @@ from vetlake.llm.corpus import arrow_schema, ids_and_texts, release_memory, text
 from vetlake.llm.words import bounds_of, ranges, ranks, sums
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLICE_BYTES = 3 << 20
-_REMEMBERED_WORDS = 1_000_000
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_WORDS = 200_000
 _WORDS_PER_RUN = 128
 _TEXTS_PER_CALL = 64
 
@@ -62,7 +62,7 @@ def tokenise_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window
 
 
 class Encoder:
-    """A tokenizer that, if it is a plain byte-level BPE, is asked about each distinct word only once.
+    """A tokenizer that, if it is a plain byte-level BPE, is not asked again about the words that it meets most.
 
     Such a tokenizer never lets a token cross the start of a space before a word, or the end of a word before
     punctuation. So a text's ids are those of its parts between these places, and most parts have been seen before.
@@ -76,14 +76,15 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._token_bytes = _token_bytes(tokenizer)
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), np.empty(0, np.uint32)
+        self._counts, self._uses = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these non-null texts in one array, and how many each text has."""
         if self._token_bytes is None:
             return self._ask(texts)
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+            self._forget_rare_words()
         data, text_bounds = _bytes_of(texts)
         is_cut = _token_boundaries(data)
         is_cut[text_bounds] = True
@@ -92,12 +93,16 @@ class Encoder:
         word = encoded.indices.to_numpy()[len(self._words) :]
         release_memory()
         self._learn(encoded.dictionary)
+        self._uses += np.bincount(word, minlength=len(self._words))
         counts = self._counts[word]
         ids = self._ids[ranges(bounds_of(self._counts)[word], counts)]
         return ids, sums(counts, np.diff(np.searchsorted(cuts, text_bounds)))
 
-    def _forget(self) -> None:
-        self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+    def _forget_rare_words(self) -> None:
+        """Uses are halved each time, so that words that were common long ago make way too."""
+        kept = np.argsort(-self._uses, kind="stable")[: _REMEMBERED_WORDS * 3 // 4]
+        self._ids = self._ids[ranges(bounds_of(self._counts)[kept], self._counts[kept])]
+        self._words, self._counts, self._uses = self._words.take(kept), self._counts[kept], (self._uses[kept] + 1) // 2
 
     def _learn(self, words: pa.Array) -> None:
         """``words`` begins with the known ones. New ones are sent in runs, which is much cheaper than one by one."""
@@ -107,6 +112,7 @@ class Encoder:
         ids, _ = self._ask(_cut_up(data, bounds[starts_run], pa.string()))
         counts = np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
         self._words, self._ids, self._counts = words, np.append(self._ids, ids), np.append(self._counts, counts)
+        self._uses = np.append(self._uses, np.zeros_like(counts))
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         groups = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
