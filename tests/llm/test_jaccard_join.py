@@ -10,11 +10,16 @@ import pytest
 from tests.llm.samples import CLASHING_COLUMNS, ascii_lower, in_order, made_up_words, odd_rows, runs, spaced
 from tests.support import values
 from vetlake.llm import jaccard_join
-from vetlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from vetlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_texts
+
+
+def shingles_of(text, size):
+    words = spaced(ascii_lower(text))
+    return set(runs(words, min(size, len(words)))) - {()}
 
 
 def by_all_pairs(rows, threshold, size):
-    sets = [set(runs(words, min(size, len(words)))) - {()} for words in (spaced(ascii_lower(text)) for _, text in rows)]
+    sets = [shingles_of(text, size) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         common = len(sets[one] & sets[other])
@@ -54,6 +59,30 @@ def test_no_link_is_lost_where_every_shingle_is_common(corpus, threshold, size,
     assert values(near_duplicate_groups(corpus(rows), threshold, size)) == in_order(by_all_pairs(rows, threshold, size))
 
 
+def test_the_whole_join_lists_each_link_between_texts_once_and_counts_those_of_each_row(corpus):
+    random = Random(4)
+    texts = [" ".join(random.choices("abcde", k=random.randrange(1, 16))) for _ in range(200)]
+    rows = [*enumerate(texts + texts[:20]), *odd_rows()]
+    sets = {text: shingles_of(text, 2) for _, text in rows}
+    least_id = {text: doc_id for doc_id, text in reversed(in_order(rows)) if doc_id is not None}
+
+    def similarity(one, other):
+        common = len(sets[one] & sets[other])
+        return common and common / (len(sets[one]) + len(sets[other]) - common)
+
+    links = [
+        (*sorted([least_id[one], least_id[other]]), similarity(one, other))
+        for one, other in combinations(sets, 2)
+        if similarity(one, other) >= 0.6
+    ]
+    degrees = [(doc_id, max(sum(similarity(text, other) >= 0.6 for _, other in rows) - 1, 0)) for doc_id, text in rows]
+    pairs, members = similar_texts(corpus(rows), 0.6, 2)
+    found = pairs.selectExpr("least(doc_id, other_id) AS low", "greatest(doc_id, other_id) AS high", "similarity")
+    assert links and values(found) == in_order(links)
+    assert values(members, "doc_id", "n_links") == in_order(degrees)
+    assert all(result.isEmpty() for result in similar_texts(corpus([])))
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons_and_none_twice(corpus):
     random, verify, compared = Random(3), jaccard_join._verify, []
     original = made_up_words(random, 150)

@@ -7,7 +7,7 @@ thin out the pairs, and each pair that is left has its intersection counted once
 A group of near copies would still yield all its pairs. So the join has two steps. The first compares each text with the
 *leaders* of its prefix shingles, which connects nearly all of a group at linear cost. The second compares every other
 pair that shares a prefix shingle and is not connected yet. A link is thus skipped only where it could not change a
-group.
+group. Where the links themselves are wanted, ``similar_texts`` skips none.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from fractions import Fraction
 from functools import partial, reduce
 from operator import and_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,18 @@ _CROWD = 16
 _SUFFIX_PROBES = (0.5, 0.25, 0.75, 1.0)
 
 
+class SimilarTexts(NamedTuple):
+    """The whole join, with copies folded into their text, which is known by its ``digest``.
+
+    ``pairs`` has a row per link between two different texts: ``digest`` and ``other_digest`` in ascending order, their
+    least ids ``doc_id`` and ``other_id``, and their Jaccard ``similarity``. ``members`` has a row per input row:
+    ``doc_id``, ``digest`` and ``n_links``, the number of other rows that it links with, copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -73,8 +86,36 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     return kept.select("row.*").union(docs.where(~F.coalesce(F.col("text").rlike(SPACED), F.lit(False))))
 
 
-def _text_groups(docs: DataFrame, rows: DataFrame, threshold: float, shingle_words: int, block_bytes: int) -> DataFrame:
-    """The component of each distinct text. ``rows`` holds the ``doc_id`` and ``digest`` of each row of ``docs``."""
+def similar_texts(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> SimilarTexts:
+    """Every link behind ``near_duplicate_groups``, which also says what becomes of unusual rows.
+
+    The result grows with the square of a group of different near copies, so ask for groups where those are enough.
+    """
+    rows = materialise(ids_and_texts(docs).select("doc_id", digest()))
+    ranked, ratio = _rank_shingles(docs, threshold, shingle_words, BLOCK_BYTES)
+    with stored_steps(docs.sparkSession) as store:
+        sets = store(ranked)
+        texts = store(sets.select("node", "digest", "size").join(_copies(rows), "digest"))
+        links = _all_links(sets.where("n_prefix > 0"), ratio, store)
+        ends = links.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))", "similarity")
+        others = texts.selectExpr("node AS other", "digest AS other_digest", "first_id AS other_id", "n_rows AS n")
+        ends = store(ends.join(others, "other").join(texts, "node"))
+        n_links = F.expr("if(size > 0, n_rows - 1, 0) + coalesce(n_others, 0) AS n_links")
+        degrees = texts.join(ends.groupBy("node").agg(F.sum("n").alias("n_others")), "node", "left")
+        members = lookup(rows, degrees.select("digest", n_links), ["digest"], "inner")
+        pairs = ends.selectExpr("digest", "other_digest", "first_id AS doc_id", "other_id", "similarity")
+        pairs = materialise(pairs.where("digest < other_digest"))
+        return SimilarTexts(pairs, materialise(members.select("doc_id", "digest", "n_links")))
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+
+
+def _rank_shingles(
+    docs: DataFrame, threshold: float, shingle_words: int, block_bytes: int
+) -> tuple[DataFrame, Fraction]:
+    """The ``_ranked_sets`` of all distinct texts, to be stored before their ``node`` is used, and the exact ratio."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -85,14 +126,19 @@ def _text_groups(docs: DataFrame, rows: DataFrame, threshold: float, shingle_wor
         "digest binary, size bigint, n_prefix int, shared array<bigint>",
         block_bytes,
     )
+    return ranked.withColumn("node", F.monotonically_increasing_id()), ratio
+
+
+def _text_groups(docs: DataFrame, rows: DataFrame, threshold: float, shingle_words: int, block_bytes: int) -> DataFrame:
+    """The component of each distinct text. ``rows`` holds the ``doc_id`` and ``digest`` of each row of ``docs``."""
+    ranked, ratio = _rank_shingles(docs, threshold, shingle_words, block_bytes)
     with stored_steps(docs.sparkSession) as store:
-        sets = store(ranked.withColumn("node", F.monotonically_increasing_id()))
+        sets = store(ranked)
         members = _connect(sets.where("n_prefix > 0"), ratio, store)
-        copies = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
         texts = store(
             sets.join(members, "node", "left")
             .select("digest", F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component"))
-            .join(copies, "digest")
+            .join(_copies(rows), "digest")
         )
         groups = texts.groupBy("component").agg(
             F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("first"),
@@ -148,6 +194,17 @@ def _connect(sets: DataFrame, ratio: Fraction, store: Callable[[DataFrame], Data
     return components(late_links.select("a", "b").union(clans.select("node", "clan")))
 
 
+def _all_links(sets: DataFrame, ratio: Fraction, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(a, b, similarity)`` for every two sets that link. Without clans, no pair is skipped."""
+    no_clans = sets.sparkSession.range(0).selectExpr("id AS node", "id AS clan")
+    needed = _overlap("size", "other_size", ratio)
+    candidates = _with_sets(_pairs_across_clans(_prefixes(sets), no_clans, ratio, store), sets)
+    n_common = F.size(F.array_intersect("shared", "other_shared")).alias("n_common")
+    counted = store(candidates.where(_suffixes_allow(needed)).select("a", "b", "size", "other_size", n_common))
+    links = counted.where(F.col("n_common") >= needed)
+    return links.selectExpr("a", "b", "n_common / (size + other_size - n_common) AS similarity")
+
+
 def _prefixes(sets: DataFrame) -> DataFrame:
     """A row per prefix shingle, with the ``previous`` one. ``rest`` counts the text's shingles from this one on."""
     return sets.selectExpr("*", "posexplode(slice(shared, 1, n_prefix)) AS (place, shingle)").selectExpr(
@@ -238,8 +295,12 @@ def _suffixes_allow(needed: Column) -> Column:
 
 def _verify(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Add ``is_link`` to distinct pairs ``(a, b)``."""
-    own = sets.selectExpr("node AS a", "size", "shared").hint("merge")
-    other = sets.selectExpr("node AS b", "size AS other_size", "shared AS other_shared").hint("merge")
     needed = _overlap("size", "other_size", ratio)
     is_link = _suffixes_allow(needed) & (F.size(F.array_intersect("shared", "other_shared")) >= needed)
-    return pairs.join(own, "a").join(other, "b").select(*pairs.columns, is_link.alias("is_link"))
+    return _with_sets(pairs, sets).select(*pairs.columns, is_link.alias("is_link"))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    own = sets.selectExpr("node AS a", "size", "shared").hint("merge")
+    other = sets.selectExpr("node AS b", "size AS other_size", "shared AS other_shared").hint("merge")
+    return pairs.join(own, "a").join(other, "b")
