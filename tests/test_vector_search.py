@@ -1,6 +1,7 @@
 """Vector search against brute force in NumPy."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, at, plan_of, run_sql, stopped_while_writing, values, vector
 from vetlake.functions.text import label_set
-from vetlake.operators import photos
+from vetlake.operators import near_copies, photos
 from vetlake.operators.components import connected_groups
 from vetlake.operators.near_copies import similarity_links
 from vetlake.operators.phrases import search_by_phrase
@@ -91,6 +92,14 @@ def test_photo_filters_hold_across_tiles(spark, odd_dir):
     assert_same_table(found.toArrow(), run_sql(vectors_sql.MATCHING_PHOTOS, odd_dir))
 
 
+def groups_of(is_linked):
+    least = np.arange(len(is_linked))
+    while ((spread := np.where(is_linked, least, len(least)).min(axis=1)) != least).any():
+        least = spread
+    sizes = Counter(least)
+    return [(name(number), name(root), sizes[root]) for number, root in enumerate(least)]
+
+
 @pytest.mark.parametrize("block_rows", [40, 10_000])
 def test_near_copies_form_the_same_groups_as_all_their_pairs(spark, block_rows):
     random = np.random.default_rng(3)
@@ -103,18 +112,31 @@ def test_near_copies_form_the_same_groups_as_all_their_pairs(spark, block_rows):
     pets = np.array(["other" if number % 97 == 0 else "hot" for number in range(len(matrix))])
 
     is_linked = ((unit(matrix) @ unit(matrix).T).round(6) >= 0.95) & (pets[:, None] == pets)
-    least = np.arange(len(matrix))
-    while ((spread := np.where(is_linked, least, len(matrix)).min(axis=1)) != least).any():
-        least = spread
-    sizes = Counter(least)
 
     items = as_frame(spark, "id", matrix, pet=pets)
     links = similarity_links(items, "id", ["pet"], 0.95, block_rows)
     groups = values(connected_groups(items, "id", links), "id", "group_id", "group_size")
-    assert groups == [(name(number), name(root), sizes[root]) for number, root in enumerate(least)]
+    assert groups == groups_of(is_linked)
     assert links.count() < is_linked.sum() / 10
 
 
+def test_cells_that_are_still_crowded_are_divided_again_and_lose_no_link(spark, monkeypatch):
+    random = np.random.default_rng(11)
+    scenes = unit(random.normal(size=(60, 64)))
+    matrix = (np.repeat(scenes, 25, axis=0) + random.normal(size=(1500, 64)) * 0.032).astype(np.float32)
+    # Scenes lie in eight regions far apart, so that few photos are near the border of a first cell.
+    matrix[np.arange(1500), np.arange(1500) // 25 % 8] += 3
+    threshold, items = 0.995, as_frame(spark, "id", matrix, pet=["hot"] * 1500)
+
+    monkeypatch.setattr(near_copies, "MAX_CELLS", 8)
+    with patch.object(near_copies, "_pivots", wraps=near_copies._pivots) as pivots:
+        links = similarity_links(items, "id", ["pet"], threshold, block_rows=100)
+    assert pivots.call_count > 1
+    expected = groups_of((unit(matrix) @ unit(matrix).T).round(6) >= threshold)
+    assert 60 < len({group for _, group, _ in expected}) < 1000
+    assert values(connected_groups(items, "id", links), "id", "group_id", "group_size") == expected
+
+
 def test_cells_settle_and_stay_balanced_around_a_heap_of_near_copies(spark, warehouse):
     heap = clustered(5, 1) + np.random.default_rng(6).normal(size=(3000, 64)).astype(np.float32) / 1000
     matrix = np.vstack([clustered(7, 6000), heap])

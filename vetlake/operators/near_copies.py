@@ -7,7 +7,7 @@ from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetlake.operators.cells import MAX_CELLS, in_pieces, train_cells
@@ -36,9 +36,7 @@ def similarity_links(
     links = _link_tiles(whole_scopes, least_score)
     if crowded is None:
         return links
-    crowded = materialise(crowded)
-    pivots = _pivots(crowded, n_crowded, least_score)
-    return union_all(links, _link_crowded(crowded, scope, pivots, least_score, block_rows))
+    return union_all(links, _link_crowded(crowded, n_crowded, scope, least_score, block_rows))
 
 
 def _link_tiles(tiled: DataFrame, least_score: float) -> DataFrame:
@@ -74,24 +72,55 @@ def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _link_crowded(
-    items: DataFrame, scope: Sequence[str], pivots: np.ndarray, least_score: float, block_rows: int
+    items: DataFrame, n_items: int, scope: Sequence[str], least_score: float, block_rows: int
 ) -> DataFrame:
     """Compare each item only with the residents of the few cells that could hold a partner for it.
 
     An item resides in the cell of its nearest pivot. Of two partners in different cells, one lies within half the
     linking distance of the border between them, and so visits the other's cell (Das Sarma, He and Chaudhuri, 2014).
     Items within half the linking angle of their pivot are all partners of each other, and are linked unseen, so a
-    heap of near copies costs no comparisons among its members.
+    heap of near copies costs no comparisons among its members. A cell that is still crowded becomes a scope of its own,
+    together with its visitors, and is divided again by new pivots.
     """
-    in_cell = [*scope, "cell"]
-    placed = materialise(_place(items, pivots, least_score))
-    residents = placed.select(*in_cell, "id", "embedding")
-    visitors = placed.select(*scope, F.explode("visits").alias("cell"), "id", "embedding")
+    items, cell = materialise(items), f"cell_{len(scope)}"
+    in_cell = [*scope, cell]
+    placed = _place(items, _pivots(items, n_items, least_score), least_score)
+    placed = materialise(placed.withColumnRenamed("cell", cell))
+    core = placed.where("is_core").select(*in_cell, F.col("id").alias("a"))
+    links = [lookup(core, core.groupBy(*in_cell).agg(F.min("a").alias("b")), in_cell, "inner").select("a", "b")]
+
+    def placed_in(cells: Column) -> DataFrame:
+        return placed.select(*scope, F.explode(cells).alias(cell), "id", "embedding")
+
+    residents, visitors = placed_in(F.array(cell)), placed_in(F.col("visits"))
+    divisible = materialise(_divisible_cells(placed, scope, cell, block_rows))
+    if n_members := divisible.agg(F.sum("n_members")).first()[0]:
+        members = lookup(placed_in(F.array_union("visits", F.array(cell))), divisible, in_cell, "left_semi")
+        links.append(_link_crowded(members, n_members, in_cell, least_score, block_rows))
+        residents, visitors = (lookup(side, divisible, in_cell, "left_anti") for side in (residents, visitors))
     compared = _link_tiles(tiles(*with_scope_sizes(visitors, residents, in_cell), in_cell, block_rows), least_score)
+    return union_all(compared, *links)
 
-    core = placed.where("is_core").select(*in_cell, F.col("id").alias("a"))
-    unseen = lookup(core, core.groupBy(*in_cell).agg(F.min("a").alias("b")), in_cell, "inner")
-    return union_all(compared, unseen.select("a", "b"))
+
+def _divisible_cells(placed: DataFrame, scope: Sequence[str], cell: str, block_rows: int) -> DataFrame:
+    """The cells with more work than a tile where dividing still prunes, with their residents and visitors counted.
+
+    Such a cell has at most half of its scope, which bounds the depth, and at least half of its members reside in it.
+    """
+    members = placed.select(
+        *scope, F.col(cell).alias("home"), "visits", F.explode(F.array_union("visits", F.array(cell))).alias(cell)
+    )
+    sizes = members.groupBy(*scope, cell).agg(
+        F.count("*").alias("n_members"),
+        F.count_if(F.col("home") == F.col(cell)).alias("n_residents"),
+        F.count_if(F.array_contains("visits", F.col(cell))).alias("n_visitors"),
+    )
+    return (
+        sizes.withColumn("n_in_scope", F.sum("n_residents").over(Window.partitionBy(*scope)))
+        .where(F.col("n_residents").cast("double") * F.col("n_visitors") > block_rows**2)
+        .where("2 * n_members <= n_in_scope AND n_members <= 2 * n_residents")
+        .select(*scope, cell, "n_members")
+    )
 
 
 def _pivots(items: DataFrame, n_items: int, least_score: float) -> np.ndarray:
