@@ -24,13 +24,25 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine a table is small but still spans hundreds of days, so its files cost more than its bytes.
+ONE_MACHINE_SETTINGS = {
+    # Spark would leave all the files of a megabyte to one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Listing local folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results in any other session."""
     builder = SparkSession.builder.appName("vetlake").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        for key, value in ONE_MACHINE_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
