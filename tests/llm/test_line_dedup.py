@@ -3,6 +3,8 @@
 import re
 from random import Random
 
+import pytest
+
 from tests.llm.samples import CLASHING_COLUMNS, in_order, made_up_words, odd_rows
 from tests.support import plan_of, values
 from vetlake.llm.line_dedup import drop_template_lines, report_template_lines
@@ -12,6 +14,14 @@ def sentence(random, n_words=12):
     return " ".join(made_up_words(random, n_words))
 
 
+def made_up_name(random):
+    return "".join(random.choices("abcdefgh", k=10))
+
+
+def texts_that_keep_all(report):
+    return values(report.where("size(dropped_lines) = 0"), "doc_id")
+
+
 def test_recurring_templates_go_and_everything_else_stays(corpus):
     random, rows, expected = Random(1), odd_rows(), odd_rows()
     for number in range(60):
@@ -41,6 +51,37 @@ def test_recurring_templates_go_and_everything_else_stays(corpus):
     assert not re.search("Python|Arrow", plan_of(cleaned))
 
 
+@pytest.mark.parametrize(("n_hot", "n_others", "keep_first"), [(1000, 300, False), (900, 100, False), (27, 3, True)])
+def test_a_template_goes_even_if_one_value_fills_most_of_its_lines(corpus, n_hot, n_others, keep_first):
+    # The forum lines are made up for the test.
+    random = Random(3)
+    names = ["admin"] * n_hot + [made_up_name(random) for _ in range(n_others)]
+    rows = [(n, f"{made_up_name(random)}\nPosted by {name} on 2026-06-01 in the forum") for n, name in enumerate(names)]
+    report = report_template_lines(corpus(rows), keep_first=keep_first)
+    assert texts_that_keep_all(report) == ([0] if keep_first else [])
+    assert report.where("array_contains(dropped_lines, 0)").isEmpty()
+
+
+def test_a_template_goes_with_any_mix_of_common_values_in_its_fields(corpus):
+    # The forum lines are made up for the test.
+    random, rows = Random(4), []
+    for number in range(600):
+        who, where, what = (hot if random.random() < 0.56 else made_up_name(random) for hot in ("admin", "news", "cat"))
+        reader = made_up_name(random)
+        rows.append((number, f"Posted by {who} in the {where} forum with the tag {what} for {reader} only"))
+    assert texts_that_keep_all(report_template_lines(corpus(rows))) == []
+
+
+def test_many_lines_of_a_template_in_each_text_neither_hide_it_nor_make_it_recur(corpus):
+    # The forum lines are made up for the test.
+    random = Random(5)
+    rows = [
+        (number, "\n".join(f"{verb} by {made_up_name(random)} in the forum" for _ in range(10)))
+        for number, verb in enumerate(["Edited"] * 4 + ["Posted"] * 5)
+    ]
+    assert texts_that_keep_all(report_template_lines(corpus(rows))) == [0, 1, 2, 3]
+
+
 def test_common_words_in_a_crowded_leaf_make_no_template(corpus):
     random = Random(2)
     rows = [(number, "It is " + " ".join(random.choices(["a", "the", "of", "to"], k=7))) for number in range(1500)]

@@ -25,7 +25,7 @@ from vetlake.sources.scratch import materialise
 NUMBER_FIELD = "<#>"
 
 # In a crowded leaf, unrelated lines share common words by chance. A real template's fixed tokens come together, so it
-# accounts for at least this share of the texts that have them.
+# accounts for at least this share of the lines that have them.
 _COHERENCE = 0.25
 
 
@@ -39,6 +39,10 @@ def drop_template_lines(
     least ``similarity`` of the rest. With ``keep_first``, a template stays in the text that has the least ``doc_id``;
     ties go by the texts' digests, and null ids come last.
 
+    A template with variable fields other than numbers must also match a quarter as many lines as its *backbone*: the
+    number of lines in the leaf that each of the commonest ``similarity`` of its tokens is found in. Every line that has
+    the fixed tokens counts, once per text, and goes with the template, however common the values in its fields are.
+
     Only ``text`` changes, and no row goes: a text that loses every line becomes empty. Null texts and blank lines stay
     as they are, and lines of any length take part. Copies and repeated rows count as one text, so being copied does not
     make a text boilerplate. An empty table gives an empty result.
@@ -68,16 +72,9 @@ def _dropped_lines(
         raise ValueError("min_texts must be at least 2, leading_tokens at least 1, and similarity in (0, 1]")
     with stored_steps(docs.sparkSession) as store:
         lines = store(_lines_in_crowded_leaves(ids_and_texts(docs), leading_tokens, min_texts))
-        templates = store(_templates(lines, leading_tokens, similarity, min_texts, store))
-        uses = lookup(lines.drop("tokens"), templates, ["shape"], "inner")
-        recurring = (
-            uses.groupBy("template", "digest", "doc_id")
-            .agg(F.min("needed").alias("needed"))
-            .groupBy("template")
-            .agg(F.expr("count(*) >= min(needed) AS recurs"), F.expr("min((isnull(doc_id), doc_id, digest)) AS first"))
-            .where("recurs")
-        )
-        dropped = lookup(uses, recurring, ["template"], "inner")
+        shapes = store(_shapes(lines))
+        matches = store(_matches(shapes, store(_templates(shapes, leading_tokens, similarity, min_texts)), store))
+        dropped = lookup(lines.drop("tokens"), _recurring(lines, shapes, matches, min_texts), ["shape"], "inner")
         if keep_first:
             dropped = dropped.where("digest != first.digest")
         return materialise(dropped.groupBy("digest").agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines")))
@@ -110,41 +107,100 @@ def _lines_in_crowded_leaves(docs: DataFrame, leading_tokens: int, min_texts: in
     return parsed.withColumn("shape", digest(F.concat_ws(" ", "tokens")))
 
 
-def _templates(
-    lines: DataFrame, leading_tokens: int, similarity: float, min_texts: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``(shape, template, needed)``: what each distinct line is an instance of, and in how many texts that must occur.
-
-    A line is always its own template. A token's *support* is the number of texts that have it at that position of the
-    leaf, and a line's *backbone* is the support that ``similarity`` of its tokens reach. Tokens with far less than the
-    backbone are variable fields, and the fixed ones that are left make a second, more general template.
-    """
-    first_use = F.min(F.struct("digest", "line_no")).alias("example")
+def _shapes(lines: DataFrame) -> DataFrame:
+    """Each distinct line, with the number of texts that have it and the ``first`` of them."""
+    first_use = F.expr("min(struct(isnull(doc_id) AS no_id, doc_id, digest, line_no)) AS first")
     counted = lines.groupBy("shape").agg(F.count_distinct("digest").alias("n_texts"), first_use)
-    examples = counted.select("n_texts", "example.*").join(lines, ["digest", "line_no"])
-    shapes = store(examples.selectExpr("shape", "leaf", "tokens", "n_texts", "monotonically_increasing_id() AS number"))
+    examples = counted.select("n_texts", "first", "first.digest", "first.line_no").join(lines, ["digest", "line_no"])
+    return examples.selectExpr("shape", "leaf", "tokens", "n_texts", "first", "monotonically_increasing_id() AS number")
+
+
+def _slots(shapes: DataFrame) -> DataFrame:
+    """A row per token of each shape. A ``slot`` stands for that token at that position of the leaf."""
+    slots = shapes.selectExpr("*", "posexplode(tokens) AS (position, token)")
+    return slots.selectExpr("number", "leaf", "position", "n_texts", "xxhash64(leaf, position, token) AS slot")
+
+
+def _template_key() -> Column:
+    """Equal for the shapes of a leaf that have the same tokens at the same ``fixed`` positions."""
+    tokens = F.transform("fixed", lambda position: F.concat_ws(" ", position, F.get("tokens", position)))
+    return digest(F.concat_ws("\n", "leaf", tokens))
+
 
-    slots = shapes.selectExpr("*", "posexplode(tokens) AS (position, token)").where(f"position >= {leading_tokens}")
-    slots = slots.selectExpr("number", "position", "n_texts", "xxhash64(leaf, position, token) AS slot")
+def _templates(shapes: DataFrame, leading_tokens: int, similarity: float, min_texts: int) -> DataFrame:
+    """The templates that have ``fields``: their ``fixed`` positions, ``slots`` (rarest last) and least ``backbone``.
+
+    A token's *support* is the number of lines, each once per text, that have it at that position of the leaf, and a
+    line's *backbone* is the support that ``similarity`` of its tokens reach. Tokens with far less than the backbone are
+    variable fields, and the fixed ones that are left make a template.
+    """
+    slots = _slots(shapes).where(f"position >= {leading_tokens}")
     common = slots.groupBy("slot").agg(F.sum("n_texts").alias("support")).where(f"support >= {min_texts}")
     supports = (
         lookup(slots.drop("n_texts"), common, ["slot"], "inner")
         .groupBy("number")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "support"))).alias("supports"))
+        .agg(F.sort_array(F.collect_list(F.struct("support", "position")), asc=False).alias("supports"))
     )
 
     n_agreeing = F.ceil(F.round((F.size("tokens") - leading_tokens) * similarity, 9)).cast("int")
-    backbone = F.get(F.sort_array("supports.support", asc=False), n_agreeing - 1)
-    fixed_positions = F.expr("filter(supports, slot -> 2 * slot.support >= backbone).position")
-    fixed = F.transform(fixed_positions, lambda position: F.concat_ws(" ", position, F.col("tokens")[position]))
-    needed = F.greatest(F.col("backbone") * _COHERENCE, F.lit(min_texts))
-    generalised = (
+    fixed_slots = F.transform("by_support", lambda position: F.xxhash64("leaf", position, F.get("tokens", position)))
+    fields = F.array_except(F.sequence(F.lit(leading_tokens), F.size("tokens") - 1), "fixed")
+    return (
         supports.join(shapes, "number")
-        .select("*", unpack(record(backbone=backbone)))
+        .select("*", unpack(record(backbone=F.get("supports.support", n_agreeing - 1))))
         .dropna(subset="backbone")
-        .select("shape", digest(F.concat_ws("\n", "leaf", fixed)), needed)
+        .select("*", unpack(record(by_support=F.expr("filter(supports, s -> 2 * s.support >= backbone).position"))))
+        .where(F.size("by_support") < F.size("tokens") - leading_tokens)
+        .withColumn("fixed", F.sort_array("by_support"))
+        .groupBy(_template_key().alias("template"), "leaf", "fixed", fields.alias("fields"), fixed_slots.alias("slots"))
+        .agg(F.min("backbone").alias("backbone"))
+    )
+
+
+def _matches(shapes: DataFrame, templates: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each template beside every shape that has its fixed tokens, whichever shape it was made from.
+
+    A shape can only match if it has the template's rarest slot, and if its *stray* tokens, which no template fixes, lie
+    in fields. Joining on that slot and on one stray token keeps near copies from being tried against each other.
+    """
+    slots = _slots(lookup(shapes, templates.select("leaf").distinct(), ["leaf"], "left_semi"))
+    in_use = templates.selectExpr("explode(slots) AS slot", "true AS in_use").distinct()
+    openings = templates.selectExpr("leaf", "explode(fields) AS position").groupBy("leaf", "position").count()
+    # The stray token that the fewest templates have a field for. Shapes without one join on -1, as all templates do.
+    stray = F.expr("coalesce(min(if(isnull(in_use) AND count > 0, (count, position), NULL)).position, -1) AS field")
+    usable = F.expr("sort_array(collect_list(if(in_use, (position, slot), NULL))) AS usable")
+    marked = lookup(lookup(slots, in_use, ["slot"]), openings, ["leaf", "position"])
+    outlines = store(marked.groupBy("number").agg(stray, usable))
+
+    # A template that fixes all of a shape's usable tokens takes one trial. Only those that fix fewer are searched for.
+    layouts = templates.selectExpr(
+        "element_at(slots, -1) AS slot", "explode(fields || array(-1)) AS field", "size(fixed) AS n_fixed", "fixed"
+    )
+    offered = outlines.selectExpr("number", "field", "size(usable) AS n_usable", "explode(usable.slot) AS slot")
+    wanted = lookup(offered, layouts.drop("fixed").distinct(), ["slot", "field"], "inner").where("n_fixed < n_usable")
+    wider = lookup(wanted, layouts.distinct(), ["slot", "field", "n_fixed"], "inner").select("number", "fixed")
+    trials = wider.union(outlines.select("number", "usable.position"))
+    keyed = lookup(trials, shapes, ["number"], "inner").select(
+        "shape", "n_texts", "first", unpack(record(template=_template_key()))
+    )
+    return lookup(keyed, templates.select("template", "backbone"), ["template"], "inner")
+
+
+def _recurring(lines: DataFrame, shapes: DataFrame, matches: DataFrame, min_texts: int) -> DataFrame:
+    """The shapes that recur as they are or match a template that does, with the ``first`` text to have any of those."""
+    frequent = F.col("n_texts") >= min_texts
+    # One text can have several shapes of a template. Texts need telling apart only where no shape has enough alone.
+    uses = lookup(matches.where(~frequent), lines.select("shape", "digest"), ["shape"], "inner")
+    spread = uses.groupBy("template").agg((F.count_distinct("digest") >= min_texts).alias("together"))
+    coherent = (
+        matches.groupBy("template", "backbone")
+        .agg(F.sum("n_texts").alias("n_lines"), F.bool_or(frequent).alias("alone"), F.min("first").alias("first"))
+        .where(F.col("n_lines") >= F.col("backbone") * _COHERENCE)
     )
-    return shapes.selectExpr("shape", "shape AS template", f"double({min_texts}) AS needed").union(generalised)
+    templates = coherent.join(spread, "template", "left").where("alone OR together").select("template", "first")
+    instances = lookup(matches.select("shape", "template"), templates, ["template"], "inner").select("shape", "first")
+    repeated = shapes.where(frequent).select("shape", "first")
+    return repeated.union(instances).groupBy("shape").agg(F.min("first").alias("first"))
 
 
 def _remaining_text() -> Column:
