@@ -33,6 +33,17 @@ def test_the_good_share_is_estimated_and_new_texts_are_told_apart(spark, corpus,
     assert set(values(kept, *CLASHING_COLUMNS)) == {tuple(CLASHING_COLUMNS)} and "Exchange" not in plan_of(kept)
 
 
+def test_every_unlabelled_text_counts_however_few_the_driver_holds(spark, corpus):
+    # Junk is left only among the greater hashes, which a sample of 200 texts does not reach.
+    profiles = profile_documents(corpus(mixture(4, 600, 200))).where("doc_id >= 0 OR xxhash64(profile) > 0")
+    trusted = spark.range(0, 600, 3).toDF("doc_id")
+    bounded, whole = (fit_quality_model(profiles, trusted, sample_rows) for sample_rows in (200, 1000))
+
+    kept = np.array(values(profiles.where(bounded.score(profiles.profile) >= 0.3), "doc_id"))
+    assert (kept < 0).sum() == 0 and (kept >= 0).sum() >= 594
+    assert bounded.prior == pytest.approx(whole.prior) and bounded.weights == pytest.approx(whole.weights, abs=1e-6)
+
+
 def test_odd_rows_and_a_heap_of_copies_get_scores_and_do_not_mislead(spark, corpus):
     rows = mixture(3, 300, 60)
     rows += [(1000 + number, rows[1][1]) for number in range(300)] + odd_rows()

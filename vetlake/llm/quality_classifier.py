@@ -12,6 +12,7 @@ and the model is linear in how far each measure lies above or below what is usua
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -42,9 +43,11 @@ _BYTE_CLASSES = (
 _PHRASE_WORDS = (1, 2, 5)
 _LEAST_SPREAD = 0.01
 _SCORE_BINS = 1000
-_TRAINING_STEPS = 400
-_LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 2e-4
+_LEAST_GAIN = 1e-8
+
+# Turns the model's inputs for some texts, and the halves that they are in, into figures that add up over texts.
+_Summary = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -90,10 +93,10 @@ def profile_documents(docs: DataFrame) -> DataFrame:
 def fit_quality_model(profiles: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000) -> QualityModel:
     """Learn from ``profile_documents`` and the ``doc_id`` of texts known to be good. All texts count as unlabelled.
 
-    The weights are fitted to at most ``sample_rows`` trusted and as many unlabelled texts. The prior is estimated over
-    all texts. Copies and repeated rows count once, so that a large group of them cannot outweigh the rest. Null ids are
-    never trusted. If no text with a word is trusted, as in an empty corpus, nothing can be told apart: every text with
-    a word then scores 0.5.
+    At most ``sample_rows`` trusted texts are held on the driver. The unlabelled side of every fit is summed over all
+    texts, in one pass over their profiles per step, and the prior is estimated over all texts too. Copies and repeated
+    rows count once, so that a large group of them cannot outweigh the rest. Null ids are never trusted. If no text with
+    a word is trusted, as in an empty corpus, nothing can be told apart: every text with a word then scores 0.5.
     """
     marks = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = lookup(profiles.select("doc_id", "profile").dropna(subset="profile"), marks, ["doc_id"])
@@ -106,15 +109,14 @@ def fit_quality_model(profiles: DataFrame, trusted_ids: DataFrame, sample_rows:
             return QualityModel(anything, anything, np.zeros(2 * len(anything) + 1), prior=1.0)
 
         trusted, trusted_halves = _sample(texts.where("trusted"), n_trusted, sample_rows)
-        mixed, mixed_halves = _sample(texts, n_texts, sample_rows)
         model = QualityModel(*np.quantile(trusted, [0.1, 0.9], axis=0), np.zeros(2 * trusted.shape[1] + 1), prior=1.0)
-        positive, unlabelled = model.deviations(trusted), model.deviations(mixed)
+        positive, over_corpus = model.deviations(trusted), _corpus_sums(texts, model, n_texts, sample_rows)
 
         # A ranking flatters the trusted texts that it was fitted to, so each half is ranked by a fit to the other.
-        fits = [_tell_apart(positive[trusted_halves == half], unlabelled[mixed_halves == half]) for half in (0, 1)]
+        fits = _tell_apart(positive, trusted_halves, over_corpus)
         by_first, by_second = (replace(model, weights=weights).score(F.col("profile")) for weights in fits)
         prior = _estimate_prior(texts, F.when(F.col("half") == 0, by_second).otherwise(by_first))
-    return replace(model, weights=_minimise_risk(positive, unlabelled, prior, np.mean(fits, axis=0)), prior=prior)
+        return replace(model, weights=_minimise_risk(positive, over_corpus, prior, np.mean(fits, axis=0)), prior=prior)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
@@ -163,17 +165,77 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Logistic regression of trusted against unlabelled texts, by Newton's method. It ranks texts, but judges none."""
-    inputs = np.vstack([positive, unlabelled])
-    is_trusted = np.arange(len(inputs)) < len(positive)
-    importance = 1 / np.where(is_trusted, len(positive), len(unlabelled))
-    weights, decay = np.zeros(inputs.shape[1]), _WEIGHT_DECAY + 1 / (len(positive) + 1)
+def _corpus_sums(
+    texts: DataFrame, model: QualityModel, n_texts: int, driver_rows: int
+) -> Callable[[_Summary], np.ndarray]:
+    """A function that adds a summary up over all texts: on the executors, unless all of them fit on the driver."""
+    if n_texts <= driver_rows:
+        profiles, halves = _sample(texts, n_texts, n_texts)
+        inputs = model.deviations(profiles)
+        return lambda summary: summary(inputs, halves)
+
+    def over_corpus(summary: _Summary) -> np.ndarray:
+        nothing = summary(np.empty((0, len(model.weights))), np.empty(0))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = nothing
+            for batch in batches:
+                profiles = batch["profile"].flatten().to_numpy().reshape(-1, len(model.low))
+                total = total + summary(model.deviations(profiles), batch["half"].to_numpy())
+            yield pa.record_batch({"place": np.arange(total.size), "part": total.ravel()})
+
+        parts = texts.select("profile", "half").mapInArrow(add_up, "place bigint, part double")
+        totals = sorted(parts.groupBy("place").sum("part").collect())
+        return np.reshape([total for _, total in totals], nothing.shape)
+
+    return over_corpus
+
+
+def _expansion(inputs: np.ndarray, loss: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
+    """The number of texts, then the sums of a loss, its gradient and its curvature, from derivatives by the margin."""
+    return np.concatenate([[len(inputs), loss.sum()], slope @ inputs, ((inputs.T * bend) @ inputs).ravel()])
+
+
+def _means(expansion: np.ndarray, n_weights: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean loss, gradient and curvature. All are zero for no texts."""
+    means = expansion[1:] / max(expansion[0], 1)
+    return means[0], means[1 : n_weights + 1], means[n_weights + 1 :].reshape(n_weights, n_weights)
+
+
+def _logistic_loss(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The expansion of the loss on texts that should score low. Negated inputs give that for high scores."""
+    margins = inputs @ weights
+    scores = _sigmoid(margins)
+    return _expansion(inputs, np.logaddexp(0, margins), scores, scores * (1 - scores))
+
+
+def _sigmoid_loss(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The expansion of the texts' scores."""
+    scores = _sigmoid(inputs @ weights)
+    slopes = scores * (1 - scores)
+    return _expansion(inputs, scores, slopes, slopes * (1 - 2 * scores))
+
+
+def _tell_apart(positive: np.ndarray, halves: np.ndarray, over_corpus: Callable[[_Summary], np.ndarray]) -> np.ndarray:
+    """Per half, logistic regression of trusted against unlabelled texts by Newton's method. It only ranks texts."""
+    n = positive.shape[1]
+    fits = np.zeros((2, n))
+
+    def losses(inputs: np.ndarray, in_half: np.ndarray) -> np.ndarray:
+        return np.array([_logistic_loss(inputs[in_half == half], fits[half]) for half in (0, 1)])
+
     for _ in range(12):
-        scores = _sigmoid(inputs @ weights)
-        curvature = (inputs.T * (importance * scores * (1 - scores))) @ inputs + decay * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, inputs.T @ (importance * (scores - is_trusted)) + decay * weights)
-    return weights
+        gain = 0.0
+        for weights, trusted, mixed in zip(fits, losses(-positive, halves), over_corpus(losses)):
+            decay = _WEIGHT_DECAY + 1 / (trusted[0] + 1)
+            _, slope, curvature = map(np.add, _means(trusted, n), _means(mixed, n))
+            gradient = slope + decay * weights
+            step = np.linalg.solve(curvature + decay * np.eye(n), gradient)
+            weights -= step
+            gain += gradient @ step / 2
+        if gain < _LEAST_GAIN:
+            break
+    return fits
 
 
 def _estimate_prior(texts: DataFrame, score: Column) -> float:
@@ -189,19 +251,44 @@ def _estimate_prior(texts: DataFrame, score: Column) -> float:
     return min(float(of_corpus[best] / of_trusted[best]), 1.0)
 
 
-def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
-    """Adam on the non-negative risk with the sigmoid loss: ``prior * missed + max(0, passed - prior * (1 - missed))``.
+def _minimise_risk(
+    positive: np.ndarray, over_corpus: Callable[[_Summary], np.ndarray], prior: float, start: np.ndarray
+) -> np.ndarray:
+    """Minimise the non-negative risk with the sigmoid loss: ``prior * missed + max(0, passed - prior * (1 - missed))``.
 
-    ``missed`` is the mean loss on trusted texts, and ``passed`` the mean score of unlabelled ones.
+    ``missed`` is the mean loss on trusted texts, and ``passed`` the mean score of all texts. Each step costs a pass, so
+    they are damped Newton steps, taken until one promises next to nothing. A step that does not help is damped more.
     """
-    weights, momentum, energy = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    decay = np.append(np.full(len(start) - 1, _WEIGHT_DECAY), 0)
-    for step in range(1, _TRAINING_STEPS + 1):
-        good, mixed = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
-        good_slope = prior * (good * (1 - good)) @ positive / len(positive)
-        gradient = decay * weights - good_slope
-        if mixed.mean() >= prior * good.mean():
-            gradient += (mixed * (1 - mixed)) @ unlabelled / len(unlabelled) - good_slope
-        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
-        weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-    return weights
+    n = len(start)
+    decay = np.append(np.full(n - 1, _WEIGHT_DECAY), 0)
+
+    def expand(weights: np.ndarray) -> tuple[float, tuple, tuple]:
+        """The risk, and the value, gradient and curvature of its part on good text and of its part on bad text."""
+        trusted = [prior * mean for mean in _means(_sigmoid_loss(positive, weights), n)]
+        mixed = _means(over_corpus(lambda inputs, _: _sigmoid_loss(inputs, weights)), n)
+        good = tuple(map(np.subtract, (prior + decay @ weights**2 / 2, decay * weights, np.diag(decay)), trusted))
+        bad = tuple(map(np.subtract, mixed, trusted))
+        return good[0] + max(bad[0], 0), good, bad
+
+    weights, current, damping, pull = start, expand(start), 0.03, 1.0
+    while True:
+        risk, (_, good_slope, good_bend), (bad, bad_slope, bad_bend) = current
+        bends, axes = np.linalg.eigh(good_bend + pull * bad_bend)
+        inverse = (axes / (np.abs(bends) + damping)) @ axes.T
+
+        # The part on bad text pulls fully above zero and not at all below. In between, it pulls just enough to end
+        # at zero, which is solved for again once the step's own curvature is known.
+        step, leverage = np.zeros(n), max(bad_slope @ inverse @ bad_slope, 1e-30)
+        for _ in range(3):
+            unchecked = bad + step @ bad_bend @ step / 2 - bad_slope @ inverse @ good_slope
+            pull = np.clip(unchecked / leverage, 0, 1)
+            step = -inverse @ (good_slope + pull * bad_slope)
+        promised = max(bad, 0) - pull * bad - (good_slope + pull * bad_slope) @ step / 2
+        if not promised >= _LEAST_GAIN:
+            return weights
+
+        trial = expand(weights + step)
+        if risk - trial[0] >= promised / 10:
+            weights, current, damping = weights + step, trial, damping / 3
+        else:
+            damping *= 8
