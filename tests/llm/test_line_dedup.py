@@ -1,12 +1,14 @@
 """Boilerplate with and without variable fields goes, and prose stays."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tests.llm.samples import CLASHING_COLUMNS, in_order, made_up_words, odd_rows
 from tests.support import plan_of, values
+from vetlake.llm import line_dedup
 from vetlake.llm.line_dedup import drop_template_lines, report_template_lines
 
 
@@ -18,6 +20,11 @@ def made_up_name(random):
     return "".join(random.choices("abcdefgh", k=10))
 
 
+def near_copy(random, words, n_changes):
+    changed = random.sample(range(2, len(words)), n_changes)
+    return [made_up_name(random) if position in changed else word for position, word in enumerate(words)]
+
+
 def texts_that_keep_all(report):
     return values(report.where("size(dropped_lines) = 0"), "doc_id")
 
@@ -82,6 +89,46 @@ def test_many_lines_of_a_template_in_each_text_neither_hide_it_nor_make_it_recur
     assert texts_that_keep_all(report_template_lines(corpus(rows))) == [0, 1, 2, 3]
 
 
+def test_near_copies_are_not_each_paired_with_the_templates_of_the_others(corpus, monkeypatch):
+    # The line and its garbled copies are made up for the test.
+    random, find_matches, n_matches = Random(6), line_dedup._matches, []
+    words = [made_up_name(random) for _ in range(22)]
+    rows = [(number, " ".join(near_copy(random, words, 1 + number % 2))) for number in range(1000)]
+
+    def counted(*arguments):
+        matches = find_matches(*arguments)
+        n_matches.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(line_dedup, "_matches", counted)
+    assert texts_that_keep_all(report_template_lines(corpus(rows))) == list(range(len(rows)))
+    assert 0 < sum(n_matches) <= len(rows)
+
+
+def test_near_copies_keep_the_lines_that_trying_every_template_would_keep(corpus):
+    # The line and its garbled copies are made up for the test.
+    random = Random(7)
+    words = [made_up_name(random) for _ in range(22)]
+    tail = [made_up_name(random) for _ in range(10)]
+    lines = [words[:14] + near_copy(random, tail, random.randint(1, 7))[2:] for _ in range(40)]
+    lines += [near_copy(random, words[:14] + tail[2:], random.randint(0, 8)) for _ in range(40)]
+    lines += [words[:14] + near_copy(random, tail[:4], 1)[2:] + tail[4:] for _ in range(40)]
+    random.shuffle(lines)
+
+    slots = [set(list(enumerate(line))[2:]) for line in lines]
+    support, expected = Counter(slot for line in slots for slot in line), set(range(len(lines)))
+    for line in slots:
+        backbone = sorted((support[slot] for slot in line), reverse=True)[11]
+        fixed = {slot for slot in line if support[slot] >= max(5, backbone / 2)}
+        matching = [number for number, other in enumerate(slots) if fixed <= other]
+        if len(matching) >= max(5, backbone / 4 if fixed < line else 0):
+            expected.difference_update(matching[1:])
+
+    report = report_template_lines(corpus(list(enumerate(map(" ".join, lines)))), keep_first=True)
+    assert 10 < len(expected) < 80
+    assert texts_that_keep_all(report) == sorted(expected)
+
+
 def test_common_words_in_a_crowded_leaf_make_no_template(corpus):
     random = Random(2)
     rows = [(number, "It is " + " ".join(random.choices(["a", "the", "of", "to"], k=7))) for number in range(1500)]

@@ -12,8 +12,6 @@ on any order, and a crowded leaf is spread over the cluster. Everything is done
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +25,8 @@ NUMBER_FIELD = "<#>"
 # In a crowded leaf, unrelated lines share common words by chance. A real template's fixed tokens come together, so it
 # accounts for at least this share of the lines that have them.
 _COHERENCE = 0.25
+# So many of a line's stray tokens lead the way to the templates worth trying. The trial itself checks every token.
+_GUIDING_STRAYS = 4
 
 
 def drop_template_lines(
@@ -73,8 +73,11 @@ def _dropped_lines(
     with stored_steps(docs.sparkSession) as store:
         lines = store(_lines_in_crowded_leaves(ids_and_texts(docs), leading_tokens, min_texts))
         shapes = store(_shapes(lines))
-        matches = store(_matches(shapes, store(_templates(shapes, leading_tokens, similarity, min_texts)), store))
-        dropped = lookup(lines.drop("tokens"), _recurring(lines, shapes, matches, min_texts), ["shape"], "inner")
+        templates = store(_templates(shapes, leading_tokens, similarity, min_texts))
+        outlined = store(_outlined(shapes, templates))
+        matches = store(_matches(store(_outlines(outlined)), templates))
+        recurring = _recurring(lines, shapes, outlined, matches, min_texts)
+        dropped = lookup(lines.drop("tokens"), recurring, ["shape"], "inner")
         if keep_first:
             dropped = dropped.where("digest != first.digest")
         return materialise(dropped.groupBy("digest").agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines")))
@@ -157,50 +160,93 @@ def _templates(shapes: DataFrame, leading_tokens: int, similarity: float, min_te
     )
 
 
-def _matches(shapes: DataFrame, templates: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each template beside every shape that has its fixed tokens, whichever shape it was made from.
+def _outlined(shapes: DataFrame, templates: DataFrame) -> DataFrame:
+    """The shapes of the leaves that have templates, each with its ``outline``.
 
-    A shape can only match if it has the template's rarest slot, and if its *stray* tokens, which no template fixes, lie
-    in fields. Joining on that slot and on one stray token keeps near copies from being tried against each other.
+    An outline stands for the ``usable`` tokens, which some template fixes. The others are *stray*, and their values
+    decide nothing, so shapes with one outline match the same templates. ``strays`` has their positions, starting with
+    those that the fewest templates have a field for.
     """
     slots = _slots(lookup(shapes, templates.select("leaf").distinct(), ["leaf"], "left_semi"))
     in_use = templates.selectExpr("explode(slots) AS slot", "true AS in_use").distinct()
     openings = templates.selectExpr("leaf", "explode(fields) AS position").groupBy("leaf", "position").count()
-    # The stray token that the fewest templates have a field for. Shapes without one join on -1, as all templates do.
-    stray = F.expr("coalesce(min(if(isnull(in_use) AND count > 0, (count, position), NULL)).position, -1) AS field")
-    usable = F.expr("sort_array(collect_list(if(in_use, (position, slot), NULL))) AS usable")
-    marked = lookup(lookup(slots, in_use, ["slot"]), openings, ["leaf", "position"])
-    outlines = store(marked.groupBy("number").agg(stray, usable))
-
-    # A template that fixes all of a shape's usable tokens takes one trial. Only those that fix fewer are searched for.
-    layouts = templates.selectExpr(
-        "element_at(slots, -1) AS slot", "explode(fields || array(-1)) AS field", "size(fixed) AS n_fixed", "fixed"
-    )
-    offered = outlines.selectExpr("number", "field", "size(usable) AS n_usable", "explode(usable.slot) AS slot")
-    wanted = lookup(offered, layouts.drop("fixed").distinct(), ["slot", "field"], "inner").where("n_fixed < n_usable")
-    wider = lookup(wanted, layouts.distinct(), ["slot", "field", "n_fixed"], "inner").select("number", "fixed")
-    trials = wider.union(outlines.select("number", "usable.position"))
-    keyed = lookup(trials, shapes, ["number"], "inner").select(
-        "shape", "n_texts", "first", unpack(record(template=_template_key()))
+    strays = F.expr("sort_array(collect_list(if(isnull(in_use) AND count > 0, (count, position), NULL))).position")
+    usable = F.expr("sort_array(collect_list(if(in_use, (position, slot), NULL)))")
+    return (
+        lookup(lookup(slots, in_use, ["slot"]), openings, ["leaf", "position"])
+        .groupBy("number")
+        .agg(strays.alias("strays"), usable.alias("usable"))
+        .join(shapes, "number")
+        .withColumn("fixed", F.col("usable.position"))
+        .withColumn("outline", _template_key())
+        .drop("fixed")
     )
-    return lookup(keyed, templates.select("template", "backbone"), ["template"], "inner")
 
 
-def _recurring(lines: DataFrame, shapes: DataFrame, matches: DataFrame, min_texts: int) -> DataFrame:
+def _outlines(outlined: DataFrame) -> DataFrame:
+    """Each outline once, with the ``tokens`` of one of its shapes."""
+    examples = outlined.groupBy("outline").agg(F.min("number").alias("number"))
+    return outlined.join(examples, "number", "left_semi").select("outline", "leaf", "tokens", "usable", "strays")
+
+
+def _branches(outlines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``branch`` of the tree that the stray positions of a leaf's outlines form.
+
+    An outline lies on one branch. A layout follows each branch that runs within its ``fields``, so it meets few
+    outlines besides those that it can match.
+    """
+    outlines, layouts = (side.withColumn("branch", F.col("leaf")) for side in (outlines, layouts))
+    for depth in range(_GUIDING_STRAYS):
+        # An outline with no stray token left turns to -1, which is open to every layout.
+        outlines = outlines.withColumn("turn", F.coalesce(F.get("strays", depth), F.lit(-1)))
+        forks = outlines.groupBy("branch").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        open_turns = F.expr("explode(array_intersect(turns, fields || array(-1)))")
+        layouts = lookup(layouts, forks, ["branch"], "inner").withColumn("turn", open_turns).drop("turns")
+        outlines, layouts = (side.withColumn("branch", F.xxhash64("branch", "turn")) for side in (outlines, layouts))
+    return outlines, layouts
+
+
+def _matches(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each template beside every outline that has its fixed tokens, whichever shape it was made from.
+
+    An outline can only match if it has the template's rarest slot, and if its stray tokens lie in fields. Joining on
+    that slot and on the branch keeps near copies from being tried against each other.
+    """
+    layouts = templates.selectExpr("leaf", "element_at(slots, -1) AS slot", "fixed", "fields").distinct()
+    placed, layouts = _branches(outlines, layouts)
+
+    # A template that fixes all of an outline's tokens has the same key. Only those that fix fewer are searched for.
+    layouts = layouts.selectExpr("slot", "branch", "size(fixed) AS n_fixed", "fixed")
+    offered = placed.selectExpr("outline", "branch", "size(usable) AS n_usable", "explode(usable.slot) AS slot")
+    wider = lookup(offered, layouts, ["slot", "branch"], "inner").where("n_fixed < n_usable").select("outline", "fixed")
+    keyed = lookup(wider, outlines, ["outline"], "inner").select("outline", unpack(record(template=_template_key())))
+    trials = keyed.union(outlines.selectExpr("outline", "outline AS template"))
+    return lookup(trials, templates.select("template", "backbone"), ["template"], "inner")
+
+
+def _recurring(
+    lines: DataFrame, shapes: DataFrame, outlined: DataFrame, matches: DataFrame, min_texts: int
+) -> DataFrame:
     """The shapes that recur as they are or match a template that does, with the ``first`` text to have any of those."""
-    frequent = F.col("n_texts") >= min_texts
-    # One text can have several shapes of a template. Texts need telling apart only where no shape has enough alone.
-    uses = lookup(matches.where(~frequent), lines.select("shape", "digest"), ["shape"], "inner")
-    spread = uses.groupBy("template").agg((F.count_distinct("digest") >= min_texts).alias("together"))
+    frequent, first = F.col("n_texts") >= min_texts, F.min("first").alias("first")
+    members = outlined.select("shape", "outline")
+    uses = lookup(lines, members, ["shape"], "inner").select("outline", "digest").distinct()
+    totals = outlined.groupBy("outline").agg(F.sum("n_texts").alias("n_lines"), first)
+    totals = totals.join(uses.groupBy("outline").agg(F.count("digest").alias("n_texts")), "outline")
+    counted = lookup(matches, totals, ["outline"], "inner")
+
+    # One text can have several outlines of a template. Texts need telling apart only where no outline has enough alone.
+    rare_uses = lookup(counted.where(~frequent), uses, ["outline"], "inner")
+    spread = rare_uses.groupBy("template").agg((F.count_distinct("digest") >= min_texts).alias("together"))
     coherent = (
-        matches.groupBy("template", "backbone")
-        .agg(F.sum("n_texts").alias("n_lines"), F.bool_or(frequent).alias("alone"), F.min("first").alias("first"))
+        counted.groupBy("template", "backbone")
+        .agg(F.sum("n_lines").alias("n_lines"), F.bool_or(frequent).alias("alone"), first)
         .where(F.col("n_lines") >= F.col("backbone") * _COHERENCE)
     )
     templates = coherent.join(spread, "template", "left").where("alone OR together").select("template", "first")
-    instances = lookup(matches.select("shape", "template"), templates, ["template"], "inner").select("shape", "first")
-    repeated = shapes.where(frequent).select("shape", "first")
-    return repeated.union(instances).groupBy("shape").agg(F.min("first").alias("first"))
+    matching = lookup(matches, templates, ["template"], "inner").groupBy("outline").agg(first)
+    instances = lookup(members, matching, ["outline"], "inner").select("shape", "first")
+    return shapes.where(frequent).select("shape", "first").union(instances).groupBy("shape").agg(first)
 
 
 def _remaining_text() -> Column:
