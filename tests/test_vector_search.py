@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, at, plan_of, run_sql, stopped_while_writing, values, vector
 from vetlake.functions.text import label_set
 from vetlake.operators import near_copies, photos
+from vetlake.operators.cells import order_cells
 from vetlake.operators.components import connected_groups
+from vetlake.operators.lists import assign_lists, choose_lists
 from vetlake.operators.near_copies import similarity_links
 from vetlake.operators.phrases import search_by_phrase
-from vetlake.operators.similarity import nearest, nearest_in_scope
+from vetlake.operators.similarity import nearest, nearest_in_lists, nearest_in_scope
 from vetlake.operators.tiles import tiles, with_scope_sizes
 from vetlake.plans.vector_index import VectorIndex
 from vetlake.queries import vectors, vectors_sql
@@ -163,6 +165,30 @@ def test_a_rebuilt_index_is_exact_when_every_cell_is_probed(spark, warehouse):
     assert hits(found) == list(brute_force(queries, matrix, lambda query, other: corpora[query] == corpora[other]))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_broadcast_and_tiled_centres_give_the_nearest_lists_of_the_probed_cells(spark, broadcast_rows):
+    queries, centres, tops = clustered(17, 30), np.repeat(clustered(18, 30), 4, axis=0), unit(clustered(19, 4))
+    asking, corpora = ["event", "photo", None] * 10, ["event", "photo"] * 60
+    cells, numbers = np.divmod(np.arange(120, dtype=np.int32), 36)
+    lists = as_frame(spark, "id", centres, corpus=corpora, cell=cells, list=numbers).drop("id")
+    ordered = order_cells(as_frame(spark, "query_id", queries, corpus=asking), np.arange(4), tops, 2)
+    probed = np.argsort(-unit(queries) @ tops.T)[:, :2]
+
+    chosen = choose_lists(ordered, lists, 5, broadcast_rows).select("query_id", F.inline("probes"))
+    exact = brute_force(queries, centres, lambda own, n: asking[own] == corpora[n] and cells[n] in probed[own])
+    expected = sorted((query, *divmod(int(other), 36)) for query, _, other, _ in exact)
+    assert values(chosen.select("query_id", "cell", F.explode("lists"))) == expected
+
+
+def test_search_keeps_to_its_lists_in_cells_that_have_outgrown_a_tile(spark):
+    queries, candidates = clustered(20, 40), np.tile(clustered(21, 60), (3, 1))
+    wanted = [list(range(number % 4, 9, 1 + number % 3)) for number in range(40)]
+    asked = as_frame(spark, "query_id", queries, lists=wanted).withColumn("cell", F.explode(F.lit(["a", "b", "c"])))
+    stored = as_frame(spark, "embedding_id", candidates, cell=["a"] * 178 + ["b"] * 2, list=np.arange(180) % 7)
+    found = nearest_in_lists(*with_scope_sizes(asked, stored, ["cell"]), 5, ["cell"], block_rows=25)
+    assert hits(found) == list(brute_force(queries, candidates, lambda query, other: other % 7 in wanted[query]))
+
+
 def test_tuning_keeps_recall_up_for_new_queries_on_vectors_without_structure(spark, warehouse):
     matrix, typical, queries = (clustered(seed, n, spread=100) for seed, n in [(11, 2000), (12, 200), (13, 100)])
     index = VectorIndex(warehouse)
@@ -178,6 +204,17 @@ def test_tuning_keeps_recall_up_for_new_queries_on_vectors_without_structure(spa
     assert len(exact.intersection(found)) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_new_vectors_find_their_list_without_a_shuffle_unless_the_centres_are_many(spark, broadcast_rows):
+    matrix, centres = clustered(22, 60), clustered(23, 12)
+    new = as_frame(spark, "embedding_id", matrix, corpus=["event"] * 60, cell=np.arange(60, dtype=np.int32) % 3)
+    lists = as_frame(spark, "list", centres, corpus=["event"] * 12, cell=np.arange(12, dtype=np.int32) % 3)
+    listed = assign_lists(new, lists.withColumn("list", F.col("list").cast("bigint")), broadcast_rows)
+    exact = brute_force(matrix, centres, lambda own, centre: own % 3 == centre % 3)
+    assert values(listed, "embedding_id", "list") == [(own, int(centre)) for own, rank, centre, _ in exact if rank == 1]
+    assert ("Exchange" in plan_of(listed)) == (broadcast_rows == 0)
+
+
 def test_an_upsert_survives_a_stop_and_changes_only_the_cells_that_it_touches(spark, warehouse):
     matrix, index = clustered(14, 400), VectorIndex(warehouse)
     assert index.upsert(as_updates(spark, matrix))

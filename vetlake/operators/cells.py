@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetlake.functions.binding import record
-from vetlake.functions.embeddings import is_usable
 from vetlake.functions.text import or_empty
-from vetlake.operators.groups import lookup
-from vetlake.operators.similarity import nearest, nearest_in_scope
-from vetlake.operators.tiles import unit_vectors, with_scope_sizes
+from vetlake.operators.similarity import nearest
+from vetlake.operators.tiles import unit_vectors
 from vetlake.schemas import EMBEDDING_SIZE
 from vetlake.sources.scratch import materialise
 
@@ -46,7 +44,7 @@ def train_cells(vectors: DataFrame, n_cells: int, unsettled_share: float = 0.03,
     """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    seeds = _draw(vectors, F.lit(n_cells), []).toArrow().sort_by("list")
+    seeds = draw_centres(vectors, F.lit(n_cells), []).toArrow().sort_by("list")
     anchors = unit_vectors(seeds["embedding"].combine_chunks())
     cells = Cells(anchors, anchors, np.zeros(len(anchors), dtype=np.int64))
     if not len(anchors):
@@ -61,30 +59,7 @@ def train_cells(vectors: DataFrame, n_cells: int, unsettled_share: float = 0.03,
     raise RuntimeError(f"The cells had not settled after {max_passes} passes.")
 
 
-def train_lists(vectors: DataFrame, scope: Sequence[str], list_vectors: int) -> DataFrame:
-    """Divide each ``scope`` into lists of about ``list_vectors``: a row per ``list``, with its centre as ``embedding``.
-
-    Centres are drawn from the vectors and then moved to the mean of those nearest to them. They stay a table
-    throughout, so there can be any number of them.
-    """
-    sizes = vectors.groupBy(*scope).agg(F.ceil(F.count("*") / list_vectors).alias("n_lists"))
-    seeds = materialise(_draw(lookup(vectors, sizes, scope, "inner"), F.col("n_lists"), scope))
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, element: total + F.pow(element, 2)))
-    listed = assign_lists(vectors, seeds, scope).withColumn("length", length)
-    elements = (F.sum(F.col("embedding")[place] / F.col("length")) for place in range(EMBEDDING_SIZE))
-    means = listed.groupBy(*scope, "list").agg(F.array(*elements).cast("array<float>").alias("direction"))
-    centre = F.when(is_usable(F.col("direction")), F.col("direction")).otherwise(F.col("embedding"))
-    return seeds.join(means, [*scope, "list"]).select(*scope, "list", centre.alias("embedding"))
-
-
-def assign_lists(vectors: DataFrame, lists: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add the nearest ``list`` of its scope to each vector."""
-    queries = vectors.select(F.col("embedding_id").alias("query_id"), *scope, "embedding")
-    chosen = nearest_in_scope(*with_scope_sizes(queries, lists, scope), 1, scope)
-    return vectors.join(chosen.select(F.col("query_id").alias("embedding_id"), "list"), "embedding_id")
-
-
-def _draw(vectors: DataFrame, n: Column, scope: Sequence[str]) -> DataFrame:
+def draw_centres(vectors: DataFrame, n: Column, scope: Sequence[str]) -> DataFrame:
     """Up to ``n`` different embeddings per scope, numbered as ``list``. Copies have no better chance than one."""
     number = F.pmod(F.xxhash64("embedding"), n).alias("list")
     drawn = F.min(F.struct(F.hash("embedding"), "embedding"))["embedding"]

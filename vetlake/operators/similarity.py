@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vetlake.operators.tiles import BLOCK_ROWS, SIZE_COLUMNS, Blocks, score_slabs, tiles, unit_vectors
+from vetlake.operators.tiles import BLOCK_ROWS, SIZE_COLUMNS, Blocks, map_tiles, score_slabs, tiles, unit_vectors
 
 # This many vectors take about 100 MB in double precision.
 BROADCAST_ROWS = 200_000
 # Scores are compared to six decimals, so that the order of near ties does not hang on the last bit.
 SCORE_SCALE = 1e6
+# A query meets only some lists of a tile, so these tiles must be larger to be worth a shuffle. A full one takes 40 MB.
+LISTED_BLOCK_ROWS = 4 * BLOCK_ROWS
 
 
 class Between(NamedTuple):
@@ -104,7 +106,36 @@ def nearest_in_scope(
             yield from _hit_rows(hits, asking.rows.field("query_id"), label_columns)
 
     tiled = tiles(queries, candidates, scope, block_rows)
-    per_tile = tiled.mapInArrow(search, _hit_schema(queries, candidates, labels))
+    return _best_of_tiles(tiled.mapInArrow(search, _hit_schema(queries, candidates, labels)), labels, k)
+
+
+def nearest_in_lists(
+    queries: DataFrame, candidates: DataFrame, k: int, scope: Sequence[str], block_rows: int = LISTED_BLOCK_ROWS
+) -> DataFrame:
+    """Like ``nearest_in_scope``, but a query only meets the candidates whose ``list`` is one of its ``lists``.
+
+    A query goes to a tile once and leaves it with ``k`` hits, however many lists it examines there.
+    """
+    labels = candidates.drop("embedding", "list", *scope, *SIZE_COLUMNS).columns
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by([(name, "ascending") for name in labels])
+        query, candidate, rank, score = _best_in_lists(asking, offered, k)
+        named = {name: offered[name].take(candidate) for name in labels}
+        return pa.table({"query_id": asking["query_id"].take(query), **named, "rank": rank, "score": score})
+
+    per_tile = map_tiles(queries, candidates, scope, search, _hit_schema(queries, candidates, labels), block_rows)
+    return _best_of_tiles(per_tile, labels, k)
+
+
+def places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each distinct value stands, in ascending order."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _best_of_tiles(per_tile: DataFrame, labels: Sequence[str], k: int) -> DataFrame:
     ranking = Window.partitionBy("query_id").orderBy(F.rint(F.col("score") * SCORE_SCALE).desc(), *labels)
     return per_tile.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
@@ -130,6 +161,27 @@ def _best(
             merit[each_row, best] = -np.inf
 
 
+def _best_in_lists(asking: pa.Table, offered: pa.Table, k: int) -> _Hits:
+    """The best ``k`` candidates of each query, kept up to date list by list. Ties go to the earlier candidate."""
+    queries, candidates = (unit_vectors(side["embedding"].combine_chunks()) for side in (asking, offered))
+    lists = asking["lists"].combine_chunks()
+    asker, visits = lists.value_parent_indices().to_numpy(), places_by_value(lists.flatten().to_numpy())
+    members = places_by_value(offered["list"].to_numpy())
+
+    best, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+    for number in visits.keys() & members.keys():
+        ours, theirs = asker[visits[number]], members[number]
+        met = np.hstack([best[ours], np.zeros((len(ours), k), np.int64)])
+        met_scores = np.hstack([scores[ours], np.full((len(ours), k), -np.inf)])
+        for query, candidate, rank, score in _best(queries[ours], candidates[theirs], k):
+            met[query, -rank], met_scores[query, -rank] = theirs[candidate], score
+        kept = np.lexsort((met, -np.rint(met_scores * SCORE_SCALE)))[:, :k]
+        best[ours], scores[ours] = np.take_along_axis(met, kept, 1), np.take_along_axis(met_scores, kept, 1)
+
+    query, place = np.nonzero(scores > -np.inf)
+    return _Hits(query, best[query, place], (place + 1).astype(np.int32), scores[query, place])
+
+
 def _hit_schema(queries: DataFrame, candidates: DataFrame, labels: Sequence[str]) -> StructType:
     fields = [queries.schema["query_id"], *(candidates.schema[name] for name in labels)]
     return StructType(fields).toNullable().add("rank", "integer").add("score", "double")

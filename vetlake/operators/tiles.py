@@ -8,13 +8,14 @@ however much of the data one scope holds. All embeddings passed in must be usabl
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vetlake.operators.groups import lookup, union_all
 from vetlake.schemas import EMBEDDING_SIZE
@@ -48,19 +49,7 @@ def tiles(queries: DataFrame, candidates: DataFrame, scope: Sequence[str], block
 
     def placed(rows: DataFrame, side: str, own_size: str) -> DataFrame:
         labels = [name for name in rows.columns if name not in ("embedding", *scope, *SIZE_COLUMNS)]
-
-        def blocks(size: str) -> Column:
-            n_blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
-            if size == own_size:
-                return F.pmod(F.xxhash64(*labels), n_blocks)
-            return F.explode(F.sequence(F.lit(0), n_blocks - 1))
-
-        return rows.select(
-            *scope,
-            F.struct(*labels, "embedding").alias(side),
-            blocks("n_queries").alias("query_block"),
-            blocks("n_candidates").alias("candidate_block"),
-        )
+        return rows.select(*scope, F.struct(*labels, "embedding").alias(side), *_blocks(labels, own_size, block_rows))
 
     members = union_all(placed(queries, "query", "n_queries"), placed(candidates, "candidate", "n_candidates"))
     return (
@@ -70,6 +59,36 @@ def tiles(queries: DataFrame, candidates: DataFrame, scope: Sequence[str], block
     )
 
 
+def map_tiles(
+    queries: DataFrame,
+    candidates: DataFrame,
+    scope: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    block_rows: int,
+) -> DataFrame:
+    """Apply ``compare`` to the two blocks of each of the ``tiles``. A tile is never one row, so it can be larger."""
+
+    def placed(rows: DataFrame, own_size: str) -> GroupedData:
+        labels = rows.drop("embedding", *scope, *SIZE_COLUMNS).columns
+        members = rows.select(*scope, *labels, "embedding", *_blocks(labels, own_size, block_rows))
+        return members.groupBy(*scope, "query_block", "candidate_block")
+
+    return placed(queries, "n_queries").cogroup(placed(candidates, "n_candidates")).applyInArrow(compare, schema)
+
+
+def _blocks(labels: Sequence[str], own_size: str, block_rows: int) -> tuple[Column, Column]:
+    """A row lies in one block of its own side, and is repeated for every block of the other."""
+
+    def blocks(size: str) -> Column:
+        n_blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
+        if size == own_size:
+            return F.pmod(F.xxhash64(*labels), n_blocks)
+        return F.explode(F.sequence(F.lit(0), n_blocks - 1))
+
+    return blocks("n_queries").alias("query_block"), blocks("n_candidates").alias("candidate_block")
+
+
 def block_of(row: Column) -> Column:
     """The rows of a group of bounded size. They are sorted, so that a task that is run again gives the same output."""
     return F.sort_array(F.collect_list(row))

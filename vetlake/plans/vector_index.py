@@ -1,8 +1,9 @@
 """A written index of the vector store, for approximate search across all pets.
 
 The index has two levels. *Cells* are few, travel with every task, and each have their own folder. Each cell is divided
-into *lists* of about equal size, which therefore grow in number with the data and are only ever handled as a table.
-A search picks the nearest cells, the nearest lists in those, and the nearest vectors in those.
+into *lists* of about equal size, which therefore grow in number with the data and are stored as a table.
+A search picks the nearest cells, the nearest lists in those, and the nearest vectors in those. It needs more lists as
+the data grow, so a query travels to their cells and not to each list.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetlake.operators.cells import MAX_CELLS, Cells, assign_cells, assign_lists, order_cells, train_cells, train_lists
+from vetlake.operators.cells import MAX_CELLS, Cells, assign_cells, order_cells, train_cells
 from vetlake.operators.groups import lookup
-from vetlake.operators.similarity import nearest_in_scope
+from vetlake.operators.lists import LIST_SCOPE, assign_lists, choose_lists, rank_lists, train_lists
+from vetlake.operators.similarity import nearest_in_lists, nearest_in_scope
 from vetlake.operators.tiles import with_scope_sizes
 from vetlake.operators.vectors import UPDATE_ORDER, current_vectors
 from vetlake.plans.vector_store import quarantine_unusable
@@ -130,7 +132,7 @@ class VectorIndex:
             reachable, n_lists, tried = exact.where(F.col("depth") <= n_cells), UNTUNED_LISTS, 0
             while n_lists > tried:
                 tried = 2 * n_lists
-                ranked = self._nearest_lists(sample, top._replace(probed_cells=n_cells, probed_lists=tried))
+                ranked = rank_lists(order_cells(sample, top.numbers, top.centres, n_cells), self._lists(top), tried)
                 n_lists = needed(reachable.join(ranked, ["query_id", "cell", "list"], "left").fillna(tried + 1), "rank")
             self._publish(top._replace(probed_cells=n_cells, probed_lists=n_lists))
 
@@ -146,25 +148,24 @@ class VectorIndex:
         """
         top = self._top()._replace(**probed)
         queries = materialise(queries.select("query_id", "corpus", "embedding"))
-        probes = materialise(self._nearest_lists(queries, top).drop("rank"))
-        cells = [row.cell for row in probes.select("cell").distinct().collect()]
+        ordered = order_cells(queries, top.numbers, top.centres, top.probed_cells)
+        probing = materialise(choose_lists(ordered, self._lists(top), top.probed_lists))
+        visits = probing.select("query_id", "corpus", "embedding", F.inline("probes"))
+        cells = [row.cell for row in visits.select("cell").distinct().collect()]
         candidates = self._table(INDEX_VECTORS, top.build).read(cells).drop("updated_at", "similarity")
-        return _nearest(probes.join(queries, "query_id"), candidates, k, ["corpus", "cell", "list"])
+        return nearest_in_lists(*with_scope_sizes(visits, candidates, LIST_SCOPE), k, LIST_SCOPE)
 
     def _add(self, vectors: DataFrame, build: str, list_vectors: int) -> None:
         """Store vectors that know their cell. Lists are made first, for the cells that have none for their corpus."""
-        lists, scope = self._table(INDEX_LISTS, build), ["corpus", "cell"]
-        unlisted = lookup(vectors, lists.read().select(*scope).distinct(), scope, "left_anti")
+        lists = self._table(INDEX_LISTS, build)
+        unlisted = lookup(vectors, lists.read().select(*LIST_SCOPE).distinct(), LIST_SCOPE, "left_anti")
         if not unlisted.isEmpty():
-            lists.append(train_lists(unlisted, scope, list_vectors))
-        with staged(assign_lists(vectors, lists.read(), scope)) as listed:
+            lists.append(train_lists(unlisted, list_vectors))
+        with staged(assign_lists(vectors, lists.read())) as listed:
             self._table(INDEX_VECTORS, build).upsert(listed)
 
-    def _nearest_lists(self, queries: DataFrame, top: _Top) -> DataFrame:
-        ordered = order_cells(queries, top.numbers, top.centres, top.probed_cells)
-        probes = ordered.withColumn("probed", F.explode("cells")).drop("cells")
-        lists = self._table(INDEX_LISTS, top.build).read().withColumn("probed", F.col("cell"))
-        return _nearest(probes, lists, top.probed_lists, ["corpus", "probed"]).drop("score")
+    def _lists(self, top: _Top) -> DataFrame:
+        return self._table(INDEX_LISTS, top.build).read()
 
     def _top(self) -> _Top:
         cells = sorted(self.centres.read().collect())
