@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.samples import CLASHING_COLUMNS, in_order, made_up_words, odd_rows
 from tests.support import plan_of, values
 from vetlake.llm import line_dedup
@@ -89,22 +90,39 @@ def test_many_lines_of_a_template_in_each_text_neither_hide_it_nor_make_it_recur
     assert texts_that_keep_all(report_template_lines(corpus(rows))) == [0, 1, 2, 3]
 
 
-def test_near_copies_are_not_each_paired_with_the_templates_of_the_others(corpus, monkeypatch):
-    # The line and its garbled copies are made up for the test.
-    random, find_matches, n_matches = Random(6), line_dedup._matches, []
-    words = [made_up_name(random) for _ in range(22)]
-    rows = [(number, " ".join(near_copy(random, words, 1 + number % 2))) for number in range(1000)]
+@pytest.fixture
+def n_matches(monkeypatch):
+    """How many pairs each run has listed while matching templates."""
+    find_matches, counts = line_dedup._matches, []
 
     def counted(*arguments):
         matches = find_matches(*arguments)
-        n_matches.append(matches.count())
+        counts.append(matches.count())
         return matches
 
     monkeypatch.setattr(line_dedup, "_matches", counted)
+    return counts
+
+
+def test_near_copies_are_not_each_paired_with_the_templates_of_the_others(corpus, n_matches):
+    # The line and its garbled copies are made up for the test.
+    random = Random(6)
+    words = [made_up_name(random) for _ in range(22)]
+    rows = [(number, " ".join(near_copy(random, words, 1 + number % 2))) for number in range(1000)]
     assert texts_that_keep_all(report_template_lines(corpus(rows))) == list(range(len(rows)))
     assert 0 < sum(n_matches) <= len(rows)
 
 
+def test_the_pipeline_keeps_the_first_of_many_near_copies_without_pairing_them(spark, corpus, n_matches):
+    # The line and its garbled copies are made up for the test.
+    random = Random(8)
+    words = [made_up_name(random) for _ in range(22)]
+    lines = [words, *(near_copy(random, words[:6], 1 + number % 4) + words[6:] for number in range(400))]
+    kept = corpus_pipeline.remove_boilerplate(spark, corpus(list(enumerate(map(" ".join, lines)))), "")
+    assert values(kept, "doc_id", "text") == [(0, " ".join(words))]
+    assert 0 < sum(n_matches) <= len(lines)
+
+
 def test_near_copies_keep_the_lines_that_trying_every_template_would_keep(corpus):
     # The line and its garbled copies are made up for the test.
     random = Random(7)
