@@ -165,6 +165,16 @@ def test_a_rebuilt_index_is_exact_when_every_cell_is_probed(spark, warehouse):
     assert hits(found) == list(brute_force(queries, matrix, lambda query, other: corpora[query] == corpora[other]))
 
 
+def test_a_query_travels_once_per_cell_however_many_lists_it_examines(spark, warehouse):
+    queries, matrix, index = clustered(15, 30), clustered(16, 400), VectorIndex(warehouse)
+    index.build(as_updates(spark, matrix), n_cells=3, list_vectors=4)
+    asked = as_frame(spark, "query_id", queries, corpus=["event"] * 30)
+    with patch("vetlake.plans.vector_index.with_scope_sizes", wraps=with_scope_sizes) as meetings:
+        found = index.search(asked, probed_cells=3, probed_lists=1000)
+    assert hits(found) == list(brute_force(queries, matrix))
+    assert sum(call.args[0].count() for call in meetings.call_args_list) == 3 * len(queries)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_broadcast_and_tiled_centres_give_the_nearest_lists_of_the_probed_cells(spark, broadcast_rows):
     queries, centres, tops = clustered(17, 30), np.repeat(clustered(18, 30), 4, axis=0), unit(clustered(19, 4))
