@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, at, plan_of, run_sql, stopped_while_writing, values, vector
 from vetlake.functions.text import label_set
-from vetlake.operators import near_copies, photos
+from vetlake.operators import bundles, near_copies, photos
 from vetlake.operators.cells import order_cells
 from vetlake.operators.components import connected_groups
 from vetlake.operators.lists import assign_lists, choose_lists
@@ -175,6 +175,45 @@ def test_a_query_travels_once_per_cell_however_many_lists_it_examines(spark, war
     assert sum(call.args[0].count() for call in meetings.call_args_list) == 3 * len(queries)
 
 
+def test_a_query_travels_no_more_often_when_it_examines_many_more_cells(spark, warehouse):
+    queries, matrix, index = clustered(24, 20, spread=100), clustered(25, 1500, spread=100), VectorIndex(warehouse)
+    index.build(as_updates(spark, matrix), n_cells=100, list_vectors=3)
+    asked = as_frame(spark, "query_id", queries, corpus=["event"] * 20)
+    with (
+        patch("pyspark.SparkContext.defaultParallelism", 4),
+        patch("vetlake.plans.vector_index.with_scope_sizes", wraps=with_scope_sizes) as meetings,
+    ):
+        found = index.search(asked, probed_cells=100, probed_lists=1000)
+    assert hits(found) == list(brute_force(queries, matrix))
+    visits = meetings.call_args.args[0].toArrow()
+    assert len(visits) <= 25 * len(queries)
+    assert visits["lists"].nbytes <= 250 * len(queries)
+
+
+@pytest.mark.parametrize("bundle_vectors", [30, 1000])
+def test_bundles_stay_within_their_size_and_search_only_the_probed_lists(spark, monkeypatch, bundle_vectors):
+    queries, candidates = clustered(26, 30), np.tile(clustered(27, 400), (3, 1))
+    asking, corpora = ["event", "photo", "unknown"] * 10, ["event"] * 700 + ["photo"] * 500
+    cells, numbers = np.arange(1200, dtype=np.int32) % 50 * 2, np.arange(1200) % 11
+    # Odd cells and the lists from 11 on hold no vectors.
+    wanted = [{cell: list(range(cell % 3, 14, 2 + own % 3)) for cell in range(own, 100, 3)} for own in range(30)]
+    probes = [[{"cell": cell, "lists": lists} for cell, lists in own.items()] for own in wanted]
+    asked = as_frame(spark, "query_id", queries, corpus=asking, probes=probes)
+    stored = as_frame(spark, "embedding_id", candidates, corpus=corpora, cell=cells, list=numbers)
+
+    monkeypatch.setattr(bundles, "MAX_BUNDLE_VECTORS", bundle_vectors)
+    gathered = bundles.Bundles(stored, np.arange(0, 100, 2), unit(clustered(28, 50)))
+    visits, placed = gathered.route(asked).select("query_id", "embedding", F.inline("visits")), gathered.place(stored)
+    sizes = values(placed.groupBy("bundle").count(), "count")
+    assert sum(sizes) == len(candidates) and max(sizes) <= bundle_vectors
+
+    def is_probed(query, other):
+        return asking[query] == corpora[other] and numbers[other] in wanted[query].get(cells[other], [])
+
+    found = nearest_in_lists(*with_scope_sizes(visits, placed, ["bundle"]), 5, ["bundle"], block_rows=40)
+    assert hits(found) == list(brute_force(queries, candidates, is_probed))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_broadcast_and_tiled_centres_give_the_nearest_lists_of_the_probed_cells(spark, broadcast_rows):
     queries, centres, tops = clustered(17, 30), np.repeat(clustered(18, 30), 4, axis=0), unit(clustered(19, 4))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from typing import NamedTuple
 
 import numpy as np
@@ -114,7 +114,8 @@ def nearest_in_lists(
 ) -> DataFrame:
     """Like ``nearest_in_scope``, but a query only meets the candidates whose ``list`` is one of its ``lists``.
 
-    A query goes to a tile once and leaves it with ``k`` hits, however many lists it examines there.
+    A query goes to a tile once and leaves it with ``k`` hits, however many lists it examines there. ``lists`` is an
+    array of numbers, or a bitmap of one length per scope, in which bit ``n % 8`` of byte ``n // 8`` marks list ``n``.
     """
     labels = candidates.drop("embedding", "list", *scope, *SIZE_COLUMNS).columns
 
@@ -163,17 +164,19 @@ def _best(
 
 def _best_in_lists(asking: pa.Table, offered: pa.Table, k: int) -> _Hits:
     """The best ``k`` candidates of each query, kept up to date list by list. Ties go to the earlier candidate."""
-    queries, candidates = (unit_vectors(side["embedding"].combine_chunks()) for side in (asking, offered))
-    lists = asking["lists"].combine_chunks()
-    asker, visits = lists.value_parent_indices().to_numpy(), places_by_value(lists.flatten().to_numpy())
+    queries, embeddings = unit_vectors(asking["embedding"].combine_chunks()), offered["embedding"].combine_chunks()
     members = places_by_value(offered["list"].to_numpy())
 
     best, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
-    for number in visits.keys() & members.keys():
-        ours, theirs = asker[visits[number]], members[number]
+    for number, ours in _visitors(asking["lists"].combine_chunks(), members.keys()):
+        theirs = members[number]
+        candidates = unit_vectors(embeddings.take(theirs))
+        # Most lists have nothing that reaches a query's last hit, and seeing that is quicker than ranking them.
+        highest = np.concatenate([slab.max(axis=1) for _, slab in score_slabs(queries[ours], candidates)])
+        ours = ours[highest >= scores[ours, -1] - 2 / SCORE_SCALE]
         met = np.hstack([best[ours], np.zeros((len(ours), k), np.int64)])
         met_scores = np.hstack([scores[ours], np.full((len(ours), k), -np.inf)])
-        for query, candidate, rank, score in _best(queries[ours], candidates[theirs], k):
+        for query, candidate, rank, score in _best(queries[ours], candidates, k):
             met[query, -rank], met_scores[query, -rank] = theirs[candidate], score
         kept = np.lexsort((met, -np.rint(met_scores * SCORE_SCALE)))[:, :k]
         best[ours], scores[ours] = np.take_along_axis(met, kept, 1), np.take_along_axis(met_scores, kept, 1)
@@ -182,6 +185,18 @@ def _best_in_lists(asking: pa.Table, offered: pa.Table, k: int) -> _Hits:
     return _Hits(query, best[query, place], (place + 1).astype(np.int32), scores[query, place])
 
 
+def _visitors(lists: pa.Array, numbers: Set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the list ``numbers`` that some queries examine, with the places of those queries."""
+    if pa.types.is_nested(lists.type):
+        asker, visits = lists.value_parent_indices().to_numpy(), places_by_value(lists.flatten().to_numpy())
+        yield from ((number, asker[visits[number]]) for number in visits.keys() & numbers)
+    elif len(lists):
+        by_byte = np.frombuffer(b"".join(lists.to_pylist()), np.uint8).reshape(len(lists), -1).T.copy()
+        for number in numbers:
+            if len(places := np.flatnonzero(by_byte[number // 8] & (1 << number % 8))):
+                yield number, places
+
+
 def _hit_schema(queries: DataFrame, candidates: DataFrame, labels: Sequence[str]) -> StructType:
     fields = [queries.schema["query_id"], *(candidates.schema[name] for name in labels)]
     return StructType(fields).toNullable().add("rank", "integer").add("score", "double")

@@ -2,8 +2,8 @@
 
 The index has two levels. *Cells* are few, travel with every task, and each have their own folder. Each cell is divided
 into *lists* of about equal size, which therefore grow in number with the data and are stored as a table.
-A search picks the nearest cells, the nearest lists in those, and the nearest vectors in those. It needs more lists as
-the data grow, so a query travels to their cells and not to each list.
+A search picks the nearest cells, the nearest lists in those, and the nearest vectors in those. It needs more cells and
+lists as the data grow, so a query travels to bundles of cells and not to each of those.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vetlake.operators.bundles import Bundles
 from vetlake.operators.cells import MAX_CELLS, Cells, assign_cells, order_cells, train_cells
 from vetlake.operators.groups import lookup
 from vetlake.operators.lists import LIST_SCOPE, assign_lists, choose_lists, rank_lists, train_lists
@@ -149,11 +150,13 @@ class VectorIndex:
         top = self._top()._replace(**probed)
         queries = materialise(queries.select("query_id", "corpus", "embedding"))
         ordered = order_cells(queries, top.numbers, top.centres, top.probed_cells)
-        probing = materialise(choose_lists(ordered, self._lists(top), top.probed_lists))
-        visits = probing.select("query_id", "corpus", "embedding", F.inline("probes"))
-        cells = [row.cell for row in visits.select("cell").distinct().collect()]
+        cells = [row[0] for row in ordered.select(F.explode("cells")).distinct().collect()]
         candidates = self._table(INDEX_VECTORS, top.build).read(cells).drop("updated_at", "similarity")
-        return nearest_in_lists(*with_scope_sizes(visits, candidates, LIST_SCOPE), k, LIST_SCOPE)
+        bundles = Bundles(candidates, top.numbers, top.centres)
+        routed = materialise(bundles.route(choose_lists(ordered, self._lists(top), top.probed_lists)))
+        visits = routed.select("query_id", "embedding", F.inline("visits"))
+        sides = with_scope_sizes(visits, bundles.place(candidates), ["bundle"])
+        return nearest_in_lists(*sides, k, ["bundle"], bundles.block_rows)
 
     def _add(self, vectors: DataFrame, build: str, list_vectors: int) -> None:
         """Store vectors that know their cell. Lists are made first, for the cells that have none for their corpus."""
