@@ -17,7 +17,7 @@ from vetlake.operators.lists import assign_lists, choose_lists
 from vetlake.operators.near_copies import similarity_links
 from vetlake.operators.phrases import search_by_phrase
 from vetlake.operators.similarity import nearest, nearest_in_lists, nearest_in_scope
-from vetlake.operators.tiles import tiles, with_scope_sizes
+from vetlake.operators.tiles import map_tiles, tiles, with_scope_sizes
 from vetlake.plans.vector_index import VectorIndex
 from vetlake.queries import vectors, vectors_sql
 from vetlake.sources.folder import SourceFolder
@@ -190,6 +190,49 @@ def test_a_query_travels_no_more_often_when_it_examines_many_more_cells(spark, w
     assert visits["lists"].nbytes <= 250 * len(queries)
 
 
+def rows_sent_to_tiles(plan):
+    """How many rows an executed plan has shuffled by tile."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_sent_to_tiles(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_sent_to_tiles(plan.plan())
+    if plan.nodeName() == "Exchange" and "query_block" in plan.outputPartitioning().toString():
+        return plan.metrics().apply("shuffleRecordsWritten").value()
+    return sum(rows_sent_to_tiles(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+def test_a_vector_travels_once_however_many_queries_examine_it(spark, warehouse, monkeypatch):
+    queries, matrix, index = clustered(29, 300), clustered(30, 200), VectorIndex(warehouse)
+    index.build(as_updates(spark, matrix), n_cells=8, list_vectors=10)
+    asked = as_frame(spark, "query_id", queries, corpus=["event"] * 300)
+    monkeypatch.setattr(bundles, "LISTED_BLOCK_ROWS", 100)
+    with patch("vetlake.plans.vector_index.with_scope_sizes", wraps=with_scope_sizes) as meetings:
+        found = index.search(asked, probed_cells=8, probed_lists=1000)
+    rows = sorted((hit.query_id, hit.rank, hit.embedding_id, hit.score) for hit in found.collect())
+    assert rows == list(brute_force(queries, matrix))
+    n_sent = rows_sent_to_tiles(found._jdf.queryExecution().executedPlan())
+    assert n_sent - meetings.call_args.args[0].count() == len(matrix)
+
+
+def test_queries_stream_through_a_tile_in_bounded_pieces_and_meet_each_candidate_once(spark):
+    asked = as_frame(spark, "query_id", clustered(31, 300), pet=["hot"] * 299 + ["other"])
+    stored = as_frame(spark, "embedding_id", clustered(32, 50), pet=["hot"] * 48 + ["other"] * 2)
+
+    def compare(asking, offered):
+        sizes = {"n_asking": [len(asking)] * len(asking), "n_offered": [len(offered)] * len(asking)}
+        return pa.table({"query_id": asking["query_id"], **sizes})
+
+    schema, setting = "query_id string, n_asking long, n_offered long", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    batch_rows = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        met = map_tiles(*with_scope_sizes(asked, stored, ["pet"]), ["pet"], compare, schema, 20, 200).toArrow()
+    finally:
+        spark.conf.set(setting, batch_rows)
+    assert met.to_pandas().groupby("query_id").n_offered.sum().tolist() == [48] * 299 + [2]
+    assert max(met["n_asking"].to_pylist()) < 20 + 7
+
+
 @pytest.mark.parametrize("bundle_vectors", [30, 1000])
 def test_bundles_stay_within_their_size_and_search_only_the_probed_lists(spark, monkeypatch, bundle_vectors):
     queries, candidates = clustered(26, 30), np.tile(clustered(27, 400), (3, 1))

@@ -65,6 +65,10 @@ class Bundles:
         no_visits = F.lit(None).cast("array<struct<bundle: bigint, lists: binary>>")
         return queries.mapInArrow(pack, queries.drop("probes").withColumn("visits", no_visits).schema.toNullable())
 
+    def query_rows(self, n_visits: int) -> int:
+        """How many of ``n_visits`` one tile serves. Only a bundle with over twice its share is copied to more tiles."""
+        return max(self.block_rows, 2 * n_visits // max(len(self.layout["bundle"].unique()), 1))
+
     def _first_scopes(self, corpora: pa.Array) -> np.ndarray:
         return pc.index_in(corpora, self.corpora).fill_null(-1).to_numpy().astype(np.int64) * MAX_CELLS
 

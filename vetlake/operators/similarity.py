@@ -110,12 +110,18 @@ def nearest_in_scope(
 
 
 def nearest_in_lists(
-    queries: DataFrame, candidates: DataFrame, k: int, scope: Sequence[str], block_rows: int = LISTED_BLOCK_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    scope: Sequence[str],
+    block_rows: int = LISTED_BLOCK_ROWS,
+    query_rows: int | None = None,
 ) -> DataFrame:
     """Like ``nearest_in_scope``, but a query only meets the candidates whose ``list`` is one of its ``lists``.
 
     A query goes to a tile once and leaves it with ``k`` hits, however many lists it examines there. ``lists`` is an
     array of numbers, or a bitmap of one length per scope, in which bit ``n % 8`` of byte ``n // 8`` marks list ``n``.
+    A tile serves about ``query_rows`` queries at most, by default ``block_rows``.
     """
     labels = candidates.drop("embedding", "list", *scope, *SIZE_COLUMNS).columns
 
@@ -125,7 +131,8 @@ def nearest_in_lists(
         named = {name: offered[name].take(candidate) for name in labels}
         return pa.table({"query_id": asking["query_id"].take(query), **named, "rank": rank, "score": score})
 
-    per_tile = map_tiles(queries, candidates, scope, search, _hit_schema(queries, candidates, labels), block_rows)
+    schema = _hit_schema(queries, candidates, labels)
+    per_tile = map_tiles(queries, candidates, scope, search, schema, block_rows, query_rows or block_rows)
     return _best_of_tiles(per_tile, labels, k)
 
 

@@ -9,11 +9,14 @@ however much of the data one scope holds. All embeddings passed in must be usabl
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,14 +49,9 @@ def tiles(queries: DataFrame, candidates: DataFrame, scope: Sequence[str], block
     Both sides come from ``with_scope_sizes``. A block holds their other columns, with ``embedding`` last, for
     about ``block_rows`` rows at most. Each query meets each candidate of its scope in exactly one tile.
     """
-
-    def placed(rows: DataFrame, side: str, own_size: str) -> DataFrame:
-        labels = [name for name in rows.columns if name not in ("embedding", *scope, *SIZE_COLUMNS)]
-        return rows.select(*scope, F.struct(*labels, "embedding").alias(side), *_blocks(labels, own_size, block_rows))
-
-    members = union_all(placed(queries, "query", "n_queries"), placed(candidates, "candidate", "n_candidates"))
     return (
-        members.groupBy(*scope, "query_block", "candidate_block")
+        _members(queries, candidates, scope, block_rows, block_rows)
+        .groupBy(*scope, "query_block", "candidate_block")
         .agg(block_of(F.col("query")).alias("queries"), block_of(F.col("candidate")).alias("candidates"))
         .select("queries", "candidates")
     )
@@ -66,27 +64,73 @@ def map_tiles(
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     block_rows: int,
+    query_rows: int,
 ) -> DataFrame:
-    """Apply ``compare`` to the two blocks of each of the ``tiles``. A tile is never one row, so it can be larger."""
+    """Apply ``compare`` to the queries and candidates of tiles of about ``query_rows`` by ``block_rows`` at most.
 
-    def placed(rows: DataFrame, own_size: str) -> GroupedData:
-        labels = rows.drop("embedding", *scope, *SIZE_COLUMNS).columns
-        members = rows.select(*scope, *labels, "embedding", *_blocks(labels, own_size, block_rows))
-        return members.groupBy(*scope, "query_block", "candidate_block")
+    A task keeps a tile's candidates while its queries stream past, about ``block_rows`` at a time. A larger
+    ``query_rows`` therefore takes no more memory there, and saves shuffling the candidates again for further queries.
+    """
+    keys = [*scope, "query_block", "candidate_block"]
 
-    return placed(queries, "n_queries").cogroup(placed(candidates, "n_candidates")).applyInArrow(compare, schema)
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        offered_in, offered = None, None
+        for (*tile, is_query), runs in groupby(_runs(batches, [*keys, "is_query"]), itemgetter(0)):
+            rows = (pa.RecordBatch.from_struct_array(run["query" if is_query else "candidate"]) for _, run in runs)
+            if not is_query:
+                offered_in, offered = tile, pa.Table.from_batches(rows)
+            elif tile == offered_in:
+                for asking in _tables(rows, block_rows):
+                    yield from compare(asking, offered).to_batches()
 
+    members = _members(queries, candidates, scope, query_rows, block_rows).repartition(*keys)
+    candidates_first = members.withColumn("is_query", F.isnull("candidate")).sortWithinPartitions(*keys, "is_query")
+    return candidates_first.mapInArrow(stream, schema)
 
-def _blocks(labels: Sequence[str], own_size: str, block_rows: int) -> tuple[Column, Column]:
-    """A row lies in one block of its own side, and is repeated for every block of the other."""
 
-    def blocks(size: str) -> Column:
-        n_blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
-        if size == own_size:
-            return F.pmod(F.xxhash64(*labels), n_blocks)
-        return F.explode(F.sequence(F.lit(0), n_blocks - 1))
+def _members(
+    queries: DataFrame, candidates: DataFrame, scope: Sequence[str], query_rows: int, candidate_rows: int
+) -> DataFrame:
+    """Each ``query`` and ``candidate`` in one block of its own side, repeated for every block of the other."""
+
+    def placed(rows: DataFrame, own_side: str) -> DataFrame:
+        labels = [name for name in rows.columns if name not in ("embedding", *scope, *SIZE_COLUMNS)]
 
-    return blocks("n_queries").alias("query_block"), blocks("n_candidates").alias("candidate_block")
+        def blocks(side: str, size: str, block_rows: int) -> Column:
+            n_blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
+            if side == own_side:
+                return F.pmod(F.xxhash64(*labels), n_blocks)
+            return F.explode(F.sequence(F.lit(0), n_blocks - 1))
+
+        return rows.select(
+            *scope,
+            F.struct(*labels, "embedding").alias(own_side),
+            blocks("query", "n_queries", query_rows).alias("query_block"),
+            blocks("candidate", "n_candidates", candidate_rows).alias("candidate_block"),
+        )
+
+    return union_all(placed(queries, "query"), placed(candidates, "candidate"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The batches cut wherever one of the ``keys`` changes, each part with its values of those. None may be null."""
+    for batch in filter(len, batches):
+        changes = reduce(pc.or_, (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys))
+        for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            yield [batch[key][start].as_py() for key in keys], batch[start:stop]
+
+
+def _tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The batches gathered into tables, each of which ends as soon as it has ``n_rows``."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += len(batch)
+        if size >= n_rows:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
 
 
 def block_of(row: Column) -> Column:

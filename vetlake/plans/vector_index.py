@@ -156,7 +156,7 @@ class VectorIndex:
         routed = materialise(bundles.route(choose_lists(ordered, self._lists(top), top.probed_lists)))
         visits = routed.select("query_id", "embedding", F.inline("visits"))
         sides = with_scope_sizes(visits, bundles.place(candidates), ["bundle"])
-        return nearest_in_lists(*sides, k, ["bundle"], bundles.block_rows)
+        return nearest_in_lists(*sides, k, ["bundle"], bundles.block_rows, bundles.query_rows(visits.count()))
 
     def _add(self, vectors: DataFrame, build: str, list_vectors: int) -> None:
         """Store vectors that know their cell. Lists are made first, for the cells that have none for their corpus."""
